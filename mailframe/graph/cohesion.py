@@ -1,0 +1,94 @@
+"""How tightly knit each person's surroundings are: triangles and cores."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from mailframe.graph.network import Graph
+from mailframe.operators.joins import HotKeys, lookup
+from mailframe.sources.scratch import discard, materialize, materialize_measured
+
+# The most links of one node that a task sorts together.
+_SHARD_LINKS = 20_000
+_QUICK_STEPS = 8
+
+
+def triangles(links: DataFrame) -> DataFrame:
+    """(node, degree, triangles, clustering) for undirected `links`, exactly.
+
+    Each link points to its end of higher degree. No node then points to more than sqrt(2 * links) others,
+    however large a hub it is, and a triangle is found once, by intersecting two such lists.
+    """
+    graph = Graph(links.select("src", "dst"))
+    degrees = graph.degrees()
+    upward = _with_both_ends(graph, degrees).where("(degree, src) < (dst_degree, dst)")
+    above = materialize(upward.groupBy("src").agg(F.collect_list("dst").alias("above")))
+    closed = (
+        lookup(
+            above.withColumn("dst", F.explode("above")), above.selectExpr("src AS dst", "above AS above_dst"), "dst"
+        )
+        .selectExpr("src", "dst", "explode(array_intersect(above, above_dst)) AS third")
+        .selectExpr("explode(array(src, dst, third)) AS node", "0L AS degree", "1L AS triangles")
+    )
+    return (
+        closed.union(degrees.withColumn("triangles", F.lit(0)))
+        .groupBy("node")
+        .agg(F.sum("degree").alias("degree"), F.sum("triangles").alias("triangles"))
+        .withColumn("clustering", F.expr("coalesce(try_divide(2 * triangles, degree * (degree - 1D)), 0D)"))
+    )
+
+
+def cores(links: DataFrame, shard_links: int = _SHARD_LINKS) -> DataFrame:
+    """(node, degree, core) for undirected `links`, exactly.
+
+    Starting from its degree, every node keeps lowering its bound to the largest h such that h neighbours
+    have a bound of at least h. In any order of updates that ends at the core numbers (Montresor,
+    De Pellegrini and Miorandi, 2013), so cheap steps that skip the hubs alternate with a full one.
+    """
+    graph = Graph(links.select("src", "dst"))
+    state = graph.degrees().withColumn("core", F.col("degree"))
+    while True:
+        bounds = _with_both_ends(graph, state)
+        for _ in range(_QUICK_STEPS):
+            bounds = _lower_small_nodes(bounds, shard_links)
+        lowered, found = materialize_measured(_lower_all_nodes(bounds), changes=F.count_if("lowered"))
+        discard(state)
+        state = lowered
+        if not found["changes"]:
+            return state.selectExpr("node", "degree", "INT(core) AS core")
+
+
+def _with_both_ends(graph: Graph, state: DataFrame) -> DataFrame:
+    """Links with their source's values, and their target's under names that start with dst_."""
+    targets = state.toDF(*("dst" if name == "node" else f"dst_{name}" for name in state.columns))
+    return lookup(graph.send(state), targets, "dst", hot=HotKeys(graph.edges, "dst"))
+
+
+def _lower_small_nodes(bounds: DataFrame, shard_links: int) -> DataFrame:
+    """Update each link's target and turn the link around: one shuffle and no join.
+
+    A hub's links are dealt into shards, none of which sees enough to lower its bound.
+    """
+    shard = f"PARTITION BY dst, pmod(hash(src), dst_degree DIV {shard_links} + 1) ORDER BY core DESC"
+    h_index = f"max(support) OVER ({shard} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    return bounds.selectExpr("*", f"least(core, row_number() OVER ({shard})) AS support").selectExpr(
+        "dst AS src",
+        "src AS dst",
+        "dst_degree AS degree",
+        "degree AS dst_degree",
+        f"IF(dst_degree < {shard_links}, {h_index}, dst_core) AS core",
+        "core AS dst_core",
+    )
+
+
+def _lower_all_nodes(bounds: DataFrame) -> DataFrame:
+    """Update every node from a histogram of its neighbours' bounds, which is short even for a hub."""
+    histogram = bounds.groupBy("dst", "dst_degree", "dst_core", F.least("core", "dst_core").alias("bound")).count()
+    at_least = F.sum("count").over(Window.partitionBy("dst").orderBy(F.desc("bound")))
+    return (
+        histogram.withColumn("support", F.least("bound", at_least))
+        .groupBy("dst", "dst_degree", "dst_core")
+        .agg(F.max("support").alias("core"))
+        .selectExpr("dst AS node", "dst_degree AS degree", "core", "core < dst_core AS lowered")
+    )
