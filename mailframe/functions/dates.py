@@ -64,7 +64,7 @@ def instant(fields: Column) -> Column:
         number(_MINUTE),
         F.when(second < 60, second),
     )
-    seconds = F.timestamp_diff("SECOND", utc.epoch(), clock) - _offset_seconds(F.get(fields, _ZONE))
+    seconds = (clock - utc.epoch()).cast("long") - _offset_seconds(F.get(fields, _ZONE))
     too_late = F.lit(_LAST_SECOND_OF_9999 + 1)
     return F.timestamp_seconds(F.nullif(F.least(seconds, too_late), too_late))
 

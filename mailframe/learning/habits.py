@@ -58,5 +58,5 @@ def _k_means(profiles: DataFrame, k: int, senders: int) -> DataFrame:
     tasks = 1 + math.ceil(senders / _PROFILES_PER_TASK)
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     arranged = points.repartition(tasks, "person_id").sortWithinPartitions("person_id")
-    model = KMeans(k=k, seed=1, maxIter=100, tol=1e-3, predictionCol="cluster").fit(arranged)
+    model = KMeans(k=k, seed=1, maxIter=100, tol=1e-3, solver="row", predictionCol="cluster").fit(arranged)
     return model.transform(points).drop("features")

@@ -99,7 +99,8 @@ class Recommender:
     def _best_unwritten(self, offers: DataFrame) -> DataFrame:
         place = F.row_number().over(Window.partitionBy("src").orderBy(F.desc("score"), "dst"))
         return (
-            offers.groupBy("src", "dst")
+            offers.where("src != dst")
+            .groupBy("src", "dst")
             .agg(F.max("score").alias("score"))
             .join(self._edges, ["src", "dst"], "left_anti")
             .select(F.col("src").alias("person_id"), place.alias("place"), F.col("dst").alias("suggested_person_id"))

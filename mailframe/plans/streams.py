@@ -26,8 +26,7 @@ def stream_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None
     for wave in waves(exports, F.hash("file_name")):
         csv_exports.unpack_exports(wave, watched)
         ingest.start_csv_landing(spark, watched, folder, csv_exports.export_listing(exports)).awaitTermination()
-    landed = Snapshot.latest(spark, folder).read(ingest.LANDING)
-    return landed.selectExpr(
+    return ingest.read_landing(spark, folder).selectExpr(
         "file_name", "record_no", "sha2(message, 256) AS message_sha256", "BIGINT(length(message)) AS n_chars"
     )
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 import itertools
 import sys
 import threading
+import urllib.parse
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -30,6 +31,7 @@ from mailframe.operators.joins import lookup
 from mailframe.operators.numbering import running_total
 from mailframe.operators.sizing import scan_split_bytes
 from mailframe.session import ship_with_jobs
+from mailframe.sources.filesystem import Folder
 from mailframe.sources.scratch import materialize
 
 ship_with_jobs(sys.modules[__name__])
@@ -88,11 +90,12 @@ def export_listing(exports: DataFrame) -> DataFrame:
 
 def unpack_exports(exports: DataFrame, folder: str) -> None:
     """Write each row of a table of exports (file_name, content) as a file in a shared folder."""
+    target = Folder(exports.sparkSession, folder)
+    target.create()
+    uri = urllib.parse.quote(target.location, safe="/:@")
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        local = folder.startswith("file:")
-        system, base = (pyarrow.fs.LocalFileSystem(), folder[5:]) if local else pyarrow.fs.FileSystem.from_uri(folder)
-        system.create_dir(base)
+        system, base = pyarrow.fs.FileSystem.from_uri(uri.replace("s3a:", "s3:", 1))
         for batch in batches:
             for name, content in zip(*batch.columns):
                 # Readers skip names that start with '_', so they never meet half a file, even after a retry.
@@ -262,7 +265,8 @@ def _summarize_splits(pieces: DataFrame, header: bool | DataFrame) -> DataFrame:
 
 def _second_field(record: Column, delimiter: Column) -> Column:
     """The exact value of a record's second field; null if it is empty or missing."""
-    quoted, bare = f'"({_QUOTED_TEXT})"?+', r"((?:[^\x{%1$x}\r]++|\r(?!\z))*+)"
-    pattern = rf'(?s)\A(?:"{_QUOTED_TEXT}"?+)?+[^\x{{%1$x}}]*+\x{{%1$x}}?+(?:{quoted})?+{bare}.*'
-    value = F.regexp_replace(record, F.format_string(pattern, F.ascii(delimiter)), F.lit("$1$2"))
-    return null_if_empty(F.replace(value, F.lit('""'), F.lit('"')))
+    not_delimiter = r"[^\x{%1$x}\r]++|\r(?!\z)"
+    first_field = rf'\A(?:"{_QUOTED_TEXT}"?+)?+(?:{not_delimiter})*+\x{{%1$x}}'
+    pattern = F.format_string(rf'{first_field}(?:"({_QUOTED_TEXT})"?+)?+((?:{not_delimiter})*+)', F.ascii(delimiter))
+    quoted, bare = (F.call_function("regexp_extract", record, pattern, F.lit(group)) for group in (1, 2))
+    return null_if_empty(F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), bare))

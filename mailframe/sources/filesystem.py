@@ -20,6 +20,10 @@ class Folder:
         """The absolute location, with its scheme."""
         return self._system.makeQualified(self._path).toString()
 
+    def create(self) -> None:
+        """Create the folder and its parents if they are missing."""
+        self._system.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it doesn't exist."""
         if not self._system.exists(self._path):

@@ -15,9 +15,9 @@ from mailframe.sources.csv_exports import read_messages
 from mailframe.sources.snapshots import Snapshot, Write
 from mailframe.streaming.delivery import KeyedTable, beyond, start_publishing
 
-LANDING = "landing"
 FIRST_COPIES = KeyedTable("first_copies", ("message_id",))
 
+_LANDING = "landing"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _LANDING_SCHEMA = "file_name string, record_no long, message string"
 
@@ -32,7 +32,7 @@ def start_csv_landing(
     interval: str | None = None,
     files_per_batch: int = 10_000,
 ) -> StreamingQuery:
-    """Append (file_name, record_no, message) to the LANDING table for each CSV export that appears in `watched`.
+    """Append (file_name, record_no, message) to a landing table for each CSV export that appears in `watched`.
 
     The stream tracks only which files are new; `read_messages` then reads them in parallel, however large.
     A file must appear whole, as it does when it is moved into the folder.
@@ -40,13 +40,21 @@ def start_csv_landing(
 
     def land(files: DataFrame, snapshot: Snapshot) -> Snapshot:
         paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in files.collect()]
-        records = read_messages(spark, paths, header).drop("ord") if paths else spark.createDataFrame([], _LANDING_SCHEMA)
-        return snapshot.stage({LANDING: Write(drop_unparseable(records), append=True)})
+        if not paths:
+            return snapshot.stage({})
+        records = drop_unparseable(read_messages(spark, paths, header)).drop("ord")
+        return snapshot.stage({_LANDING: Write(records, append=True)})
 
     arrivals = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
     return start_publishing(arrivals.load(watched).select("path"), folder, land, interval)
 
 
+def read_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages landed so far; none before the first file."""
+    snapshot = Snapshot.latest(spark, folder)
+    return snapshot.read(_LANDING) if _LANDING in snapshot.tables else spark.createDataFrame([], _LANDING_SCHEMA)
+
+
 def start_first_copies(raw: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep FIRST_COPIES current: per message id, the copy with the smallest ord, whenever it arrives."""
     firsts = first_copies(fingerprint_messages(parse_messages(raw)), "body_sha256", "subject")
