@@ -18,6 +18,8 @@ SKETCH_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
 
+_MERGE_GROUPS = 256
+
 
 def domain_reach(emails: DataFrame, recipients: DataFrame) -> DataFrame:
     """Per sender domain and month, and for 'all' months: exact n_rows and the estimated distinct reach."""
@@ -54,9 +56,16 @@ def heavy_addresses(mentions: DataFrame, share: float = 0.005, error: float = 0.
     """
     # The sketch overcounts by at most 2.7 / tracked of all rows, and never undercounts.
     tracked, listed = math.ceil(4 / error), math.ceil(1 / (share - error))
-    sketched = mentions.select(canonical_address("address").alias("email")).agg(
-        F.count("email").alias("total"), F.expr(f"approx_top_k(email, {listed + 1}, {tracked})").alias("top")
+    addresses = mentions.select(canonical_address("address").alias("email"))
+    # Merging in two levels spares a single task from reading the sketch of every other.
+    partial = addresses.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
+        F.count("email").alias("n"), F.expr(f"approx_top_k_accumulate(email, {tracked}) AS sketch")
+    )
+    # Grouped by a constant, tasks without rows emit nothing; Spark cannot serialize their untyped sketch.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.sum("n").alias("total"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
     )
+    sketched = merged.selectExpr("total", f"approx_top_k_estimate(sketch, {listed + 1}) AS top")
     counted = sketched.select("total", F.inline("top").alias("email", "n_estimate")).dropna()
     return counted.where(F.col("n_estimate") >= F.col("total") * (share - error / 4)).drop("total")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from mailframe.functions import patterns, utc
@@ -13,7 +13,7 @@ from mailframe.functions.text import words
 from mailframe.operators.flat_view import with_addresses
 from mailframe.operators.joins import lookup
 from mailframe.operators.sizing import spread
-from mailframe.sources.scratch import materialize, materialize_measured
+from mailframe.sources.scratch import materialize
 from mailframe.sources.snapshots import Write, publish
 
 DEFAULT_PATTERN = "%contract%"
@@ -62,16 +62,18 @@ def ranked_search(emails: DataFrame, query: Sequence[str], k: int = 50) -> DataF
         .withColumns({"length": length, **frequencies})
         .drop("words")
     )
-    # The text is read once: the corpus statistics are gathered while the counts are written.
-    counted, corpus = materialize_measured(
-        counted, emails=F.count("*"), mean=F.avg("length"), **{tf: F.count_if(F.col(tf) > 0) for tf in frequencies}
-    )
+    # The text is read once: statistics of all emails are gathered while only the candidates are kept.
+    statistics = Observation()
+    holders = (F.count_if(F.col(tf) > 0).alias(tf) for tf in frequencies)
+    counted = counted.observe(statistics, F.count("*").alias("emails"), F.avg("length").alias("mean"), *holders)
+    counted = materialize(counted.where(sum(map(F.col, frequencies), F.lit(0)) > 0))
+    corpus = statistics.get
     damping = BM25_K1 * (1 - BM25_B + BM25_B * F.col("length") / (corpus["mean"] or 1.0))
     score = F.lit(0.0)
     for tf in frequencies:
         rarity = math.log(1 + (corpus["emails"] - corpus[tf] + 0.5) / (corpus[tf] + 0.5))
         score += rarity * F.col(tf) * (BM25_K1 + 1) / (F.col(tf) + damping)
-    scored = counted.select("email_id", "subject", score.alias("score")).where("score > 0")
+    scored = counted.select("email_id", "subject", score.alias("score"))
     return scored.orderBy(F.desc("score"), "email_id").limit(k)
 
 

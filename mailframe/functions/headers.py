@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from mailframe.functions import decoding
 
-_REST_OF_LINE = r"[^\n]*+\n?+"
-_ENVELOPE = f"From {_REST_OF_LINE}"
-_FIELD = rf"[!-9;-~]++:{_REST_OF_LINE}(?:[ \t]{_REST_OF_LINE})*+"
-_HEADER_BLOCK = rf"\A(?:{_ENVELOPE})?+(?:{_FIELD})*+(?:\r?\n)?"
-_FOLDED_VALUE = r"(?:[^\r\n]++|\r(?!\n)|\r?\n(?=[ \t]))*+"
+# With this flag '.' stops only at a line feed, and Java scans for it faster than for a character class.
+_BY_LINES = "(?d)"
+_ENVELOPE = r"(?>From .*\n?)"
+_FIELD = r"(?>[!-9;-~]+:.*\n?(?>[ \t].*\n?)*+)"
+_HEADER_BLOCK = rf"{_BY_LINES}\A{_ENVELOPE}?{_FIELD}*+(?:\r?\n)?"
+_FOLDED_VALUE = r"[ \t]*(.*(?>\n[ \t].*)*+)"
 _STRUCTURED_BODY = (
-    r"(?i)(?:\A|\n)content-(?:type:\s*+(?:multipart|message)/"
-    rf"|transfer-encoding:\s*+(?:{'|'.join(decoding.TRANSFER_ENCODINGS)}))"
+    rf"content-(?:type:\s*(?:multipart|message)/|transfer-encoding:\s*(?:{'|'.join(decoding.TRANSFER_ENCODINGS)}))"
 )
 _MESSAGE_ID = "<[^<>]++>"
 
@@ -30,12 +30,12 @@ def header_block(message: Column | str) -> Column:
 
 def header_value(block: Column | str, name: str) -> Column:
     """The first field called `name` in any case, undecoded and still folded; empty if there is none."""
-    return F.regexp_extract(block, rf"(?i)\A(?:(?!{name}:)[^\n]*+\n)*+{name}:[ \t]*+({_FOLDED_VALUE})", 1)
+    return F.rtrim(F.regexp_extract(block, _first_line_with(f"{name}:") + _FOLDED_VALUE, 1), F.lit("\r"))
 
 
 def body_text(message: Column, block: Column) -> Column:
     """The message's one text body. Only MIME trees and transfer encodings leave the JVM."""
-    decoded = decoding.mime_body(F.when(block.rlike(_STRUCTURED_BODY), message))
+    decoded = decoding.mime_body(F.when(block.rlike(_first_line_with(_STRUCTURED_BODY)), message))
     return F.coalesce(decoded, F.substr(message, F.length(block) + 1))
 
 
@@ -47,3 +47,8 @@ def cited_ids(header: Column | str) -> Column:
 def first_cited_id(header: Column | str) -> Column:
     """The first <message id> in a reply header, or null."""
     return F.regexp_substr(header, F.lit(_MESSAGE_ID))
+
+
+def _first_line_with(start: str) -> str:
+    """A pattern that skips whole lines up to the first that begins with `start`, in any case."""
+    return rf"{_BY_LINES}(?i)\A(?>(?!{start}).*\n)*+{start}"

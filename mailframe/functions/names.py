@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from mailframe.functions import decoding
-from mailframe.functions.text import SPACES, let, squeeze, strip
+from mailframe.functions.text import SPACES, WHITE_SPACE, let, squeeze, strip
 
 # A name that contains one of these is an organisation, and its comma doesn't mean "Last, First".
 ORGANISATION_WORDS = ("inc", "ltd", "dept", "department", "company")
@@ -15,10 +15,11 @@ DIRECTORY_NAME = rf"(?i)(?:<[{SPACES}]*+)?/?O=[^/>]++(?:/(?:OU|CN|GQ|DD)=[^/>]++
 # Leftovers of directory names and addresses, which mark a name as one to replace at the first chance.
 DEBRIS = "(?i)/O=|CN=|<|>|@"
 # What is trimmed from the ends of a name, and what separates the words of a local part.
-WRAPPING = rf"""{SPACES}"'()\[\]"""
+WRAPPING = WHITE_SPACE + "\"'()[]"
 LOCAL_PART_SEPARATORS = rf"._\-+{SPACES}"
 
 _LAST_COMMA_FIRST = rf"(?is)\A(?!.*(?:{'|'.join(ORGANISATION_WORDS)}))([^,]*[^, ]) ?, ?(.+)"
+_PLAIN_WORDS = r"\A(?>[A-Z]?[a-z]+ ?)*+\z"
 _USABLE = r"\A(?=[^@]*+\z)\P{L}*+\p{L}\P{L}*+\p{L}"
 
 
@@ -43,6 +44,12 @@ def derived_name(email: Column | str) -> Column:
     return let(_name_case(squeeze(local_part, LOCAL_PART_SEPARATORS)), lambda name: F.when(name.rlike(_USABLE), name))
 
 
+def display_name(email: Column, raw_name: Column, x_from: Column | None = None) -> Column:
+    """The name written beside the address, else the one that it spells, else an X-From that isn't an address."""
+    last_resort = [] if x_from is None else [cleaned_name(F.when(~x_from.contains("@"), x_from))]
+    return F.coalesce(cleaned_name(raw_name), derived_name(email), *last_resort)
+
+
 def storable_name(name: Column) -> Column:
     """The name if it may be stored for a person; null if it holds angle brackets or a directory name."""
     return F.when(~name.rlike(f"{DIRECTORY_NAME}|[<>]"), name)
@@ -63,4 +70,8 @@ def _name_case(text: Column) -> Column:
         acronym = word.rlike(r"(?s)\A(?=[^\p{IsLowercase}\p{Lt}]{3,}+\z).*\p{IsUppercase}")
         return F.when(acronym, word).otherwise(F.array_join(F.transform(F.split(word, "(?<=[-'])"), piece_case), ""))
 
-    return F.array_join(F.transform(F.split(text, " "), word_case), " ")
+    def text_case(name: Column) -> Column:
+        word_by_word = F.array_join(F.transform(F.split(name, " "), word_case), " ")
+        return F.when(name.rlike(_PLAIN_WORDS), F.initcap(name)).otherwise(word_by_word)
+
+    return let(text, text_case)

@@ -7,19 +7,19 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The inside of a character class that matches what Python's `str.isspace` accepts.
-SPACES = r"\s\x1c-\x1f\x85\p{Z}"
+WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+# The same characters, as the inside of a character class.
+SPACES = r"\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}"
 
 
-def strip(text: Column | str, characters: str = SPACES) -> Column:
-    """Remove `characters`, given as the inside of a character class, from both ends."""
-    edge = f"[{characters}]"
-    return F.regexp_replace(text, rf"\A{edge}++|{edge}(?<!{edge}{edge}){edge}*+\z", "")
+def strip(text: Column | str, characters: str = WHITE_SPACE) -> Column:
+    """Remove `characters` from both ends."""
+    return F.btrim(text, F.lit(characters))
 
 
 def squeeze(text: Column | str, characters: str = SPACES) -> Column:
-    """Turn each run of `characters` into one space, and drop those at the ends."""
-    return F.trim(F.regexp_replace(text, f"[{characters}]++", " "))
+    """Turn each run of `characters`, the inside of a character class, into one space; drop those at the ends."""
+    return F.trim(F.regexp_replace(text, f"[{characters}]+", " "))
 
 
 def null_if_empty(text: Column) -> Column:
@@ -29,9 +29,9 @@ def null_if_empty(text: Column) -> Column:
 
 def words(*fields: Column | str) -> Column:
     """The lower-cased runs of letters in `fields`; a word never spans two fields."""
-    # Words are cut before lower-casing, which turns a few letters into a letter and a combining mark.
-    letters = F.trim(F.regexp_replace(F.concat_ws(" ", *fields), r"\P{L}++", " "))
-    return F.array_remove(F.split(F.lower(letters), " "), "")
+    # The dotted capital I would lower-case to a letter and a combining mark, and so split its word.
+    text = F.replace(F.concat_ws(" ", *fields), F.lit("İ"), F.lit("I"))
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

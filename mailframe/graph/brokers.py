@@ -7,6 +7,7 @@ linear in its links. With no more nodes than pivots the result is exact.
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from mailframe.sources.scratch import discard, materialize, materialize_measured
 
 DEFAULT_PIVOTS = 192
 
+# A row's `amounts` are one node's values for a band of this many pivots, with 0 where one doesn't apply.
+_BAND = 32
+
 
 def betweenness(links: DataFrame, pivots: int = DEFAULT_PIVOTS) -> DataFrame:
     """(node, betweenness) for undirected `links`: the share of others' shortest paths through each node."""
@@ -27,20 +31,16 @@ def betweenness(links: DataFrame, pivots: int = DEFAULT_PIVOTS) -> DataFrame:
     if count < 3:
         return nodes.selectExpr("node", "0D AS betweenness")
     pivots = min(pivots, count)
-    chosen = nodes.where(f"(position * {pivots} + {count // 2}) % {count} < {pivots}")
-    layers = _count_paths(graph, chosen.selectExpr("node", "node AS pivot", "1D AS paths"))
-
-    shares = [nodes.selectExpr("node", "0D AS dependency")]
-    outer = layers.pop().withColumn("dependency", F.lit(0.0))
-    for layer in reversed(layers[1:]):
-        pulled = _pass_on(graph, outer, "(1 + dependency) / paths")
-        outer = materialize(
-            layer.join(pulled, ["node", "pivot"], "left").selectExpr(
-                "node", "pivot", "paths", "paths * coalesce(received, 0) AS dependency"
-            )
-        )
-        discard(layer)
-        shares.append(outer.select("node", "dependency"))
+    chosen = (
+        nodes.selectExpr("node", f"position * {pivots} + {count // 2} AS mark")
+        .where(f"mark % {count} < {pivots}")
+        .selectExpr("node", f"mark DIV {count} % {pivots} AS pivot")
+    )
+    only_itself = f"transform(sequence(0, {_BAND - 1}), slot -> DOUBLE(slot = pivot % {_BAND}))"
+    start = chosen.selectExpr("node", f"pivot DIV {_BAND} AS band", f"{only_itself} AS amounts")
+    layers = _count_paths(graph, start)
+
+    shares = [nodes.selectExpr("node", "0D AS dependency"), *_dependencies(graph, layers[1:])]
     scale = count / pivots / ((count - 1) * (count - 2))
     estimate = F.least(F.round(F.sum("dependency") * scale, 12), F.lit(1.0))
     return functools.reduce(DataFrame.union, shares).groupBy("node").agg(estimate.alias("betweenness"))
@@ -61,20 +61,46 @@ def _lined_up(graph: Graph) -> DataFrame:
 
 
 def _count_paths(graph: Graph, start: DataFrame) -> list[DataFrame]:
-    """One (node, pivot, paths) table for each distance from the pivots."""
+    """For each distance from the pivots, the number of shortest paths to the nodes that lie there."""
     layers = [start]
     while True:
-        # On undirected links, anything reached before lies in one of the last two layers.
-        seen = functools.reduce(DataFrame.union, layers[-2:])
-        reached = _pass_on(graph, layers[-1], "paths").join(seen, ["node", "pivot"], "left_anti")
-        layer, found = materialize_measured(reached.withColumnRenamed("received", "paths"), rows=F.count("*"))
+        # On undirected links, whatever was reached before lies in one of the last two layers.
+        blocked = functools.reduce(DataFrame.union, layers[-2:]).selectExpr(
+            "node", "band", "transform(amounts, paths -> IF(paths > 0, DOUBLE('-Infinity'), 0))"
+        )
+        reached = _added_up(_passed_on(graph, layers[-1]).union(blocked)).where("array_max(amounts) > 0")
+        layer, found = materialize_measured(reached, rows=F.count("*"))
         if not found["rows"]:
             return layers
         layers.append(layer)
 
 
-def _pass_on(graph: Graph, layer: DataFrame, amount: str) -> DataFrame:
-    """(node, pivot, received): the sum of `amount` over each node's neighbours in the layer."""
-    packed = layer.groupBy("node").agg(F.expr(f"collect_list(struct(pivot, {amount} AS amount)) AS amounts"))
-    sent = graph.send(packed).selectExpr("dst AS node", "inline(amounts)")
-    return sent.groupBy("node", "pivot").agg(F.sum("amount").alias("received"))
+def _dependencies(graph: Graph, layers: list[DataFrame]) -> Iterator[DataFrame]:
+    """From the outside in: how much of the pivots' paths to further nodes runs through each node.
+
+    Every node hands back one unit for itself, plus all that it was handed, divided over its shortest paths.
+    """
+    *inner, outermost = layers
+    per_path = outermost.withColumn("amounts", F.expr("transform(amounts, paths -> IF(paths > 0, 1 / paths, 0))"))
+    for layer in reversed(inner):
+        handed = _added_up(_passed_on(graph, per_path)).withColumnRenamed("amounts", "handed")
+        per_path = materialize(
+            layer.join(handed, ["node", "band"], "left").selectExpr(
+                "node",
+                "band",
+                "zip_with(amounts, handed, (paths, got) -> IF(paths > 0, 1 / paths + coalesce(got, 0), 0)) AS amounts",
+                "reduce(zip_with(amounts, handed, (paths, got) -> paths * got), 0D, (a, b) -> a + b) AS dependency",
+            )
+        )
+        discard(layer)
+        yield per_path.select("node", "dependency")
+
+
+def _passed_on(graph: Graph, values: DataFrame) -> DataFrame:
+    return graph.send(values).selectExpr("dst AS node", "band", "amounts")
+
+
+def _added_up(values: DataFrame) -> DataFrame:
+    """Element-wise sums, with 0 for blocked pivots. As separate sums they combine before the shuffle."""
+    sums = ", ".join(f"greatest(sum(amounts[{slot}]), 0D)" for slot in range(_BAND))
+    return values.groupBy("node", "band").agg(F.expr(f"array({sums}) AS amounts"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailframe.graph.network import Graph
-from mailframe.operators.joins import HotKeys, lookup
+from mailframe.operators.joins import lookup
 from mailframe.sources.scratch import discard, materialize, materialize_measured
 
 # The most links of one node that a task sorts together.
@@ -22,7 +22,7 @@ def triangles(links: DataFrame) -> DataFrame:
     """
     graph = Graph(links.select("src", "dst"))
     degrees = graph.degrees()
-    upward = _with_both_ends(graph, degrees).where("(degree, src) < (dst_degree, dst)")
+    upward = graph.with_both_ends(degrees).where("(degree, src) < (dst_degree, dst)")
     above = materialize(upward.groupBy("src").agg(F.collect_list("dst").alias("above")))
     closed = (
         lookup(
@@ -49,7 +49,7 @@ def cores(links: DataFrame, shard_links: int = _SHARD_LINKS) -> DataFrame:
     graph = Graph(links.select("src", "dst"))
     state = graph.degrees().withColumn("core", F.col("degree"))
     while True:
-        bounds = _with_both_ends(graph, state)
+        bounds = graph.with_both_ends(state)
         for _ in range(_QUICK_STEPS):
             bounds = _lower_small_nodes(bounds, shard_links)
         lowered, found = materialize_measured(_lower_all_nodes(bounds), changes=F.count_if("lowered"))
@@ -59,12 +59,6 @@ def cores(links: DataFrame, shard_links: int = _SHARD_LINKS) -> DataFrame:
             return state.selectExpr("node", "degree", "INT(core) AS core")
 
 
-def _with_both_ends(graph: Graph, state: DataFrame) -> DataFrame:
-    """Links with their source's values, and their target's under names that start with dst_."""
-    targets = state.toDF(*("dst" if name == "node" else f"dst_{name}" for name in state.columns))
-    return lookup(graph.send(state), targets, "dst", hot=HotKeys(graph.edges, "dst"))
-
-
 def _lower_small_nodes(bounds: DataFrame, shard_links: int) -> DataFrame:
     """Update each link's target and turn the link around: one shuffle and no join.
 

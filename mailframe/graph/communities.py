@@ -69,7 +69,5 @@ def _move(graph: Graph, state: DataFrame, total_weight: float, seed: int) -> Dat
 
 def _collapse(graph: Graph, state: DataFrame) -> Graph:
     """The graph of communities; the links inside one become a loop."""
-    sources = graph.send(state.select("node", "community"))
-    targets = state.selectExpr("node AS dst", "community AS dst_community")
-    both = lookup(sources, targets, "dst", hot=HotKeys(graph.edges, "dst"))
+    both = graph.with_both_ends(state.select("node", "community"))
     return Graph(both.groupBy("community", "dst_community").agg(F.sum("weight")).toDF("src", "dst", "weight"))

@@ -43,7 +43,7 @@ def connected_components(edges: DataFrame, block_edges: int = _BLOCK_EDGES) -> D
         ties = step.selectExpr("pieces[0] AS a", "explode(pieces) AS b").where("a != b")
         mirrored = ties.selectExpr("stack(2, a, b, b, a) AS (src, dst)").distinct()
         # Ranges keep a node's edges together, yet split those of a hub.
-        remaining = mirrored.repartitionByRange(tasks, "src", "dst").sortWithinPartitions("src")
+        remaining = mirrored.repartitionByRange(tasks, "src", "dst")
 
     labels = None
     for step in reversed(steps):
@@ -59,7 +59,10 @@ def connected_components(edges: DataFrame, block_edges: int = _BLOCK_EDGES) -> D
 
 def _contract(edges: DataFrame, seed: int, block_edges: int) -> DataFrame:
     """(node, pieces): the sorted names of the pieces that a node fell into, at most one per block."""
-    ranked = edges.selectExpr("src", "dst", f"xxhash64(src, {seed}) AS src_rank", f"xxhash64(dst, {seed}) AS dst_rank")
+    # Sorted, a task that is run again cuts the same blocks, and so names the same pieces.
+    ranked = edges.sortWithinPartitions("src", "dst").selectExpr(
+        "src", "dst", f"xxhash64(src, {seed}) AS src_rank", f"xxhash64(dst, {seed}) AS dst_rank"
+    )
     placed = ranked.mapInArrow(lambda batches: map(_pieces, _blocks(batches, block_edges)), "node long, piece long")
     return placed.groupBy("node").agg(F.sort_array(F.collect_set("piece")).alias("pieces"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailframe.analytics.traffic import messages_between
-from mailframe.operators.joins import HotKeys, lookup
+from mailframe.operators.joins import HotKeys, RepeatedLookup, lookup
 from mailframe.sources.scratch import materialize
 
 
@@ -38,7 +38,8 @@ class Graph:
 
     def __init__(self, edges: DataFrame) -> None:
         self.edges = materialize(edges)
-        self._hubs = HotKeys(self.edges, "src")
+        self._by_source = RepeatedLookup(self.edges, "src")
+        self._busy_targets = HotKeys(self.edges, "dst")
 
     def degrees(self) -> DataFrame:
         """(node, degree) for every node with an outgoing edge."""
@@ -46,4 +47,9 @@ class Graph:
 
     def send(self, state: DataFrame) -> DataFrame:
         """The edges that leave the nodes of `state`, each with its source's values. Hubs are split over tasks."""
-        return lookup(self.edges, state.withColumnRenamed("node", "src"), "src", hot=self._hubs)
+        return self._by_source.join(state.withColumnRenamed("node", "src"))
+
+    def with_both_ends(self, state: DataFrame) -> DataFrame:
+        """Edges with their source's values, and their target's under names that start with dst_."""
+        targets = state.toDF(*("dst" if name == "node" else f"dst_{name}" for name in state.columns))
+        return lookup(self.send(state), targets, "dst", hot=self._busy_targets)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import dataclasses
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,24 +69,27 @@ def load_in_chunks(
 ) -> LoadReport:
     """Load `raw` (ord, message) like `build_warehouse`, but commit after every `chunk_rows` rows.
 
-    Each commit records the last `ord` loaded. Called again on the same folder, the load carries on after
-    that row, with any chunk size. Every chunk is a full Spark job, so on a cluster make them large.
+    Each commit records its chunk. Called again with the same export and folder, the load carries on after
+    that chunk, with any chunk size; a different export starts a new warehouse. Every chunk is a full Spark
+    job, so on a cluster make them large.
     """
     if chunk_rows < 1:
         raise ValueError("chunk_rows must be at least 1")
-    spark = raw.sparkSession
-    snapshot = Snapshot.latest(spark, folder)
-    progress = snapshot.notes.get("chunks")
-    total = LoadReport(**progress["counts"]) if progress else LoadReport()
-    with scratch_scope(spark):
-        for last_ord in _chunk_ends(_after(raw, progress), chunk_rows):
-            chunk = _after(raw, progress).where(F.col("ord") <= last_ord)
-            staged, report = stage_batch(chunk, snapshot, replace=progress is None)
-            total += report
-            progress = {"last_ord": last_ord, "counts": dataclasses.asdict(total)}
-            snapshot = staged.with_notes(chunks=progress)
-            _commit(snapshot, total, audit)
-    return total if progress else build_warehouse(raw, folder)
+    snapshot = Snapshot.latest(raw.sparkSession, folder)
+    done = snapshot.notes.get("last_chunk")
+    if done and done["checksum"] != _checksum(raw.where(F.col("ord").between(*done["ords"]))):
+        logger.warning("%s was loaded from another export, and is being replaced", folder)
+        done = None
+    total = LoadReport(**done["counts_so_far"]) if done else LoadReport()
+    remaining = raw.where(F.col("ord") > done["ords"][1]) if done else raw
+    for ords in _chunk_bounds(remaining, chunk_rows):
+        chunk = raw.where(F.col("ord").between(*ords))
+        staged, report = stage_batch(chunk, snapshot, replace=done is None)
+        total += report
+        done = {"ords": ords, "checksum": _checksum(chunk), "counts_so_far": dataclasses.asdict(total)}
+        snapshot = staged.with_notes(last_chunk=done)
+        _commit(snapshot, total, audit)
+    return total if done else build_warehouse(raw, folder)
 
 
 def stage_batch(raw: DataFrame, snapshot: Snapshot, replace: bool = False) -> tuple[Snapshot, LoadReport]:
@@ -96,7 +99,8 @@ def stage_batch(raw: DataFrame, snapshot: Snapshot, replace: bool = False) -> tu
         batch = parse_batch(raw)
         staged = snapshot.stage(warehouse_writes(batch_changes(batch, stored), append=stored is not None))
     report = LoadReport(batch.rows_read, batch.rows_parsed, staged.rows_written("emails"))
-    return staged.without_notes() if replace else staged, report
+    staged = staged.without_notes() if replace else staged
+    return staged.with_notes(last_load=dataclasses.asdict(report)), report
 
 
 def _commit(staged: Snapshot, report: LoadReport, audit: Audit | None = None) -> LoadReport:
@@ -107,12 +111,13 @@ def _commit(staged: Snapshot, report: LoadReport, audit: Audit | None = None) ->
     return report
 
 
-def _after(raw: DataFrame, progress: dict | None) -> DataFrame:
-    return raw.where(F.col("ord") > progress["last_ord"]) if progress else raw
+def _chunk_bounds(raw: DataFrame, chunk_rows: int) -> list[tuple[int, int]]:
+    """The first and last `ord` of each chunk, in order: one pair for each commit to come."""
+    with scratch_scope(raw.sparkSession):
+        numbered = assign_ids(raw.select("ord"), "position", ["ord"], start=0)
+        chunks = numbered.groupBy(F.expr(f"position DIV {chunk_rows}")).agg(F.min("ord"), F.max("ord"))
+        return sorted((first, last) for _, first, last in chunks.collect())
 
 
-def _chunk_ends(raw: DataFrame, chunk_rows: int) -> Iterator[int]:
-    """The last `ord` of each chunk, in order."""
-    numbered = assign_ids(raw.select("ord"), "position", ["ord"], start=0)
-    ends = numbered.groupBy(F.expr(f"position DIV {chunk_rows}")).agg(F.max("ord").alias("last_ord"))
-    return (row.last_ord for row in ends.orderBy("last_ord").toLocalIterator())
+def _checksum(chunk: DataFrame) -> int | None:
+    return chunk.agg(F.bit_xor(F.xxhash64("ord", "message"))).first()[0]

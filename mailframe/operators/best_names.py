@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailframe.functions.names import standing, storable_name
+from mailframe.functions.names import display_name, standing, storable_name
 from mailframe.operators.joins import lookup
 from mailframe.operators.sizing import fits_broadcast
 from mailframe.sources.scratch import materialize, materialize_measured
@@ -23,30 +23,25 @@ from mailframe.sources.scratch import materialize, materialize_measured
 def best_names(mentions: DataFrame) -> DataFrame:
     """Per `email`: its `first_seq`, its `best_name` starting from no name, and the `longest` name's length.
 
-    `mentions` has email, seq and display_name, and may be read twice. Repeated rows change nothing.
+    `mentions` has seq, email, raw_name and perhaps x_from, and may be read twice. Repeats change nothing.
     """
-    name, seq = F.col("name"), F.col("seq")
-    offers = (
-        mentions.where(F.col("email").isNotNull())
-        .select("email", "seq", storable_name(F.col("display_name")).alias("name"))
-        .withColumns({"length": F.coalesce(F.length(name), F.lit(0)), "clean_seq": F.when(standing(name) > 0, seq)})
-    )
-    picks, found = materialize_measured(_pick_lengths(offers), unsettled=F.count("after_seq"))
-    settled = picks.where(F.col("after_seq").isNull()).select("email", "first_seq", "longest", "best_name")
+    picks, found = materialize_measured(_pick_lengths(_spellings(mentions)), unsettled=F.count("after_seq"))
+    settled = picks.where("after_seq IS NULL AND email IS NOT NULL").select("email", "first_seq", "longest", "best_name")
     if not found["unsettled"]:
         return settled
 
     # The winning length is known for these addresses, but not which name of that length came first
     # after the debris. They are few, so on their own they are usually small enough to broadcast.
-    unsettled = picks.where(F.col("after_seq").isNotNull()).drop("best_name")
+    unsettled = picks.where("after_seq IS NOT NULL").selectExpr(
+        "email", "struct(first_seq, longest, length, after_seq) AS pick"
+    )
     unsettled = unsettled if fits_broadcast(unsettled) else materialize(unsettled)
     revisited = (
-        lookup(offers, unsettled, ["email", "length"])
-        .where(F.col("clean_seq") > F.col("after_seq"))
-        .groupBy("email", "first_seq", "longest")
-        .agg(F.min_by(name, seq).alias("best_name"))
+        _spellings(lookup(mentions, unsettled, "email").where("seq > pick.after_seq"), "pick")
+        .groupBy("email", "pick")
+        .agg(F.expr("min_by(name, IF(is_clean AND length = pick.length, first_seq, NULL)) AS best_name"))
     )
-    return settled.unionByName(revisited)
+    return settled.union(revisited.select("email", "pick.first_seq", "pick.longest", "best_name"))
 
 
 def kept_name(stored: Column, best_name: Column, longest: Column) -> Column:
@@ -54,30 +49,41 @@ def kept_name(stored: Column, best_name: Column, longest: Column) -> Column:
     return F.when(longest > standing(stored), best_name).otherwise(stored)
 
 
-def _pick_lengths(offers: DataFrame) -> DataFrame:
+def _spellings(mentions: DataFrame, *keep: str) -> DataFrame:
+    """Each way that an address's name was written, cleaned once however often it recurs."""
+    sources = [column for column in ("raw_name", "x_from") if column in mentions.columns]
+    return (
+        mentions.groupBy("email", *sources, *keep)
+        .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
+        .withColumn("name", storable_name(display_name(F.col("email"), *map(F.col, sources))))
+        .withColumns({"length": F.expr("coalesce(length(name), 0)"), "is_clean": standing(F.col("name")) > 0})
+    )
+
+
+def _pick_lengths(spellings: DataFrame) -> DataFrame:
     """Find each address's winning name length, and the name itself unless `after_seq` is set."""
-    per_length = offers.groupBy("email", "length").agg(
-        F.min("seq").alias("first_seq"),
-        F.max("seq").alias("last_seq"),
-        F.max_by("name", "seq").alias("last_name"),
-        F.min("clean_seq").alias("first_clean_seq"),
-        F.max("clean_seq").alias("last_clean_seq"),
-        F.min_by("name", "clean_seq").alias("first_clean_name"),
+    per_length = spellings.groupBy("email", "length").agg(
+        F.expr("min(first_seq) AS first_seq"),
+        F.expr("max(last_seq) AS last_seq"),
+        F.expr("max_by(name, last_seq) AS last_name"),
+        F.expr("min(first_seq) FILTER (WHERE is_clean) AS first_clean_seq"),
+        F.expr("max(last_seq) FILTER (WHERE is_clean) AS last_clean_seq"),
+        F.expr("min_by(name, first_seq) FILTER (WHERE is_clean) AS first_clean_name"),
     )
     longer = Window.partitionBy("email").orderBy(F.desc("length")).rowsBetween(Window.unboundedPreceding, -1)
-    last_longer, last_clean = F.col("last_longer_seq"), F.col("last_clean_seq")
-    lasting_length = F.when(F.coalesce(last_clean > last_longer, last_clean.isNotNull()), F.col("length"))
+    outlasts_longer = F.expr("coalesce(last_clean_seq > last_longer_seq, last_clean_seq IS NOT NULL)")
     return (
         per_length.withColumn("last_longer_seq", F.max("last_seq").over(longer))
+        .withColumn("lasting_length", F.when(outlasts_longer, F.col("length")))
         .groupBy("email")
         .agg(
-            F.min("first_seq").alias("first_seq"),
-            F.max("length").alias("longest"),
-            F.max(lasting_length).alias("length"),
-            F.max_by(F.when(F.col("first_clean_seq") < last_longer, last_longer), lasting_length).alias("after_seq"),
+            F.expr("min(first_seq) AS first_seq"),
+            F.expr("max(length) AS longest"),
+            F.expr("max(lasting_length) AS length"),
+            F.expr("max_by(IF(first_clean_seq < last_longer_seq, last_longer_seq, NULL), lasting_length) AS after_seq"),
             F.coalesce(
-                F.max_by("first_clean_name", lasting_length),
-                F.max_by("last_name", F.when(F.col("length") > 0, F.col("last_seq"))),
+                F.max_by("first_clean_name", "lasting_length"),
+                F.expr("max_by(last_name, last_seq) FILTER (WHERE length > 0)"),
             ).alias("best_name"),
         )
     )

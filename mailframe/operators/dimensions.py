@@ -22,7 +22,8 @@ def number_keys(rows: DataFrame, key: str, order: str, stored: DataFrame | None
     gaps, in the order in which they first appear.
     """
     id_column = ID_COLUMNS[key]
-    seen = rows.groupBy(key).agg(F.min(order).alias(order)).where(F.col(key).isNotNull())
+    # A filter on the key itself would be pushed down, and compute a parsed key twice.
+    seen = rows.groupBy(key).agg(F.min(F.when(F.isnotnull(key), F.col(order))).alias(order)).dropna(subset=order)
     if stored is None:
         return assign_ids(seen, id_column, [order]).withColumn("is_new", F.lit(True))
 
@@ -55,13 +56,13 @@ def build_domains(mentions: DataFrame) -> DataFrame:
 
 
 def build_persons(mentions: DataFrame) -> DataFrame:
-    """The persons table for materialized `mentions` (seq, email, display_name)."""
+    """The persons table for `mentions` (seq, email, raw_name)."""
     numbered = assign_ids(best_names(mentions), "person_id", ["first_seq"])
     return numbered.select("person_id", F.col("best_name").alias("display_name"), "email")
 
 
 def upsert_persons(stored: DataFrame, mentions: DataFrame) -> DataFrame:
-    """All persons after materialized `mentions`, each with its `old_name` and the `outcome` for it."""
+    """All persons after `mentions`, each with its `old_name` and the `outcome` for it."""
     person_ids, offered = concurrently(
         stored.sparkSession, lambda: number_keys(mentions, "email", "seq", stored), lambda: best_names(mentions)
     )

@@ -7,20 +7,27 @@ every mailbox. Adaptive execution splits skewed joins only in simple plans, so t
 from __future__ import annotations
 
 import functools
+import weakref
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailframe.operators.sizing import fits_broadcast, shuffle_partitions
+from mailframe.operators.sizing import fits_broadcast, input_bytes, shuffle_partitions
 
 # At most this many keys are salted, so any other key has under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
+MAX_SALTS = 4096
+
+# Key frequencies are estimated from this share of the rows, or this much input if that is more.
+_PROBE_SHARE = 0.01
+_PROBE_BYTES = 1 << 20
 
 
 class HotKeys:
-    """The keys that alone would fill much of a shuffle partition, counted when first needed.
+    """The keys that alone would fill much of a shuffle partition, found when first needed.
 
-    Make one to reuse the count across joins, or to take it from a cheaper frame with the same keys.
+    They only decide how rows are dealt to tasks: a join gives the same rows whichever keys are called hot.
+    Make one to take the frequencies from a cheaper frame than the one being joined.
     """
 
     def __init__(self, rows: DataFrame, *keys: str) -> None:
@@ -28,13 +35,27 @@ class HotKeys:
 
     @functools.cached_property
     def hashes(self) -> list[int]:
-        """The hot keys' 64-bit hashes. A collision only salts a key that didn't need it."""
-        sizes = self._rows.groupBy(F.xxhash64(*self._keys).alias("key")).count()
+        """The hot keys' 64-bit hashes."""
+        share = min(1.0, max(_PROBE_SHARE, _PROBE_BYTES / max(1, input_bytes(self._rows))))
+        probe = self._rows.select(F.xxhash64(*self._keys).alias("key")).sample(share, seed=1)
         # The rollup's grand total is the largest count, so it arrives as the first row.
-        largest = sizes.rollup("key").agg(F.sum("count").alias("n")).orderBy(F.desc("n")).take(MAX_HOT_KEYS + 1)
+        largest = probe.rollup("key").agg(F.count("*").alias("n")).orderBy(F.desc("n")).take(MAX_HOT_KEYS + 1)
         fair_share = largest[0].n / shuffle_partitions(self._rows.sparkSession) if largest else 0
         return [row.key for row in largest if row.key is not None and row.n > max(1, fair_share / 4)]
 
+    def deal(self, facts: DataFrame) -> DataFrame:
+        """Add a `_salt` that spreads each hot key's rows. It is a hash of the row, so a retried task deals alike."""
+        return facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), self._ways))
+
+    def repeat(self, dimension: DataFrame) -> DataFrame:
+        """Repeat each row for every `_salt` that `deal` can give its key."""
+        return dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._ways - 1)))
+
+    @functools.cached_property
+    def _ways(self) -> Column:
+        salts = min(4 * shuffle_partitions(self._rows.sparkSession), MAX_SALTS)
+        return F.when(F.xxhash64(*self._keys).isin(self.hashes), salts).otherwise(1)
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "inner", hot: HotKeys | None = None
@@ -42,16 +63,40 @@ def lookup(
     """Join `facts` to a `dimension` that has one row per key; `how` is inner, left, semi or anti.
 
     A dimension of checked size is broadcast. Otherwise the facts of hot keys are dealt over all
-    partitions and only those keys' dimension rows are repeated. The salt is a hash of the fact row, so a
-    retried task deals alike; keep `facts` narrow, and count exact repeats before joining.
+    partitions, and only those keys' dimension rows are repeated. Identical facts are dealt to the same
+    task, so count exact repeats before joining.
     """
     keys = [on] if isinstance(on, str) else on
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
-    if fits_broadcast(facts) or not (hashes := (hot or HotKeys(facts, *keys)).hashes):
+    hot = hot or HotKeys(facts, *keys)
+    if not hot.hashes:
         return facts.join(dimension, keys, how)
-    salts = min(4 * shuffle_partitions(facts.sparkSession), 4096)
-    ways = F.when(F.xxhash64(*keys).isin(hashes), salts).otherwise(1)
-    dealt = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), ways))
-    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return hot.deal(facts).join(hot.repeat(dimension), [*keys, "_salt"], how).drop("_salt")
+
+
+class RepeatedLookup:
+    """An inner `lookup` of the same materialized facts in one dimension after another.
+
+    The facts are salted, shuffled and sorted once and then cached, so each join moves only its dimension.
+    Cached blocks that are lost with an executor are rebuilt from the stored facts.
+    """
+
+    def __init__(self, facts: DataFrame, key: str) -> None:
+        self._facts, self._key, self._hot = facts, key, HotKeys(facts, key)
+
+    def join(self, dimension: DataFrame) -> DataFrame:
+        """The facts whose key is in `dimension`, with its columns."""
+        if fits_broadcast(dimension):
+            return self._facts.join(F.broadcast(dimension), self._key)
+        return self._placed.join(self._hot.repeat(dimension), [self._key, "_salt"]).drop("_salt")
+
+    @functools.cached_property
+    def _placed(self) -> DataFrame:
+        partitions = shuffle_partitions(self._facts.sparkSession)
+        dealt = self._hot.deal(self._facts).repartition(partitions, self._key, "_salt")
+        placed = dealt.sortWithinPartitions(self._key, "_salt").persist()
+        weakref.finalize(self, placed.unpersist).atexit = False
+        # Spark trusts a cache's partitioning only once the cache has been filled.
+        placed.count()
+        return placed

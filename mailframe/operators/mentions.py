@@ -61,7 +61,7 @@ def derive_names(mentions: DataFrame) -> DataFrame:
 def resolve_senders(parsed: DataFrame) -> DataFrame:
     """Add `from_email`, `from_name` and `from_domain` for the first From address; null without one."""
     email = F.col("from_email")
-    name = _best_source_name(F.col("sender.raw_name"), email, F.when(email.isNotNull(), F.col("x_from")))
+    name = names.display_name(email, F.col("sender.raw_name"), F.when(email.isNotNull(), F.col("x_from")))
     return (
         parsed.withColumn("sender", F.get(addresses.address_list(F.col("from_header")), 0))
         .withColumn("from_email", F.lower("sender.address"))
@@ -73,17 +73,8 @@ def resolve_senders(parsed: DataFrame) -> DataFrame:
 def participants(parsed: DataFrame) -> DataFrame:
     """The mentions that a load registers: each copy's sender and all its recipients.
 
-    Columns: ord, seq, message_id, header_role, email, domain, display_name.
+    Columns: ord, seq, message_id, header_role, email, domain, raw_name, and x_from for senders.
     """
     is_sender = F.col("header_role") == "from"
     mentions = explode_addresses(parsed, "message_id", "x_from").where(~is_sender | (F.col("pos") == 1))
-    name = _best_source_name(F.col("raw_name"), F.col("email"), F.when(is_sender, F.col("x_from")))
-    return extract_domains(mentions).select(
-        "ord", "seq", "message_id", "header_role", "email", "domain", name.alias("display_name")
-    )
-
-
-def _best_source_name(raw_name: Column, email: Column, x_from: Column) -> Column:
-    """The name written beside the address, else the one it spells, else an X-From that isn't an address."""
-    last_resort = names.cleaned_name(F.when(~x_from.contains("@"), x_from))
-    return F.coalesce(names.cleaned_name(raw_name), names.derived_name(email), last_resort)
+    return extract_domains(mentions).withColumn("x_from", F.when(is_sender, F.col("x_from"))).drop("pos")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SMALL_SHARE_BYTES = 8 << 20
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of all that `rows` is computed from. Sources of unknown size count as huge."""
@@ -30,14 +32,12 @@ def scan_split_bytes(files: DataFrame) -> int:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Share a scan among all cores when it is too small to be split, ahead of costly per-row work.
+    """Share a scan among all cores when it has too few row groups to occupy them, ahead of costly work.
 
-    Larger inputs already have a split for every core and are left alone, so bulk text is never shuffled.
+    Larger inputs already have splits enough and are left alone, so bulk text is never shuffled for this.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    too_few_splits = input_bytes(rows) < cores * _settings(spark).filesOpenCostInBytes()
-    return rows.repartition(cores, key) if too_few_splits else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if input_bytes(rows) < cores * _SMALL_SHARE_BYTES else rows
 
 
 def _settings(spark: SparkSession):

@@ -42,7 +42,7 @@ class Ids:
     domains: DataFrame
 
 
-def parse_batch(raw: DataFrame, with_names: bool = True) -> Batch:
+def parse_batch(raw: DataFrame) -> Batch:
     """Parse `raw` (ord, message), where `ord` is the unique arrival position."""
     reading = Observation()
     rows = spread(raw.select("ord", "message"), "ord").observe(reading, F.count("*").alias("rows"))
@@ -50,9 +50,7 @@ def parse_batch(raw: DataFrame, with_names: bool = True) -> Batch:
         "ord", "message_id", *_CONTENT_COLUMNS, "x_from", *(f"{role}_header" for role in ROLES)
     )
     messages, parsing = materialize_measured(parsed, rows=F.count("*"))
-    mentions = participants(messages)
-    mentions = materialize(mentions if with_names else mentions.drop("display_name"))
-    return Batch(messages, mentions, reading.get["rows"], parsing["rows"])
+    return Batch(messages, materialize(participants(messages)), reading.get["rows"], parsing["rows"])
 
 
 def number_batch(batch: Batch, stored: Warehouse | None = None) -> Ids:

@@ -78,14 +78,14 @@ def merge_batch(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def build_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """The emails table for the raw messages: one row per message id, from its first copy."""
-    batch = warehouse.parse_batch(Archive(spark, data_dir).raw_messages, with_names=False)
+    batch = warehouse.parse_batch(Archive(spark, data_dir).raw_messages)
     emails = warehouse.build_emails(batch, warehouse.number_batch(batch))
     return emails.withColumn("sent_utc", utc.iso_text("sent_utc"))
 
 
 def build_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The email_recipients table for the raw messages, with recipients that only later copies name."""
-    batch = warehouse.parse_batch(Archive(spark, data_dir).raw_messages, with_names=False)
+    batch = warehouse.parse_batch(Archive(spark, data_dir).raw_messages)
     return warehouse.build_recipients(batch, warehouse.number_batch(batch))
 
 
@@ -98,19 +98,18 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The persons table for the header entries: first-seen ids, and the best name for each address."""
-    return dimensions.build_persons(_named_mentions(Archive(spark, data_dir)))
+    return dimensions.build_persons(_entries(Archive(spark, data_dir)))
 
 
 def build_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The domains table for the header entries, with first-seen ids."""
-    entries = mentions.canonical_addresses(Archive(spark, data_dir).address_mentions)
-    return dimensions.build_domains(mentions.extract_domains(entries))
+    return dimensions.build_domains(mentions.extract_domains(_entries(Archive(spark, data_dir))))
 
 
 def upsert_persons(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the persons table with the header entries merged in, and show what happened to each person."""
     archive = Archive(spark, data_dir)
-    merged = materialize(dimensions.upsert_persons(archive.persons, _named_mentions(archive)))
+    merged = materialize(dimensions.upsert_persons(archive.persons, _entries(archive)))
     publish(spark, output_dir or scratch_location(spark, "persons"), persons=merged.select(SCHEMAS["persons"].names))
     return merged
 
@@ -159,6 +158,5 @@ def flag_internal_emails(
     return flags
 
 
-def _named_mentions(archive: Archive) -> DataFrame:
-    entries = mentions.canonical_addresses(spread(archive.address_mentions, "seq"))
-    return materialize(mentions.derive_names(entries).select("seq", "email", "display_name"))
+def _entries(archive: Archive) -> DataFrame:
+    return mentions.canonical_addresses(archive.address_mentions).select("seq", "email", "raw_name")

@@ -25,6 +25,8 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load compiles more classes than the default cache of 100 holds, and repeats them for each batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Counts observed during a write arrive as listener events, which a full queue would drop.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "1000000",
 }
 
 
