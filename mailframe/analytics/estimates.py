@@ -82,7 +82,9 @@ def monthly_overlap(emails: DataFrame, recipients: DataFrame) -> DataFrame:
     sketches = active.groupBy("month").agg(F.theta_sketch_agg("person_id", SKETCH_BITS).alias("people"))
     months = materialize(
         sketches.select(
-            utc.month_label(F.col("month")).alias("month"), "people", F.row_number().over(Window.orderBy("month")).alias("index")
+            utc.month_label(F.col("month")).alias("month"),
+            "people",
+            F.row_number().over(Window.orderBy("month")).alias("index"),
         )
     )
     later = months.where("index > 1").selectExpr(

@@ -45,8 +45,14 @@ def duplicate_bodies(emails: DataFrame, k: int = 20) -> DataFrame:
 
 def sanity_report(emails: DataFrame, persons: DataFrame, domains: DataFrame) -> DataFrame:
     """All post-load checks as rows of (check_name, item, n); only duplicate bodies have an item."""
-    totals = [table_counts(emails=emails, persons=persons, domains=domains), date_coverage(emails), named_persons(persons)]
-    checks = [total.unpivot([], None, "check_name", "n").selectExpr("check_name", "'' AS item", "n") for total in totals]
+    totals = [
+        table_counts(emails=emails, persons=persons, domains=domains),
+        date_coverage(emails),
+        named_persons(persons),
+    ]
+    checks = [
+        total.unpivot([], None, "check_name", "n").selectExpr("check_name", "'' AS item", "n") for total in totals
+    ]
     checks.append(duplicate_bodies(emails).selectExpr("'duplicate_body'", "body_sha256", "c"))
     return functools.reduce(DataFrame.union, checks)
 
@@ -121,7 +127,12 @@ def email_inventory(tables: Warehouse) -> DataFrame:
     """Every stored email's keys, sender, time as text, and its recipient rows in all and by type."""
     counts = tables.email_recipients.groupBy("email_id").agg(F.count("*").alias("n_recipients"), *counts_by_type())
     stored = tables.emails.select(
-        "email_id", "message_id", "from_person_id", "from_domain_id", utc.iso_text("sent_utc").alias("sent_utc"), "body_sha256"
+        "email_id",
+        "message_id",
+        "from_person_id",
+        "from_domain_id",
+        utc.iso_text("sent_utc").alias("sent_utc"),
+        "body_sha256",
     )
     return with_sender(stored, tables.persons).join(counts, "email_id", "left").fillna(0, counts.columns[1:])
 
@@ -141,7 +152,11 @@ def table_profiles(tables: Warehouse) -> DataFrame:
         chars = " + ".join(f"coalesce(sum(length({column})), 0)" for column, kind in rows.dtypes if kind == "string")
         key = rows.columns[0]
         return rows.selectExpr(
-            f"'{name}' AS table_name", "count(*) AS n_rows", f"min({key}) AS min_id", f"max({key}) AS max_id", f"{chars} AS n_chars"
+            f"'{name}' AS table_name",
+            "count(*) AS n_rows",
+            f"min({key}) AS min_id",
+            f"max({key}) AS max_id",
+            f"{chars} AS n_chars",
         )
 
     return functools.reduce(DataFrame.union, map(profile, tables._fields, tables))

@@ -58,7 +58,9 @@ def daily_volume_trend(emails: DataFrame) -> DataFrame:
     )
     week = Window.orderBy("day").rowsBetween(-6, 0)
     return series.select(
-        F.date_from_unix_date(day).alias("day"), "n", (F.sum("n").over(week) / 7).alias("mean_7d"), "senders_7d", "n_to_date"
+        F.date_from_unix_date(day).alias("day"), "n", (
+            F.sum("n").over(week) / 7
+        ).alias("mean_7d"), "senders_7d", "n_to_date"
     )
 
 
@@ -73,7 +75,11 @@ def weekday_hour_volume(emails: DataFrame) -> DataFrame:
         .agg(F.sum("n").alias("n"), F.count_distinct("from_person_id").alias("n_senders"))
     )
     return counts.selectExpr(
-        "INT(slot DIV 24) + 1 AS weekday", "slot % 24 AS hour", "n", "n_senders", "try_divide(n, sum(n) OVER ()) AS share"
+        "INT(slot DIV 24) + 1 AS weekday",
+        "slot % 24 AS hour",
+        "n",
+        "n_senders",
+        "try_divide(n, sum(n) OVER ()) AS share",
     )
 
 

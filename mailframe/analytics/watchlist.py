@@ -21,7 +21,9 @@ PATTERNS_PER_SCAN = 500
 
 def pattern_hits(emails: DataFrame, terms: DataFrame, *keep: str, per_scan: int = PATTERNS_PER_SCAN) -> DataFrame:
     """One row per email and distinct pattern that it matches: `keep`, pattern, in_subject and in_body."""
-    lowered = spread(emails, "email_id").select(*keep, F.lower("subject").alias("subject"), F.lower("body").alias("body"))
+    lowered = spread(emails, "email_id").select(
+        *keep, F.lower("subject").alias("subject"), F.lower("body").alias("body")
+    )
 
     def scan(page: list[str]) -> DataFrame:
         found = lowered.select(

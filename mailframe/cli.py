@@ -44,7 +44,9 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in sorted(plans.all_jobs().items()):
         command = _add_query_command(jobs, name, inspect.getdoc(job).splitlines()[0], functools.partial(_run, job))
         for option, (kind, default) in _options(job).items():
-            command.add_argument(f"--{option.replace('_', '-')}", type=kind, default=default, help="default: %(default)s")
+            command.add_argument(
+                f"--{option.replace('_', '-')}", type=kind, default=default, help="default: %(default)s"
+            )
     return parser
 
 

@@ -84,11 +84,14 @@ def _dependencies(graph: Graph, layers: list[DataFrame]) -> Iterator[DataFrame]:
     per_path = outermost.withColumn("amounts", F.expr("transform(amounts, paths -> IF(paths > 0, 1 / paths, 0))"))
     for layer in reversed(inner):
         handed = _added_up(_passed_on(graph, per_path)).withColumnRenamed("amounts", "handed")
+        paired = layer.join(handed, ["node", "band"], "left").withColumn(
+            "handed", F.coalesce("handed", F.array_repeat(F.lit(0.0), _BAND))
+        )
         per_path = materialize(
-            layer.join(handed, ["node", "band"], "left").selectExpr(
+            paired.selectExpr(
                 "node",
                 "band",
-                "zip_with(amounts, handed, (paths, got) -> IF(paths > 0, 1 / paths + coalesce(got, 0), 0)) AS amounts",
+                "zip_with(amounts, handed, (paths, got) -> IF(paths > 0, 1 / paths + got, 0)) AS amounts",
                 "reduce(zip_with(amounts, handed, (paths, got) -> paths * got), 0D, (a, b) -> a + b) AS dependency",
             )
         )

@@ -36,7 +36,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
         for step in steps:
             state = _step(graph, state, step)
         state, found = materialize_measured(
-            state, total=F.sum(latest), largest_move=F.expr(f"max(abs{moves[-1]})"), products=F.expr(f"array({products})")
+            state,
+            total=F.sum(latest),
+            largest_move=F.expr(f"max(abs{moves[-1]})"),
+            products=F.expr(f"array({products})"),
         )
         discard(saved)
         saved = state

@@ -54,7 +54,9 @@ def _signs(persons: DataFrame, network: Graph, close_circle: int) -> DataFrame:
     """(person_id, sign, key) for everything that could tie an address to another."""
     mailbox = F.regexp_replace("email", r"\A([^@+]++)\+[^@]*+@", "$1@")
     spelling = F.regexp_replace(F.substring_index(mailbox, "@", 1), r"[._\-]", "")
-    described = persons.select("person_id", _name_key().alias("name"), mailbox.alias("mailbox"), spelling.alias("spelling"))
+    described = persons.select(
+        "person_id", _name_key().alias("name"), mailbox.alias("mailbox"), spelling.alias("spelling")
+    )
     own = described.selectExpr(
         "person_id",
         "stack(2, 'mailbox', mailbox, 'spelling', concat(name, '/', nullif(spelling, ''))) AS (sign, key)",

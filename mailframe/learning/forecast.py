@@ -16,7 +16,9 @@ from mailframe.analytics.volume import daily_counts
 BASELINE_DAYS = 28
 
 
-def forecast_daily_volume(emails: DataFrame, start: datetime.date, days: int = 28, history_weeks: int = 12) -> DataFrame:
+def forecast_daily_volume(
+    emails: DataFrame, start: datetime.date, days: int = 28, history_weeks: int = 12
+) -> DataFrame:
     """(day, actual, baseline, forecast) for `days` from `start`, learning only from earlier mail.
 
     The baseline is the mean of the four weeks before the start.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailframe.functions import utc
-from mailframe.sources.scratch import materialize, materialize_measured
+from mailframe.sources.scratch import materialize_measured
 
 _HOURS = range(24)
 _PROFILES_PER_TASK = 100_000
@@ -23,7 +23,9 @@ def cluster_sender_habits(emails: DataFrame, k: int = 6, min_emails: int = 10) -
     distinct profile if those are fewer.
     """
     profiles, found = materialize_measured(_profiles(emails, min_emails), senders=F.count("*"))
-    members = _k_means(profiles, k, found["senders"]) if found["senders"] > 1 else profiles.withColumn("cluster", F.lit(0))
+    members = _k_means(
+        profiles, k, found["senders"]
+    ) if found["senders"] > 1 else profiles.withColumn("cluster", F.lit(0))
     while True:
         means = F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in _HOURS)})")
         clusters, found = materialize_measured(

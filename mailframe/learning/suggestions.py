@@ -79,7 +79,9 @@ class Recommender:
         ends = self._edges.selectExpr("stack(2, dst, 1, src, 0) AS (dst, writers)")
         score = F.sum("writers") / (self._senders.count() + _TEAM_PRIOR)
         everyone = F.lit(0).alias("team")
-        return self._offers(self._senders.select("*", everyone), ends.groupBy("dst").agg(score.alias("score"), everyone))
+        return self._offers(
+            self._senders.select("*", everyone), ends.groupBy("dst").agg(score.alias("score"), everyone)
+        )
 
     def _popular_in_team(self, ties: DataFrame) -> DataFrame:
         teams = communities(ties, levels=2, moves_per_level=3).toDF("src", "team", "team_size")

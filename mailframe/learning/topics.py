@@ -33,7 +33,9 @@ def discover_topics(emails: DataFrame, k: int = 12, iterations: int = 20) -> Dat
     )
     vocabulary = _vocabulary(texts, found["emails"])
     if not vocabulary:
-        return texts.selectExpr("email_id", "INT(NULL) AS topic", "DOUBLE(NULL) AS weight", "STRING(NULL) AS topic_words")
+        return texts.selectExpr(
+            "email_id", "INT(NULL) AS topic", "DOUBLE(NULL) AS weight", "STRING(NULL) AS topic_words"
+        )
     counts = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(texts)
 
     # Online learning takes a mini-batch per iteration; together they amount to the archive at least once.
@@ -44,7 +46,9 @@ def discover_topics(emails: DataFrame, k: int = 12, iterations: int = 20) -> Dat
         for weights in model.topicsMatrix().toArray().T
     ]
     mixed = model.transform(counts).select("email_id", vector_to_array(F.col("topicDistribution")).alias("mix"))
-    main = mixed.selectExpr("email_id", "nullif(array_max(mix), 0D) AS weight", "INT(array_position(mix, weight)) - 1 AS topic")
+    main = mixed.selectExpr(
+        "email_id", "nullif(array_max(mix), 0D) AS weight", "INT(array_position(mix, weight)) - 1 AS topic"
+    )
     topic_words = F.from_json(F.lit(json.dumps(typical)), "array<string>")[F.col("topic")]
     return main.select("email_id", "topic", "weight", topic_words.alias("topic_words"))
 
@@ -60,4 +64,6 @@ def _vocabulary(texts: DataFrame, total: int) -> list[str]:
     spread_over = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
     usable = spread_over.where(F.col("count").between(max(2, MIN_WORD_SHARE * total), most) & (F.length("word") > 2))
     stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
-    return [row.word for row in usable.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE) if row.word not in stop_words]
+    return [
+        row.word for row in usable.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE) if row.word not in stop_words
+    ]

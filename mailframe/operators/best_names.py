@@ -26,7 +26,9 @@ def best_names(mentions: DataFrame) -> DataFrame:
     `mentions` has seq, email, raw_name and perhaps x_from, and may be read twice. Repeats change nothing.
     """
     picks, found = materialize_measured(_pick_lengths(_spellings(mentions)), unsettled=F.count("after_seq"))
-    settled = picks.where("after_seq IS NULL AND email IS NOT NULL").select("email", "first_seq", "longest", "best_name")
+    settled = picks.where("after_seq IS NULL AND email IS NOT NULL").select(
+        "email", "first_seq", "longest", "best_name"
+    )
     if not found["unsettled"]:
         return settled
 

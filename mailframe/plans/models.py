@@ -36,7 +36,9 @@ def rank_relevant_mail(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Learn which mail matters to an inquiry. Stores the `review_queue` of unlabelled mail, and the `quality`."""
     archive, folder = Archive(spark, data_dir), output_dir or scratch_location(spark, "relevant")
     texts = text_classifier.labelled_texts(archive.emails, archive.email_labels, "relevant")
-    scored = text_classifier.score(PipelineModel.load(text_classifier.save(text_classifier.train(texts), folder)), texts)
+    scored = text_classifier.score(
+        PipelineModel.load(text_classifier.save(text_classifier.train(texts), folder)), texts
+    )
     stored = publish(
         spark,
         folder,
@@ -63,15 +65,21 @@ def forecast_daily_volume(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, start: str = "2023-11-01"
 ) -> DataFrame:
     """Forecast four weeks of volume from `start`, beside what came. Stores the `forecast` and its `errors`."""
-    days = materialize(forecast.forecast_daily_volume(Archive(spark, data_dir).emails, datetime.date.fromisoformat(start)))
-    publish(spark, output_dir or scratch_location(spark, "forecast"), forecast=days, errors=forecast.forecast_errors(days))
+    days = materialize(
+        forecast.forecast_daily_volume(Archive(spark, data_dir).emails, datetime.date.fromisoformat(start))
+    )
+    publish(
+        spark, output_dir or scratch_location(spark, "forecast"), forecast=days, errors=forecast.forecast_errors(days)
+    )
     return days
 
 
 def cluster_sender_habits(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 6) -> DataFrame:
     """Group senders by the hours at which they write. Stores the `senders` and the `clusters`' mean profiles."""
     senders, clusters = habits.cluster_sender_habits(Archive(spark, data_dir).emails, k)
-    return publish(spark, output_dir or scratch_location(spark, "habits"), senders=senders, clusters=clusters).read("senders")
+    return publish(
+        spark, output_dir or scratch_location(spark, "habits"), senders=senders, clusters=clusters
+    ).read("senders")
 
 
 def discover_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 12) -> DataFrame:

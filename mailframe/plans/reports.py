@@ -43,7 +43,9 @@ def analysis_report(
     )
 
     def section(name: str, order: str, *columns: str) -> DataFrame:
-        return stored.read(name).selectExpr(f"'{name}' AS section", f"row_number() OVER (ORDER BY {order}) AS pos", *columns)
+        return stored.read(name).selectExpr(
+            f"'{name}' AS section", f"row_number() OVER (ORDER BY {order}) AS pos", *columns
+        )
 
     return (
         section("daily", "day", "STRING(day) AS label", "n")

@@ -53,7 +53,9 @@ def stream_top_senders(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Keep the ranking of the busiest senders current."""
     archive = Archive(spark, data_dir)
     job = partial(monitoring.start_top_senders, persons=archive.persons)
-    return Snapshot.latest(spark, replay(_arrivals(archive, "from_person_id"), job, output_dir)).read(monitoring.RANKING)
+    return Snapshot.latest(
+        spark, replay(_arrivals(archive, "from_person_id"), job, output_dir)
+    ).read(monitoring.RANKING)
 
 
 def stream_keyword_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -240,7 +240,9 @@ def _summarize_splits(pieces: DataFrame, header: bool | DataFrame) -> DataFrame:
     splits = (
         pieces.groupBy("path", "split")
         .agg(F.max("record").alias("records"), first_found.alias("delimiter"))
-        .withColumn("stored_name", F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))))
+        .withColumn(
+            "stored_name", F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
+        )
     )
     if isinstance(header, DataFrame):
         unlisted = F.raise_error(F.concat(F.lit("The listing has no entry for "), "path"))

@@ -60,7 +60,9 @@ def _changed_addresses(ordered: DataFrame, stored: DataFrame | None, block_size:
         F.col("display_name"),
         lambda name, effect: kept_name(name, effect["winner"], effect["longest"]),
     )
-    starts = effects.select("email", "block", incoming.alias("incoming"), F.struct("n_mentions", "n_changes").alias("before"))
+    starts = effects.select(
+        "email", "block", incoming.alias("incoming"), F.struct("n_mentions", "n_changes").alias("before")
+    )
     return (
         blocks.join(starts, ["email", "block"])
         .withColumn("after", _replay(F.col("incoming")))

@@ -17,7 +17,8 @@ NAMES = [
     "Jo > Doe", "DOE, JO", " Jo\xa0 Doe ", "jo@a.example", "ΟΔΥΣΣΕΥΣ ος", "Roe, Sam </O=ACME/OU=NA/CN=SROE>",
 ]
 TEXTS = [
-    "", "ok", "Thanks.", "See the CONTRACT.\r\nPrice\nand cap", 'a "final" subcontractor, \\share\\ \\"', " contract \n",
+    "", "ok", "Thanks.", "See the CONTRACT.\r\nPrice\nand cap", 'a "final" subcontractor, \\share\\ \\"',
+    " contract \n",
     "🙂" * 60 + " breach of Contract, settlement " + "é" * 200, "ДОГОВОР 100% c++ (draft)", "invoice invoice breach",
 ]
 SUBJECTS = ["", "Invoice 7", "RE: Fwd:  invoice\r\n\t7", "re:", "Re : Plan", "fw:plan", "PLAN\xa0", "Contract", "NA"]
@@ -33,7 +34,10 @@ PATTERNS = [
 
 def tables(seed: int = 7, size: int = 240) -> dict[str, list[dict]]:
     chance = random.Random(seed)
-    domains = [{"domain_id": BIG * index - 1, "domain": name} for index, name in enumerate(["a.example", "b.example", "(none)"])]
+    domains = [
+        {"domain_id": BIG * index - 1, "domain": name}
+        for index, name in enumerate(["a.example", "b.example", "(none)"])
+    ]
     persons = [
         {
             "person_id": index**3 * BIG - 5,
@@ -44,7 +48,12 @@ def tables(seed: int = 7, size: int = 240) -> dict[str, list[dict]]:
     ]
     emails = [_email(chance, index, size, persons, domains) for index in range(size)]
     recipients = _recipients(chance, emails, persons, domains)
-    addresses = [person["email"] for person in persons[:12]] + ["New.One@C.example", "77@a.example", "x@", "é.ö@ü.example"]
+    addresses = [person["email"] for person in persons[:12]] + [
+        "New.One@C.example",
+        "77@a.example",
+        "x@",
+        "é.ö@ü.example",
+    ]
     raw = [
         {
             "ord": index**2 * BIG - 9 * BIG,
@@ -65,12 +74,26 @@ def tables(seed: int = 7, size: int = 240) -> dict[str, list[dict]]:
         for index in range(size * 2)
     ]
     staged = [
-        {column: chance.choice([value, value, value, value, None, odd]) for (column, value), odd in zip(row.items(), odds)}
+        {
+            column: chance.choice([value, value, value, value, None, odd])
+            for (column, value), odd in zip(row.items(), odds)
+        }
         for row in chance.choices(recipients[:12], k=size)
-        for odds in [(chance.choice([1, emails[-1]["email_id"]]), 1, chance.choice([-7, -1, BIG - 1]), chance.choice(["TO", "cc"]))]
+        for odds in [
+            (
+                chance.choice([1, emails[-1]["email_id"]]),
+                1,
+                chance.choice([-7, -1, BIG - 1]),
+                chance.choice(["TO", "cc"]),
+            )
+        ]
     ]
     labels = [
-        {"email_id": email["email_id"], "automatic": chance.choice([True, False, None]), "relevant": "ontract" in email["body"]}
+        {
+            "email_id": email["email_id"],
+            "automatic": chance.choice([True, False, None]),
+            "relevant": "ontract" in email["body"],
+        }
         for email in chance.choices(emails, k=size)
     ]
     built = {
@@ -112,7 +135,9 @@ def _hot(chance: random.Random, values: list):
 
 
 def _email(chance: random.Random, index: int, size: int, persons: list[dict], domains: list[dict]) -> dict:
-    day = _hot(chance, ["2023-03-12", "2022-12-31", "2023-01-31", "2023-03-05", "2023-06-30", "2023-11-05", "1969-12-31"])
+    day = _hot(
+        chance, ["2023-03-12", "2022-12-31", "2023-01-31", "2023-03-05", "2023-06-30", "2023-11-05", "1969-12-31"]
+    )
     seconds = chance.choice([0, 1800, 3600, 5401, 9000, 86_400, 86_401, 604_800, 604_801])
     sent = datetime.datetime.fromisoformat(f"{day}T00:00Z") + datetime.timedelta(seconds=seconds)
     # A cycle of three with a long tail, a cycle of two, an email that answers itself, and one busy parent.
@@ -171,7 +196,10 @@ def _message(chance: random.Random, addresses: list[str]) -> str | None:
         [
             ("Content-Type: text/plain", text),
             ("Content-Transfer-Encoding: BASE64", encoded),
-            ("Content-Type: multipart/mixed; boundary=b", f"--b\nContent-Type: text/html\nTo: inner@x\n\n{text}\n--b--\n"),
+            (
+                "Content-Type: multipart/mixed; boundary=b",
+                f"--b\nContent-Type: text/html\nTo: inner@x\n\n{text}\n--b--\n",
+            ),
         ]
     )
     line_end = chance.choice(["\n", "\r\n"])
@@ -186,7 +214,9 @@ def _exports(chance: random.Random, addresses: list[str]) -> list[dict]:
     for index, name in enumerate(["b.csv", "A.csv", "_hidden", "dir/a b+%41*.csv.gz", "é:1.csv"]):
         text = io.StringIO()
         writer = csv.writer(text, delimiter=",\t;|,"[index], lineterminator=chance.choice(["\n", "\r\n"]))
-        rows = [[f"f{row}", _message(chance, addresses), "third"][: chance.choice([1, 2, 2, 2, 3])] for row in range(12)]
+        rows = [
+            [f"f{row}", _message(chance, addresses), "third"][: chance.choice([1, 2, 2, 2, 3])] for row in range(12)
+        ]
         writer.writerows([["lone"], [], *rows])
         exports.append({"file_name": name, "has_header": index % 2 == 0, "content": text.getvalue()})
     return exports

@@ -35,7 +35,9 @@ def csv_records(exports: list[dict]) -> list[dict]:
         rows = filter(None, csv.reader(io.StringIO(export["content"], newline=""), delimiter=delimiter))
         for number, row in enumerate(list(rows)[export["has_header"] :], 1):
             message = "".join(row[1:2]) or None
-            records.append({"file_name": export["file_name"], "record_no": number, "ord": len(records) + 1, "message": message})
+            records.append(
+                {"file_name": export["file_name"], "record_no": number, "ord": len(records) + 1, "message": message}
+            )
     return records
 
 
@@ -199,7 +201,9 @@ class Tables:
     def assert_stored_as(self, warehouse: Warehouse) -> None:
         assert_rows(warehouse.persons, self.persons.values())
         assert_rows(warehouse.domains, self.domains.values())
-        assert_rows(warehouse.emails, [row | {"sent_utc": row.get("sent", row["sent_utc"])} for row in self.emails.values()])
+        assert_rows(
+            warehouse.emails, [row | {"sent_utc": row.get("sent", row["sent_utc"])} for row in self.emails.values()]
+        )
         assert_rows(warehouse.email_recipients, self.recipient_rows())
 
 

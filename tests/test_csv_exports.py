@@ -18,12 +18,33 @@ def messages_in(spark, path, **options):
 
 
 def random_export(chance, delimiter, quoting, line_end):
-    pieces = ['"', '""', ",", "\t", ";", "|", "\n", "\n\n", "\r\n", "\r", "\\", " ", "#", "é🙂", "\x00", "￿", "NA", "text"]
+    pieces = [
+        '"',
+        '""',
+        ",",
+        "\t",
+        ";",
+        "|",
+        "\n",
+        "\n\n",
+        "\r\n",
+        "\r",
+        "\\",
+        " ",
+        "#",
+        "é🙂",
+        "\x00",
+        "￿",
+        "NA",
+        "text",
+    ]
     text = io.StringIO()
     csv.writer(text, delimiter=delimiter).writerow(["file", "message"])
     for _ in range(40):
         row = io.StringIO()
-        fields = ["".join(chance.choices(pieces, k=chance.choice([0, 1, 3, 20, 200]))) for _ in range(chance.randint(0, 3))]
+        fields = [
+            "".join(chance.choices(pieces, k=chance.choice([0, 1, 3, 20, 200]))) for _ in range(chance.randint(0, 3))
+        ]
         csv.writer(row, delimiter=delimiter, quoting=quoting).writerow(fields)
         text.write(row.getvalue().removesuffix("\r\n") + chance.choice(line_end))
     return text.getvalue().removesuffix(chance.choice(["", line_end[-1]]))
@@ -74,7 +95,9 @@ def test_session_settings_are_put_back(spark, tmp_path):
 
 def test_a_file_missing_from_the_listing_is_an_error(spark, tmp_path):
     (tmp_path / "a.csv").write_text("1,text\n")
-    listing = spark.createDataFrame([("b.csv", "b.csv", True)], "stored_name string, file_name string, has_header boolean")
+    listing = spark.createDataFrame(
+        [("b.csv", "b.csv", True)], "stored_name string, file_name string, has_header boolean"
+    )
     with pytest.raises(Exception, match="no entry for .*a.csv"):
         messages_in(spark, tmp_path, header=listing)
 

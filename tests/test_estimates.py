@@ -16,7 +16,10 @@ MONTH = "strftime(sent_utc AT TIME ZONE 'UTC', '%Y-%m')"
 def crowd(spark):
     """Two months of 150,000 recipients each, 50,000 of them in both."""
     emails = spark.range(2).selectExpr(
-        "id AS email_id", "7L AS from_domain_id", "100000L AS from_person_id", "timestamp_seconds(id * 3000000) AS sent_utc"
+        "id AS email_id",
+        "7L AS from_domain_id",
+        "100000L AS from_person_id",
+        "timestamp_seconds(id * 3000000) AS sent_utc",
     )
     return emails, spark.range(300_000).selectExpr("id % 2 AS email_id", "id DIV 2 + id % 2 * 100000 AS person_id")
 
@@ -80,8 +83,8 @@ def test_heavy_addresses(spark, data_dir):
 
 def test_heavy_addresses_among_many_rare_ones(spark):
     mentions = spark.range(400_000).selectExpr(
-        """CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 1000 < 8 THEN 'Just.In' WHEN id BETWEEN 1000 AND 3350 THEN 'just.out'
-                ELSE STRING(id) END AS address"""
+        """CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 1000 < 8 THEN 'Just.In'
+                WHEN id BETWEEN 1000 AND 3350 THEN 'just.out' ELSE STRING(id) END AS address"""
     )
     found = dict(tuples_of(estimates.heavy_addresses(mentions)))
     assert found.keys() == {"hot", "just.in"}

@@ -122,7 +122,9 @@ def test_contact_cores(spark, data_dir, weights):
 
 def test_cores_when_most_nodes_count_as_hubs(spark):
     chance = random.Random(2)
-    pairs = {tuple(sorted(chance.sample(range(40), 2))) for _ in range(140)} | {(node, node + 1) for node in range(39, 55)}
+    pairs = {tuple(sorted(chance.sample(range(40), 2))) for _ in range(140)} | {
+        (node, node + 1) for node in range(39, 55)
+    }
     assert_rows(cohesion.cores(network.both_ways(edge_frame(spark, pairs)), shard_links=7), expected_cores(pairs))
 
 
@@ -163,7 +165,9 @@ def test_contact_distance(spark, data_dir, weights):
         {
             "person_id": person,
             "hops": count,
-            "via_person_id": min((via for via in hops if hops[via] == count - 1 and person in onward[via]), default=None),
+            "via_person_id": min(
+                (via for via in hops if hops[via] == count - 1 and person in onward[via]), default=None
+            ),
         }
         for person, count in hops.items()
     ]
@@ -174,7 +178,8 @@ def test_keyword_spread(spark, data_dir):
     hits = [
         row
         for row in read_table(data_dir, "emails")
-        if row["sent_utc"] and row["from_person_id"] is not None and "contract" in f"{row['subject']} {row['body']}".lower()
+        if row["sent_utc"] and row["from_person_id"] is not None
+        if "contract" in f"{row['subject']} {row['body']}".lower()
     ]
     senders, audience = Counter(row["from_person_id"] for row in hits), defaultdict(set)
     for row in read_table(data_dir, "email_recipients"):

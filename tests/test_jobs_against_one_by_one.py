@@ -70,7 +70,9 @@ def test_explode_addresses(spark, data_dir, copies):
 def test_names(spark, data_dir):
     entries = one_by_one.mentions(data_dir)
     assert_rows(parsing.derive_names(spark, data_dir), entries)
-    assert_rows(parsing.clean_display_names(spark, data_dir), [row | {"display_name": row["cleaned"]} for row in entries])
+    assert_rows(
+        parsing.clean_display_names(spark, data_dir), [row | {"display_name": row["cleaned"]} for row in entries]
+    )
 
 
 def test_read_messages(spark, data_dir):

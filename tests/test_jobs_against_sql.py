@@ -8,7 +8,9 @@ from mailframe import plans
 from tests.support import assert_rows, sql_rows
 
 STATEMENTS = {
-    file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in (resources.files(plans) / "sql").iterdir()
+    file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in (
+        resources.files(plans) / "sql"
+    ).iterdir()
 }
 
 

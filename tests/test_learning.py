@@ -84,7 +84,8 @@ def test_classifier_scores_everything_without_two_classes_to_learn_from(spark, t
 def test_suggest_recipients(spark, data_dir, tmp_path):
     before, after = defaultdict(set), defaultdict(set)
     statement = """SELECT from_person_id, person_id, sent_utc < TIMESTAMPTZ '2023-07-01 00:00:00+00' AS early
-                   FROM emails JOIN email_recipients USING (email_id) WHERE from_person_id <> person_id AND early IS NOT NULL"""
+                   FROM emails JOIN email_recipients USING (email_id)
+                   WHERE from_person_id <> person_id AND early IS NOT NULL"""
     for sender, recipient, early in map(dict.values, sql_rows(data_dir, statement)):
         (before if early else after)[sender].add(recipient)
     writers = Counter(person for written in before.values() for person in written)
@@ -117,7 +118,9 @@ def test_forecast_beats_the_mean_and_ignores_later_mail(spark, tmp_path):
     expected = [(start + datetime.timedelta(offset), counts[offset], pytest.approx(baseline)) for offset in range(28)]
     assert [day[:3] for day in days] == expected
     [errors] = stored(spark, tmp_path / "out", "errors")
-    assert errors["forecast_error"] == pytest.approx(np.mean([abs(actual - forecast) for _, actual, _, forecast in days]))
+    assert errors["forecast_error"] == pytest.approx(
+        np.mean([abs(actual - forecast) for _, actual, _, forecast in days])
+    )
     assert errors["forecast_error"] < 0.7 * errors["baseline_error"]
 
     past = write_tables(tmp_path, {"emails": [row for row in dated if row["sent_utc"].date() < start]})
@@ -143,7 +146,9 @@ def test_cluster_sender_habits(spark, sample_dir, tmp_path):
     assert found == pytest.approx(apart[range(len(people)), clusters])
     assert np.mean(apart.argmin(1) == clusters) >= 0.95
     assert np.square(found).sum() <= 0.8 * np.square(profiles - profiles.mean(0)).sum()
-    assert all(row["mean_profile"] == pytest.approx(means[row["cluster"]]) for row in stored(spark, tmp_path, "clusters"))
+    assert all(
+        row["mean_profile"] == pytest.approx(means[row["cluster"]]) for row in stored(spark, tmp_path, "clusters")
+    )
     with settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}):
         assert tuple(row[2] for row in tuples_of(models.cluster_sender_habits(spark, sample_dir))) == clusters
 
@@ -197,7 +202,9 @@ def test_aliases_need_more_than_a_name(spark, tmp_path):
         ],
     }
     sizes = Counter(row[2] for row in people)
-    expected = [(key, email, name, identity, sizes[identity], why) for key, (name, email, identity, why) in enumerate(people)]
+    expected = [
+        (key, email, name, identity, sizes[identity], why) for key, (name, email, identity, why) in enumerate(people)
+    ]
     assert tuples_of(models.link_aliases(spark, write_tables(tmp_path, tables))) == expected
 
 

@@ -82,7 +82,9 @@ def test_a_chunked_load_resumes_after_a_half_written_chunk(spark, awkward_dir, t
     write = Snapshot._write
     with monkeypatch.context() as patch, pytest.raises(Crash):
         patch.setattr(
-            Snapshot, "_write", lambda self, name, *rest: (crash if self.version and name == "emails" else write)(self, name, *rest)
+            Snapshot, "_write", lambda self, name, *rest: (
+                crash if self.version and name == "emails" else write
+            )(self, name, *rest)
         )
         loading.load_in_chunks(raw, folder, 35)
     one_by_one.Tables().load(rows[:35]).assert_stored_as(Archive(spark, folder).warehouse)
@@ -146,15 +148,21 @@ def test_inserted_recipients_are_stored_once(spark, awkward_dir, tmp_path):
 
 
 def test_flagging_internal_mail_changes_only_the_flag(spark, awkward_dir, tmp_path):
-    flags = dict(tuples_of(loads.flag_internal_emails(spark, awkward_dir, str(tmp_path)).select("email_id", "is_internal")))
+    flags = dict(
+        tuples_of(loads.flag_internal_emails(spark, awkward_dir, str(tmp_path)).select("email_id", "is_internal"))
+    )
     expected = [row | {"is_internal": flags[row["email_id"]]} for row in read_table(awkward_dir, "emails")]
     assert_rows(Archive(spark, str(tmp_path)).emails, expected)
 
 
 def test_sql_parameters_are_only_ever_values(spark, awkward_dir):
     hostile = "x' OR '1' = '1"
-    assert reports.run_sql(spark, awkward_dir, "SELECT * FROM persons WHERE email = :who", {"who": hostile}).count() == 0
-    assert reports.run_sql(spark, awkward_dir, "SELECT max(:text) FROM domains", {"text": hostile}).first()[0] == hostile
+    assert reports.run_sql(
+        spark, awkward_dir, "SELECT * FROM persons WHERE email = :who", {"who": hostile}
+    ).count() == 0
+    assert reports.run_sql(
+        spark, awkward_dir, "SELECT max(:text) FROM domains", {"text": hostile}
+    ).first()[0] == hostile
 
 
 def test_sql_commands_are_refused(spark, tmp_path):
@@ -171,4 +179,6 @@ def test_an_export_replaces_the_last_and_keeps_every_character(spark, tmp_path):
     ]
     folder = write_tables(tmp_path, {"emails": [*emails, stored_email(-1, body="earlier")]})
     assert searches.export_search_hits(spark, folder, str(tmp_path / "out"), "earlier").count() == 1
-    assert_rows(searches.export_search_hits(spark, folder, str(tmp_path / "out")).select("email_id", "subject", "body"), emails)
+    assert_rows(
+        searches.export_search_hits(spark, folder, str(tmp_path / "out")).select("email_id", "subject", "body"), emails
+    )

@@ -113,7 +113,9 @@ def test_dates(check):
         "Tuesday, 07-Mar-23 09:05:00 EST": "2023-03-07T14:05:00Z",
         "Tue Mar  7 09:05:00 EST 2023": "2023-03-07T14:05:00Z",
         "12 Mar 2023 02:30:00": "2023-03-12T02:30:00Z",
-        **dict.fromkeys(["", "soon", "2001-05-14T16:39:00Z", "7 Mar 2023", "30 Feb 2001 00:00:00", "3 Feb 2001 23:59:60"]),
+        **dict.fromkeys(
+            ["", "soon", "2001-05-14T16:39:00Z", "7 Mar 2023", "30 Feb 2001 00:00:00", "3 Feb 2001 23:59:60"]
+        ),
         **dict.fromkeys(["3 Feb 2001 24:00", "3 Feb 2001 1:00 +2400", "31 Dec 9999 23:00 -0500", "1 Jan 12345 1:00"]),
         f"3 Feb 2001 1:00 +{'9' * 400}": None,
     }
@@ -123,7 +125,16 @@ def test_dates(check):
 def test_date_spellings_read_like_the_standard_library(check):
     spellings = itertools.product(
         ["", "Fri, ", "fri,", "Sun ", "Someday,  "],
-        ["1 jan 1970", "29 Feb 2023", "29 FEB 00", "31 December 099", "Sep 9, 2021", "00 May 2020", "10 Oct 1582", "5 Mai 2020"],
+        [
+            "1 jan 1970",
+            "29 Feb 2023",
+            "29 FEB 00",
+            "31 December 099",
+            "Sep 9, 2021",
+            "00 May 2020",
+            "10 Oct 1582",
+            "5 Mai 2020",
+        ],
         [" 9:05", " 23:59:59", " 00:60:00", " 7.08.09", " 12"],
         ["", " Z", " UT", " adt", " +0545 (X)", " -0099", " -2400", " 0100", " +05:30", " GMT+1", " (PST)", " -7"],
     )
@@ -139,7 +150,12 @@ def address_pairs(rows):
 def test_address_lists(check):
     crowd = [f"p{number}@x" for number in range(30_000)]
     cases = {
-        '"Doe, Jo" <J@x>,\r\n\tb@x (Bo), Cy Roe <c@x>, <d>': [["Doe, Jo", "J@x"], ["Bo", "b@x"], ["Cy Roe", "c@x"], ["", "d"]],
+        '"Doe, Jo" <J@x>,\r\n\tb@x (Bo), Cy Roe <c@x>, <d>': [
+            ["Doe, Jo", "J@x"],
+            ["Bo", "b@x"],
+            ["Cy Roe", "c@x"],
+            ["", "d"],
+        ],
         "Doe, Jo <j@x>": [["", "Doe"], ["Jo", "j@x"]],
         r'"Jo \"J\" Doe" <j@x>': [['Jo "J" Doe', "j@x"]],
         "team: a@x, a@x;": [["", "a@x"], ["", "a@x"]],
@@ -183,8 +199,8 @@ def test_display_names(check):
 
 def test_random_names_are_cleaned_as_one_by_one(check):
     pieces = [
-        *"aB,  -'\"(]<>@.1\n\xa0\x1f", "jo", "DOE", "é", "ß", "ΟΣ", "ǆ", "岚", "🙂", "Inc", "/O=x", "/cn=y", "O=", "&amp;", "&lt;",
-        "=?utf-8?q?a_b?=",
+        *"aB,  -'\"(]<>@.1\n\xa0\x1f", "jo", "DOE", "é", "ß", "ΟΣ", "ǆ", "岚", "🙂", "Inc",
+        "/O=x", "/cn=y", "O=", "&amp;", "&lt;", "=?utf-8?q?a_b?=",
     ]
     cases = {text: one_by_one.cleaned(text, "sam.roe@x") for text in random_texts(pieces, 60_000, longest=7)}
     check(names.cleaned_name(F.col("text"), F.lit("Sam Roe")), cases)
@@ -196,7 +212,11 @@ def test_random_addresses_give_names_and_domains_as_one_by_one(check):
         return described.select("given", F.array("email", "domain", names.derived_name("email")))
 
     texts = {text: one_by_one.canonical(text) for text in random_texts([*"aB._-+'2@@ \n\xa0", "jo", "É", "岚", "İ"])}
-    check(derive, {text: [mail, one_by_one.domain(mail), one_by_one.derived(mail)] for text, mail in texts.items()}, "address")
+    check(
+        derive,
+        {text: [mail, one_by_one.domain(mail), one_by_one.derived(mail)] for text, mail in texts.items()},
+        "address",
+    )
 
 
 def test_x_from_is_the_last_source_of_a_name(check):
@@ -215,11 +235,16 @@ def test_x_from_is_the_last_source_of_a_name(check):
 
 def test_strip_knows_all_white_space(check):
     characters = [chr(code) for code in range(0x3100)] + ["﻿"]
-    check(strip("text"), {text: text.strip() for char in characters for text in (char, f"{char}{char}a{char}b{char}{char}")})
+    check(
+        strip("text"),
+        {text: text.strip() for char in characters for text in (char, f"{char}{char}a{char}b{char}{char}")},
+    )
 
 
 def test_words(check):
-    check(words("text", F.lit("End")), {"": ["end"], "Don't pay 3Éuros_now": ["don", "t", "pay", "éuros", "now", "end"]})
+    check(
+        words("text", F.lit("End")), {"": ["end"], "Don't pay 3Éuros_now": ["don", "t", "pay", "éuros", "now", "end"]}
+    )
 
 
 def test_patterns_match_like_shell_wildcards(check):

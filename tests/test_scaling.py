@@ -30,7 +30,9 @@ def plan_of(capsys):
 @pytest.fixture(scope="module")
 def facts(spark):
     """A third of the rows have one key, and another third none."""
-    return scratch.materialize(spark.range(60_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key"))
+    return scratch.materialize(
+        spark.range(60_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
+    )
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +65,9 @@ def test_a_repeated_lookup_does_not_shuffle_its_facts_again(facts, dimension, as
 
 def test_numbers_have_no_gaps_over_many_ranges_of_a_lopsided_order(spark, as_if_large):
     keys = sorted({*range(3000), *(2**power for power in range(63)), -(2**63)})
-    rows = spark.createDataFrame([(key, key % 5) for key in random.Random(1).sample(keys, len(keys))], "key long, n long")
+    rows = spark.createDataFrame(
+        [(key, key % 5) for key in random.Random(1).sample(keys, len(keys))], "key long, n long"
+    )
     with settings(spark, {"spark.sql.shuffle.partitions": "13"}):
         numbered = assign_ids(rows, "id", ["key"], start=2**40).select("id", "key")
         totals = running_total(rows, "total", "n", ["key"]).select("key", "total")

@@ -95,6 +95,8 @@ def test_a_keyed_table_keeps_upserts_and_removals_through_compaction(spark, tmp_
         key, removed = step * 3 % 4, step in (4, 5)
         changes = spark.sql("SELECT ? AS key, ? AS value, ? AS _removed", [key, step, removed])
         snapshot = table.upsert(changes, snapshot).commit()
-        expected = {other: value for other, value in expected.items() if other != key} | ({} if removed else {key: step})
+        expected = {other: value for other, value in expected.items() if other != key} | (
+            {} if removed else {key: step}
+        )
         assert dict(tuples_of(table.read(spark, str(tmp_path)))) == expected
         assert len(snapshot.loads("t")) <= 3
