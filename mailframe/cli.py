@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mailframe import loading, plans
 from mailframe.plans import reports
 from mailframe.session import build_session
+from mailframe.sources.archive import compact_warehouse
 from mailframe.sources.csv_exports import read_messages
 
 
@@ -28,7 +29,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The commands load, merge and sql, and `run` with one subcommand for each job of `mailframe.plans`."""
+    """The commands load, merge, compact and sql, and `run` with one subcommand for each job of `mailframe.plans`."""
     parser = argparse.ArgumentParser(prog="mailframe", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -36,6 +37,10 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--chunk-rows", type=int, help="commit after this many rows, and resume an interrupted load")
     _add_loading_command(commands, "merge", "add the mail in CSV exports to a warehouse", _merge)
 
+    compact = commands.add_parser("compact", help="merge a warehouse's small files, and list unused subfolders")
+    compact.add_argument("warehouse", help="the warehouse folder")
+    compact.set_defaults(command=_compact)
+
     sql = _add_query_command(commands, "sql", "run a query over the four tables and emails_flat", _sql)
     sql.add_argument("statement", help="a Spark SQL query, with :name for parameters")
     sql.add_argument("--param", action="append", default=[], type=_name_and_value, metavar="NAME=VALUE")
@@ -106,6 +111,10 @@ def _merge(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(json.dumps(dataclasses.asdict(loading.merge_batch(_exports(spark, arguments), arguments.warehouse))))
 
 
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    print(*compact_warehouse(spark, arguments.warehouse), sep="\n")
+
+
 def _exports(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return read_messages(spark, arguments.exports, arguments.header, arguments.sep)
 

@@ -38,7 +38,7 @@ _YEAR_LAST = rf"(?i)\A{_WEEKDAY}{_MONTH}\s++(\d\d?)\s++(\d\d?:[\d:]++)\s++(?:(\D
 # '7 Mar 2023 09:05 -0500 (EST)', with '7-Mar-23' and 'March 7, 2023' as older spellings of the date.
 _YEAR_BEFORE_TIME = (
     rf"(?is)\A{_WEEKDAY}(?:(\d\d?)(?:\s++|-){_MONTH}(?:\s++|-)|{_MONTH}\s++(\d\d?),?\s++)"
-    r"0*(\d{1,4}),?\s++(\d\d?)[:.](\d\d?)(?:[:.](\d\d?))?,?(?=[\s+-]|\z)\s*+(\S*+).*|\A.+"
+    r"0*(\d{1,4}),?\s++(\d\d?)[:.](\d\d?)(?:[:.](\d\d?))?,?(?=[\s+-]|\z)\s*+([^\s(]*+).*|\A.+"
 )
 _DAY, _MONTH_NAME, _YEAR, _HOUR, _MINUTE, _SECOND, _ZONE = range(7)
 

@@ -7,46 +7,49 @@ from pyspark.sql import functions as F
 
 from mailframe.graph.network import Graph
 from mailframe.operators.joins import lookup
-from mailframe.sources.scratch import discard, materialize
+from mailframe.sources.scratch import materialize, materialize_measured
 
 # If all nodes moved together, neighbours would swap places forever. A hash picks those that may.
 _MOVING_PERCENT = 60
+_MOVES_PER_LEVEL = 3
 
 
-def communities(links: DataFrame, levels: int = 3, moves_per_level: int = 3) -> DataFrame:
+def communities(links: DataFrame, max_levels: int = 8, min_gain: float = 0.02) -> DataFrame:
     """(node, community_id, community_size) for undirected weighted `links`; the id is the smallest member.
 
     Nodes move to the neighbouring community that raises modularity most. Then each community becomes one
-    node, and the same is done on that smaller graph. More levels and moves refine the result.
+    node, and the same is done on that smaller graph, until a level adds less than `min_gain` to modularity.
+    Weights must be whole numbers, so that sums, and with them the result, don't depend on partitioning.
     """
     graph = Graph(links.select("src", "dst", "weight"))
-    total_weight = graph.edges.agg(F.sum("weight")).first()[0] or 1
-    members = state = None
-    for level in range(levels):
-        graph = graph if state is None else _collapse(graph, state)
-        state = graph.edges.groupBy("src").agg(F.sum("weight").alias("strength"))
-        state = state.selectExpr("src AS node", "strength", "src AS community")
-        for move in range(moves_per_level):
-            moved = materialize(_move(graph, state, total_weight, seed=level * moves_per_level + move))
-            discard(state)
-            state = moved
-        if members is None:
-            members = state.select("node", "community")
-        else:
-            merged = lookup(members, state.selectExpr("node AS community", "community AS merged"), "community")
-            members = merged.selectExpr("node", "merged AS community")
-    members = materialize(members)
+    state, total_weight, modularity = _singletons(graph)
+    members = state.select("node", "community")
+    for level in range(max_levels):
+        for move in range(_MOVES_PER_LEVEL):
+            state = materialize(_move(graph, state, total_weight, seed=level * _MOVES_PER_LEVEL + move))
+        merges = state.selectExpr("node AS community", "community AS merged")
+        graph, earlier = _collapse(graph, state), modularity
+        state, _, modularity = _singletons(graph)
+        # Simultaneous moves can undo each other; a level that made things worse is left out.
+        if modularity > earlier:
+            members = materialize(lookup(members, merges, "community").selectExpr("node", "merged AS community"))
+        if modularity - earlier < min_gain:
+            break
     named = members.groupBy("community").agg(F.min("node").alias("community_id"), F.count("*").alias("community_size"))
     return lookup(members, named, "community").drop("community")
 
 
-def modularity(links: DataFrame, members: DataFrame) -> float:
-    """Newman's weighted modularity of a partition (node, community_id) of undirected `links`."""
-    collapsed = _collapse(Graph(links), members.withColumnRenamed("community_id", "community")).edges
-    sums = collapsed.groupBy("src").agg(
-        F.expr("DOUBLE(sum(weight)) AS total"), F.expr("sum(IF(src = dst, weight, 0)) AS inside")
+def _singletons(graph: Graph) -> tuple[DataFrame, float, float]:
+    """Every node as its own community, with the graph's total weight and that partition's modularity."""
+    nodes = graph.edges.groupBy(F.col("src").alias("node")).agg(
+        F.expr("sum(weight) AS strength"), F.expr("sum(IF(src = dst, weight, 0)) AS inside")
     )
-    return sums.selectExpr("sum(inside) / sum(total) - sum(total * total) / pow(sum(total), 2)").first()[0] or 0.0
+    nodes, found = materialize_measured(
+        nodes,
+        total=F.sum("strength"),
+        modularity=F.expr("sum(inside) / sum(strength) - sum(pow(strength, 2)) / pow(sum(strength), 2)"),
+    )
+    return nodes.selectExpr("node", "strength", "node AS community"), found["total"] or 1, found["modularity"] or 0.0
 
 
 def _move(graph: Graph, state: DataFrame, total_weight: float, seed: int) -> DataFrame:

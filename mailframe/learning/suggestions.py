@@ -84,7 +84,7 @@ class Recommender:
         )
 
     def _popular_in_team(self, ties: DataFrame) -> DataFrame:
-        teams = communities(ties, levels=2, moves_per_level=3).toDF("src", "team", "team_size")
+        teams = communities(ties, max_levels=2).toDF("src", "team", "team_size")
         score = F.count("*") / (F.col("team_size") + _TEAM_PRIOR)
         rankings = lookup(self._edges, teams, "src").groupBy("team", "team_size", "dst").agg(score.alias("score"))
         return self._offers(self._senders.join(teams, "src"), rankings)

@@ -54,7 +54,9 @@ class HotKeys:
     @functools.cached_property
     def _ways(self) -> Column:
         salts = min(4 * shuffle_partitions(self._rows.sparkSession), MAX_SALTS)
-        return F.when(F.xxhash64(*self._keys).isin(self.hashes), salts).otherwise(1)
+        # Equal keys must hash alike on both sides, also where one is an int and the other a bigint.
+        keys = (F.col(key).try_cast(self._rows.schema[key].dataType) for key in self._keys)
+        return F.when(F.xxhash64(*keys).isin(self.hashes), salts).otherwise(1)
 
 
 def lookup(
@@ -78,18 +80,21 @@ def lookup(
 class RepeatedLookup:
     """An inner `lookup` of the same materialized facts in one dimension after another.
 
-    The facts are salted, shuffled and sorted once and then cached, so each join moves only its dimension.
+    From the second join on, the facts stay cached, salted, shuffled and sorted, so only the dimension moves.
     Cached blocks that are lost with an executor are rebuilt from the stored facts.
     """
 
     def __init__(self, facts: DataFrame, key: str) -> None:
         self._facts, self._key, self._hot = facts, key, HotKeys(facts, key)
+        self._shuffled_joins = 0
 
     def join(self, dimension: DataFrame) -> DataFrame:
         """The facts whose key is in `dimension`, with its columns."""
         if fits_broadcast(dimension):
             return self._facts.join(F.broadcast(dimension), self._key)
-        return self._placed.join(self._hot.repeat(dimension), [self._key, "_salt"]).drop("_salt")
+        self._shuffled_joins += 1
+        facts = self._placed if self._shuffled_joins > 1 else self._hot.deal(self._facts)
+        return facts.join(self._hot.repeat(dimension), [self._key, "_salt"]).drop("_salt")
 
     @functools.cached_property
     def _placed(self) -> DataFrame:

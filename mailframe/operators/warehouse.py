@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from mailframe.operators.best_names import best_names
 from mailframe.operators.dimensions import merge_persons, number_keys, resolve_keys
+from mailframe.operators.joins import lookup
 from mailframe.operators.mentions import ROLES, participants
 from mailframe.operators.messages import CALENDAR_COLUMNS, parse_fully
 from mailframe.operators.sizing import spread
@@ -98,7 +99,9 @@ def batch_changes(batch: Batch, stored: Warehouse | None = None) -> Warehouse:
     )
     recipients = build_recipients(batch, ids)
     if stored is not None:
-        nearby = stored.email_recipients.join(ids.emails, "email_id", "left_semi")
+        nearby = lookup(
+            stored.email_recipients.select(RECIPIENT_KEY), ids.emails.select("email_id"), "email_id", "semi"
+        )
         recipients = recipients.join(nearby, RECIPIENT_KEY, "left_anti")
     return Warehouse(
         persons=merge_persons(stored and stored.persons, ids.persons, offered).select(SCHEMAS["persons"].names),

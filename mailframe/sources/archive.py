@@ -88,3 +88,12 @@ def write_warehouse(tables: Warehouse, folder: str) -> Warehouse:
     """Replace the warehouse in `folder`, creating the folder if need be, and return it as stored."""
     earlier = Snapshot.latest(tables.emails.sparkSession, folder)
     return warehouse_in(earlier.without_notes().publish(warehouse_writes(tables)))
+
+
+def compact_warehouse(spark: SparkSession, folder: str) -> list[str]:
+    """Rewrite the small files that many merges leave, and return the subfolders that are no longer used.
+
+    A stopped stream or chunked load carries on afterwards as if nothing had happened.
+    """
+    snapshot = Snapshot.latest(spark, folder)
+    return snapshot.publish(warehouse_writes(warehouse_in(snapshot))).unused_folders()

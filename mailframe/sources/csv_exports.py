@@ -13,11 +13,9 @@ from __future__ import annotations
 
 import itertools
 import sys
-import threading
 import urllib.parse
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +28,7 @@ from mailframe.functions.text import null_if_empty
 from mailframe.operators.joins import lookup
 from mailframe.operators.numbering import running_total
 from mailframe.operators.sizing import scan_split_bytes
-from mailframe.session import ship_with_jobs
+from mailframe.session import overriding, ship_with_jobs
 from mailframe.sources.filesystem import Folder
 from mailframe.sources.scratch import materialize
 
@@ -40,11 +38,10 @@ ship_with_jobs(sys.modules[__name__])
 DELIMITERS = ",\t;|"
 
 _LINE_SCHEMA = "line string"
-_PIECE_SCHEMA = (
-    "path string, split long, run int, record long, continued boolean, text string, shape string"
-)
+_PIECE_SCHEMA = "path string, split long, run int, record long, continued boolean, text string, shape string"
+# Stands in for the delimiter of a one-column file: it never occurs in a record outside quotes.
+_NO_DELIMITER = "\n"
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
-_SPLIT_SETTINGS_LOCK = threading.Lock()
 
 
 def read_messages(
@@ -63,9 +60,10 @@ def read_messages(
     if sep is not None and (len(sep) != 1 or sep in '"\r\n'):
         raise ValueError(f"A delimiter must be one character other than a quote or line end, not {sep!r}")
     delimiters = "".join(f"\\x{{{ord(char):x}}}" for char in sep or DELIMITERS)
-    lines = spark.read.schema(_LINE_SCHEMA).text(path, lineSep="\n")
+    with overriding(spark, listing_settings(spark)):
+        lines = spark.read.schema(_LINE_SCHEMA).text(path, lineSep="\n")
     split_bytes = split_bytes or scan_split_bytes(lines)
-    with _splits_of(spark, split_bytes):
+    with overriding(spark, _fixed_splits(split_bytes)):
         pieces = materialize(_record_pieces(lines, delimiters, split_bytes), partition_by="shape")
 
     splits = _summarize_splits(pieces, header)
@@ -83,6 +81,11 @@ def read_messages(
     return records.select(*identity, _second_field(F.col("text"), F.col("delimiter")).alias("message"))
 
 
+def listing_settings(spark: SparkSession) -> dict[str, int]:
+    """Settings that list many paths with one task per core; Spark's default is a task for each path."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+
+
 def export_listing(exports: DataFrame) -> DataFrame:
     """Describe a table of exports (file_name, has_header, ...) for `read_messages`."""
     return exports.select(_stored_name().alias("stored_name"), "file_name", "has_header")
@@ -115,26 +118,13 @@ def _stored_name() -> Column:
     return F.when(plain, F.col("file_name")).otherwise(F.sha2("file_name", 256))
 
 
-@contextmanager
-def _splits_of(spark: SparkSession, split_bytes: int) -> Iterator[None]:
-    """Make both passes cut files at the same offsets, even if executors come and go in between."""
-    settings = {
+def _fixed_splits(split_bytes: int) -> dict[str, int]:
+    """Settings under which both passes cut files at the same offsets, even if executors come and go."""
+    return {
         "spark.sql.files.maxPartitionBytes": split_bytes,
         "spark.sql.files.openCostInBytes": split_bytes // 64,
         "spark.sql.files.minPartitionNum": 1,
     }
-    with _SPLIT_SETTINGS_LOCK:
-        earlier = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
-                spark.conf.set(key, str(value))
-            yield
-        finally:
-            for key, value in earlier.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
 
 
 def _record_pieces(lines: DataFrame, delimiters: str, split_bytes: int) -> DataFrame:
@@ -255,7 +245,7 @@ def _summarize_splits(pieces: DataFrame, header: bool | DataFrame) -> DataFrame:
     last_record_no = F.sum("records").over(so_far) - F.col("has_header").cast("int")
     splits = splits.withColumns(
         {
-            "delimiter": F.first("delimiter", ignorenulls=True).over(whole_file),
+            "delimiter": F.coalesce(F.first("delimiter", ignorenulls=True).over(whole_file), F.lit(_NO_DELIMITER)),
             "records_before": last_record_no - F.col("records"),
             "data_records": F.greatest(F.least("records", last_record_no), F.lit(0)),
         }

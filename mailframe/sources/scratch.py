@@ -38,8 +38,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     folder = _scope.get() or _run_folder(spark)
     location = folder.new_location("table")
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    writer.parquet(location, partitionBy=partition_by)
+    rows.write.parquet(location, partitionBy=partition_by)
     table = spark.read.schema(rows.schema).parquet(location)
     _removers[table] = functools.partial(folder.release, location)
     return table

@@ -32,7 +32,9 @@ def start_reply_matches(
         originals, waiting = arrived, replies(dated(batch), "sent_utc")
         if MATCHES in snapshot.tables:
             originals, waiting = originals.union(snapshot.read("originals")), waiting.union(snapshot.read("waiting"))
-        paired = materialize(lookup(waiting, parents(originals, "sent_utc"), "parent_message_id", "left"))
+        # Few ids are awaited at any time, so Spark can filter the history in place instead of shuffling it.
+        awaited = originals.join(waiting.selectExpr("parent_message_id AS message_id").distinct(), "message_id", "semi")
+        paired = materialize(lookup(waiting, parents(awaited, "sent_utc"), "parent_message_id", "left"))
         prompt = paired.where("email_id != parent_email_id").where(delay_seconds().between(0, within_seconds))
         matches = prompt.select("email_id", "parent_email_id", delay_seconds().alias("delay_seconds"))
         return snapshot.stage(

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from mailframe.analytics.quality import first_copies
 from mailframe.loading import stage_batch
 from mailframe.operators.messages import drop_unparseable, fingerprint_messages, parse_messages
-from mailframe.sources.csv_exports import read_messages
+from mailframe.session import overriding
+from mailframe.sources.csv_exports import listing_settings, read_messages
 from mailframe.sources.snapshots import Snapshot, Write
 from mailframe.streaming.delivery import KeyedTable, beyond, start_publishing
 
@@ -46,7 +47,8 @@ def start_csv_landing(
         return snapshot.stage({_LANDING: Write(records, append=True)})
 
     arrivals = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    return start_publishing(arrivals.load(watched).select("path"), folder, land, interval)
+    with overriding(spark, listing_settings(spark)):
+        return start_publishing(arrivals.load(watched).select("path"), folder, land, interval)
 
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:

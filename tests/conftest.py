@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Thousands of tiny jobs never repay the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving and a half-hour offset exposes any use of session time.
             "spark.sql.session.timeZone": "America/St_Johns",

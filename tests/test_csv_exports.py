@@ -81,6 +81,11 @@ def test_the_delimiter_is_the_first_outside_quotes(spark, tmp_path):
     assert messages_in(spark, tmp_path, header=False, split_bytes=5) == [None, None, "a,b;c"]
 
 
+def test_a_file_with_one_column_has_no_messages(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('one\n"two,\nlines"\n')
+    assert messages_in(spark, tmp_path, header=False) == [None, None]
+
+
 def test_a_given_delimiter_a_byte_order_mark_and_compression(spark, tmp_path):
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress('﻿"a,\n1"^"x^\ny"\n'.encode() + b"b,2^z\n" * 50))
     assert messages_in(spark, tmp_path, header=False, sep="^", split_bytes=16) == ["x^\ny"] + ["z"] * 50

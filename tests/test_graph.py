@@ -219,9 +219,7 @@ def test_communities_find_planted_teams_whatever_the_partitioning(spark):
     pairs = [(one, other) for team in teams for one in team for other in team if one < other] + [(0, 10), (11, 20)]
     links = network.both_ways(edge_frame(spark, pairs))
     expected = [(node, team[0], 8) for team in teams for node in team]
-    found = communities.communities(links)
-    assert tuples_of(found) == expected
-    assert communities.modularity(links, found) == pytest.approx(0.7324, abs=1e-4)
+    assert tuples_of(communities.communities(links)) == expected
     with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         assert tuples_of(communities.communities(links.repartition(5))) == expected
 

@@ -50,6 +50,8 @@ def test_a_small_mailbox_through_the_command_line(spark, tmp_path, capsys):
     cli.main(["merge", write_export(tmp_path / "rest.csv", MAILBOX[2:], header=False), folder, "--no-header"])
     printed = [LoadReport(**json.loads(line)) for line in capsys.readouterr().out.splitlines()]
     assert printed == [LoadReport(1, 1, 1), LoadReport(2, 2, 1), LoadReport(4, 3, 2)]
+    cli.main(["compact", folder])
+    assert len(capsys.readouterr().out.splitlines()) == 3 * 4
 
     stored = Archive(spark, folder)
     assert tuples_of(stored.persons) == [

@@ -103,6 +103,7 @@ def test_dates(check):
     cases = {
         "Mon, 14 May 2001 16:39:00 -0700 (PDT)": "2001-05-14T23:39:00Z",
         "31 Dec 2000 20:00:00 -0830": "2001-01-01T04:30:00Z",
+        "31 Dec 2000 20:00:00 +0100(CET)": "2000-12-31T19:00:00Z",
         "3 Jul 2001 00:00 pst": "2001-07-03T08:00:00Z",
         "3 Jul 2001 00:00 +2359": "2001-07-02T00:01:00Z",
         "14 May 2001\r\n 16:39:00 CEST": "2001-05-14T16:39:00Z",

@@ -57,10 +57,15 @@ def test_only_a_dimension_of_known_small_size_is_broadcast(spark, facts, dimensi
 
 def test_a_repeated_lookup_does_not_shuffle_its_facts_again(facts, dimension, as_if_large, plan_of):
     repeated = RepeatedLookup(facts, "key")
-    joined = repeated.join(dimension)
+    first, joined = repeated.join(dimension), repeated.join(dimension)
     above_cache, cached, _ = plan_of(joined).partition("InMemoryTableScan")
     assert cached and "Exchange" not in above_cache and "Sort " not in above_cache
-    assert tuples_of(joined) == tuples_of(facts.join(dimension, "key"))
+    assert tuples_of(first) == tuples_of(joined) == tuples_of(facts.join(dimension, "key"))
+
+
+def test_hot_keys_match_across_integer_widths(facts, dimension, as_if_large):
+    narrow = dimension.withColumn("key", F.col("key").cast("int"))
+    assert lookup(facts, narrow, "key").count() == facts.join(dimension, "key").count()
 
 
 def test_numbers_have_no_gaps_over_many_ranges_of_a_lopsided_order(spark, as_if_large):
