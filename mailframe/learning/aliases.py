@@ -3,7 +3,8 @@
 A shared name alone may be a namesake, so it takes a second sign:
 
 - the same name, and the same spelling before the '@' at another domain;
-- the same name, and a correspondent in common who isn't known to half the company;
+- the same name, and a correspondent in common who isn't known to half the company, unless the address
+  spells somebody else, as when several people sign as "Front Office";
 - or, whatever the names, the same mailbox once a +tag is dropped.
 
 Each sign is a key. An address is tied to the first one with the same key, never to all of them, and
@@ -12,7 +13,7 @@ identities are the connected groups of those ties.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailframe.functions.names import derived_name, standing
@@ -52,22 +53,34 @@ def link_aliases(persons: DataFrame, links: DataFrame, close_circle: int = CLOSE
 
 def _signs(persons: DataFrame, network: Graph, close_circle: int) -> DataFrame:
     """(person_id, sign, key) for everything that could tie an address to another."""
-    mailbox = F.regexp_replace("email", r"\A([^@+]++)\+[^@]*+@", "$1@")
-    spelling = F.regexp_replace(F.substring_index(mailbox, "@", 1), r"[._\-]", "")
-    described = persons.select(
-        "person_id", _name_key().alias("name"), mailbox.alias("mailbox"), spelling.alias("spelling")
-    )
+    described = materialize(_described(persons))
     own = described.selectExpr(
         "person_id",
         "stack(2, 'mailbox', mailbox, 'spelling', concat(name, '/', nullif(spelling, ''))) AS (sign, key)",
     )
     close = network.send(network.degrees().where(F.col("degree") <= close_circle))
-    named = lookup(close, described.selectExpr("person_id AS dst", "name"), "dst", hot=HotKeys(network.edges, "dst"))
+    credible = described.where("fits_name").selectExpr("person_id AS dst", "name")
+    named = lookup(close, credible, "dst", hot=HotKeys(network.edges, "dst"))
     return own.union(named.selectExpr("dst", "'correspondent'", "concat(name, '/', src)")).dropna(subset="key")
 
 
-def _name_key() -> Column:
-    """A name's words in sorted order without initials or titles; null unless two words remain."""
-    name = F.when(standing(F.col("display_name")) > 0, F.col("display_name")).otherwise(derived_name("email"))
-    parts = F.filter(words(name), lambda word: ~word.rlike(r"\A[\p{Ll}]\z") & ~word.isin(*TITLES))
-    return F.regexp_substr(F.array_join(F.sort_array(parts), " "), F.lit(r"\A\S++ .+"))
+def _described(persons: DataFrame) -> DataFrame:
+    """Each address's mailbox, spelling and name, and whether it `fits_name`.
+
+    The name is its words in sorted order, without initials or titles, and null unless two remain. An
+    address fits if it holds one of those words, or is a code such as u1042 that spells nobody.
+    """
+    shown = F.when(standing(F.col("display_name")) > 0, F.col("display_name")).otherwise(derived_name("email"))
+    parts = F.filter(words(shown), lambda word: ~word.rlike(r"\A\p{Ll}\z") & ~word.isin(*TITLES))
+    spelling = F.col("spelling")
+    return (
+        persons.withColumns({"parts": parts, "mailbox": F.regexp_replace("email", r"\A([^@+]++)\+[^@]*+@", "$1@")})
+        .withColumn("spelling", F.translate(F.substring_index("mailbox", "@", 1), "._-", ""))
+        .select(
+            "person_id",
+            "mailbox",
+            "spelling",
+            F.when(F.size("parts") > 1, F.array_join(F.sort_array("parts"), " ")).alias("name"),
+            (F.exists("parts", lambda word: spelling.contains(word)) | ~spelling.rlike(r"\p{L}{4}")).alias("fits_name"),
+        )
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import math
 
 from pyspark.ml.clustering import KMeans
@@ -10,10 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailframe.functions import utc
+from mailframe.operators.joins import lookup
+from mailframe.session import concurrently
 from mailframe.sources.scratch import materialize_measured
 
 _HOURS = range(24)
-_PROFILES_PER_TASK = 100_000
+_PROFILES_PER_TASK = 50_000
+_SEEDS = (1, 2, 3)
 
 
 def cluster_sender_habits(emails: DataFrame, k: int = 6, min_emails: int = 10) -> tuple[DataFrame, DataFrame]:
@@ -23,22 +27,13 @@ def cluster_sender_habits(emails: DataFrame, k: int = 6, min_emails: int = 10) -
     distinct profile if those are fewer.
     """
     profiles, found = materialize_measured(_profiles(emails, min_emails), senders=F.count("*"))
-    members = _k_means(
-        profiles, k, found["senders"]
-    ) if found["senders"] > 1 else profiles.withColumn("cluster", F.lit(0))
+    members = _k_means(profiles, k, found["senders"])
+    squares = " + ".join(f"pow(profile[{hour}] - mean_profile[{hour}], 2)" for hour in _HOURS)
     while True:
-        means = F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in _HOURS)})")
         clusters, found = materialize_measured(
-            members.groupBy("cluster").agg(
-                F.count("*").alias("n_senders"),
-                means.alias("mean_profile"),
-                (F.min("profile") != F.max("profile")).alias("mixed"),
-            ),
-            used=F.collect_set("cluster"),
-            splittable=F.count_if("mixed"),
+            _summaries(members), used=F.collect_set("cluster"), splittable=F.count_if("mixed")
         )
-        squares = " + ".join(f"pow(profile[{hour}] - mean_profile[{hour}], 2)" for hour in _HOURS)
-        measured = members.join(F.broadcast(clusters), "cluster").withColumn("distance", F.expr(f"sqrt({squares})"))
+        measured = lookup(members, clusters, "cluster").withColumn("distance", F.expr(f"sqrt({squares})"))
         unused = set(range(k)) - set(found["used"])
         if not unused or not found["splittable"]:
             return measured.select("person_id", "n_emails", "cluster", "distance"), clusters.drop("mixed")
@@ -48,6 +43,16 @@ def cluster_sender_habits(emails: DataFrame, k: int = 6, min_emails: int = 10) -
         members = members.withColumn("cluster", moved)
 
 
+def _summaries(members: DataFrame) -> DataFrame:
+    """Each cluster's size and mean, and whether it is `mixed` from different profiles."""
+    means = ", ".join(f"avg(profile[{hour}])" for hour in _HOURS)
+    return members.groupBy("cluster").agg(
+        F.count("*").alias("n_senders"),
+        F.expr(f"array({means}) AS mean_profile"),
+        (F.min("profile") != F.max("profile")).alias("mixed"),
+    )
+
+
 def _profiles(emails: DataFrame, min_emails: int) -> DataFrame:
     sent = emails.select(F.col("from_person_id").alias("person_id"), utc.hour("sent_utc").alias("hour")).dropna()
     shares = ", ".join(f"count_if(hour = {hour}) / count(*)" for hour in _HOURS)
@@ -56,9 +61,13 @@ def _profiles(emails: DataFrame, min_emails: int) -> DataFrame:
 
 
 def _k_means(profiles: DataFrame, k: int, senders: int) -> DataFrame:
+    """Add the `cluster` from the best of several starts, since one can end in a poor local optimum."""
+    if min(k, senders) < 2:
+        return profiles.withColumn("cluster", F.lit(0))
+    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     # Seeding draws from each partition in order, so the layout is fixed by the data and not by the cluster.
     tasks = 1 + math.ceil(senders / _PROFILES_PER_TASK)
-    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     arranged = points.repartition(tasks, "person_id").sortWithinPartitions("person_id")
-    model = KMeans(k=k, seed=1, maxIter=100, tol=1e-3, solver="row", predictionCol="cluster").fit(arranged)
-    return model.transform(points).drop("features")
+    starts = (KMeans(k=k, seed=seed, maxIter=100, tol=1e-3, solver="row", predictionCol="cluster") for seed in _SEEDS)
+    models = concurrently(profiles.sparkSession, *(functools.partial(start.fit, arranged) for start in starts))
+    return min(models, key=lambda model: round(model.summary.trainingCost, 6)).transform(points).drop("features")

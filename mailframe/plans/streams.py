@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailframe.operators.sizing import spread
 from mailframe.sources import csv_exports
 from mailframe.sources.archive import Archive
 from mailframe.sources.scratch import scratch_location
@@ -33,13 +34,14 @@ def stream_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def stream_first_copies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Deduplicate raw messages that arrive in any order."""
-    arrivals = waves(Archive(spark, data_dir).raw_messages.select("ord", "message"), F.hash("ord"))
+    arrivals = waves(spread(Archive(spark, data_dir).raw_messages.select("ord", "message"), "ord"), F.xxhash64("ord"))
     return ingest.FIRST_COPIES.read(spark, replay(arrivals, ingest.start_first_copies, output_dir))
 
 
 def stream_best_names(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each address's best name current over arriving header entries."""
-    arrivals = waves(Archive(spark, data_dir).address_mentions.select("seq", "address", "raw_name"), F.col("seq"))
+    entries = Archive(spark, data_dir).address_mentions.select("seq", "address", "raw_name")
+    arrivals = waves(spread(entries, "seq"), F.col("seq"))
     return names.BEST_NAMES.read(spark, replay(arrivals, names.start_best_names, output_dir))
 
 
@@ -62,7 +64,8 @@ def stream_keyword_alerts(spark: SparkSession, data_dir: str, output_dir: str |
     """Raise one alert for each arriving email and each watch-list term that it matches."""
     archive = Archive(spark, data_dir)
     job = partial(monitoring.start_keyword_alerts, terms=archive.search_terms)
-    return monitoring.read_alerts(spark, replay(_arrivals(archive, "sent_utc", "subject", "body"), job, output_dir))
+    texts = spread(archive.emails.select("email_id", "sent_utc", "subject", "body"), "email_id")
+    return monitoring.read_alerts(spark, replay(waves(texts, F.col("email_id")), job, output_dir))
 
 
 def stream_reply_matches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -20,14 +20,18 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # Thousands of tiny jobs never repay the JVM's optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving and a half-hour offset exposes any use of session time.
             "spark.sql.session.timeZone": "America/St_Johns",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
+    # Every task unpacks the Hadoop configuration, which is a good part of a tiny job's time.
+    hadoop = session._jsc.hadoopConfiguration()
+    for key in list(hadoop.getValByRegex(r"^(yarn|mapreduce|ha|ipc|fs\.(s3a|azure|viewfs))\.")):
+        hadoop.unset(key)
     if not session.conf.get(CHECKPOINT_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     return session

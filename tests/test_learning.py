@@ -189,9 +189,11 @@ def test_aliases_need_more_than_a_name(spark, tmp_path):
         ("Info", "info@other.example", 7, ""),
         ("CN=Kim Lee Sales", "kim.lee@work.example", 8, "spelling"),
         ("Kim Lee", "kim.lee@home.example", 8, "spelling"),
+        ("Front Office", "ann.moss@work.example", 10, ""),
+        ("Front Office", "bo.nash@work.example", 11, ""),
     ]
     friend, help_desk = 100, 101
-    audiences = {friend: [1, 2, 6, 7], help_desk: [0, 3, *range(1000, 1300)]}
+    audiences = {friend: [1, 2, 6, 7, 10, 11], help_desk: [0, 3, *range(1000, 1300)]}
     tables = {
         "persons": [{"person_id": key, "display_name": row[0], "email": row[1]} for key, row in enumerate(people)],
         "emails": [stored_email(sender, from_person_id=sender) for sender in audiences],
