@@ -1,4 +1,4 @@
-"""Finding mail by its text. Bodies are tested where they are read, and never shuffled."""
+"""Finding mail by its text. Bodies are tested where they are read, and only an export shuffles any."""
 
 from __future__ import annotations
 
@@ -42,13 +42,9 @@ def matching(emails: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
 
 def keyword_search(emails: DataFrame, pattern: str = DEFAULT_PATTERN, k: int = 50) -> DataFrame:
     """The `k` oldest matches, undated ones first: email_id, sent_utc as text, subject and context."""
-    oldest = matching(emails, pattern).orderBy("sent_utc", "email_id").limit(k)
-    return oldest.select(
-        "email_id",
-        utc.iso_text("sent_utc").alias("sent_utc"),
-        "subject",
-        patterns.context(F.col("body"), pattern).alias("context"),
-    )
+    context = patterns.context(F.col("body"), pattern).alias("context")
+    hits = matching(emails, pattern).select("email_id", "sent_utc", "subject", context)
+    return hits.orderBy("sent_utc", "email_id").limit(k).withColumn("sent_utc", utc.iso_text("sent_utc"))
 
 
 def ranked_search(emails: DataFrame, query: Sequence[str], k: int = 50) -> DataFrame:

@@ -9,6 +9,7 @@ from mailframe.analytics.volume import dated
 from mailframe.functions import utc
 from mailframe.operators.joins import HotKeys, lookup
 from mailframe.operators.numbering import assign_ids
+from mailframe.sources.scratch import materialize
 
 TOP_SENDERS = 25
 
@@ -76,8 +77,10 @@ def shared_names(persons: DataFrame, emails: DataFrame) -> DataFrame:
 def bulk_mailings(emails: DataFrame, recipients: DataFrame, min_reach: int = 10) -> DataFrame:
     """Texts that one sender spread to at least `min_reach` other people, in one email or in many."""
     mailing = ["person_id", "body_sha256"]
-    sent = emails.where(F.col("from_person_id").isNotNull() & (F.col("body") != "")).withColumnRenamed(
-        "from_person_id", "person_id"
+    with_text = emails.where(F.col("from_person_id").isNotNull() & (F.col("body") != ""))
+    # Materialized, so that the bodies are read once.
+    sent = materialize(
+        with_text.selectExpr("email_id", "from_person_id AS person_id", "body_sha256", "sent_utc", "subject")
     )
     received = recipients.selectExpr("email_id", "person_id AS recipient")
     reach = (

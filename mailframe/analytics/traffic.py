@@ -60,6 +60,7 @@ def new_contacts_by_month(emails: DataFrame, recipients: DataFrame) -> DataFrame
             F.count_if(previous == last_month).alias("n_kept"),
             F.count_if(previous < last_month).alias("n_returned"),
         )
+        # One row per calendar month is left for this window.
         .withColumn("n_to_date", F.sum("n_new").over(Window.orderBy("month")))
         .withColumn("month", utc.month_label(F.col("month")))
     )

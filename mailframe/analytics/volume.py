@@ -44,6 +44,7 @@ def daily_volume_trend(emails: DataFrame) -> DataFrame:
         .groupBy(day.alias("step_day"))
         .agg(F.sum("n").alias("n"), F.sum("step").alias("step"))
     )
+    # From here on there is one row per calendar day, however much mail there is.
     in_order = Window.orderBy("step_day")
     last_day = F.max(F.when(F.col("n") > 0, F.col("step_day"))).over(Window.partitionBy())
     stretches = steps.withColumns(

@@ -16,7 +16,7 @@ _BY_LINES = "(?d)"
 _ENVELOPE = r"(?>From .*\n?)"
 _FIELD = r"(?>[!-9;-~]+:.*\n?(?>[ \t].*\n?)*+)"
 _HEADER_BLOCK = rf"{_BY_LINES}\A{_ENVELOPE}?{_FIELD}*+(?:\r?\n)?"
-_FOLDED_VALUE = r"[ \t]*(.*(?>\n[ \t].*)*+)"
+_FOLDED_VALUE = r"[ \t]*+((?>.*\n(?=[ \t]))*+.*(?<!\r))"
 _STRUCTURED_BODY = (
     rf"content-(?:type:\s*(?:multipart|message)/|transfer-encoding:\s*(?:{'|'.join(decoding.TRANSFER_ENCODINGS)}))"
 )
@@ -30,7 +30,7 @@ def header_block(message: Column | str) -> Column:
 
 def header_value(block: Column | str, name: str) -> Column:
     """The first field called `name` in any case, undecoded and still folded; empty if there is none."""
-    return F.rtrim(F.regexp_extract(block, _first_line_with(f"{name}:") + _FOLDED_VALUE, 1), F.lit("\r"))
+    return F.regexp_extract(block, _first_line_with(f"{name}:") + _FOLDED_VALUE, 1)
 
 
 def body_text(message: Column, block: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mailframe.analytics.conversations import all_cited_ids, answered
 from mailframe.graph.components import connected_components
 from mailframe.operators.joins import lookup
-from mailframe.sources.scratch import discard, materialize, materialize_measured
+from mailframe.sources.scratch import materialize, materialize_measured
 
 
 def reply_threads(emails: DataFrame) -> DataFrame:
@@ -49,20 +49,23 @@ def find_roots(links: DataFrame) -> DataFrame:
     finished = []
     while True:
         rooted, circling = _climb(links)
-        finished.append(rooted)
+        finished += rooted
         if circling is None:
-            return functools.reduce(DataFrame.union, finished)
+            return functools.reduce(DataFrame.union, finished).selectExpr("node", "top AS root", "depth")
         # Cut the cycles found so far at their smallest node, and start again with only what hung on a cycle.
         links = materialize(circling.where("smallest != node").select("node", "parent"))
 
 
-def _climb(links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The nodes that reach a root, and the rest, if any, once a cycle among them has been found."""
-    state = links.selectExpr("node", "parent", "parent AS top", "1L AS depth", "parent AS smallest", "false AS rooted")
-    climbing = None
+def _climb(links: DataFrame) -> tuple[list[DataFrame], DataFrame | None]:
+    """The nodes that reach a root, pass by pass, and the rest, if any, once a cycle among them is found."""
+    climbing = links.selectExpr(
+        "node", "parent", "parent AS top", "1L AS depth", "parent AS smallest", "false AS rooted"
+    )
+    rooted = []
     while True:
-        above = state.selectExpr("node AS top", "struct(top, depth, smallest, rooted) AS above")
-        jumped = lookup(state, above, "top", "left").selectExpr(
+        everyone = functools.reduce(DataFrame.union, rooted, climbing)
+        above = everyone.selectExpr("node AS top", "struct(top, depth, smallest, rooted) AS above")
+        jumped = lookup(climbing, above, "top", "left").selectExpr(
             "node",
             "parent",
             "coalesce(above.top, top) AS top",
@@ -72,10 +75,11 @@ def _climb(links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         )
         # A node that is the smallest of those it has climbed past has come back to itself.
         jumped, found = materialize_measured(
-            jumped, climbing=F.expr("count_if(NOT rooted)"), cycles=F.expr("count_if(smallest = node)")
+            jumped, nodes=F.count("*"), rooted=F.count_if("rooted"), cycles=F.expr("count_if(smallest = node)")
         )
-        discard(state)
-        state, stalled, climbing = jumped, found["climbing"] == climbing, found["climbing"]
-        if not climbing or (stalled and found["cycles"]):
-            rooted = state.where("rooted").selectExpr("node", "top AS root", "depth")
-            return rooted, state.where("NOT rooted") if climbing else None
+        rooted.append(jumped.where("rooted"))
+        climbing = jumped.where("NOT rooted")
+        if found["rooted"] == found["nodes"]:
+            return rooted, None
+        if found["cycles"] and not found["rooted"]:
+            return rooted, climbing

@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailframe.functions.text import words
@@ -24,23 +24,18 @@ FEATURES = 1 << 18
 PENALTY = 0.3
 
 
-def labelled_texts(emails: DataFrame, labels: DataFrame, verdict: str) -> DataFrame:
-    """(email_id, label, held_out, words) for every email. The label is the majority verdict, null on a tie."""
-    balance = F.sum(F.col(verdict).cast("int") * 2 - 1)
-    majority = labels.groupBy("email_id").agg(F.when(balance != 0, balance > 0).alias("label"))
-    held_out = F.col("body_sha256").rlike(f"^[{HELD_OUT_DIGITS}]")
-    return (
-        spread(emails, "email_id")
-        .join(majority, "email_id", "left")
-        .select("email_id", "label", held_out.alias("held_out"), words("subject", "body").alias("words"))
-    )
+def majority_labels(labels: DataFrame, verdict: str) -> DataFrame:
+    """(email_id, label): what most of an email's non-null verdicts say. Emails with a tie are left out."""
+    balances = labels.groupBy("email_id").agg(F.sum(F.col(verdict).cast("int") * 2 - 1).alias("balance"))
+    return balances.where("balance != 0").selectExpr("email_id", "balance > 0 AS label")
 
 
-def train(texts: DataFrame, iterations: int = 25) -> PipelineModel:
-    """Fit logistic regression on the hashed words of the labelled texts that aren't held out."""
-    examples = texts.where("label IS NOT NULL AND NOT held_out").selectExpr("DOUBLE(label) AS target", "words")
+def train(emails: DataFrame, labels: DataFrame, iterations: int = 25) -> PipelineModel:
+    """Fit logistic regression on the hashed words of the labelled emails that aren't held out."""
+    learnable = spread(emails, "email_id").where(~_held_out()).join(labels, "email_id")
+    examples = learnable.select(F.col("label").cast("double").alias("target"), _words())
     # One wordless example of each class keeps the model defined when labels are missing or all agree.
-    prior = texts.sparkSession.range(2, numPartitions=1).selectExpr("DOUBLE(id)", "CAST(array() AS ARRAY<STRING>)")
+    prior = emails.sparkSession.range(2, numPartitions=1).selectExpr("DOUBLE(id)", "CAST(array() AS ARRAY<STRING>)")
     examples, found = materialize_measured(examples.union(prior), rows=F.count("*"))
     hashing = HashingTF(inputCol="words", outputCol="present", numFeatures=FEATURES, binary=True)
     scaling = Normalizer(inputCol="present", outputCol="features")
@@ -57,10 +52,11 @@ def save(model: PipelineModel, folder: str) -> str:
     return location
 
 
-def score(model: PipelineModel, texts: DataFrame) -> DataFrame:
-    """(email_id, label, held_out, score), materialized. The score is the probability of a yes."""
-    probability = vector_to_array(F.col("probability"))[1]
-    return materialize(model.transform(texts).select("email_id", "label", "held_out", probability.alias("score")))
+def score(model: PipelineModel, emails: DataFrame, labels: DataFrame) -> DataFrame:
+    """(email_id, label, held_out, score) for every email, materialized. The score is the probability of a yes."""
+    texts = spread(emails, "email_id").select("email_id", _held_out().alias("held_out"), _words())
+    scores = model.transform(texts).withColumn("score", vector_to_array(F.col("probability"))[1])
+    return materialize(scores.join(labels, "email_id", "left").select("email_id", "label", "held_out", "score"))
 
 
 def held_out_quality(scored: DataFrame) -> DataFrame:
@@ -89,3 +85,11 @@ def held_out_quality(scored: DataFrame) -> DataFrame:
 def review_queue(scored: DataFrame) -> DataFrame:
     """The unlabelled emails with their `queue_place`, the likeliest first."""
     return assign_ids(scored.where("label IS NULL"), "queue_place", [F.desc("score"), "email_id"])
+
+
+def _held_out() -> Column:
+    return F.col("body_sha256").rlike(f"^[{HELD_OUT_DIGITS}]")
+
+
+def _words() -> Column:
+    return words("subject", "body").alias("words")

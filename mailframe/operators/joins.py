@@ -64,13 +64,16 @@ def lookup(
 ) -> DataFrame:
     """Join `facts` to a `dimension` that has one row per key; `how` is inner, left, semi or anti.
 
-    A dimension of checked size is broadcast. Otherwise the facts of hot keys are dealt over all
-    partitions, and only those keys' dimension rows are repeated. Identical facts are dealt to the same
-    task, so count exact repeats before joining.
+    A dimension of checked size is broadcast. If instead the facts are small, their keys are broadcast to
+    filter the dimension where it lies. Otherwise the facts of hot keys are dealt over all partitions, and
+    only those keys' dimension rows are repeated. Identical facts are dealt to the same task, so count exact
+    repeats before joining.
     """
     keys = [on] if isinstance(on, str) else on
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
+    if fits_broadcast(facts):
+        return facts.join(dimension.join(F.broadcast(facts.select(keys).distinct()), keys, "semi"), keys, how)
     hot = hot or HotKeys(facts, *keys)
     if not hot.hashes:
         return facts.join(dimension, keys, how)

@@ -20,31 +20,25 @@ from mailframe.sources.snapshots import Snapshot, publish
 def classify_automatic_mail(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn which mail is machine-written. Stores the model, its `quality`, and `emails` with is_auto set."""
     archive, folder = Archive(spark, data_dir), output_dir or scratch_location(spark, "automatic")
-    texts = text_classifier.labelled_texts(archive.emails, archive.email_labels, "automatic")
-    model_location = text_classifier.save(text_classifier.train(texts), folder)
-    scored = text_classifier.score(PipelineModel.load(model_location), texts)
+    scored, model_location = _learn_verdict(archive, "automatic", folder)
     flags = scored.withColumn("is_auto", F.col("score") >= text_classifier.THRESHOLD)
     results = {
         "emails": emails_write(set_flag(archive.emails, flags, "is_auto")),
         "quality": text_classifier.held_out_quality(scored),
     }
-    Snapshot.latest(spark, folder).publish(results, automatic_mail_model=model_location)
+    Snapshot.latest(spark, folder).publish(results, model=model_location)
     return flags
 
 
 def rank_relevant_mail(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn which mail matters to an inquiry. Stores the `review_queue` of unlabelled mail, and the `quality`."""
     archive, folder = Archive(spark, data_dir), output_dir or scratch_location(spark, "relevant")
-    texts = text_classifier.labelled_texts(archive.emails, archive.email_labels, "relevant")
-    scored = text_classifier.score(
-        PipelineModel.load(text_classifier.save(text_classifier.train(texts), folder)), texts
-    )
-    stored = publish(
-        spark,
-        folder,
-        review_queue=text_classifier.review_queue(scored),
-        quality=text_classifier.held_out_quality(scored),
-    )
+    scored, model_location = _learn_verdict(archive, "relevant", folder)
+    results = {
+        "review_queue": text_classifier.review_queue(scored),
+        "quality": text_classifier.held_out_quality(scored),
+    }
+    stored = Snapshot.latest(spark, folder).publish(results, model=model_location)
     return stored.read("review_queue").unionByName(scored.dropna(subset="label"), allowMissingColumns=True)
 
 
@@ -93,3 +87,10 @@ def link_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the addresses of one real person into one identity, with the evidence for each merge."""
     archive = Archive(spark, data_dir)
     return aliases.link_aliases(archive.persons, contact_links(archive.emails, archive.email_recipients))
+
+
+def _learn_verdict(archive: Archive, verdict: str, folder: str) -> tuple[DataFrame, str]:
+    """Train and save a model; return all emails as scored by the saved copy, and where that copy is."""
+    labels = text_classifier.majority_labels(archive.email_labels, verdict)
+    location = text_classifier.save(text_classifier.train(archive.emails, labels), folder)
+    return text_classifier.score(PipelineModel.load(location), archive.emails, labels), location

@@ -43,6 +43,7 @@ def analysis_report(
     )
 
     def section(name: str, order: str, *columns: str) -> DataFrame:
+        """Number a section's rows, which are one per calendar day or a top-k."""
         return stored.read(name).selectExpr(
             f"'{name}' AS section", f"row_number() OVER (ORDER BY {order}) AS pos", *columns
         )

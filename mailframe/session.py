@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextvars
+import os
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -10,7 +11,7 @@ from contextlib import contextmanager
 from types import ModuleType
 from typing import Any
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import SparkConf, SparkContext, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Tuning only: results do not depend on any of these, the time zone included.
@@ -35,8 +36,13 @@ _OVERRIDE_LOCK = threading.RLock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get a session with the library's defaults; `settings` override them."""
-    builder = SparkSession.builder.appName("mailframe").config(map={**DEFAULTS, **(settings or {})})
+    """Get a session with the library's defaults. `settings` and the options of spark-submit override them."""
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        # Under spark-submit the JVM is already running, and its options become visible once connected.
+        SparkContext._ensure_initialized()
+    submitted = SparkConf()
+    defaults = {key: value for key, value in DEFAULTS.items() if not submitted.contains(key)}
+    builder = SparkSession.builder.appName("mailframe").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

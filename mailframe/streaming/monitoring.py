@@ -9,18 +9,22 @@ from pyspark.sql.streaming import StreamingQuery
 from mailframe.analytics.senders import TOP_SENDERS, rank_senders, sent_counts
 from mailframe.analytics.volume import daily_counts
 from mailframe.analytics.watchlist import term_alerts
+from mailframe.session import overriding
 from mailframe.sources.snapshots import Snapshot
 from mailframe.streaming.delivery import KeyedTable, start_publishing, writer
 
 DAILY_VOLUME = KeyedTable("daily_volume", ("day",))
 RANKING = "top_senders"
 
+# A calendar is small at any data size, and every state store costs files in every batch.
+_CALENDAR_STATE_STORES = 4
 _ALERT_SCHEMA = "term_id long, email_id long, sent_utc timestamp, in_subject boolean, in_body boolean"
 
 
 def start_daily_volume(emails: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep DAILY_VOLUME current; late mail corrects its old day. The state is one count per date."""
-    return start_publishing(daily_counts(emails), folder, DAILY_VOLUME.upsert, interval, "update")
+    with overriding(emails.sparkSession, {"spark.sql.shuffle.partitions": _CALENDAR_STATE_STORES}):
+        return start_publishing(daily_counts(emails), folder, DAILY_VOLUME.upsert, interval, "update")
 
 
 def start_top_senders(

@@ -55,6 +55,15 @@ def test_only_a_dimension_of_known_small_size_is_broadcast(spark, facts, dimensi
     assert "Broadcast" not in plan_of(lookup(facts, of_unknown_size, "key", "left"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_few_facts_filter_a_large_dimension_in_place(spark, dimension, plan_of, how):
+    few = spark.range(-2, 3).selectExpr("nullif(id, 0) AS key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        joined = lookup(few, dimension, "key", how)
+        assert "BroadcastHashJoin LeftSemi" in plan_of(joined)
+        assert tuples_of(joined) == tuples_of(few.join(dimension, "key", how))
+
+
 def test_a_repeated_lookup_does_not_shuffle_its_facts_again(facts, dimension, as_if_large, plan_of):
     repeated = RepeatedLookup(facts, "key")
     first, joined = repeated.join(dimension), repeated.join(dimension)
