@@ -14,7 +14,7 @@ _MOVING_PERCENT = 60
 _MOVES_PER_LEVEL = 3
 
 
-def communities(links: DataFrame, max_levels: int = 8, min_gain: float = 0.02) -> DataFrame:
+def communities(links: DataFrame, max_levels: int = 8, min_gain: float = 0.03) -> DataFrame:
     """(node, community_id, community_size) for undirected weighted `links`; the id is the smallest member.
 
     Nodes move to the neighbouring community that raises modularity most. Then each community becomes one

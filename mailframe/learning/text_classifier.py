@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from mailframe.sources.scratch import materialize, materialize_measured
 # A quarter of the mail is held out by body hash, so copies of a text never fall on both sides.
 HELD_OUT_DIGITS = "0123"
 THRESHOLD = 0.5
-FEATURES = 1 << 18
+VOCABULARY_SIZE = 1 << 18
 # The weight of the penalty on large coefficients, in training examples.
 PENALTY = 0.3
 
@@ -31,18 +31,19 @@ def majority_labels(labels: DataFrame, verdict: str) -> DataFrame:
 
 
 def train(emails: DataFrame, labels: DataFrame, iterations: int = 25) -> PipelineModel:
-    """Fit logistic regression on the hashed words of the labelled emails that aren't held out."""
+    """Fit logistic regression on the words of the labelled emails that aren't held out."""
     learnable = spread(emails, "email_id").where(~_held_out()).join(labels, "email_id")
     examples = learnable.select(F.col("label").cast("double").alias("target"), _words())
-    # One wordless example of each class keeps the model defined when labels are missing or all agree.
-    prior = emails.sparkSession.range(2, numPartitions=1).selectExpr("DOUBLE(id)", "CAST(array() AS ARRAY<STRING>)")
+    # One blank example of each class keeps the model defined when labels are missing or all agree.
+    prior = emails.sparkSession.range(2, numPartitions=1).selectExpr("DOUBLE(id)", "array('')")
     examples, found = materialize_measured(examples.union(prior), rows=F.count("*"))
-    hashing = HashingTF(inputCol="words", outputCol="present", numFeatures=FEATURES, binary=True)
-    scaling = Normalizer(inputCol="present", outputCol="features")
-    regression = LogisticRegression(
-        labelCol="target", regParam=PENALTY / found["rows"], standardization=False, maxIter=iterations
-    )
-    return PipelineModel([hashing, scaling, regression.fit(scaling.transform(hashing.transform(examples)))])
+    penalty = PENALTY / found["rows"]
+    stages = [
+        CountVectorizer(inputCol="words", outputCol="present", vocabSize=VOCABULARY_SIZE, minDF=2, binary=True),
+        Normalizer(inputCol="present", outputCol="features"),
+        LogisticRegression(labelCol="target", regParam=penalty, standardization=False, maxIter=iterations),
+    ]
+    return Pipeline(stages=stages).fit(examples)
 
 
 def save(model: PipelineModel, folder: str) -> str:

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailframe.analytics import traffic
 from mailframe.analytics.search import DEFAULT_PATTERN
-from mailframe.graph import brokers, cohesion, network, overlap, reach
+from mailframe.graph import brokers, network, overlap, reach
 from mailframe.graph.communities import communities
 from mailframe.graph.components import connected_components
+from mailframe.graph.cores import cores
 from mailframe.graph.pagerank import pagerank
+from mailframe.graph.triangles import triangles
 from mailframe.sources.archive import Archive
 
 
@@ -42,12 +44,12 @@ def co_recipients(spark: SparkSession, data_dir: str, min_shared: int = 3) -> Da
 
 def contact_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each person's correspondents also write to each other."""
-    return _by_person(cohesion.triangles(_links(spark, data_dir)))
+    return _by_person(triangles(_links(spark, data_dir)))
 
 
 def contact_cores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's core number, which tells the dense inner circles from the fringe."""
-    return _by_person(cohesion.cores(_links(spark, data_dir)))
+    return _by_person(cores(_links(spark, data_dir)))
 
 
 def contact_components(spark: SparkSession, data_dir: str) -> DataFrame:

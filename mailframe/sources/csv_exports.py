@@ -37,6 +37,7 @@ ship_with_jobs(sys.modules[__name__])
 # The delimiters that are detected; a file's own is the first to occur outside quotes.
 DELIMITERS = ",\t;|"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _LINE_SCHEMA = "line string"
 _PIECE_SCHEMA = "path string, split long, run int, record long, continued boolean, text string, shape string"
 # Stands in for the delimiter of a one-column file: it never occurs in a record outside quotes.
@@ -60,7 +61,8 @@ def read_messages(
     if sep is not None and (len(sep) != 1 or sep in '"\r\n'):
         raise ValueError(f"A delimiter must be one character other than a quote or line end, not {sep!r}")
     delimiters = "".join(f"\\x{{{ord(char):x}}}" for char in sep or DELIMITERS)
-    with overriding(spark, listing_settings(spark)):
+    # Left to itself, Spark starts a task for each path that it is given.
+    with overriding(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism}):
         lines = spark.read.schema(_LINE_SCHEMA).text(path, lineSep="\n")
     split_bytes = split_bytes or scan_split_bytes(lines)
     with overriding(spark, _fixed_splits(split_bytes)):
@@ -81,11 +83,6 @@ def read_messages(
     return records.select(*identity, _second_field(F.col("text"), F.col("delimiter")).alias("message"))
 
 
-def listing_settings(spark: SparkSession) -> dict[str, int]:
-    """Settings that list many paths with one task per core; Spark's default is a task for each path."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
-
-
 def export_listing(exports: DataFrame) -> DataFrame:
     """Describe a table of exports (file_name, has_header, ...) for `read_messages`."""
     return exports.select(_stored_name().alias("stored_name"), "file_name", "has_header")

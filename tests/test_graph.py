@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from mailframe.graph import brokers, cohesion, communities, components, network, overlap, pagerank, threads
+from mailframe.graph import brokers, communities, components, cores, network, overlap, pagerank, threads
 from mailframe.plans import contacts, replies
 from tests.support import assert_rows, read_table, rows_of, settings, sql_rows, tuples_of
 
@@ -120,12 +120,13 @@ def test_contact_cores(spark, data_dir, weights):
     assert_rows(contacts.contact_cores(spark, data_dir), expected_cores(weights, "person_id"))
 
 
-def test_cores_when_most_nodes_count_as_hubs(spark):
+@pytest.mark.parametrize("block_links", [70, 1000, 1_000_000])
+def test_cores_of_many_random_networks_in_blocks_of_any_size(spark, block_links):
     chance = random.Random(2)
-    pairs = {tuple(sorted(chance.sample(range(40), 2))) for _ in range(140)} | {
-        (node, node + 1) for node in range(39, 55)
-    }
-    assert_rows(cohesion.cores(network.both_ways(edge_frame(spark, pairs)), shard_links=7), expected_cores(pairs))
+    pairs = {(node, node + 1) for node in range(-16, 0)}
+    for start in range(0, 800, 40):
+        pairs |= {tuple(sorted(chance.sample(range(start, start + 40), 2))) for _ in range(chance.randrange(40, 200))}
+    assert_rows(cores.cores(network.both_ways(edge_frame(spark, pairs)), block_links), expected_cores(pairs))
 
 
 def test_person_pagerank(spark, data_dir, weights):
