@@ -2,6 +2,8 @@
 
 import csv
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import ParseException
@@ -101,6 +103,22 @@ def test_a_chunked_load_resumes_after_a_half_written_chunk(spark, awkward_dir, t
     assert loading.load_in_chunks(raw, folder, audit=crash) == total
 
 
+def test_a_load_survives_losing_its_shuffle_output(spark, awkward_dir, tmp_path, as_if_large):
+    environment, tracker = spark.sparkContext._jsc.sc().env(), spark.sparkContext.statusTracker()
+    with ThreadPoolExecutor() as pool:
+        load = pool.submit(loading.build_warehouse, Archive(spark, awkward_dir).raw_messages, str(tmp_path))
+        # Spark gives up on a stage at its fourth failure in a row.
+        for _ in range(3):
+            while not load.done() and len(tracker.getActiveStageIds()) < 2:
+                time.sleep(0.01)
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            time.sleep(0.2)
+    rows = read_table(awkward_dir, "raw_messages")
+    expected = one_by_one.Tables().load(rows)
+    assert load.result() == LoadReport(len(rows), len(one_by_one.parsed(rows)), len(expected.emails))
+    expected.assert_stored_as(Archive(spark, str(tmp_path)).warehouse)
+
+
 def test_merging_again_adds_nothing_and_a_failed_merge_changes_nothing(spark, awkward_dir, tmp_path):
     source, folder = Archive(spark, awkward_dir), str(tmp_path)
     source.branch(folder)
