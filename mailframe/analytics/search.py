@@ -50,6 +50,8 @@ def keyword_search(emails: DataFrame, pattern: str = DEFAULT_PATTERN, k: int = 5
 def ranked_search(emails: DataFrame, query: Sequence[str], k: int = 50) -> DataFrame:
     """(email_id, subject, score) for the `k` emails that match the whole words of `query` best, by BM25."""
     terms = list(dict.fromkeys(word.lower() for word in query))
+    if not terms:
+        return emails.where(F.lit(False)).selectExpr("email_id", "subject", "0D AS score")
     length = F.size("words")
     frequencies = {f"tf_{index}": length - F.size(F.array_remove("words", term)) for index, term in enumerate(terms)}
     counted = (

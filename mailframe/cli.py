@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mailframe import loading, plans
 from mailframe.plans import reports
 from mailframe.session import build_session
-from mailframe.sources.archive import compact_warehouse
+from mailframe.sources import archive
 from mailframe.sources.csv_exports import read_messages
 
 
@@ -37,8 +37,8 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--chunk-rows", type=int, help="commit after this many rows, and resume an interrupted load")
     _add_loading_command(commands, "merge", "add the mail in CSV exports to a warehouse", _merge)
 
-    compact = commands.add_parser("compact", help="merge a warehouse's small files, and list unused subfolders")
-    compact.add_argument("warehouse", help="the warehouse folder")
+    compact = commands.add_parser("compact", help="merge a folder's small files, and list unused subfolders")
+    compact.add_argument("folder", help="a warehouse, or the output folder of a stream")
     compact.set_defaults(command=_compact)
 
     sql = _add_query_command(commands, "sql", "run a query over the four tables and emails_flat", _sql)
@@ -112,7 +112,7 @@ def _merge(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    print(*compact_warehouse(spark, arguments.warehouse), sep="\n")
+    print(*archive.compact(spark, arguments.folder), sep="\n")
 
 
 def _exports(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:

@@ -90,10 +90,12 @@ def write_warehouse(tables: Warehouse, folder: str) -> Warehouse:
     return warehouse_in(earlier.without_notes().publish(warehouse_writes(tables)))
 
 
-def compact_warehouse(spark: SparkSession, folder: str) -> list[str]:
-    """Rewrite the small files that many merges leave, and return the subfolders that are no longer used.
+def compact(spark: SparkSession, folder: str) -> list[str]:
+    """Rewrite the tables that merges or a stream have appended to, and return the subfolders no longer used.
 
     A stopped stream or chunked load carries on afterwards as if nothing had happened.
     """
     snapshot = Snapshot.latest(spark, folder)
-    return snapshot.publish(warehouse_writes(warehouse_in(snapshot))).unused_folders()
+    appended = {name: snapshot.read(name) for name in snapshot.tables if len(snapshot.loads(name)) > 1}
+    writes = {name: emails_write(rows) if name == "emails" else rows for name, rows in appended.items()}
+    return (snapshot.publish(writes) if writes else snapshot).unused_folders()

@@ -42,7 +42,7 @@ _LINE_SCHEMA = "line string"
 _PIECE_SCHEMA = "path string, split long, run int, record long, continued boolean, text string, shape string"
 # Stands in for the delimiter of a one-column file: it never occurs in a record outside quotes.
 _NO_DELIMITER = "\n"
-_QUOTED_TEXT = '(?:[^"]++|"")*+'
+_QUOTED_TEXT = '(?>[^"]+|"")*+'
 
 
 def read_messages(

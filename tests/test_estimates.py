@@ -91,6 +91,11 @@ def test_heavy_addresses_among_many_rare_ones(spark):
     check_heavy(found, Counter(row["address"].lower() for row in rows_of(mentions)))
 
 
+def test_missing_addresses_are_never_heavy(spark):
+    mentions = spark.range(4000, numPartitions=4).selectExpr("IF(id < 2, 'a@x', NULL) AS address")
+    assert tuples_of(estimates.heavy_addresses(mentions)) == [("a@x", 2)]
+
+
 @pytest.mark.parametrize(
     "job",
     [

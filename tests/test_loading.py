@@ -53,7 +53,9 @@ def test_a_small_mailbox_through_the_command_line(spark, tmp_path, capsys):
     printed = [LoadReport(**json.loads(line)) for line in capsys.readouterr().out.splitlines()]
     assert printed == [LoadReport(1, 1, 1), LoadReport(2, 2, 1), LoadReport(4, 3, 2)]
     cli.main(["compact", folder])
-    assert len(capsys.readouterr().out.splitlines()) == 3 * 4
+    latest, unused = Snapshot.latest(spark, folder), capsys.readouterr().out.splitlines()
+    used = [f"{folder}/{name}/{load}" for name in latest.tables for load in latest.loads(name)]
+    assert len(used) == 4 and sorted(used + unused) == sorted(map(str, tmp_path.glob("new/warehouse/*/load=*")))
 
     stored = Archive(spark, folder)
     assert tuples_of(stored.persons) == [
@@ -103,6 +105,21 @@ def test_a_chunked_load_resumes_after_a_half_written_chunk(spark, awkward_dir, t
     assert loading.load_in_chunks(raw, folder, audit=crash) == total
 
 
+def test_another_export_starts_a_chunked_load_afresh(spark, tmp_path):
+    for messages in (MAILBOX[:2], MAILBOX[2:]):
+        rows = [{"ord": position, "message": message} for position, message in enumerate(messages)]
+        loading.load_in_chunks(spark.createDataFrame(rows), str(tmp_path))
+    one_by_one.Tables().load(rows).assert_stored_as(Archive(spark, str(tmp_path)).warehouse)
+
+
+def test_a_batch_known_to_be_empty_leaves_a_branch_equal_to_its_source(spark, awkward_dir, tmp_path):
+    source, branch = str(tmp_path / "source"), str(tmp_path / "branch")
+    write_warehouse(Archive(spark, awkward_dir).warehouse, source)
+    Archive(spark, source).branch(branch)
+    assert loading.merge_batch(Archive(spark, awkward_dir).raw_messages.where("false"), branch) == LoadReport()
+    one_by_one.stored_tables(awkward_dir).assert_stored_as(Archive(spark, branch).warehouse)
+
+
 def test_a_load_survives_losing_its_shuffle_output(spark, awkward_dir, tmp_path, as_if_large):
     environment, tracker = spark.sparkContext._jsc.sc().env(), spark.sparkContext.statusTracker()
     with ThreadPoolExecutor() as pool:

@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -150,6 +151,13 @@ def test_scratch_tables_use_the_checkpoint_folder_and_leave_the_rest_of_it_alone
     assert [path.name for path in tmp_path.iterdir()] == ["someone else's"]
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_checkpoint_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.scratch_location(SimpleNamespace(conf={}, sparkContext=context), "table")
+
+
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     start = Snapshot.latest(spark, str(tmp_path))
     slow = start.stage({"t": spark.range(1)})
