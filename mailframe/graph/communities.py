@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,33 +16,45 @@ _MOVING_PERCENT = 60
 _MOVES_PER_LEVEL = 3
 
 
-def communities(links: DataFrame, max_levels: int = 8, min_gain: float = 0.03) -> DataFrame:
+class _Partition(NamedTuple):
+    """Who is in which community, the graph of those communities, and each as a community of its own there."""
+
+    members: DataFrame
+    graph: Graph
+    groups: DataFrame
+    total_weight: float
+    modularity: float
+
+
+def communities(links: DataFrame, max_levels: int = 16, min_gain: float = 0.03) -> DataFrame:
     """(node, community_id, community_size) for undirected weighted `links`; the id is the smallest member.
 
     Nodes move to the neighbouring community that raises modularity most. Then each community becomes one
-    node, and the same is done on that smaller graph, until a level adds less than `min_gain` to modularity.
+    node, and the same is done on that smaller graph. Once a level adds less than `min_gain`, the original
+    nodes move again, which frees those that a hub drew in early; if that adds as little, the search ends.
     Weights must be whole numbers, so that sums, and with them the result, don't depend on partitioning.
     """
-    graph = Graph(links.select("src", "dst", "weight"))
-    state, total_weight, modularity = _singletons(graph)
-    members = state.select("node", "community")
+    network = Graph(links.select("src", "dst", "weight"))
+    best, refining = _partition(network), False
     for level in range(max_levels):
+        graph, state = (network, best.members) if refining else (best.graph, best.groups)
         for move in range(_MOVES_PER_LEVEL):
-            state = materialize(_move(graph, state, total_weight, seed=level * _MOVES_PER_LEVEL + move))
-        merges = state.selectExpr("node AS community", "community AS merged")
-        graph, earlier = _collapse(graph, state), modularity
-        state, _, modularity = _singletons(graph)
+            state = materialize(_move(graph, state, best.total_weight, seed=level * _MOVES_PER_LEVEL + move))
+        members = state if graph is network else _regroup(best.members, state)
+        found = _partition(_collapse(graph, state), members)
+        stalled = found.modularity - best.modularity < min_gain
         # Simultaneous moves can undo each other; a level that made things worse is left out.
-        if modularity > earlier:
-            members = materialize(lookup(members, merges, "community").selectExpr("node", "merged AS community"))
-        if modularity - earlier < min_gain:
+        best = found if found.modularity > best.modularity else best
+        if stalled and refining:
             break
+        refining = stalled
+    members = best.members.select("node", "community")
     named = members.groupBy("community").agg(F.min("node").alias("community_id"), F.count("*").alias("community_size"))
     return lookup(members, named, "community").drop("community")
 
 
-def _singletons(graph: Graph) -> tuple[DataFrame, float, float]:
-    """Every node as its own community, with the graph's total weight and that partition's modularity."""
+def _partition(graph: Graph, members: DataFrame | None = None) -> _Partition:
+    """The partition whose communities are the nodes of `graph`."""
     nodes = graph.edges.groupBy(F.col("src").alias("node")).agg(
         F.expr("sum(weight) AS strength"), F.expr("sum(IF(src = dst, weight, 0)) AS inside")
     )
@@ -49,7 +63,15 @@ def _singletons(graph: Graph) -> tuple[DataFrame, float, float]:
         total=F.sum("strength"),
         modularity=F.expr("sum(inside) / sum(strength) - sum(pow(strength, 2)) / pow(sum(strength), 2)"),
     )
-    return nodes.selectExpr("node", "strength", "node AS community"), found["total"] or 1, found["modularity"] or 0.0
+    groups = nodes.selectExpr("node", "strength", "node AS community")
+    members = groups if members is None else members
+    return _Partition(members, graph, groups, found["total"] or 1, found["modularity"] or 0.0)
+
+
+def _regroup(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Move every member along with its community."""
+    merged = lookup(members, groups.selectExpr("node AS community", "community AS merged"), "community")
+    return materialize(merged.selectExpr("node", "strength", "merged AS community"))
 
 
 def _move(graph: Graph, state: DataFrame, total_weight: float, seed: int) -> DataFrame:

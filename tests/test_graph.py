@@ -103,6 +103,15 @@ def exact_betweenness(pairs):
     return scores
 
 
+def modularity_of(community, weights):
+    total, strength = sum(weights.values()), Counter()
+    for pair, weight in weights.items():
+        for end in pair:
+            strength[community[end]] += weight
+    inside = sum(weight for (src, dst), weight in weights.items() if community[src] == community[dst])
+    return inside / total - sum((value / 2 / total) ** 2 for value in strength.values())
+
+
 def test_contact_components(spark, data_dir, weights):
     assert_rows(contacts.contact_components(spark, data_dir), expected_components(weights, "person_id"))
 
@@ -206,13 +215,7 @@ def test_contact_communities(spark, data_dir, weights):
         assert community[name] == name <= row["person_id"]
         assert component[name] == component[row["person_id"]] and row["community_size"] == sizes[name]
 
-    total, strength = sum(weights.values()), Counter()
-    for pair, weight in weights.items():
-        for end in pair:
-            strength[community[end]] += weight
-    inside = sum(weight for (src, dst), weight in weights.items() if community[src] == community[dst])
-    modularity = inside / total - sum((value / 2 / total) ** 2 for value in strength.values())
-    assert modularity > (0.45 if len(rows) >= 300 else 0)
+    assert modularity_of(community, weights) > (0.45 if len(rows) >= 300 else 0)
 
 
 def test_communities_find_planted_teams_whatever_the_partitioning(spark):
@@ -225,6 +228,21 @@ def test_communities_find_planted_teams_whatever_the_partitioning(spark):
         assert tuples_of(communities.communities(links.repartition(5))) == expected
 
 
+def test_two_hubs_do_not_swallow_the_teams(spark):
+    chance, weights = random.Random(6), Counter()
+    for _ in range(30_000):
+        team = 10 * chance.randrange(1, 300)
+        ends = [
+            hub if chance.random() < 1 / 3 else team + place for hub, place in enumerate(chance.sample(range(10), 2))
+        ]
+        weights[tuple(ends)] += 1
+    edges = spark.createDataFrame(
+        [(*pair, weight) for pair, weight in weights.items()], "src long, dst long, weight long"
+    )
+    found = {node: community for node, community, _ in tuples_of(communities.communities(network.both_ways(edges)))}
+    assert modularity_of(found, weights) > 0.95 * modularity_of({node: node // 10 for node in found}, weights)
+
+
 def test_reply_threads(spark, data_dir):
     links = sql_rows(
         data_dir,
