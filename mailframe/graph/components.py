@@ -57,6 +57,18 @@ def connected_components(edges: DataFrame, block_edges: int = _BLOCK_EDGES) -> D
     return lookup(labels, components, "label").drop("label")
 
 
+def smallest_reached(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    """Inside a task: for each of the nodes 0 to `size` - 1, the smallest that the edges connect it with."""
+    parent = np.arange(size)
+    while len(left):
+        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(above := parent[parent], parent):
+            parent = above
+        apart = parent[left] != parent[right]
+        left, right = parent[left[apart]], parent[right[apart]]
+    return parent
+
+
 def _contract(edges: DataFrame, seed: int, block_edges: int) -> DataFrame:
     """(node, pieces): the sorted names of the pieces that a node fell into, at most one per block."""
     # Sorted, a task that is run again cuts the same blocks, and so names the same pieces.
@@ -85,11 +97,4 @@ def _pieces(block: pa.Table) -> pa.RecordBatch:
     nodes, first_seen, indexes = np.unique(ends, return_index=True, return_inverse=True)
     by_rank = np.argsort(ranks[first_seen], kind="stable")
     left, right = np.split(np.argsort(by_rank)[indexes], 2)
-    parent = np.arange(len(nodes))
-    while len(left):
-        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(above := parent[parent], parent):
-            parent = above
-        apart = parent[left] != parent[right]
-        left, right = parent[left[apart]], parent[right[apart]]
-    return pa.record_batch({"node": nodes[by_rank], "piece": nodes[by_rank][parent]})
+    return pa.record_batch({"node": nodes[by_rank], "piece": nodes[by_rank][smallest_reached(left, right, len(nodes))]})

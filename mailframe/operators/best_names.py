@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from mailframe.functions.names import display_name, standing, storable_name
 from mailframe.operators.joins import lookup
-from mailframe.operators.sizing import fits_broadcast
+from mailframe.operators.sizing import reads_little
 from mailframe.sources.scratch import materialize, materialize_measured
 
 
@@ -37,7 +37,7 @@ def best_names(mentions: DataFrame) -> DataFrame:
     unsettled = picks.where("after_seq IS NOT NULL").selectExpr(
         "email", "struct(first_seq, longest, length, after_seq) AS pick"
     )
-    unsettled = unsettled if fits_broadcast(unsettled) else materialize(unsettled)
+    unsettled = unsettled if reads_little(unsettled) else materialize(unsettled)
     revisited = (
         _spellings(lookup(mentions, unsettled, "email").where("seq > pick.after_seq"), "pick")
         .groupBy("email", "pick")

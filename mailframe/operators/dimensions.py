@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mailframe.operators.best_names import best_names, kept_name
 from mailframe.operators.joins import HotKeys, lookup
 from mailframe.operators.numbering import assign_ids
-from mailframe.operators.sizing import fits_broadcast
+from mailframe.operators.sizing import reads_little
 from mailframe.session import concurrently
 
 # The surrogate id of each natural key.
@@ -28,7 +28,7 @@ def number_keys(rows: DataFrame, key: str, order: str, stored: DataFrame | None
         return assign_ids(seen, id_column, [order]).withColumn("is_new", F.lit(True))
 
     largest_id = stored.agg(F.max(id_column)).first()[0] or 0
-    if not fits_broadcast(stored):
+    if not reads_little(stored):
         # When the batch is small, this lets Spark filter the stored table in place instead of shuffling it.
         stored = stored.join(seen, key, "left_semi")
     known = key_index(stored, key).withColumnRenamed(id_column, "stored_id")

@@ -12,7 +12,7 @@ import weakref
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailframe.operators.sizing import fits_broadcast, input_bytes, shuffle_partitions
+from mailframe.operators.sizing import fits_broadcast, input_bytes, reads_little, shuffle_partitions
 
 # At most this many keys are salted, so any other key has under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
@@ -64,7 +64,7 @@ def lookup(
 ) -> DataFrame:
     """Join `facts` to a `dimension` that has one row per key; `how` is inner, left, semi or anti.
 
-    A dimension of checked size is broadcast. If instead the facts are small, their keys are broadcast to
+    A dimension of measured size is broadcast. If instead the facts are small, their keys are broadcast to
     filter the dimension where it lies. Otherwise the facts of hot keys are dealt over all partitions, and
     only those keys' dimension rows are repeated. Identical facts are dealt to the same task, so count exact
     repeats before joining.
@@ -73,8 +73,9 @@ def lookup(
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
     if fits_broadcast(facts):
-        return facts.join(dimension.join(F.broadcast(facts.select(keys).distinct()), keys, "semi"), keys, how)
-    hot = hot or HotKeys(facts, *keys)
+        needed = dimension.join(F.broadcast(facts.select(keys).distinct()), keys, "semi")
+        return facts.join(_shuffled(needed), keys, how)
+    hot, dimension = hot or HotKeys(facts, *keys), _shuffled(dimension)
     if not hot.hashes:
         return facts.join(dimension, keys, how)
     return hot.deal(facts).join(hot.repeat(dimension), [*keys, "_salt"], how).drop("_salt")
@@ -97,7 +98,7 @@ class RepeatedLookup:
             return self._facts.join(F.broadcast(dimension), self._key)
         self._shuffled_joins += 1
         facts = self._placed if self._shuffled_joins > 1 else self._hot.deal(self._facts)
-        return facts.join(self._hot.repeat(dimension), [self._key, "_salt"]).drop("_salt")
+        return facts.join(self._hot.repeat(_shuffled(dimension)), [self._key, "_salt"]).drop("_salt")
 
     @functools.cached_property
     def _placed(self) -> DataFrame:
@@ -108,3 +109,8 @@ class RepeatedLookup:
         # Spark trusts a cache's partitioning only once the cache has been filled.
         placed.count()
         return placed
+
+
+def _shuffled(too_large: DataFrame) -> DataFrame:
+    """Keep Spark, which goes by file sizes, from broadcasting a frame that was measured as too large."""
+    return too_large.hint("merge") if reads_little(too_large) else too_large

@@ -1,10 +1,13 @@
-"""Decisions that depend on how much data a frame reads. None of them runs a job."""
+"""Decisions that depend on how much data a frame reads or holds. Only `fits_broadcast` runs a job."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _SMALL_SHARE_BYTES = 8 << 20
+_FIELD_BYTES = 8
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -13,11 +16,26 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether everything behind `rows` is within `spark.sql.autoBroadcastJoinThreshold`."""
+def reads_little(rows: DataFrame) -> bool:
+    """Whether the files behind `rows` are within the broadcast threshold. The rows may still be far larger."""
     return input_bytes(rows) <= _settings(rows.sparkSession).autoBroadcastJoinThreshold()
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the decoded rows themselves are within `spark.sql.autoBroadcastJoinThreshold`.
+
+    Compression and explodes make file sizes no guide, so a frame that reads little is measured. The
+    measuring stops as soon as the number of rows alone rules it out.
+    """
+    if not reads_little(rows):
+        return False
+    limit = _settings(rows.sparkSession).autoBroadcastJoinThreshold()
+    fixed = _FIELD_BYTES * (1 + len(rows.columns))
+    width = sum((_variable_bytes(rows[field.name], field.dataType) for field in rows.schema), F.lit(fixed))
+    widths = rows.select(width.alias("width")).coalesce(1).limit(min(limit // fixed + 1, 2**31 - 1))
+    return (widths.agg(F.sum("width")).collect()[0][0] or 0) <= limit
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways the session splits a shuffle."""
     return _settings(spark).numShufflePartitions()
@@ -40,5 +58,14 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key) if input_bytes(rows) < cores * _SMALL_SHARE_BYTES else rows
 
 
+def _variable_bytes(value: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.ArrayType | T.MapType | T.StructType):
+        # No element prints as less than a character, or takes more than a field.
+        return _FIELD_BYTES * _variable_bytes(value.cast("string"), T.StringType())
+    if isinstance(kind, T.StringType | T.BinaryType):
+        return F.coalesce(F.octet_length(value), F.lit(0)).cast("long")
+    return F.lit(0)
+
+
 def _settings(spark: SparkSession):
     return spark._jsparkSession.sessionState().conf()

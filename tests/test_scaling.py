@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from mailframe.operators.best_names import best_names
 from mailframe.operators.joins import RepeatedLookup, lookup
 from mailframe.operators.numbering import assign_ids, running_total
+from mailframe.operators.sizing import fits_broadcast, reads_little
 from mailframe.plans import audits, contacts, parsing, reports, searches
 from mailframe.sources import scratch
 from mailframe.sources.archive import Archive, write_warehouse
@@ -57,6 +58,14 @@ def test_only_a_dimension_of_known_small_size_is_broadcast(spark, facts, dimensi
     assert "Broadcast" not in plan_of(lookup(of_unknown_size.select("key"), of_unknown_size, "key", "left"))
 
 
+def test_small_files_that_hold_much_are_not_broadcast(spark, facts, plan_of):
+    compressed = scratch.materialize(spark.range(2000).selectExpr("id AS key", "repeat('x', 20000) AS value"))
+    exploded = spark.range(100_000).selectExpr("explode(sequence(id * 30000, id * 30000 + 29999)) AS key")
+    for large in (compressed, exploded):
+        assert reads_little(large) and not fits_broadcast(large)
+        assert "SortMergeJoin LeftOuter" in plan_of(lookup(facts, large, "key", "left"))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_few_facts_filter_a_large_dimension_in_place(spark, dimension, plan_of, how):
     few = spark.range(-2, 3).selectExpr("nullif(id, 0) AS key")
