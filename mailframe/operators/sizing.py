@@ -55,7 +55,8 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     Larger inputs already have splits enough and are left alone, so bulk text is never shuffled for this.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if input_bytes(rows) < cores * _SMALL_SHARE_BYTES else rows
+    too_few_splits = input_bytes(rows) < cores * _SMALL_SHARE_BYTES and len(rows.inputFiles()) < cores
+    return rows.repartition(cores, key) if too_few_splits else rows
 
 
 def _variable_bytes(value: Column, kind: T.DataType) -> Column:
