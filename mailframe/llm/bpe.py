@@ -37,13 +37,18 @@ _BYTE_OF = {byte: byte for byte in _VISIBLE} | dict(enumerate(sorted(set(range(2
 _WORDS_WITH_SPACES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _WORDS_ALONE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-_ASCII_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+# Latin text is all below the first combining mark, which can so end a run. Three capitals lower out of it.
+_RUN_END = "\u0300"
+_BEYOND_LATIN = r"[\xCC-\xFF]|İ|Ⱥ|Ⱦ"
+# No text holds this byte, so it sets special tokens apart from words.
+_SPECIAL = b"\xff"
+
 # The last byte but one of every non-ASCII white-space character.
 _WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
 
-_SLICE_BYTES = 16 << 20
-_REMEMBERED_RUNS = 400_000
-_REMEMBERED_RUN_BYTES = 32
+_SLICE_BYTES = 8 << 20
+_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORD_BYTES = 32
 
 
 def encode(docs: DataFrame, tokenizer_file: str, packed: bool = False) -> DataFrame:
@@ -93,57 +98,67 @@ class Encoder:
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self._trie = TrieEncoder(symbols, [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs])
 
-        self._special = {token["content"]: _packed([token["id"]]) for token in settings["added_tokens"]}
-        special = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True))) or "(?!)"
-        self._split_special = re.compile(f"({special})").split
-        self._is_unusual = re.compile(rf"[^\0-\u02ff]|{special}").search
-        self._find_words = regex.compile(_word_pattern(settings)).findall
+        self._special = {token["content"]: token["id"] for token in settings["added_tokens"]}
+        special = list(map(re.escape, sorted(self._special, key=len, reverse=True)))
+        self._split_special = re.compile(f"({'|'.join(special) or '(?!)'})").split
+        self._unusual = "|".join([_BEYOND_LATIN, *special])
+        self._find_words = re.compile(f"({_for_latin(_word_pattern(settings))})|{_RUN_END}").findall
         self._lower = {"type": "Lowercase"} in _steps(settings["normalizer"], "normalizers")
         without_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
         self._library = tokenizers.Tokenizer.from_str(json.dumps(settings | without_model))
-        self._remembered: dict[bytes, bytes] = {}
+        self._remembered = {_SPECIAL + name.encode(): _packed([token]) for name, token in self._special.items()}
+        self._remembered[b""] = b""
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
         data, offsets = buffers(texts)
-        space = _ASCII_SPACE[data]
+        space = (data == 32) | (data - 9 < 5)
         cuts = np.flatnonzero(space[1:] > space[:-1]) + 1
         cuts = np.sort(np.concatenate([cuts[~_WIDE_SPACE[data[cuts - 2]]], offsets]), kind="stable")
         runs = binaries(data, cuts).dictionary_encode()
-        encoded = self._encode_runs(runs.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, run_offsets = buffers(pa.array(encoded, pa.binary()).take(runs.indices))
-        return binaries(ids, run_offsets[np.searchsorted(cuts, offsets)])
-
-    def _encode_runs(self, runs: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._remembered.get, runs))
-        new = {index: self._words(runs[index]) for index, ids in enumerate(encoded) if ids is None}
-        words = (word for found in new.values() for word in found if isinstance(word, str))
-        ids_of = {word: _packed(ids) for word, ids in self._trie.encode(words)}
-        ids_of |= {ids: ids for ids in self._special.values()}
-        for index, found in new.items():
-            encoded[index] = b"".join(map(ids_of.get, found))
-            if len(self._remembered) < _REMEMBERED_RUNS and len(runs[index]) <= _REMEMBERED_RUN_BYTES:
-                self._remembered[runs[index]] = encoded[index]
-        return encoded
-
-    def _words(self, run: bytes) -> tuple[str | bytes, ...]:
-        """The words of a run as symbols, and its special tokens as packed ids."""
-        text = run.decode(errors="replace")
-        if not self._is_unusual(text):
-            # Latin text is already composed, and every Unicode version cases and classes it alike.
-            words = self._find_words(text.lower() if self._lower else text)
-            return tuple([self._ended(word.encode().decode("latin-1")) for word in words])
+        words_of_runs = self._words(runs.dictionary)
+        words = words_of_runs.values.dictionary_encode()
+        ids_of_runs = _joined(self._encode_words(words.dictionary), words.indices, words_of_runs.offsets.to_numpy())
+        return _joined(ids_of_runs, runs.indices, np.searchsorted(cuts, offsets))
+
+    def _encode_words(self, distinct: pa.Array) -> pa.Array:
+        words = distinct.to_numpy(zero_copy_only=False).tolist()
+        encoded = list(map(self._remembered.get, words))
+        new = {
+            word[:-1].decode("latin-1") + chr(word[-1] + self._end_shift): index
+            for index, word in enumerate(words)
+            if encoded[index] is None
+        }
+        for symbols, ids in self._trie.encode(new):
+            encoded[index := new[symbols]] = _packed(ids)
+            if len(self._remembered) < _REMEMBERED_WORDS and len(symbols) <= _REMEMBERED_WORD_BYTES:
+                self._remembered[words[index]] = encoded[index]
+        return pa.array(encoded, pa.binary())
+
+    def _words(self, runs: pa.Array) -> pa.ListArray:
+        """The normalised words and the special tokens of each run; an empty word stands for nothing.
+
+        Latin text is already composed, and every Unicode version cases and classes it alike. So those runs
+        are split all at once, and only the others go through the library's normaliser.
+        """
+        unusual = pc.match_substring_regex(runs, self._unusual).to_numpy(zero_copy_only=False)
+        values = runs.to_numpy(zero_copy_only=False)
+        latin = _RUN_END.encode().join([*values[~unusual], b""]).decode(errors="replace")
+        found = pa.array(self._find_words(latin.lower() if self._lower else latin), pa.binary())
+        run_ends = np.flatnonzero(pc.binary_length(found).to_numpy() == 0) + 1
+        others = pa.array(map(self._library_words, values[unusual]), pa.list_(pa.binary()))
+        lists = pa.concat_arrays([pa.ListArray.from_arrays(np.append(0, run_ends), found), others])
+        return lists.take(np.argsort(np.argsort(unusual, kind="stable")))
+
+    def _library_words(self, run: bytes) -> list[bytes]:
         found, normalizer = [], self._library.normalizer
-        for part in self._split_special(text):
+        for part in self._split_special(run.decode(errors="replace")):
             if part in self._special:
-                found.append(self._special[part])
+                found.append(_SPECIAL + part.encode())
                 continue
             words = self._library.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(part) if normalizer else part)
-            found += (self._ended(word.translate(_BYTE_OF)) for word, _ in words)
-        return tuple(found)
-
-    def _ended(self, word: str) -> str:
-        return word[:-1] + chr(ord(word[-1]) + self._end_shift)
+            found += (word.translate(_BYTE_OF).encode("latin-1") for word, _ in words)
+        return found
 
 
 class Decoder:
@@ -207,6 +222,22 @@ def _word_pattern(settings: dict) -> str | None:
     return None
 
 
+def _for_latin(pattern: str) -> str:
+    """The pattern with each character class spelled out as its Latin members."""
+    latin = "".join(map(chr, range(ord(_RUN_END))))
+
+    def members(character_class: re.Match) -> str:
+        return f"[{re.escape(''.join(regex.findall(character_class[0], latin)))}]"
+
+    return re.sub(r"\[.*?\]|\\p\{\w\}|\\[sS]", members, pattern)
+
+
+def _joined(parts: pa.Array, chosen: pa.Array, offsets: np.ndarray) -> pa.Array:
+    """Concatenate the `chosen` parts between each two offsets."""
+    data, starts = buffers(parts.take(chosen))
+    return binaries(data, starts[offsets])
+
+
 def _steps(part: dict | None, sequence: str) -> list[dict]:
     return part.get(sequence, [part]) if part else []
 

@@ -19,6 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailframe.functions.text import let
 from mailframe.llm.logistic import fit_logistic, logit, sigmoid
 from mailframe.llm.pii_labelers import DETECTORS, KINDS, LABELERS, TRAITS, Detector, Signal, is_valid
 from mailframe.llm.tasks import text_or_empty
@@ -116,9 +117,9 @@ def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
 
     def redacted(spans: Column) -> Column:
         parts = _record(spans=spans, reached=_running(spans["end"], F.greatest), wide=F.encode(text, "UTF-32"))
-        return F.when(F.size(spans) > 0, _once(parts, replaced)).otherwise(text)
+        return F.when(F.size(spans) > 0, let(parts, replaced)).otherwise(text)
 
-    return docs.withColumn("text", _once(_spans(text_or_empty(), model), redacted))
+    return docs.withColumn("text", let(_spans(text_or_empty(), model), redacted))
 
 
 def _smoothed(hits: np.ndarray, trials: np.ndarray, prior: np.ndarray | float) -> np.ndarray:
@@ -135,7 +136,7 @@ def _spans(text: Column, model: SpanModel) -> Column:
         return _record(start=found.start, order=-found.end, added=~found.base, kind=found.kind, end=found.end)
 
     def outermost(spans: Column) -> Column:
-        return _once(
+        return let(
             _running(spans["end"], F.greatest),
             lambda reached: F.filter(spans, lambda span, index: ~span.added | (span.end > _before(reached, index))),
         )
@@ -147,7 +148,7 @@ def _spans(text: Column, model: SpanModel) -> Column:
         return _record(kind=F.lit(list(KINDS))[span.kind], start=span.start, end=span.end, base=span.base)
 
     accepted = F.sort_array(F.transform(F.filter(_candidates(text), is_personal), widest_first))
-    return F.transform(F.sort_array(F.transform(_once(accepted, outermost), by_kind)), named)
+    return F.transform(F.sort_array(F.transform(let(accepted, outermost), by_kind)), named)
 
 
 def _candidates(text: Column) -> Column:
@@ -159,7 +160,7 @@ def _candidates(text: Column) -> Column:
             found = _record(kind=kind, base=base, values=values, gaps=F.split(text, detector.pattern))
             return F.when(F.size(values) > 0, found)
 
-        return _once(F.regexp_extract_all(text, F.lit(detector.pattern), 0), with_gaps)
+        return let(F.regexp_extract_all(text, F.lit(detector.pattern), 0), with_gaps)
 
     def tried(needs: str | None) -> Column:
         found = F.array(*(matches(detector) for detector in DETECTORS if detector.needs == needs))
@@ -181,7 +182,7 @@ def _voted(matches: Column) -> Column:
             after=F.left(gaps[index + 1], width),
             valid=F.coalesce(2 * is_valid(kind, value).cast("int") - 1, F.lit(0)),
         )
-        return _once(
+        return let(
             parts,
             lambda seen: _record(
                 kind=matches.kind,
@@ -213,17 +214,12 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
     def scan(held: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(held) + 1).cast("int")), held, doubled)
 
-    return _once(values, scan)
+    return let(values, scan)
 
 
 def _before(totals: Column, index: Column) -> Column:
     return F.coalesce(F.get(totals, index - 1), F.lit(0))
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)` with the value computed once, where Spark would compute it at every mention."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _record(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
