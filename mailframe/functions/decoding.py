@@ -1,4 +1,4 @@
-"""The three decoding steps that Spark has no built-in for, on Python's standard library.
+"""The decoding steps that Spark has no built-in for, on Python's standard library.
 
 Callers pass null for every value that column expressions can handle, so only the irregular minority
 crosses into Python, in Arrow batches.
@@ -6,9 +6,11 @@ crosses into Python, in Arrow batches.
 
 from __future__ import annotations
 
+import email.errors
 import email.header
 import email.message
 import email.utils
+import hashlib
 import html
 import quopri
 import sys
@@ -27,6 +29,11 @@ ship_with_jobs(sys.modules[__name__])
 TRANSFER_ENCODINGS = ("base64", "quoted-printable", "uuencode", "x-uuencode", "uue", "x-uue")
 
 _ADDRESS_LIST = pa.list_(pa.struct([("raw_name", pa.string()), ("address", pa.string())]))
+_ATTACHMENTS = pa.list_(
+    pa.struct(
+        {"file_name": pa.string(), "content_type": pa.string(), "n_bytes": pa.int64(), "content_sha256": pa.string()}
+    )
+)
 
 
 def mime_body(message: Column) -> Column:
@@ -34,6 +41,11 @@ def mime_body(message: Column) -> Column:
     return _apply(_mime_body, pa.string(), message)
 
 
+def attachments(message: Column) -> Column:
+    """(file_name, content_type, n_bytes, content_sha256) for each part marked as an attachment, depth first."""
+    return _apply(_attachments, _ATTACHMENTS, message)
+
+
 def irregular_address_list(header: Column) -> Column:
     """Any RFC 822 address list as (raw_name, address) entries; none if it is malformed."""
     return _apply(_address_entries, _ADDRESS_LIST, header)
@@ -65,24 +77,69 @@ def _mime_body(text: str) -> str:
 
 
 def _body_part(message: email.message.Message) -> email.message.Message | None:
-    if not message.is_multipart():
+    if not _is_container(message):
         return message
-    leaves = (part for part in message.walk() if not part.is_multipart())
+    leaves = (part for part in message.walk() if not _is_container(part))
     inline = [leaf for leaf in leaves if leaf.get_content_disposition() != "attachment"]
     return min(inline, key=lambda leaf: leaf.get_content_type() != "text/plain", default=None)
 
 
+def _is_container(part: email.message.Message) -> bool:
+    """By the declared type: a multipart in which no part was found still has no text of its own."""
+    return part.get_content_maintype() in ("multipart", "message")
+
+
 def _part_text(part: email.message.Message) -> str:
-    encoding = part.get("Content-Transfer-Encoding", "").strip().lower()
-    if encoding not in TRANSFER_ENCODINGS:
-        return part.get_payload()
     charset = _known_charset(part.get_content_charset("utf-8"))
-    if encoding == "quoted-printable" and not part.get_payload().isascii():
-        data = quopri.decodestring(part.get_payload().encode(charset, "replace"))
+    data = _transfer_decoded(part, charset)
+    return part.get_payload() if data is None else _well_formed(data.decode(charset, "replace"))
+
+
+def _transfer_decoded(part: email.message.Message, charset: str) -> bytes | None:
+    """The part's bytes, or None if it has no transfer encoding. Raises ValueError if that can't be undone."""
+    encoding, payload = part.get("Content-Transfer-Encoding", "").strip().lower(), part.get_payload()
+    if encoding not in TRANSFER_ENCODINGS:
+        return None
+    if encoding == "quoted-printable":
+        return quopri.decodestring(payload.encode("ascii" if payload.isascii() else charset, "replace"))
+    part.replace_header("Content-Transfer-Encoding", encoding)
+    data = part.get_payload(decode=True)
+    # The standard library hands back what it cannot decode.
+    if encoding == "base64":
+        failed = any(isinstance(defect, email.errors.InvalidBase64LengthDefect) for defect in part.defects)
     else:
-        part.replace_header("Content-Transfer-Encoding", encoding)
-        data = part.get_payload(decode=True)
-    return _well_formed(data.decode(charset, "replace"))
+        failed = data == payload.encode("raw-unicode-escape")
+    if failed:
+        raise ValueError(f"Broken {encoding}")
+    return data
+
+
+def _attachments(text: str) -> list[tuple]:
+    try:
+        _, *parts = email.message_from_string(text).walk()
+    except Exception:
+        return []
+    marked = (part for part in parts if part.get_content_disposition() == "attachment")
+    return [(_file_name(part), part.get_content_type(), *_size_and_hash(part)) for part in marked]
+
+
+def _file_name(part: email.message.Message) -> str | None:
+    try:
+        name = part.get_filename()
+    except (ValueError, TypeError):
+        return None
+    return name and _well_formed(name)
+
+
+def _size_and_hash(part: email.message.Message) -> tuple[int, str] | tuple[None, None]:
+    if _is_container(part):
+        return None, None
+    try:
+        data = _transfer_decoded(part, "utf-8")
+    except ValueError:
+        return None, None
+    data = part.get_payload().encode() if data is None else data
+    return len(data), hashlib.sha256(data).hexdigest()
 
 
 def _known_charset(name: str) -> str:

@@ -11,20 +11,19 @@ from pyspark.sql import functions as F
 
 from mailframe.functions import decoding
 
-# With this flag '.' stops only at a line feed, and Java scans for it faster than for a character class.
-_BY_LINES = "(?d)"
-_ENVELOPE = r"(?>From .*\n?)"
-_FIELD = r"(?>[!-9;-~]+:.*\n?(?>[ \t].*\n?)*+)"
-_HEADER_BLOCK = rf"{_BY_LINES}\A{_ENVELOPE}?{_FIELD}*+(?:\r?\n)?"
-_FOLDED_VALUE = r"[ \t]*+((?>.*\n(?=[ \t]))*+.*(?<!\r))"
-_STRUCTURED_BODY = (
-    rf"content-(?:type:\s*(?:multipart|message)/|transfer-encoding:\s*(?:{'|'.join(decoding.TRANSFER_ENCODINGS)}))"
-)
+_REST = r"[^\r\n]*+"
+_BREAK = r"(?>\r\n?|\n)"
+_HEADER_BLOCK = rf"\A(?>(?:[!-9;-~]*+:|[ \t]|From ){_REST}{_BREAK}?)*+{_BREAK}?"
+_FOLDED_VALUE = rf"[ \t]*+((?>{_REST}{_BREAK}(?=[ \t]))*+{_REST})"
+# Such a line is no envelope at the end of the headers, but the first line of the body.
+_CLOSING_FROM_LINE = rf"(From (?<=[\r\n]From ){_REST}{_BREAK}?+){_BREAK}?\z"
+_NESTED_BODY = r"content-type:\s*(?:multipart|message)/"
+_STRUCTURED_BODY = rf"(?:{_NESTED_BODY}|content-transfer-encoding:\s*(?:{'|'.join(decoding.TRANSFER_ENCODINGS)}))"
 _MESSAGE_ID = "<[^<>]++>"
 
 
 def header_block(message: Column | str) -> Column:
-    """All that precedes the body: an envelope line, the header fields and the closing blank line."""
+    """The leading fields, indented lines and envelope lines, with the closing blank line. A lone CR ends a line."""
     return F.regexp_extract(message, _HEADER_BLOCK, 0)
 
 
@@ -36,7 +35,13 @@ def header_value(block: Column | str, name: str) -> Column:
 def body_text(message: Column, block: Column) -> Column:
     """The message's one text body. Only MIME trees and transfer encodings leave the JVM."""
     decoded = decoding.mime_body(F.when(block.rlike(_first_line_with(_STRUCTURED_BODY)), message))
-    return F.coalesce(decoded, F.substr(message, F.length(block) + 1))
+    plain = F.concat(F.regexp_extract(block, _CLOSING_FROM_LINE, 1), F.substr(message, F.length(block) + 1))
+    return F.coalesce(decoded, plain)
+
+
+def attachments(message: Column, block: Column) -> Column:
+    """The message's `decoding.attachments`; null if it has no parts."""
+    return decoding.attachments(F.when(block.rlike(_first_line_with(_NESTED_BODY)), message))
 
 
 def cited_ids(header: Column | str) -> Column:
@@ -51,4 +56,4 @@ def first_cited_id(header: Column | str) -> Column:
 
 def _first_line_with(start: str) -> str:
     """A pattern that skips whole lines up to the first that begins with `start`, in any case."""
-    return rf"{_BY_LINES}(?i)\A(?>(?!{start}).*\n)*+{start}"
+    return rf"(?i)\A(?>(?!{start}){_REST}{_BREAK})*+{start}"

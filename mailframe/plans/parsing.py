@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mailframe.analytics import attachments
 from mailframe.functions import utc
 from mailframe.operators import mentions, messages
 from mailframe.operators.sizing import spread
@@ -81,6 +82,11 @@ def extract_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     return mentions.extract_domains(_entries(spark, data_dir)).select("seq", "email", "domain")
 
 
+def attachment_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attachments that a load skips, and in how many messages each file travels."""
+    return attachments.attachment_inventory(messages.fingerprint_messages(_parsed(spark, data_dir)))
+
+
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.parse_messages(spread(Archive(spark, data_dir).raw_messages, "ord"))
 

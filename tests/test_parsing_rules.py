@@ -12,10 +12,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from mailframe.analytics.attachments import attachment_inventory
 from mailframe.functions import addresses, names, patterns, utc
 from mailframe.functions.text import strip, words
 from mailframe.operators import mentions, messages
 from tests import one_by_one
+from tests.support import tuples_of
 
 
 @pytest.fixture
@@ -58,6 +60,8 @@ def test_header_values(check):
         "X-Subject: other\n Subject: folded\n\nSubject: in the body": "",
         "To: x\nnot a header\nSubject: too late\n": "",
         "Subject : spaced name\n": "",
+        "To: x\rSubject: a\r b\rCc: y\r\rSubject: body": "a\r b",
+        " indented\nFrom me\n Subject: folded\n: no name\nSubject: found\n": "found",
         "Subject: a b\x0bc\x85d\n": "a b\x0bc\x85d",
         "X: 1\n" * 50_000 + "Subject: " + "a\n " * 50_000 + "\n\n": "a\n " * 50_000,
     }
@@ -69,7 +73,7 @@ def test_bodies(check):
     printable = "Content-Transfer-Encoding: Quoted-Printable\nContent-Type: text/plain; charset="
     cases = {
         "no headers\n\nhere": "no headers\n\nhere",
-        " \n": " \n",
+        " \n": "",
         "To: x": "",
         "To: x\nstraight on": "straight on",
         "To: 🙂\r\n\r\n\r\n café \r\n": "\r\n café \r\n",
@@ -84,6 +88,14 @@ def test_bodies(check):
         f"{printable}hex\n\nab": "ab",
         f"{printable}utf-8\n\n€ =\n=3D": "€ =",
         f"{printable}utf-7\n\n+2AA-": "�",
+        "To: x\nFrom me to you\r\n\nrest": "From me to you\r\nrest",
+        "From me\n\nrest": "rest",
+        "\n\nrest": "\nrest",
+        "Subject: a\rContent-Transfer-Encoding: base64\n\naGk=": "hi",
+        "Content-Transfer-Encoding: base64\n\naGVsb": "",
+        "Content-Transfer-Encoding: x-uuencode\n\nno first line": "",
+        "Content-Type: multipart/mixed; boundary=b\n\njust a preamble": "",
+        multipart("Content-Type: multipart/mixed; boundary=c\n\npreamble", html): "<p>hi</p>",
         "Content-Transfer-Encoding: base64 \n\naGk=": "hi",
         "Content-Transfer-Encoding: x-uuencode\n\nbegin 644 a\n\":&D`\n`\nend\n": "hi",
         "Content-Type: message/rfc822\n\n" * 5000 + "too deep": "",
@@ -92,13 +104,30 @@ def test_bodies(check):
 
 
 def test_random_messages_split_like_the_standard_library(check):
-    pieces = ["Subject:", "subject: ", "To:", "X-y:", "a", " ", "\t", "\n", "\n", "\r\n", "é", "b c:"]
+    pieces = ["Subject:", "subject: ", "To:", "X-y:", "a", " ", "\t", "\n", "\n", "\r\n", "é", "b c:", "\r", "From ", ":"]
     texts = {f"Cc: x\n{text}" for text in random_texts(pieces, longest=12)}
     expected = {text: email.message_from_string(text) for text in texts}
     cases = {text: [message.get("Subject", ""), message.get_payload()] for text, message in expected.items()}
     check(parsed(F.array("subject", "body")), cases, "message")
 
 
+def test_attachments_are_listed_depth_first_and_counted_by_content(spark):
+    marked, encoded = "Content-Disposition: Attachment", "Content-Transfer-Encoding: base64"
+    plain = f"{marked}\nContent-Type: Text/CSV; name=\"a b.csv\"\n\nhi"
+    enclosed = f"{marked}\nContent-Type: message/rfc822\n\n{marked}; filename*=utf-8''%C3%A9\n{encoded}\n\naGk="
+    first = "Message-ID: <1>\n" + multipart("\nbody", enclosed, f"{marked}\n{encoded}\n\naGVsb")
+    texts = [first, *["Message-ID: <2>\n" + multipart(plain)] * 2, plain, None]
+    raw = spark.createDataFrame(pa.table({"ord": range(5), "message": texts}))
+    content = (2, one_by_one.sha256("hi"), 2)
+    assert tuples_of(attachment_inventory(messages.parse_fully(raw))) == [
+        (0, 1, None, "message/rfc822", None, None, None),
+        (0, 2, "é", "text/plain", *content),
+        (0, 3, None, "text/plain", None, None, None),
+        (1, 1, "a b.csv", "text/csv", *content),
+        (2, 1, "a b.csv", "text/csv", *content),
+    ]
+
+
 def test_dates(check):
     cases = {
         "Mon, 14 May 2001 16:39:00 -0700 (PDT)": "2001-05-14T23:39:00Z",
