@@ -49,9 +49,12 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in sorted(plans.all_jobs().items()):
         command = _add_query_command(jobs, name, inspect.getdoc(job).splitlines()[0], functools.partial(_run, job))
         for option, (kind, default) in _options(job).items():
-            command.add_argument(
-                f"--{option.replace('_', '-')}", type=kind, default=default, help="default: %(default)s"
-            )
+            flag = f"--{option.replace('_', '-')}"
+            if option == "output_dir":
+                # Left to its default, the job would write to scratch space that goes when the command ends.
+                command.add_argument(flag, required=True, help="where the job stores its results")
+            else:
+                command.add_argument(flag, type=kind, default=default, help="default: %(default)s")
     return parser
 
 
@@ -76,7 +79,7 @@ def _add_query_command(commands, name: str, summary: str, action: Callable) -> a
 
 def _options(job: Callable) -> dict[str, tuple[Callable, object]]:
     """A job's optional parameters that can be given as text, with their parsers and defaults."""
-    parsers = {str: str, int: int, bool: _truth}
+    parsers = {str: str, int: int, float: float, bool: _truth}
     hints = typing.get_type_hints(job)
     return {
         name: (parsers[kind], parameter.default)

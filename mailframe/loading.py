@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailframe.operators.numbering import assign_ids
-from mailframe.operators.warehouse import batch_changes, parse_batch
+from mailframe.operators.warehouse import batch_changes, parse_batch, raw_checksum
 from mailframe.schema import Warehouse
 from mailframe.sources.archive import warehouse_in, warehouse_writes
 from mailframe.sources.csv_exports import read_messages
@@ -59,7 +59,7 @@ def merge_batch(raw: DataFrame, folder: str, audit: Audit | None = None) -> Load
     """Fold `raw` (ord, message) into the warehouse in `folder`, or start one there.
 
     Stored ids stay, names may improve, and known messages only gain recipients, so merging a batch again
-    adds no rows. Stored emails are never rewritten.
+    adds no rows. Only new rows and changed names are written.
     """
     return _commit(*stage_batch(raw, Snapshot.latest(raw.sparkSession, folder)), audit)
 
@@ -69,15 +69,15 @@ def load_in_chunks(
 ) -> LoadReport:
     """Load `raw` (ord, message) like `build_warehouse`, but commit after every `chunk_rows` rows.
 
-    Each commit records its chunk. Called again with the same export and folder, the load carries on after
-    that chunk, with any chunk size; a different export starts a new warehouse. Every chunk is a full Spark
-    job, so on a cluster make them large.
+    Each commit records its chunk and a checksum of all rows so far. Called again with the same export and folder,
+    the load carries on after that chunk, with any chunk size; if any committed row has changed, it starts a new
+    warehouse. Every chunk is a full Spark job, so on a cluster make them large.
     """
     if chunk_rows < 1:
         raise ValueError("chunk_rows must be at least 1")
     snapshot = Snapshot.latest(raw.sparkSession, folder)
     done = snapshot.notes.get("last_chunk")
-    if done and done["checksum"] != _checksum(raw.where(F.col("ord").between(*done["ords"]))):
+    if done and done["checksum"] != raw.where(F.col("ord") <= done["ords"][1]).agg(raw_checksum()).first()[0]:
         logger.warning("%s was loaded from another export, and is being replaced", folder)
         done = None
     total = LoadReport(**done["counts_so_far"]) if done else LoadReport()
@@ -86,7 +86,8 @@ def load_in_chunks(
         chunk = raw.where(F.col("ord").between(*ords))
         staged, report = stage_batch(chunk, snapshot, replace=done is None)
         total += report
-        done = {"ords": ords, "checksum": _checksum(chunk), "counts_so_far": dataclasses.asdict(total)}
+        checksum = staged.notes["last_checksum"] ^ (done["checksum"] if done else 0)
+        done = {"ords": ords, "checksum": checksum, "counts_so_far": dataclasses.asdict(total)}
         snapshot = staged.with_notes(last_chunk=done)
         _commit(snapshot, total, audit)
     return total if done else build_warehouse(raw, folder)
@@ -97,10 +98,10 @@ def stage_batch(raw: DataFrame, snapshot: Snapshot, replace: bool = False) -> tu
     stored = None if replace or "emails" not in snapshot.tables else warehouse_in(snapshot)
     with scratch_scope(snapshot.spark):
         batch = parse_batch(raw)
-        staged = snapshot.stage(warehouse_writes(batch_changes(batch, stored), append=stored is not None))
+        staged = snapshot.stage(warehouse_writes(batch_changes(batch, stored), onto=stored and snapshot))
     report = LoadReport(batch.rows_read, batch.rows_parsed, staged.rows_written("emails"))
     staged = staged.without_notes() if replace else staged
-    return staged.with_notes(last_load=dataclasses.asdict(report)), report
+    return staged.with_notes(last_load=dataclasses.asdict(report), last_checksum=batch.checksum), report
 
 
 def _commit(staged: Snapshot, report: LoadReport, audit: Audit | None = None) -> LoadReport:
@@ -117,7 +118,3 @@ def _chunk_bounds(raw: DataFrame, chunk_rows: int) -> list[tuple[int, int]]:
         numbered = assign_ids(raw.select("ord"), "position", ["ord"], start=0)
         chunks = numbered.groupBy(F.expr(f"position DIV {chunk_rows}")).agg(F.min("ord"), F.max("ord"))
         return sorted((first, last) for _, first, last in chunks.collect())
-
-
-def _checksum(chunk: DataFrame) -> int | None:
-    return chunk.agg(F.bit_xor(F.xxhash64("ord", "message"))).first()[0]

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from mailframe.operators.best_names import best_names
@@ -32,6 +32,7 @@ class Batch:
     mentions: DataFrame
     rows_read: int
     rows_parsed: int
+    checksum: int
 
 
 @dataclass(frozen=True)
@@ -43,15 +44,21 @@ class Ids:
     domains: DataFrame
 
 
+def raw_checksum() -> Column:
+    """An aggregate over (ord, message). The checksums of separate rows combine by exclusive or."""
+    return F.coalesce(F.bit_xor(F.xxhash64("ord", "message")), F.lit(0)).alias("checksum")
+
+
 def parse_batch(raw: DataFrame) -> Batch:
     """Parse `raw` (ord, message), where `ord` is the unique arrival position."""
     reading = Observation()
-    rows = spread(raw.select("ord", "message"), "ord").observe(reading, F.count("*").alias("rows"))
+    rows = spread(raw.select("ord", "message"), "ord").observe(reading, F.count("*").alias("rows"), raw_checksum())
     parsed = parse_fully(rows).select(
         "ord", "message_id", *_CONTENT_COLUMNS, "x_from", *(f"{role}_header" for role in ROLES)
     )
     messages, parsing = materialize_measured(parsed, rows=F.count("*"))
-    return Batch(messages, materialize(participants(messages)), reading.get["rows"], parsing["rows"])
+    read = reading.get
+    return Batch(messages, materialize(participants(messages)), read["rows"], parsing["rows"], read["checksum"])
 
 
 def number_batch(batch: Batch, stored: Warehouse | None = None) -> Ids:
@@ -93,18 +100,19 @@ def build_recipients(batch: Batch, ids: Ids) -> DataFrame:
 
 
 def batch_changes(batch: Batch, stored: Warehouse | None = None) -> Warehouse:
-    """What a batch does to a warehouse: all persons as they now stand, and the other tables' new rows."""
+    """What a batch does to a warehouse: each table's new rows, and among the persons those `renamed`."""
     ids, offered = concurrently(
         batch.messages.sparkSession, lambda: number_batch(batch, stored), lambda: best_names(batch.mentions)
     )
-    recipients = build_recipients(batch, ids)
+    recipients, named = build_recipients(batch, ids), None
     if stored is not None:
-        nearby = lookup(
-            stored.email_recipients.select(RECIPIENT_KEY), ids.emails.select("email_id"), "email_id", "semi"
-        )
+        known = ids.emails.where("NOT is_new").select("email_id")
+        nearby = lookup(stored.email_recipients.select(RECIPIENT_KEY), known, "email_id", "semi")
         recipients = recipients.join(nearby, RECIPIENT_KEY, "left_anti")
+        named = lookup(stored.persons, ids.persons.select("email"), "email", "semi")
+    persons = merge_persons(named, ids.persons, offered).where("outcome != 'unchanged'")
     return Warehouse(
-        persons=merge_persons(stored and stored.persons, ids.persons, offered).select(SCHEMAS["persons"].names),
+        persons=persons.selectExpr(*SCHEMAS["persons"].names, "outcome = 'renamed' AS renamed"),
         domains=ids.domains.where("is_new").select(SCHEMAS["domains"].names),
         emails=build_emails(batch, ids),
         email_recipients=recipients,

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailframe import loading
 from mailframe.analytics import quality, traffic
 from mailframe.functions import utc
-from mailframe.operators import constraints, dimensions, mentions, messages, warehouse
+from mailframe.operators import constraints, dimensions, mentions, messages, retention, warehouse
 from mailframe.operators.sizing import spread
 from mailframe.schema import SCHEMAS
 from mailframe.sources import csv_exports
-from mailframe.sources.archive import Archive, emails_write
+from mailframe.sources.archive import Archive, emails_write, write_warehouse
 from mailframe.sources.scratch import materialize, scratch_location
 from mailframe.sources.snapshots import Write, publish
 
@@ -158,5 +160,20 @@ def flag_internal_emails(
     return flags
 
 
+def purge_expired_mail(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: str = "2022-07-01T00:00:00Z",
+    hold_word: str = "contract",
+) -> DataFrame:
+    """Write the warehouse without the mail from before `cutoff` that isn't on hold, and list what was removed."""
+    tables, moment = Archive(spark, data_dir).warehouse, datetime.datetime.fromisoformat(cutoff)
+    moment = moment if moment.tzinfo else moment.replace(tzinfo=datetime.UTC)
+    removed = materialize(retention.expired_rows(tables, moment, hold_word))
+    write_warehouse(retention.purged(tables, removed), output_dir or scratch_location(spark, "warehouse"))
+    return removed
+
+
 def _entries(archive: Archive) -> DataFrame:
     return mentions.canonical_addresses(archive.address_mentions).select("seq", "email", "raw_name")

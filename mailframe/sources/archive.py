@@ -5,10 +5,15 @@ from __future__ import annotations
 import functools
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mailframe.schema import SCHEMAS, Warehouse, conform
+from mailframe.sources.filesystem import Folder
 from mailframe.sources.snapshots import Snapshot, Write
 
+# A merge appends a second row for a person whose name it changes, numbered in this column.
+_REVISION = "_revision"
+
 
 def _table(name: str) -> functools.cached_property[DataFrame]:
     return functools.cached_property(lambda archive: archive.read(name))
@@ -44,18 +49,24 @@ class Archive:
         """One table by name."""
         snapshot = self._snapshot
         if name in snapshot.tables:
-            return conform(snapshot.read(name), name)
+            return conform(_current(snapshot, name), name)
         return snapshot.spark.read.schema(SCHEMAS[name]).parquet(self._plain_location(name))
 
     def branch(self, folder: str) -> Snapshot:
         """Make `folder` hold this warehouse, so that it can be added to while the original stays as it is.
 
-        Plain Parquet tables are not copied: the branch keeps reading them where they are.
+        Nothing is copied: the branch reads the original's files where they are, until it is compacted.
         """
-        target = Snapshot.latest(self._snapshot.spark, folder).without_notes()
-        if self._snapshot.version:
-            return target.publish(warehouse_writes(self.warehouse))
-        return target.adopt({name: (self._plain_location(name), SCHEMAS[name]) for name in Warehouse._fields}).commit()
+        source = self._snapshot
+        if source.version and Folder(source.spark, folder).location == Folder(source.spark, source.folder).location:
+            return source
+        tables = {
+            name: (source.locations(name), source.read(name).schema)
+            if name in source.tables
+            else ([self._plain_location(name)], SCHEMAS[name])
+            for name in Warehouse._fields
+        }
+        return Snapshot.latest(source.spark, folder).without_notes().adopt(tables).commit()
 
     def _plain_location(self, name: str) -> str:
         return f"{self._snapshot.folder}/{name}.parquet"
@@ -63,16 +74,20 @@ class Archive:
 
 def warehouse_in(snapshot: Snapshot) -> Warehouse:
     """The four warehouse tables of a snapshot."""
-    return Warehouse(*(snapshot.read(name) for name in Warehouse._fields))
+    return Warehouse(*(_current(snapshot, name) for name in Warehouse._fields))
 
 
-def warehouse_writes(tables: Warehouse, append: bool = False) -> dict[str, Write]:
+def warehouse_writes(tables: Warehouse, onto: Snapshot | None = None) -> dict[str, Write]:
     """Check the tables against the fixed schema and lay them out for storage.
 
-    With `append`, the rows add to what is stored, except for persons, whose names change in place.
+    With `onto`, the rows add to that snapshot's, and persons marked `renamed` take the place of stored ones.
     """
+    append, persons = onto is not None, conform(tables.persons.drop("renamed"), "persons")
+    if append:
+        revision = F.when(F.col("renamed"), len(onto.locations("persons")))
+        persons = tables.persons.select(*persons.columns, revision.alias(_REVISION))
     return {
-        "persons": Write(conform(tables.persons, "persons")),
+        "persons": Write(persons, append),
         "domains": Write(conform(tables.domains, "domains"), append),
         "emails": emails_write(tables.emails, append),
         "email_recipients": Write(conform(tables.email_recipients, "email_recipients"), append),
@@ -93,9 +108,21 @@ def write_warehouse(tables: Warehouse, folder: str) -> Warehouse:
 def compact(spark: SparkSession, folder: str) -> list[str]:
     """Rewrite the tables that merges or a stream have appended to, and return the subfolders no longer used.
 
-    A stopped stream or chunked load carries on afterwards as if nothing had happened.
+    A stopped stream or chunked load carries on afterwards as if nothing had happened. Branches of this folder
+    go on reading the old subfolders until they are compacted themselves.
     """
     snapshot = Snapshot.latest(spark, folder)
-    appended = {name: snapshot.read(name) for name in snapshot.tables if len(snapshot.loads(name)) > 1}
+    scattered = (name for name in snapshot.tables if len(snapshot.locations(name)) > 1 or not snapshot.loads(name))
+    appended = {name: _current(snapshot, name) for name in scattered}
     writes = {name: emails_write(rows) if name == "emails" else rows for name, rows in appended.items()}
     return (snapshot.publish(writes) if writes else snapshot).unused_folders()
+
+
+def _current(snapshot: Snapshot, name: str) -> DataFrame:
+    """A published table; for persons, with each one's latest name."""
+    rows = snapshot.read(name)
+    if _REVISION not in rows.columns:
+        return rows
+    renames = rows.dropna(subset=_REVISION).groupBy("person_id").agg(F.max_by("display_name", _REVISION).alias("new"))
+    revised = rows.where(F.isnull(_REVISION)).join(renames, "person_id", "left")
+    return revised.withColumn("display_name", F.coalesce("new", "display_name")).select(SCHEMAS[name].names)

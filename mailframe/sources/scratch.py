@@ -7,11 +7,10 @@ is removed when the application ends.
 
 from __future__ import annotations
 
-import functools
 import re
 import tempfile
 import weakref
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -25,7 +24,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
-_removers: weakref.WeakKeyDictionary[DataFrame, Callable[[], None]] = weakref.WeakKeyDictionary()
+_stored: weakref.WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, str]] = weakref.WeakKeyDictionary()
 
 
 def scratch_location(spark: SparkSession, purpose: str) -> str:
@@ -40,7 +39,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     location = folder.new_location("table")
     rows.write.parquet(location, partitionBy=partition_by)
     table = spark.read.schema(rows.schema).parquet(location)
-    _removers[table] = functools.partial(folder.release, location)
+    _stored[table] = folder, location
     return table
 
 
@@ -51,11 +50,17 @@ def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFr
     return table, observation.get
 
 
+def together(tables: list[DataFrame]) -> DataFrame:
+    """The rows of like tables from `materialize` in one scan, where a union would add a branch for each."""
+    return tables[0].sparkSession.read.schema(tables[0].schema).parquet(*(_stored[table][1] for table in tables))
+
+
 def discard(*tables: DataFrame) -> None:
     """Free tables from `materialize` that nothing will read again; other frames are left alone."""
     for table in tables:
-        if remove := _removers.pop(table, None):
-            remove()
+        if table in _stored:
+            folder, location = _stored.pop(table)
+            folder.release(location)
 
 
 @contextmanager

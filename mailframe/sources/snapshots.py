@@ -66,7 +66,7 @@ class Snapshot:
             raise KeyError(f"No table {name} has been published in {self.folder}")
         entry, base = self.tables[name], f"{self.folder}/{name}"
         schema = StructType.fromJson(entry["schema"])
-        parts = [self.spark.read.schema(schema).parquet(location) for location in entry["adopted"]]
+        parts = [self.spark.read.schema(schema).parquet(place).select(schema.names) for place in entry["adopted"]]
         if entry["loads"]:
             reader = self.spark.read.format(entry["format"]).schema(schema).options(basePath=base, **entry["options"])
             parts.append(reader.load([f"{base}/{load}" for load in entry["loads"]]).select(schema.names))
@@ -76,6 +76,10 @@ class Snapshot:
         """The subfolders that make up a table."""
         return list(self.tables[name]["loads"]) if name in self.tables else []
 
+    def locations(self, name: str) -> list[str]:
+        """Everywhere that a table's rows lie."""
+        return [*self.tables[name]["adopted"], *(f"{self.folder}/{name}/{load}" for load in self.loads(name))]
+
     def rows_written(self, name: str) -> int:
         """How many rows a table's most recent write held."""
         return self.tables[name]["rows_written"]
@@ -95,11 +99,19 @@ class Snapshot:
         written = dict(zip(writes, concurrently(self.spark, *actions)))
         return dataclasses.replace(self, version=self.version + 1, tables={**self.tables, **written})
 
-    def adopt(self, parquet: Mapping[str, tuple[str, StructType]]) -> Snapshot:
-        """Stage tables that already exist as Parquet, by (location, schema), without copying them."""
+    def stage_more(self, writes: Mapping[str, Write | DataFrame]) -> Snapshot:
+        """Add further tables to a staged state."""
+        return dataclasses.replace(self, version=self.version - 1).stage(writes)
+
+    def adopt(self, parquet: Mapping[str, tuple[list[str], StructType]]) -> Snapshot:
+        """Stage tables that already exist as Parquet, by (locations, schema), without copying them."""
         adopted = {
-            name: {"schema": schema.jsonValue(), "adopted": [Folder(self.spark, location).location], "loads": []}
-            for name, (location, schema) in parquet.items()
+            name: {
+                "schema": schema.jsonValue(),
+                "adopted": [Folder(self.spark, location).location for location in locations],
+                "loads": [],
+            }
+            for name, (locations, schema) in parquet.items()
         }
         return dataclasses.replace(self, version=self.version + 1, tables={**self.tables, **adopted})
 

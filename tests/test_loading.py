@@ -5,6 +5,7 @@ import json
 import time
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import ParseException
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from mailframe import cli, loading
 from mailframe.loading import LoadReport
 from mailframe.operators import constraints
 from mailframe.plans import loads, reports, searches
-from mailframe.schema import SchemaMismatch
+from mailframe.schema import SchemaMismatch, Warehouse
 from mailframe.sources.archive import Archive, write_warehouse
 from mailframe.sources.snapshots import Snapshot
 from tests import one_by_one
@@ -112,6 +113,42 @@ def test_another_export_starts_a_chunked_load_afresh(spark, tmp_path):
     one_by_one.Tables().load(rows).assert_stored_as(Archive(spark, str(tmp_path)).warehouse)
 
 
+def test_correcting_an_early_chunk_starts_a_chunked_load_afresh(spark, tmp_path):
+    for first in MAILBOX[:2]:
+        rows = [{"ord": 0, "message": first}, {"ord": 1, "message": MAILBOX[4]}]
+        loading.load_in_chunks(spark.createDataFrame(pa.Table.from_pylist(rows)), str(tmp_path), chunk_rows=1)
+    one_by_one.Tables().load(rows).assert_stored_as(Archive(spark, str(tmp_path)).warehouse)
+
+
+def test_merges_into_branches_of_a_published_warehouse_write_only_what_changed(spark, tmp_path):
+    renamed_again = "Message-ID: <1@x>\nFrom: Jane Marie Louise Doe <jane.doe@a.example>\n\n"
+    rows = [{"ord": position, "message": text} for position, text in enumerate([*MAILBOX[:3], renamed_again])]
+    raw, folders = spark.createDataFrame(pa.Table.from_pylist(rows)), [str(tmp_path / name) for name in "abc"]
+    loading.build_warehouse(raw.where("ord < 2"), folders[0])
+    for step, written in enumerate([[1, 0, 1, 1], [1, 0, 0, 0]], 1):
+        assert not Archive(spark, folders[step - 1]).branch(folders[step]).loads("emails")
+        loading.merge_batch(raw.where(f"ord = {step + 1}"), folders[step])
+        assert list(map(Snapshot.latest(spark, folders[step]).rows_written, Warehouse._fields)) == written
+    one_by_one.Tables().load(rows).assert_stored_as(Archive(spark, folders[2]).warehouse)
+
+
+def test_a_job_that_writes_needs_an_output_folder_on_the_command_line(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["run", "export_search_hits", "warehouse"])
+    assert "--output-dir" in capsys.readouterr().err
+
+
+def test_a_purge_breaks_no_reference_and_a_second_removes_nothing(spark, sample_dir, tmp_path):
+    removed = loads.purge_expired_mail(spark, sample_dir, str(tmp_path)).where("table_name = 'emails'")
+    gone = {row.removed_id for row in removed.collect()}
+    before, after = Archive(spark, sample_dir), Archive(spark, str(tmp_path))
+    for name in ("emails", "email_recipients"):
+        assert_rows(after.read(name), [row for row in read_table(sample_dir, name) if row["email_id"] not in gone])
+    earlier, later = (tuples_of(constraints.check_constraints(state.warehouse)) for state in (before, after))
+    assert gone and all(now[-1] <= then[-1] for then, now in zip(earlier, later, strict=True))
+    assert loads.purge_expired_mail(spark, str(tmp_path)).isEmpty()
+
+
 def test_a_batch_known_to_be_empty_leaves_a_branch_equal_to_its_source(spark, awkward_dir, tmp_path):
     source, branch = str(tmp_path / "source"), str(tmp_path / "branch")
     write_warehouse(Archive(spark, awkward_dir).warehouse, source)
