@@ -22,13 +22,17 @@ def sent_counts(emails: DataFrame) -> DataFrame:
 
 def top_senders(emails: DataFrame, persons: DataFrame, k: int = TOP_SENDERS) -> DataFrame:
     """(sender, n) for the `k` busiest names, busiest first. Addresses that share a name count together."""
-    return rank_senders(sent_counts(emails), persons, k)
+    return busiest(counts_by_name(emails, persons), k)
 
 
-def rank_senders(counts: DataFrame, persons: DataFrame, k: int = TOP_SENDERS) -> DataFrame:
-    """`top_senders` from `sent_counts`."""
-    by_name = counts.join(_labels(persons), "person_id").groupBy("sender").agg(F.sum("n").alias("n"))
-    return by_name.orderBy(F.desc("n"), "sender").limit(k)
+def counts_by_name(emails: DataFrame, persons: DataFrame) -> DataFrame:
+    """(sender, n) for every name that sent mail."""
+    return sent_counts(emails).join(_labels(persons), "person_id").groupBy("sender").agg(F.sum("n").alias("n"))
+
+
+def busiest(counts: DataFrame, k: int) -> DataFrame:
+    """The top `k` of `counts_by_name`."""
+    return counts.orderBy(F.desc("n"), "sender").limit(k)
 
 
 def monthly_top_senders(emails: DataFrame, persons: DataFrame, k: int = TOP_SENDERS) -> DataFrame:

@@ -28,22 +28,24 @@ def start_reply_matches(
     """Append (email_id, parent_email_id, delay_seconds) to MATCHES for prompt replies, whichever arrives first."""
 
     def match(batch: DataFrame, snapshot: Snapshot) -> Snapshot:
-        arrived = dated(batch).select("email_id", "message_id", "sent_utc")
-        originals, waiting = arrived, replies(dated(batch), "sent_utc")
+        arrived, asking = dated(batch).select("email_id", "message_id", "sent_utc"), replies(dated(batch), "sent_utc")
+        originals, waiting = arrived, asking.withColumn("is_new", F.lit(True))
         if MATCHES in snapshot.tables:
-            originals, waiting = originals.union(snapshot.read("originals")), waiting.union(snapshot.read("waiting"))
-        # Few ids are awaited at any time, so Spark can filter the history in place instead of shuffling it.
-        awaited = originals.join(waiting.selectExpr("parent_message_id AS message_id").distinct(), "message_id", "semi")
-        paired = materialize(lookup(waiting, parents(awaited, "sent_utc"), "parent_message_id", "left"))
+            # The batch's ids filter the history where it lies. Replies to an original that came before are done.
+            ids = materialize(arrived.select("message_id").union(asking.select("parent_message_id")).distinct())
+            earlier = materialize(lookup(snapshot.read("originals"), ids, "message_id", "semi"))
+            unseen = ids.join(earlier, "message_id", "anti").toDF("parent_message_id")
+            awaiting = lookup(snapshot.read("waiting"), unseen, "parent_message_id", "semi")
+            originals = originals.unionByName(earlier)
+            waiting = waiting.unionByName(awaiting.withColumn("is_new", F.lit(False)))
+        paired = materialize(lookup(waiting, materialize(parents(originals, "sent_utc")), "parent_message_id", "left"))
         prompt = paired.where("email_id != parent_email_id").where(delay_seconds().between(0, within_seconds))
-        matches = prompt.select("email_id", "parent_email_id", delay_seconds().alias("delay_seconds"))
-        return snapshot.stage(
-            {
-                MATCHES: Write(matches, append=True),
-                "originals": Write(arrived, append=True),
-                "waiting": paired.where("parent_email_id IS NULL").select(waiting.columns),
-            }
-        )
+        additions = {
+            MATCHES: prompt.select("email_id", "parent_email_id", delay_seconds().alias("delay_seconds")),
+            "originals": arrived,
+            "waiting": paired.where("is_new AND parent_email_id IS NULL").select(asking.columns),
+        }
+        return snapshot.stage({name: Write(rows, append=True) for name, rows in additions.items()})
 
     return start_publishing(emails, folder, match, interval)
 
@@ -67,7 +69,12 @@ def start_sender_sessions(
             .drop("slot")
         )
         if SESSIONS.name in snapshot.tables:
-            stored = SESSIONS.current(snapshot).join(spans.select("person_id").distinct(), "person_id", "left_semi")
+            gap = F.make_dt_interval(secs=F.lit(gap_seconds))
+            reach = batch.groupBy("person_id").agg(
+                (F.min("sent_utc") - gap).alias("earliest"), (F.max("sent_utc") + gap).alias("latest")
+            )
+            near = "session_end >= earliest AND session_start <= latest"
+            stored = SESSIONS.current(snapshot, among=materialize(reach), where=near)
             spans = spans.unionByName(stored.withColumn("is_new", F.lit(False)))
         return SESSIONS.upsert(_changed_sessions(spans, gap_seconds), snapshot)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,12 +10,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from mailframe.sources.scratch import scratch_scope
+from mailframe.operators.joins import lookup
+from mailframe.sources.scratch import materialize, scratch_scope
 from mailframe.sources.snapshots import Snapshot, Write
 
 # Stages, without committing it, the state that follows a snapshot once a micro-batch is applied.
 Step = Callable[[DataFrame, Snapshot], Snapshot]
 
+OUT_OF_ORDER = "out_of_order"
+
+logger = logging.getLogger(__name__)
+
 
 def writer(rows: DataFrame, folder: str, interval: str | None) -> DataStreamWriter:
     """A writer that saves its progress in `folder`.
@@ -44,10 +50,29 @@ def start_publishing(
     return writer(rows, folder, interval).outputMode(output_mode).foreachBatch(deliver).start()
 
 
-def beyond(batch: DataFrame, position: str, mark: int | None) -> tuple[DataFrame, int | None]:
-    """The rows whose ascending `position` lies past the `mark` of earlier batches, and the new mark."""
-    fresh = batch if mark is None else batch.where(F.col(position) > mark)
-    return fresh, fresh.agg(F.coalesce(F.max(position), F.lit(mark))).first()[0]
+def in_order(step: Step, position: str) -> Step:
+    """Give `step` only the rows whose `position` lies past those of all earlier batches.
+
+    Other rows are redeliveries if their position has been seen. If not, they came too late to be applied in
+    order: they go to the table OUT_OF_ORDER, once, and the note of that name counts them.
+    """
+    note, seen = f"last_streamed_{position}", f"streamed_{position}s"
+
+    def ordered_step(batch: DataFrame, snapshot: Snapshot) -> Snapshot:
+        mark, at = snapshot.notes.get(note), F.col(position)
+        first, last = batch.agg(F.min(at), F.greatest(F.max(at), F.lit(mark))).first()
+        fresh = batch if mark is None else batch.where(at > mark)
+        positions, writes = fresh.select(at), {}
+        if None not in (first, mark) and first <= mark:
+            known = snapshot.read(seen).where(at >= first)
+            late = materialize(batch.where(at <= mark).join(known, position, "anti").distinct())
+            positions, writes = positions.union(late.select(at)), {OUT_OF_ORDER: Write(late, append=True)}
+        staged = step(fresh, snapshot).stage_more(writes | {seen: Write(positions, append=True)})
+        if set_aside := staged.rows_written(OUT_OF_ORDER) if writes else 0:
+            logger.warning("%d rows came out of order, and were set aside in %s", set_aside, snapshot.folder)
+        return staged.with_notes(**{note: last, OUT_OF_ORDER: snapshot.notes.get(OUT_OF_ORDER, 0) + set_aside})
+
+    return ordered_step
 
 
 @dataclass(frozen=True)
@@ -70,9 +95,17 @@ class KeyedTable:
             return snapshot.stage({self.name: Write(stamped, append=True)})
         return snapshot.stage({self.name: self._latest(snapshot.read(self.name).unionByName(stamped))})
 
-    def current(self, snapshot: Snapshot) -> DataFrame:
-        """The table's rows as of `snapshot`."""
-        return self._latest(snapshot.read(self.name)).drop("_removed", "_version")
+    def current(self, snapshot: Snapshot, among: DataFrame | None = None, where: str = "true") -> DataFrame:
+        """The table's rows as of `snapshot`.
+
+        `among`, with one row per value of some key columns, and a condition `where` on both, narrow the stored
+        versions before any is shuffled. If the condition holds for a version it must hold for all later ones.
+        """
+        versions = snapshot.read(self.name)
+        if among is not None:
+            shared = [column for column in self.key if column in among.columns]
+            versions = lookup(versions, among, shared).where(where).select(versions.columns)
+        return self._latest(versions).drop("_removed", "_version")
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The table's rows as last committed."""

@@ -13,7 +13,7 @@ from mailframe.loading import stage_batch
 from mailframe.operators.messages import drop_unparseable, fingerprint_messages, parse_messages
 from mailframe.sources.csv_exports import read_messages
 from mailframe.sources.snapshots import Snapshot, Write
-from mailframe.streaming.delivery import KeyedTable, beyond, start_publishing
+from mailframe.streaming.delivery import KeyedTable, in_order, start_publishing
 
 FIRST_COPIES = KeyedTable("first_copies", ("message_id",))
 
@@ -45,7 +45,9 @@ def start_csv_landing(
         records = drop_unparseable(read_messages(spark, paths, header)).drop("ord")
         return snapshot.stage({_LANDING: Write(records, append=True)})
 
-    arrivals = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    # A moved file keeps its time, and by default Spark passes over files a week older than the newest.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    arrivals = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**options)
     return start_publishing(arrivals.load(watched).select("path"), folder, land, interval)
 
 
@@ -64,16 +66,15 @@ def start_first_copies(raw: DataFrame, folder: str, interval: str | None = None)
 def start_load(raw: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Merge each micro-batch of `raw` (ord, message) into the warehouse in `folder`.
 
-    `ord` must ascend from batch to batch. A row at or below the highest one merged is a redelivery and is
-    skipped, because offering old names again could displace newer ones.
+    `ord` must ascend from batch to batch, because offering old names late could displace newer ones. See
+    `in_order` for rows that don't; `loading.merge_batch` can still take them in.
     """
 
-    def merge(batch: DataFrame, snapshot: Snapshot) -> Snapshot:
-        fresh, last_ord = beyond(batch, "ord", snapshot.notes.get("last_streamed_ord"))
+    def merge(fresh: DataFrame, snapshot: Snapshot) -> Snapshot:
         if fresh.isEmpty() and "emails" in snapshot.tables:
             return snapshot.stage({})
         staged, report = stage_batch(fresh, snapshot)
         logger.info("Merging a micro-batch into %s: %s", folder, report)
-        return staged.with_notes(last_streamed_ord=last_ord)
+        return staged
 
-    return start_publishing(raw, folder, merge, interval)
+    return start_publishing(raw, folder, in_order(merge, "ord"), interval)

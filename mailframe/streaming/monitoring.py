@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mailframe.analytics.senders import TOP_SENDERS, rank_senders, sent_counts
+from mailframe.analytics.senders import TOP_SENDERS, busiest, counts_by_name
 from mailframe.analytics.volume import daily_counts
 from mailframe.analytics.watchlist import term_alerts
 from mailframe.session import overriding
+from mailframe.sources.scratch import materialize
 from mailframe.sources.snapshots import Snapshot
 from mailframe.streaming.delivery import KeyedTable, start_publishing, writer
 
 DAILY_VOLUME = KeyedTable("daily_volume", ("day",))
+SENDER_TOTALS = KeyedTable("sender_totals", ("sender",))
 RANKING = "top_senders"
 
 # A calendar is small at any data size, and every state store costs files in every batch.
@@ -30,13 +32,22 @@ def start_daily_volume(emails: DataFrame, folder: str, interval: str | None = No
 def start_top_senders(
     emails: DataFrame, folder: str, persons: DataFrame, k: int = TOP_SENDERS, interval: str | None = None
 ) -> StreamingQuery:
-    """Publish the RANKING (place, sender, n) after each batch. Every sender is counted, so late risers are exact."""
-
-    def rank(counts: DataFrame, snapshot: Snapshot) -> Snapshot:
-        place = F.row_number().over(Window.orderBy(F.desc("n"), "sender"))
-        return snapshot.stage({RANKING: rank_senders(counts, persons, k).select(place.alias("place"), "sender", "n")})
-
-    return start_publishing(sent_counts(emails), folder, rank, interval, "complete")
+    """Publish the RANKING (place, sender, n) after each batch, from the exact SENDER_TOTALS.
+
+    Totals only rise, so the new top lies among the old top and the senders that the batch changed.
+    """
+
+    def rank(batch: DataFrame, snapshot: Snapshot) -> Snapshot:
+        changed = contenders = materialize(counts_by_name(batch, persons))
+        if RANKING in snapshot.tables:
+            earlier = SENDER_TOTALS.current(snapshot, among=changed.select("sender"))
+            changed = materialize(changed.unionByName(earlier).groupBy("sender").agg(F.sum("n").alias("n")))
+            contenders = changed.unionByName(snapshot.read(RANKING).drop("place"))
+        top = busiest(contenders.groupBy("sender").agg(F.max("n").alias("n")), k)
+        place = F.row_number().over(Window.orderBy(F.desc("n"), "sender")).alias("place")
+        return SENDER_TOTALS.upsert(changed, snapshot).stage_more({RANKING: top.select(place, "sender", "n")})
+
+    return start_publishing(emails.select("from_person_id"), folder, rank, interval)
 
 
 def start_keyword_alerts(

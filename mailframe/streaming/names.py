@@ -16,7 +16,7 @@ from mailframe.operators.best_names import kept_name
 from mailframe.operators.mentions import canonical_addresses, derive_names
 from mailframe.operators.numbering import assign_ids
 from mailframe.sources.snapshots import Snapshot
-from mailframe.streaming.delivery import KeyedTable, beyond, start_publishing
+from mailframe.streaming.delivery import KeyedTable, in_order, start_publishing
 
 BEST_NAMES = KeyedTable("best_names", ("email",))
 
@@ -26,19 +26,18 @@ def start_best_names(
 ) -> StreamingQuery:
     """Keep BEST_NAMES (email, display_name, n_mentions, n_changes) current.
 
-    `mentions` (seq, address, raw_name) must arrive in ascending seq from batch to batch: a row at or below
-    the highest seq of earlier batches is taken for a redelivery.
+    `mentions` (seq, address, raw_name) must arrive in ascending seq from batch to batch; see `in_order`.
     """
 
-    def fold(batch: DataFrame, snapshot: Snapshot) -> Snapshot:
-        fresh, last_seq = beyond(batch, "seq", snapshot.notes.get("last_seq"))
+    def fold(fresh: DataFrame, snapshot: Snapshot) -> Snapshot:
         named = derive_names(canonical_addresses(fresh).dropna(subset="email"))
         offers = named.select("seq", "email", storable_name(F.col("display_name")).alias("name")).distinct()
-        stored = BEST_NAMES.current(snapshot) if BEST_NAMES.name in snapshot.tables else None
-        changed = _changed_addresses(assign_ids(offers, "position", ["email", "seq"]), stored, block_size)
-        return BEST_NAMES.upsert(changed, snapshot).with_notes(last_seq=last_seq)
+        ordered, stored = assign_ids(offers, "position", ["email", "seq"]), None
+        if BEST_NAMES.name in snapshot.tables:
+            stored = BEST_NAMES.current(snapshot, among=ordered.select("email").distinct())
+        return BEST_NAMES.upsert(_changed_addresses(ordered, stored, block_size), snapshot)
 
-    return start_publishing(mentions, folder, fold, interval)
+    return start_publishing(mentions, folder, in_order(fold, "seq"), interval)
 
 
 def _changed_addresses(ordered: DataFrame, stored: DataFrame | None, block_size: int) -> DataFrame:

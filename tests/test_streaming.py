@@ -1,6 +1,7 @@
 """Streams survive a crash on either side of their commit, and don't depend on where batches are cut."""
 
 import functools
+import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from mailframe.sources.archive import Archive
 from mailframe.sources.snapshots import Snapshot
 from mailframe.streaming import activity, ingest, monitoring, names
-from mailframe.streaming.delivery import KeyedTable
+from mailframe.streaming.delivery import OUT_OF_ORDER, KeyedTable
 from mailframe.streaming.replay import replay, waves
 from tests import one_by_one
 from tests.support import assert_rows, read_table, tuples_of
@@ -100,3 +101,30 @@ def test_a_keyed_table_keeps_upserts_and_removals_through_compaction(spark, tmp_
         )
         assert dict(tuples_of(table.read(spark, str(tmp_path)))) == expected
         assert len(snapshot.loads("t")) <= 3
+
+
+def test_a_years_old_file_added_after_a_restart_lands_once(spark, tmp_path):
+    watched, folder = tmp_path / "watched", str(tmp_path / "out")
+    watched.mkdir()
+    for name, modified in [("a.csv", None), ("b.csv", (10**9, 10**9)), ("c.csv", None)]:
+        (watched / name).write_text("1,text")
+        os.utime(watched / name, modified)
+        ingest.start_csv_landing(spark, str(watched), folder, header=False).awaitTermination()
+    assert [row[0] for row in tuples_of(ingest.read_landing(spark, folder))] == ["a.csv", "b.csv", "c.csv"]
+
+
+def test_unseen_rows_below_the_mark_are_set_aside_once_and_counted(spark):
+    def raw(*ords):
+        return spark.range(9, numPartitions=1).where(F.col("id").isin(*ords)).selectExpr("id AS ord", "hex(id) message")
+
+    stored = Snapshot.latest(spark, replay([raw(1, 5), raw(1, 3), raw(3, 4)], ingest.start_load))
+    assert tuples_of(stored.read(OUT_OF_ORDER)) == [(3, "3"), (4, "4")] and stored.notes[OUT_OF_ORDER] == 2
+
+
+def test_a_few_keys_narrow_a_keyed_table_before_it_is_shuffled(spark, tmp_path):
+    table = KeyedTable("t", ("id",))
+    snapshot = table.upsert(spark.range(10_000), Snapshot(spark, str(tmp_path)))
+    few = table.current(snapshot, among=spark.range(1))
+    plan = few._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan.partition("BroadcastHashJoin")[2] and "BroadcastHashJoin" in plan
+    assert tuples_of(few) == [(0,)]
