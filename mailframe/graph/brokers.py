@@ -1,53 +1,63 @@
-"""Betweenness, estimated from the shortest paths out of a fixed number of pivots (Brandes and Pich, 2007).
+"""Betweenness, estimated from the shortest paths out of a sample of pivots (Brandes and Pich, 2007).
 
-All pivots are searched together, so the number of passes follows the network's diameter and the work is
-linear in its links. With no more nodes than pivots the result is exact.
+Every connected component has pivots of its own, and one with no more nodes than pivots is exact. All pivots
+are searched together, so the number of passes follows the network's diameter and the work is linear in its links.
 """
 
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailframe.graph.components import connected_components
 from mailframe.graph.network import Graph
+from mailframe.operators.joins import lookup
 from mailframe.operators.numbering import assign_ids
 from mailframe.operators.sizing import spread
-from mailframe.sources.scratch import discard, materialize, materialize_measured
+from mailframe.sources.scratch import discard, materialize, materialize_measured, together
 
-DEFAULT_PIVOTS = 192
+MAX_ERROR = 0.05
 
 # A row's `amounts` are one node's values for a band of this many pivots, with 0 where one doesn't apply.
 _BAND = 32
 
 
-def betweenness(links: DataFrame, pivots: int = DEFAULT_PIVOTS) -> DataFrame:
+def pivots_for(max_error: float) -> int:
+    """The pivots that keep a score within `max_error` at 95% confidence, in a network of any size or shape.
+
+    A score is a mean over pivots of shares between 0 and 1, whose standard deviation is at most a half.
+    """
+    return math.floor((1.96 * 0.5 / max_error) ** 2)
+
+
+def betweenness(links: DataFrame, max_error: float = MAX_ERROR) -> DataFrame:
     """(node, betweenness) for undirected `links`: the share of others' shortest paths through each node."""
     graph = Graph(spread(links.select("src", "dst"), "dst"))
-    nodes = _lined_up(graph)
-    count = nodes.count()
-    if count < 3:
-        return nodes.selectExpr("node", "0D AS betweenness")
-    pivots = min(pivots, count)
+    pivots = F.least("component_size", F.lit(pivots_for(max_error)))
+    nodes, found = materialize_measured(_lined_up(graph).withColumn("pivots", pivots), count=F.count("*"))
+    # A component's positions are consecutive, so this takes its pivots at even steps and numbers them from 0.
     chosen = (
-        nodes.selectExpr("node", f"position * {pivots} + {count // 2} AS mark")
-        .where(f"mark % {count} < {pivots}")
-        .selectExpr("node", f"mark DIV {count} % {pivots} AS pivot")
+        nodes.withColumn("mark", F.expr("position % component_size * pivots"))
+        .where("component_size > 2 AND mark % component_size < pivots")
+        .selectExpr("node", "mark DIV component_size AS pivot")
     )
     only_itself = f"transform(sequence(0, {_BAND - 1}), slot -> DOUBLE(slot = pivot % {_BAND}))"
-    start = chosen.selectExpr("node", f"pivot DIV {_BAND} AS band", f"{only_itself} AS amounts")
-    layers = _count_paths(graph, start)
+    layers = _count_paths(graph, chosen.selectExpr("node", f"pivot DIV {_BAND} AS band", f"{only_itself} AS amounts"))
+    if len(layers) < 3:
+        return nodes.selectExpr("node", "0D AS betweenness")
 
-    shares = [nodes.selectExpr("node", "0D AS dependency"), *_dependencies(graph, layers[1:])]
-    scale = count / pivots / ((count - 1) * (count - 2))
-    estimate = F.least(F.round(F.sum("dependency") * scale, 12), F.lit(1.0))
-    return functools.reduce(DataFrame.union, shares).groupBy("node").agg(estimate.alias("betweenness"))
+    shares = together(list(_dependencies(graph, layers[1:]))).groupBy("node").agg(F.sum("dependency").alias("share"))
+    pairs = float((found["count"] - 1) * (found["count"] - 2))
+    estimate = F.round(F.expr("coalesce(share, 0) * component_size / pivots") / pairs, 15)
+    return nodes.join(shares, "node", "left").select("node", F.least(estimate, F.lit(1.0)).alias("betweenness"))
 
 
 def _lined_up(graph: Graph) -> DataFrame:
-    """Nodes with a `position` that groups them by their largest neighbour.
+    """Nodes with their `component_size`, and a `position` that groups them by component and largest neighbour.
 
     Evenly spaced pivots then cover each hub's surroundings in proportion, which halves the error.
     """
@@ -55,9 +65,10 @@ def _lined_up(graph: Graph) -> DataFrame:
         graph.send(graph.degrees())
         .groupBy(F.col("dst").alias("node"))
         .agg(F.expr("max(struct(degree, src)) AS hub"), F.count("*").alias("degree"))
+        .join(connected_components(graph.edges), "node")
     )
-    order = ["hub", "degree", F.xxhash64("node"), "node"]
-    return assign_ids(described, "position", order, start=0).select("node", "position")
+    order = ["component_id", "hub", "degree", F.xxhash64("node"), "node"]
+    return assign_ids(described, "position", order, start=0).select("node", "component_size", "position")
 
 
 def _count_paths(graph: Graph, start: DataFrame) -> list[DataFrame]:
@@ -96,7 +107,7 @@ def _dependencies(graph: Graph, layers: list[DataFrame]) -> Iterator[DataFrame]:
             )
         )
         discard(layer)
-        yield per_path.select("node", "dependency")
+        yield per_path
 
 
 def _passed_on(graph: Graph, values: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -26,17 +27,19 @@ class _Partition(NamedTuple):
     modularity: float
 
 
-def communities(links: DataFrame, max_levels: int = 16, min_gain: float = 0.03) -> DataFrame:
+def communities(links: DataFrame, min_gain: float = 0.005) -> DataFrame:
     """(node, community_id, community_size) for undirected weighted `links`; the id is the smallest member.
 
     Nodes move to the neighbouring community that raises modularity most. Then each community becomes one
     node, and the same is done on that smaller graph. Once a level adds less than `min_gain`, the original
-    nodes move again, which frees those that a hub drew in early; if that adds as little, the search ends.
+    nodes move again, which frees those that a hub drew in early; if that adds as little, the search has
+    converged. Modularity is at most 1, so it always does.
+
     Weights must be whole numbers, so that sums, and with them the result, don't depend on partitioning.
     """
     network = Graph(links.select("src", "dst", "weight"))
     best, refining = _partition(network), False
-    for level in range(max_levels):
+    for level in itertools.count():
         graph, state = (network, best.members) if refining else (best.graph, best.groups)
         for move in range(_MOVES_PER_LEVEL):
             state = materialize(_move(graph, state, best.total_weight, seed=level * _MOVES_PER_LEVEL + move))

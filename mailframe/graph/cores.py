@@ -5,7 +5,8 @@ bound of at least h. In any order of updates, that ends at the core numbers (Mon
 Miorandi, 2013). So quick steps that skip the hubs can alternate with a full one that also tests for the end.
 
 Most updates are chain reactions among nodes of the same bound. The quick steps deal such nodes to the same
-block where size permits, and follow a chain within a block to its end without another shuffle.
+block where size permits, and follow a chain within a block to its end without another shuffle. After the first
+round, only the neighbours of nodes that were lowered are active, and only their links move.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailframe.graph.network import Graph
+from mailframe.operators.joins import lookup
 from mailframe.session import ship_with_jobs
-from mailframe.sources.scratch import discard, materialize_measured
+from mailframe.sources.scratch import discard, materialize, materialize_measured
 
 ship_with_jobs(sys.modules[__name__])
 
@@ -28,6 +30,7 @@ ship_with_jobs(sys.modules[__name__])
 _BLOCK_LINKS = 1_000_000
 _BOUND_CLASSES = 32
 _QUICK_STEPS = 5
+_RESTING = 2**62
 _LINK_SCHEMA = "src long, dst long, degree long, dst_degree long, core long, dst_core long"
 
 
@@ -40,16 +43,38 @@ def cores(links: DataFrame, block_links: int = _BLOCK_LINKS) -> DataFrame:
     shard = F.pmod(F.hash(F.expr(f"IF(dst_degree < {hub_degree}, dst, src)")), shards)
     block = (F.col("dst_core") % _BOUND_CLASSES * shards + shard).alias("block")
 
-    state = graph.degrees().withColumn("core", F.col("degree"))
+    state = graph.degrees().withColumns({"core": F.col("degree"), "active": F.lit(True)})
+    bounds = graph.with_both_ends(state.drop("active"))
     while True:
-        bounds = graph.with_both_ends(state)
         for _ in range(_QUICK_STEPS):
             bounds = bounds.groupBy(block).applyInArrow(lambda rows: _settle_block(rows, hub_degree), _LINK_SCHEMA)
-        lowered, found = materialize_measured(_lower_all(bounds), changes=F.count_if("lowered"))
-        discard(state)
-        state = lowered
-        if not found["changes"]:
+        revised = materialize(_lower_all(bounds.where(F.col("dst_degree") != _RESTING)))
+        following, found = materialize_measured(_next_state(graph, state, revised), active=F.count_if("active"))
+        discard(state, revised)
+        state = following
+        if not found["active"]:
             return state.selectExpr("node", "degree", "INT(core) AS core")
+        bounds = _active_links(graph, state)
+
+
+def _next_state(graph: Graph, state: DataFrame, revised: DataFrame) -> DataFrame:
+    """Apply a round. A node is active if a neighbour's bound has dropped since it last looked."""
+    merged = state.join(revised.selectExpr("node", "core AS bound", "lowered"), "node", "left")
+    dropped = merged.where("bound < core").select("node", "lowered")
+    news = graph.send(dropped).groupBy(F.col("dst").alias("node")).agg(F.max("lowered").alias("just_now"))
+    return merged.join(news, "node", "left").selectExpr(
+        "node", "degree", "least(core, bound) AS core", "just_now IS NOT NULL AND (just_now OR NOT active) AS active"
+    )
+
+
+def _active_links(graph: Graph, state: DataFrame) -> DataFrame:
+    """The links of active nodes in both directions. Resting nodes show only part of theirs, so they pose as hubs."""
+    shown = state.selectExpr("node AS dst", f"IF(active, degree, {_RESTING}) AS dst_degree", "core AS dst_core")
+    outward = materialize(lookup(graph.send(state.where("active").drop("active")), shown, "dst"))
+    inward = outward.where(F.col("dst_degree") == _RESTING)
+    return outward.select("src", "dst", "degree", "dst_degree", "core", "dst_core").union(
+        inward.select("dst", "src", "dst_degree", "degree", "dst_core", "core")
+    )
 
 
 def _settle_block(links: pa.Table, hub_degree: int) -> pa.Table:

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from mailframe.analytics.search import DEFAULT_PATTERN, matching
 from mailframe.analytics.traffic import messages_between, most_frequent
 from mailframe.graph.network import Graph
-from mailframe.sources.scratch import discard, materialize, materialize_measured
+from mailframe.operators.joins import lookup
+from mailframe.operators.sizing import reads_little
+from mailframe.sources.scratch import discard, materialize, materialize_measured, together
 
 _BEFORE_ALL_TIME = -(2**63)
 
@@ -52,23 +54,32 @@ def _earliest_arrivals(
     """(node, arrival, via) with the smallest arrival, then the smallest via, that any path offers.
 
     `offers` turns edges that carry their source's arrival into (node, arrival, via). Only nodes whose
-    arrival has just improved send again.
+    arrival has just improved send again, and a hop writes only the rows that it changes.
     """
-    seed = graph.edges.sparkSession.range(0 if source is None else 1, numPartitions=1)
-    state = frontier = seed.select(
+    seed = graph.edges.sparkSession.range(0 if source is None else 1, numPartitions=1).select(
         *(F.lit(value).cast("long").alias(name) for name, value in dict(node=source, arrival=start, via=None).items())
     )
+    changes = [materialize(seed.withColumn("improved", F.lit(True)))]
     while True:
-        offered = offers(graph.send(frontier.select("node", "arrival"))).withColumn("known", F.lit(None))
-        best = (
-            state.selectExpr("node", "arrival", "via", "arrival AS known")
-            .union(offered)
+        frontier = changes[-1].where("improved").select("node", "arrival")
+        offered, settled = offers(graph.send(frontier)).toDF(*seed.columns), together(changes).drop("improved")
+        if not reads_little(settled):
+            offered = materialize(_best(offered))
+            settled = lookup(settled, offered.select("node"), "node", "semi")
+        changed, found = materialize_measured(
+            settled.withColumn("known", F.struct("arrival", "via"))
+            .unionByName(offered, allowMissingColumns=True)
             .groupBy("node")
             .agg(F.expr("min(struct(arrival, via)) AS best"), F.expr("min(known) AS known"))
-            .selectExpr("node", "best.*", "NOT (best.arrival <=> known) AS improved")
+            .where("known IS NULL OR best < known")
+            .selectExpr("node", "best.*", "NOT (best.arrival <=> known.arrival) AS improved"),
+            improved=F.count_if("improved"),
         )
-        best, found = materialize_measured(best, improved=F.count_if("improved"))
-        discard(state)
-        state, frontier = best, best.where("improved")
+        discard(offered)
+        changes.append(changed)
         if not found["improved"]:
-            return state.drop("improved")
+            return _best(together(changes))
+
+
+def _best(arrivals: DataFrame) -> DataFrame:
+    return arrivals.groupBy("node").agg(F.expr("min(struct(arrival, via)) AS best")).select("node", "best.*")

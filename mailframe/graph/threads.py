@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailframe.analytics.conversations import all_cited_ids, answered
+from mailframe.functions.text import SPACES, squeeze
 from mailframe.graph.components import connected_components
-from mailframe.operators.joins import lookup
+from mailframe.operators.joins import HotKeys, lookup
 from mailframe.sources.scratch import materialize, materialize_measured
 
 
@@ -40,6 +41,37 @@ def reference_groups(emails: DataFrame) -> DataFrame:
     )
 
 
+def reading_list(emails: DataFrame) -> DataFrame:
+    """Every email's covered_by, the read_email_id that finally carries its text, and its n_represented.
+
+    A reply covers its parent if it holds all the parent's words in a row, and more; quote marks and line breaks
+    don't count. Of several such replies the smallest id is taken. Only uncovered emails need to be read.
+    """
+    links = materialize(answered(emails).select("email_id", "parent_email_id"))
+    texts = emails.select("email_id", "body")
+    originals = texts.toDF("parent_email_id", "parent_body").join(links, "parent_email_id", "semi")
+    pairs = lookup(links.join(texts, "email_id"), originals, "parent_email_id", hot=HotKeys(links, "parent_email_id"))
+    reply, parent = (F.concat(F.lit(" "), squeeze(body, f">{SPACES}"), F.lit(" ")) for body in ("body", "parent_body"))
+    covers = materialize(
+        pairs.where(F.nullif(reply, parent).contains(parent))
+        .groupBy(F.col("parent_email_id").alias("node"))
+        .agg(F.min("email_id").alias("parent"))
+    )
+    carried = find_roots(covers)
+    represented = carried.groupBy(F.col("root").alias("node")).count()
+    return (
+        emails.selectExpr("email_id AS node")
+        .join(covers.join(carried, "node"), "node", "left")
+        .join(represented, "node", "left")
+        .selectExpr(
+            "node AS email_id",
+            "parent AS covered_by",
+            "coalesce(root, node) AS read_email_id",
+            "IF(parent IS NULL, coalesce(count, 0) + 1, 0) AS n_represented",
+        )
+    )
+
+
 def find_roots(links: DataFrame) -> DataFrame:
     """(node, root, depth) for each of `links` (node, parent) that isn't a root. A cycle's smallest node is one.
 

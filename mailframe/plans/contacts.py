@@ -67,9 +67,9 @@ def person_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_person(pagerank(network.directed_edges(*_mail(spark, data_dir))))
 
 
-def broker_scores(spark: SparkSession, data_dir: str, pivots: int = brokers.DEFAULT_PIVOTS) -> DataFrame:
+def broker_scores(spark: SparkSession, data_dir: str, max_error: float = brokers.MAX_ERROR) -> DataFrame:
     """An estimate of how often each person stands on the shortest way between two others."""
-    return _by_person(brokers.betweenness(_links(spark, data_dir), pivots))
+    return _by_person(brokers.betweenness(_links(spark, data_dir), max_error))
 
 
 def contact_distance(spark: SparkSession, data_dir: str, source: int | None = None) -> DataFrame:

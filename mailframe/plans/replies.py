@@ -43,3 +43,8 @@ def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
 def reference_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole conversations through all reply headers, bridging messages that the archive lacks."""
     return threads.reference_groups(Archive(spark, data_dir).emails)
+
+
+def thread_reading_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The emails that must be read, with each fully quoted one pointing to the reply that carries its text."""
+    return threads.reading_list(Archive(spark, data_dir).emails)

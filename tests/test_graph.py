@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from mailframe.graph import brokers, communities, components, cores, network, overlap, pagerank, threads
+from mailframe.graph import brokers, communities, components, cores, network, overlap, pagerank, reach, threads
 from mailframe.plans import contacts, replies
 from tests.support import assert_rows, read_table, rows_of, settings, sql_rows, tuples_of
 
@@ -153,7 +153,7 @@ def test_pagerank_of_a_star_a_ring_and_a_chain(spark):
 
 def test_broker_scores(spark, data_dir, weights):
     scores, exact = dict(tuples_of(contacts.broker_scores(spark, data_dir))), exact_betweenness(weights)
-    assert scores == pytest.approx(exact, abs=0.05 if len(exact) > brokers.DEFAULT_PIVOTS else 1e-6)
+    assert scores == pytest.approx(exact, abs=0.05 if len(exact) > brokers.pivots_for(0.05) else 1e-6)
     assert sum(scores.values()) == pytest.approx(sum(exact.values()), rel=0.15)
     assert all(scores[node] == 0 for node, value in exact.items() if value == 0)
 
@@ -164,6 +164,50 @@ def test_nobody_brokers_in_tiny_or_complete_networks(spark, pairs):
     assert dict(tuples_of(scores)) == dict.fromkeys(neighbours_in(pairs), 0)
 
 
+def test_a_star_among_thousands_of_pairs_is_scored_exactly(spark):
+    pairs = [(node, node + 1) for node in range(100, 6100, 2)] + [(0, leaf) for leaf in range(1, 20)]
+    scores = brokers.betweenness(network.both_ways(edge_frame(spark, pairs))).where("betweenness > 0")
+    assert tuples_of(scores) == [(0, pytest.approx(19 * 18 / (6019 * 6018)))]
+
+
+def test_brokers_of_a_tree_far_larger_than_its_pivots(spark):
+    chance, size = random.Random(8), 5000
+    parents = {node: chance.randrange(math.ceil(node / 80)) for node in range(1, size)}
+    below, branches = Counter(range(size)), defaultdict(list)
+    for node, parent in reversed(parents.items()):
+        below[parent] += below[node]
+        branches[parent].append(below[node])
+        branches[node].append(size - below[node])
+    exact = {node: sum(n * (size - 1 - n) for n in sizes) / (size - 1) / (size - 2) for node, sizes in branches.items()}
+    scores = dict(tuples_of(brokers.betweenness(network.both_ways(edge_frame(spark, parents.items())))))
+    assert scores == pytest.approx(exact, abs=0.05)
+    assert sum(scores.values()) == pytest.approx(sum(exact.values()), rel=0.15)
+
+
+def test_a_long_chain_is_walked_to_its_end_writing_one_row_a_hop(spark):
+    hops = reach.hops_from(spark.range(25, numPartitions=1).selectExpr("id AS src", "id + 1 AS dst"), 0)
+    assert tuples_of(hops) == [(node, node, node - 1 if node else None) for node in range(26)]
+    assert spark.read.parquet(*hops.inputFiles()).count() == 26
+
+
+def test_thread_reading_list(spark, data_dir):
+    links = sql_rows(
+        data_dir,
+        """SELECT r.email_id, min(p.email_id) AS parent FROM emails r
+           JOIN emails p ON p.message_id = regexp_extract(r.in_reply_to, '<[^<>]+>') GROUP BY 1 ORDER BY 1 DESC""",
+    )
+    words = {row["email_id"]: row["body"].replace(">", " ").split() for row in read_table(data_dir, "emails")}
+    covered_by = {}
+    for reply, parent in map(dict.values, links):
+        own, quoted = words[reply], words[parent]
+        if 0 < len(quoted) < len(own) and any(own[at : at + len(quoted)] == quoted for at in range(len(own))):
+            covered_by[parent] = reply
+    read = {email: email for email in words} | {email: end for email, (end, _) in expected_roots(covered_by).items()}
+    represented = Counter(read.values())
+    expected = sorted((email, covered_by.get(email), read[email], represented[email]) for email in words)
+    assert tuples_of(replies.thread_reading_list(spark, data_dir)) == expected
+
+
 def test_contact_distance(spark, data_dir, weights):
     senders = Counter(row["from_person_id"] for row in read_table(data_dir, "emails"))
     source = min(senders.keys() - {None}, key=lambda person: (-senders[person], person))
@@ -313,6 +357,7 @@ def test_two_announcements_to_everyone_propose_no_pairs(spark):
         contacts.keyword_spread,
         replies.reply_threads,
         replies.reference_groups,
+        replies.thread_reading_list,
     ],
 )
 def test_no_mail_gives_no_rows(spark, empty_dir, job):
