@@ -1,14 +1,16 @@
 """Merging the addresses of one real person into one identity.
 
-A shared name alone may be a namesake, so it takes a second sign:
+A shared name alone may be a namesake, so further signs must add up to enough evidence:
 
-- the same name, and the same spelling before the '@' at another domain;
-- the same name, and a correspondent in common who isn't known to half the company, unless the address
-  spells somebody else, as when several people sign as "Front Office";
+- each correspondent in common, by the inverse of their number of contacts, unless the address spells somebody
+  else, as when several people sign with one name;
+- the same spelling before the '@' at another domain, the less the more addresses have it. One that merely
+  spells out the name repeats what is known, and is never enough alone;
 - or, whatever the names, the same mailbox once a +tag is dropped.
 
-Each sign is a key. An address is tied to the first one with the same key, never to all of them, and
-identities are the connected groups of those ties.
+The first two count for less the more addresses bear the name, and not at all for a role such as "Customer
+Service". Each sign is a key. An address is tied to the first one with the same key, never to all of them, and
+identities are the connected groups of the ties that have enough evidence.
 """
 
 from __future__ import annotations
@@ -23,8 +25,15 @@ from mailframe.graph.network import Graph
 from mailframe.operators.joins import HotKeys, lookup
 from mailframe.sources.scratch import materialize
 
-# Knowing someone with more contacts than this is no sign of being the same person.
+# For two namesakes, one correspondent with this many contacts is enough, or ten with ten times as many.
 CLOSE_CIRCLE = 150
+# The share of enough evidence in a spelling that is just the name.
+PLAIN_SPELLING = 0.6
+# Words that name a function and not a person.
+ROLES = """
+    account accounts admin alerts billing customer department desk help helpdesk info mailer marketing newsletter
+    noreply notifications office postmaster reply sales service services support system team
+""".split()
 # Words of a display name that don't tell people apart.
 TITLES = ("mr", "mrs", "ms", "dr", "prof")
 
@@ -32,14 +41,23 @@ TITLES = ("mr", "mrs", "ms", "dr", "prof")
 def link_aliases(persons: DataFrame, links: DataFrame, close_circle: int = CLOSE_CIRCLE) -> DataFrame:
     """Every person with identity_id (its smallest person_id), identity_size and the `evidence` for the merge.
 
-    `links` is the undirected contact network. `evidence` lists the signs that the address shares with
+    `links` is the undirected contact network. `evidence` lists the signs that tied the address to
     another, out of correspondent, mailbox and spelling; it is empty for an address that stands alone.
     """
     signs = materialize(_signs(persons, Graph(links.select("src", "dst")), close_circle))
     anchors = signs.groupBy("sign", "key").agg(F.min("person_id").alias("anchor"), F.count("*").alias("holders"))
-    ties = materialize(lookup(signs, anchors.where("holders > 1"), ["sign", "key"]))
-    identities = connected_components(ties.selectExpr("person_id AS src", "anchor AS dst"))
-    evidence = ties.groupBy("person_id").agg(F.array_join(F.sort_array(F.collect_set("sign")), ",").alias("evidence"))
+    paired = lookup(signs, anchors.where("holders > 1"), ["sign", "key"]).where("person_id != anchor")
+    ties = materialize(
+        paired.groupBy(F.col("person_id").alias("src"), F.col("anchor").alias("dst"))
+        .agg(F.expr("sum(weight / IF(sign = 'spelling', holders - 1, 1)) AS weight"), F.expr("collect_set(sign) signs"))
+        .where("round(weight, 9) >= 1")
+    )
+    identities = connected_components(ties)
+    evidence = (
+        ties.selectExpr("explode(array(src, dst)) AS person_id", "explode(signs) AS sign")
+        .groupBy("person_id")
+        .agg(F.array_join(F.sort_array(F.collect_set("sign")), ",").alias("evidence"))
+    )
     merged = identities.withColumnRenamed("node", "person_id").join(evidence, "person_id")
     return persons.join(merged, "person_id", "left").selectExpr(
         "person_id",
@@ -52,27 +70,32 @@ def link_aliases(persons: DataFrame, links: DataFrame, close_circle: int = CLOSE
 
 
 def _signs(persons: DataFrame, network: Graph, close_circle: int) -> DataFrame:
-    """(person_id, sign, key) for everything that could tie an address to another."""
+    """(person_id, sign, key, weight) for everything that could tie an address to another; 1 is enough."""
     described = materialize(_described(persons))
-    own = described.selectExpr(
-        "person_id",
-        "stack(2, 'mailbox', mailbox, 'spelling', concat(name, '/', nullif(spelling, ''))) AS (sign, key)",
+    shared_names = described.groupBy("name").count().where("count > 1").selectExpr("name", "1 / log2(count) AS rarity")
+    namesakes = materialize(lookup(described, shared_names, "name"))
+    credible = namesakes.where("fits_name").selectExpr("person_id AS dst", "name", "rarity")
+    contacts = lookup(network.send(network.degrees()), credible, "dst", hot=HotKeys(network.edges, "dst"))
+    spelled = f"rarity * IF(spells_name, {PLAIN_SPELLING}, 1)"
+    known = f"rarity * {close_circle} / degree"
+    return (
+        described.selectExpr("person_id", "'mailbox' AS sign", "mailbox AS key", "1D AS weight")
+        .union(namesakes.selectExpr("person_id", "'spelling'", "concat(name, '/', nullif(spelling, ''))", spelled))
+        .union(contacts.selectExpr("dst", "'correspondent'", "concat(name, '/', src)", known))
+        .dropna(subset="key")
     )
-    close = network.send(network.degrees().where(F.col("degree") <= close_circle))
-    credible = described.where("fits_name").selectExpr("person_id AS dst", "name")
-    named = lookup(close, credible, "dst", hot=HotKeys(network.edges, "dst"))
-    return own.union(named.selectExpr("dst", "'correspondent'", "concat(name, '/', src)")).dropna(subset="key")
 
 
 def _described(persons: DataFrame) -> DataFrame:
-    """Each address's mailbox, spelling and name, and whether it `fits_name`.
+    """Each address's mailbox, spelling and name, and whether it `fits_name` or just `spells_name`.
 
-    The name is its words in sorted order, without initials or titles, and null unless two remain. An
-    address fits if it holds one of those words, or is a code such as u1042 that spells nobody.
+    The name is its words in sorted order, without initials or titles, and null for a role or unless two remain.
+    An address fits if it holds one of those words, or is a code such as u1042 that spells nobody.
     """
     shown = F.when(standing(F.col("display_name")) > 0, F.col("display_name")).otherwise(derived_name("email"))
     parts = F.filter(words(shown), lambda word: ~word.rlike(r"\A\p{Ll}\z") & ~word.isin(*TITLES))
     spelling = F.col("spelling")
+    is_personal = (F.size("parts") > 1) & ~F.exists("parts", lambda word: word.isin(ROLES))
     return (
         persons.withColumns({"parts": parts, "mailbox": F.regexp_replace("email", r"\A([^@+]++)\+[^@]*+@", "$1@")})
         .withColumn("spelling", F.translate(F.substring_index("mailbox", "@", 1), "._-", ""))
@@ -80,7 +103,8 @@ def _described(persons: DataFrame) -> DataFrame:
             "person_id",
             "mailbox",
             "spelling",
-            F.when(F.size("parts") > 1, F.array_join(F.sort_array("parts"), " ")).alias("name"),
+            F.when(is_personal, F.array_join(F.sort_array("parts"), " ")).alias("name"),
+            F.forall("parts", lambda word: spelling.contains(word)).alias("spells_name"),
             (F.exists("parts", lambda word: spelling.contains(word)) | ~spelling.rlike(r"\p{L}{4}")).alias("fits_name"),
         )
     )

@@ -27,6 +27,8 @@ SUGGESTIONS = 5
 _ONE_EMAIL = 1_000_000
 # Shares are taken as if a team had this many more members, so that tiny teams don't dominate.
 _TEAM_PRIOR = 8
+# A hub needs a long stretch of a ranking, which is dealt to tasks in blocks of this many places.
+_BLOCK = 1000
 
 
 class Recommender:
@@ -84,7 +86,7 @@ class Recommender:
         )
 
     def _popular_in_team(self, ties: DataFrame) -> DataFrame:
-        teams = communities(ties, max_levels=2).toDF("src", "team", "team_size")
+        teams = communities(ties).toDF("src", "team", "team_size")
         score = F.count("*") / (F.col("team_size") + _TEAM_PRIOR)
         rankings = lookup(self._edges, teams, "src").groupBy("team", "team_size", "dst").agg(score.alias("score"))
         return self._offers(self._senders.join(teams, "src"), rankings)
@@ -93,8 +95,12 @@ class Recommender:
         """(src, dst, score) for as much of their team's ranking as each sender can need."""
         ranked = assign_ids(rankings, "position", ["team", F.desc("score"), "dst"])
         extents = ranked.groupBy("team").agg(F.min("position").alias("first"), F.max("position").alias("last"))
-        wanted = lookup(senders, extents, "team").selectExpr(
-            "src", f"explode(sequence(first, least(last, first + written_to + {self._k}))) AS position"
+        wanted = (
+            lookup(senders, extents, "team")
+            .withColumn("last", F.expr(f"least(last, first + written_to + {self._k})"))
+            .selectExpr("src", "last", f"explode(sequence(first, last, {_BLOCK})) AS block")
+            .repartition("src", "block")
+            .selectExpr("src", f"explode(sequence(block, least(last, block + {_BLOCK - 1}))) AS position")
         )
         return lookup(wanted, ranked.select("position", "dst", "score"), "position").drop("position")
 

@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, Normalizer
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,8 @@ from mailframe.sources.scratch import materialize, materialize_measured
 # A quarter of the mail is held out by body hash, so copies of a text never fall on both sides.
 HELD_OUT_DIGITS = "0123"
 THRESHOLD = 0.5
-VOCABULARY_SIZE = 1 << 18
+# Every word is hashed to one of these, so none is dropped however large the vocabulary.
+WORD_SLOTS = 1 << 18
 # The weight of the penalty on large coefficients, in training examples.
 PENALTY = 0.3
 
@@ -39,7 +40,7 @@ def train(emails: DataFrame, labels: DataFrame, iterations: int = 25) -> Pipelin
     examples, found = materialize_measured(examples.union(prior), rows=F.count("*"))
     penalty = PENALTY / found["rows"]
     stages = [
-        CountVectorizer(inputCol="words", outputCol="present", vocabSize=VOCABULARY_SIZE, minDF=2, binary=True),
+        HashingTF(inputCol="words", outputCol="present", numFeatures=WORD_SLOTS, binary=True),
         Normalizer(inputCol="present", outputCol="features"),
         LogisticRegression(labelCol="target", regParam=penalty, standardization=False, maxIter=iterations),
     ]

@@ -1,56 +1,61 @@
-"""Discovering the archive's themes without labels, by latent Dirichlet allocation."""
+"""Discovering the archive's themes without labels, by spherical k-means on hashed TF-IDF vectors.
+
+Every word counts, weighted by its rarity, and every pass covers every email. After each pass, themes that
+point the same way are merged and the email that fits worst starts a new one, so a large theme doesn't use up
+all the places and a rare one gets its own. Only the themes' centres, of fixed size, leave the executors.
+"""
 
 from __future__ import annotations
 
-import json
+import functools
+import sys
+from collections.abc import Iterator
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailframe.functions.text import words
 from mailframe.operators.sizing import spread
-from mailframe.sources.scratch import materialize_measured
+from mailframe.session import ship_with_jobs
+from mailframe.sources.scratch import materialize, materialize_measured
 
-VOCABULARY_SIZE = 20_000
-# A word in a larger share of all emails is boilerplate, and one in a smaller share can't carry a theme.
-MAX_WORD_SHARE = 0.12
-MIN_WORD_SHARE = 0.003
-TYPICAL_WORDS = 10
+ship_with_jobs(sys.modules[__name__])
 
-_MIN_BATCH_EMAILS = 2000
+WORD_SLOTS = 1 << 17
+TYPICAL_WORDS = 10
+# Centres with a larger cosine are one theme.
+SAME_THEME = 0.6
 
 
-def discover_topics(emails: DataFrame, k: int = 12, iterations: int = 20) -> DataFrame:
-    """Each email's main `topic`, its `weight` in the email, and the topic's most typical `topic_words`.
+def discover_topics(emails: DataFrame, k: int = 12, tolerance: float = 0.002) -> DataFrame:
+    """Each email's `topic`, one of at most `k`, its cosine to that as `weight`, and the typical `topic_words`.
 
-    All three are null for an email without any word of the vocabulary.
+    All three are null for an email with nothing but English stop words. The search ends when a pass finds no
+    further theme and improves the fit by less than the share `tolerance`.
     """
+    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
+    slots = F.array_distinct(F.transform("words", lambda word: F.pmod(F.hash(word), WORD_SLOTS)))
     texts, found = materialize_measured(
-        spread(emails, "email_id").select("email_id", words("subject", "body").alias("words")), emails=F.count("*")
+        spread(emails, "email_id")
+        .select("email_id", F.array_except(words("subject", "body"), stop_words).alias("words"))
+        .withColumn("slots", slots),
+        emails=F.count("*"),
     )
-    vocabulary = _vocabulary(texts, found["emails"])
-    if not vocabulary:
-        return texts.selectExpr(
-            "email_id", "INT(NULL) AS topic", "DOUBLE(NULL) AS weight", "STRING(NULL) AS topic_words"
-        )
-    counts = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(texts)
-
-    # Online learning takes a mini-batch per iteration; together they amount to the archive at least once.
-    batch_share = min(1.0, max(1 / iterations, _MIN_BATCH_EMAILS / found["emails"]))
-    model = LDA(k=k, maxIter=iterations, subsamplingRate=batch_share, learningOffset=2.0, seed=1).fit(counts)
-    typical = [
-        " ".join(vocabulary[index] for index in weights.argsort()[::-1][:TYPICAL_WORDS])
-        for weights in model.topicsMatrix().toArray().T
-    ]
-    mixed = model.transform(counts).select("email_id", vector_to_array(F.col("topicDistribution")).alias("mix"))
-    main = mixed.selectExpr(
-        "email_id", "nullif(array_max(mix), 0D) AS weight", "INT(array_position(mix, weight)) - 1 AS topic"
-    )
-    topic_words = F.from_json(F.lit(json.dumps(typical)), "array<string>")[F.col("topic")]
-    return main.select("email_id", "topic", "weight", topic_words.alias("topic_words"))
+    worded = texts.where("size(slots) > 0")
+    rarity = _rarity(worded, found["emails"])
+    centres = _fit(worded.select("slots"), rarity, k, tolerance)
+
+    @F.arrow_udf("topic int, weight double")
+    def nearest(slots: pa.Array) -> pa.Array:
+        return _nearest(slots, rarity, centres)
+
+    assigned = materialize(worded.select("email_id", "words", nearest("slots").alias("fit")).select("*", "fit.*"))
+    typical = F.broadcast(_typical_words(assigned, found["emails"]))
+    named = assigned.join(typical, "topic").select("email_id", "topic", "weight", "topic_words")
+    return named.unionByName(texts.where("size(slots) = 0").select("email_id"), allowMissingColumns=True)
 
 
 def topic_summary(assigned: DataFrame) -> DataFrame:
@@ -58,12 +63,87 @@ def topic_summary(assigned: DataFrame) -> DataFrame:
     return assigned.dropna().groupBy("topic", "topic_words").agg(F.count("*").alias("n_emails"))
 
 
-def _vocabulary(texts: DataFrame, total: int) -> list[str]:
-    """The most widespread words that are neither boilerplate nor rare."""
-    most = max(MAX_WORD_SHARE * total, min(20, total / 2))
-    spread_over = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    usable = spread_over.where(F.col("count").between(max(2, MIN_WORD_SHARE * total), most) & (F.length("word") > 2))
-    stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
-    return [
-        row.word for row in usable.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE) if row.word not in stop_words
-    ]
+def _rarity(texts: DataFrame, total: int) -> np.ndarray:
+    counts = texts.select(F.explode("slots").alias("slot")).groupBy("slot").count().toArrow()
+    rarity = np.zeros(WORD_SLOTS, np.float32)
+    rarity[counts["slot"].to_numpy()] = np.log((total + 1) / counts["count"].to_numpy())
+    return rarity
+
+
+def _fit(texts: DataFrame, rarity: np.ndarray, k: int, tolerance: float) -> np.ndarray:
+    def alone(slots: list[int]) -> np.ndarray:
+        return np.bincount(slots, rarity[slots], WORD_SLOTS)
+
+    themes = [alone(row.slots) for row in texts.orderBy(F.xxhash64("slots")).take(k)]
+    best_fit, most_themes = 0.0, 0
+    while themes:
+        partial_sums = texts.mapInArrow(
+            functools.partial(_add_up, rarity=rarity, centres=_unit(themes)),
+            "cell long, amount double, worst struct<weight: double, slots: array<int>>",
+        )
+        totals = partial_sums.groupBy("cell").agg(F.sum("amount").alias("amount"), F.min("worst").alias("worst"))
+        cells, amounts, worst = totals.toArrow().columns
+        sums = np.bincount(cells.to_numpy(), amounts.to_numpy(), len(themes) * WORD_SLOTS)
+        themes = _merged(sums.reshape(len(themes), -1))
+        fit = sum(map(np.linalg.norm, themes))
+        if fit <= best_fit * (1 + tolerance) and len(themes) <= most_themes:
+            break
+        best_fit, most_themes = max(best_fit, fit), max(most_themes, len(themes))
+        if len(themes) < k:
+            themes.append(alone(worst.drop_null()[0]["slots"].as_py()))
+    return _unit(themes)
+
+
+def _merged(sums: np.ndarray) -> list[np.ndarray]:
+    """The non-empty themes, largest first, each with the smaller ones that point its way."""
+    themes = []
+    for theme in sorted(filter(np.any, sums), key=np.linalg.norm, reverse=True):
+        alike = np.flatnonzero(_unit(themes) @ _unit([theme])[0] > SAME_THEME)
+        if len(alike):
+            themes[alike[0]] += theme
+        else:
+            themes.append(theme)
+    return themes
+
+
+def _unit(themes: list[np.ndarray]) -> np.ndarray:
+    return np.array([theme / np.linalg.norm(theme) for theme in themes], np.float32).reshape(-1, WORD_SLOTS)
+
+
+def _entries(texts: pa.Array, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The (email, slot, value) of the emails' unit vectors."""
+    emails, slots = np.repeat(np.arange(len(texts)), texts.value_lengths()), texts.flatten().to_numpy()
+    return emails, slots, rarity[slots] / np.sqrt(np.bincount(emails, rarity[slots] ** 2))[emails]
+
+
+def _nearest(texts: pa.Array, rarity: np.ndarray, centres: np.ndarray) -> pa.StructArray:
+    emails, slots, values = _entries(texts, rarity)
+    cosines = np.array([np.bincount(emails, values * centre[slots]) for centre in centres])
+    return pa.record_batch({"topic": cosines.argmax(0).astype(np.int32), "weight": cosines.max(0)}).to_struct_array()
+
+
+def _add_up(batches: Iterator[pa.RecordBatch], rarity: np.ndarray, centres: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A task's sum of vectors for each theme, by cell; and in cell 0, its emails that fit worst."""
+    sums, worst = np.zeros(centres.size), []
+    for batch in batches:
+        emails, slots, values = _entries(batch["slots"], rarity)
+        topics, weights = (field.to_numpy() for field in _nearest(batch["slots"], rarity, centres).flatten())
+        sums += np.bincount(topics[emails] * WORD_SLOTS + slots, values * (weights > 0)[emails], centres.size)
+        worst.append({"weight": weights.min(), "slots": batch["slots"][weights.argmin()].as_py()})
+    cells, kind = np.flatnonzero(sums), pa.struct({"weight": pa.float64(), "slots": pa.list_(pa.int32())})
+    yield pa.record_batch({"cell": cells, "amount": sums[cells], "worst": pa.nulls(len(cells), kind)})
+    nothing = np.zeros(len(worst))
+    yield pa.record_batch({"cell": nothing.astype(np.int64), "amount": nothing, "worst": pa.array(worst, kind)})
+
+
+def _typical_words(assigned: DataFrame, total: int) -> DataFrame:
+    """(topic, topic_words): the words that weigh most in each theme."""
+    uses = assigned.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
+    weight = F.col("count") * F.log((total + 1) / F.sum("count").over(Window.partitionBy("word")))
+    return (
+        uses.withColumn("weight", weight)
+        .withColumn("place", F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("weight"), "word")))
+        .where(F.col("place") <= TYPICAL_WORDS)
+        .groupBy("topic")
+        .agg(F.expr("array_join(sort_array(collect_list(struct(place, word))).word, ' ') AS topic_words"))
+    )

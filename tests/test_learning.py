@@ -8,6 +8,8 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from mailframe.graph.network import both_ways
+from mailframe.learning.aliases import link_aliases
 from mailframe.plans import models
 from mailframe.sources.archive import Archive
 from mailframe.sources.snapshots import Snapshot
@@ -176,10 +178,35 @@ def test_topics_separate_planted_themes(spark, tmp_path):
     assert sum(row["n_emails"] for row in stored(spark, tmp_path / "out", "topics")) == 300
 
 
+@pytest.mark.parametrize("sizes", [(250, 250, 250, 250), (600, 200, 185, 15)])
+def test_topics_find_equal_dominant_and_rare_themes(spark, tmp_path, sizes):
+    chance, planted = np.random.default_rng(2), np.repeat(["law", "pump", "cake", "ship"], sizes)
+    bodies = (" ".join(["regards", *(stem + end for end in chance.choice(list("abcdefghijklmnop"), 9))]) for stem in planted)
+    folder = write_tables(tmp_path, {"emails": [stored_email(number, body=body) for number, body in enumerate(bodies)]})
+    for number, _, _, words in tuples_of(models.discover_topics(spark, folder, k=4)):
+        assert all(word.startswith(planted[number]) for word in words.split())
+
+
+def test_planted_identities_are_found_among_namesakes(spark):
+    # These people are made up for the test. Every name has two bearers, with two addresses each.
+    chance, persons, pairs = np.random.default_rng(3), [], set()
+    for person in range(400):
+        first, last = (f"{chr(97 + person // 2 % 20)}ana", f"{chr(97 + person // 40)}berg")
+        friends = chance.choice(range(10_000, 16_000), 6, replace=False)
+        for key, mailbox in ((2 * person, f"{first}.{last}"), (2 * person + 1, f"u{person}")):
+            persons.append((key, f"{first} {last}", f"{mailbox}@d{key}.example"))
+            pairs |= {(key, int(other), 1) for other in [*chance.choice(friends, 4, replace=False), 9999]}
+    links = both_ways(spark.createDataFrame(list(pairs), "src long, dst long, weight long"))
+    found = link_aliases(spark.createDataFrame(persons, "person_id long, display_name string, email string"), links)
+    merged = set(tuples_of(found.where("identity_id != person_id").select("identity_id", "person_id")))
+    right = merged & {(key, key + 1) for key in range(0, 800, 2)}
+    assert len(right) > 0.95 * len(merged) and len(right) > 0.95 * 400
+
+
 def test_aliases_need_more_than_a_name(spark, tmp_path):
     # These people and addresses are made up for the test.
     people = [
-        ("Jane Doe", "jane.doe@work.example", 0, "spelling"),
+        ("Jane Doe", "jane.doe@work.example", 0, "correspondent,spelling"),
         ("DOE Q. JANE", "jane_doe@home.example", 0, "correspondent,spelling"),
         ("Dr Jane Doe", "u17@club.example", 0, "correspondent"),
         ("Jane Doe", "jdoe@other.example", 3, ""),
@@ -187,13 +214,22 @@ def test_aliases_need_more_than_a_name(spark, tmp_path):
         ("Sam Roe", "77@work.example", 4, "mailbox"),
         ("Info", "info@work.example", 6, ""),
         ("Info", "info@other.example", 7, ""),
-        ("CN=Kim Lee Sales", "kim.lee@work.example", 8, "spelling"),
-        ("Kim Lee", "kim.lee@home.example", 8, "spelling"),
+        ("CN=Kim Lee Sales", "kim.lee@work.example", 8, "correspondent,spelling"),
+        ("Kim Lee", "kim.lee@home.example", 8, "correspondent,spelling"),
         ("Front Office", "ann.moss@work.example", 10, ""),
         ("Front Office", "bo.nash@work.example", 11, ""),
+        ("No Reply", "no-reply@bank.example", 12, ""),
+        (None, "no.reply@shop.example", 13, ""),
+        (None, "john.smith@a.example", 14, ""),
+        (None, "john.smith@b.example", 15, ""),
+        ("Al Roy", "kestrel9@a.example", 16, "spelling"),
+        ("Roy, Al", "kestrel9@b.example", 16, "spelling"),
+        ("Eva Ott", "eott@a.example", 18, "correspondent"),
+        ("Eva Ott", "u5@b.example", 18, "correspondent"),
     ]
-    friend, help_desk = 100, 101
-    audiences = {friend: [1, 2, 6, 7, 10, 11], help_desk: [0, 3, *range(1000, 1300)]}
+    friend, colleague, help_desk, crowd = 100, 101, 102, range(1000, 1300)
+    audiences = {friend: [1, 2, 6, 7, 10, 11, 12, 13], colleague: [0, 1], help_desk: [0, 3, 8, 9, *crowd]}
+    audiences |= {busy_person: [18, 19, *crowd] for busy_person in (103, 104, 105)}
     tables = {
         "persons": [{"person_id": key, "display_name": row[0], "email": row[1]} for key, row in enumerate(people)],
         "emails": [stored_email(sender, from_person_id=sender) for sender in audiences],
