@@ -52,11 +52,12 @@ def emails_flat(emails: DataFrame, recipients: DataFrame, persons: DataFrame) ->
     return flat.select(*described, *ADDRESS_COLUMNS).withColumn("sent_utc", utc.iso_text("sent_utc"))
 
 
-def register_views(tables: Warehouse) -> None:
-    """Make the four tables and the flat view readable by SQL under their own names."""
-    flat = emails_flat(tables.emails, tables.email_recipients, tables.persons)
-    for name, rows in {**tables._asdict(), FLAT_VIEW: flat}.items():
+def register_views(tables: Warehouse, flat: bool = True) -> None:
+    """Make the four tables, and the `flat` view, readable by SQL under their own names."""
+    for name, rows in tables._asdict().items():
         rows.createOrReplaceTempView(name)
+    if flat:
+        emails_flat(tables.emails, tables.email_recipients, tables.persons).createOrReplaceTempView(FLAT_VIEW)
 
 
 def run_sql(tables: Warehouse, statement: str, params: Mapping[str, Any] | None = None) -> DataFrame:
@@ -65,5 +66,6 @@ def run_sql(tables: Warehouse, statement: str, params: Mapping[str, Any] | None
     query = re.sub(r"[;\s]+\Z", "", statement)
     # `spark.sql` would carry out a command such as INSERT at once; this raises unless it is a query.
     spark._jsparkSession.sessionState().sqlParser().parseQuery(query)
-    register_views(tables)
+    # Planning the view probes the tables for hot keys, so it is left out if nothing can be naming it.
+    register_views(tables, flat=bool(re.search(f"{FLAT_VIEW}|identifier", query, re.IGNORECASE)))
     return spark.sql(query, args=dict(params or {}))

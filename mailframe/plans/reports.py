@@ -15,6 +15,7 @@ from mailframe.sources.scratch import scratch_location
 from mailframe.sources.snapshots import publish
 
 # Which domains received recent mail on a subject; what `run_sql` runs unless it is given a statement.
+# The salt splits the home domain over tasks, and the test of the year skips the files of earlier ones.
 RECIPIENT_DOMAINS_SQL = """
 SELECT d.domain, r.recipient_type,
        count(DISTINCT f.email_id) AS n_emails,
@@ -22,8 +23,9 @@ SELECT d.domain, r.recipient_type,
        count(DISTINCT f.from_email) AS n_senders
 FROM emails_flat f
 JOIN email_recipients r ON r.email_id = f.email_id
-JOIN domains d ON d.domain_id = r.domain_id
-WHERE lower(f.subject) LIKE :t AND f.sent_utc >= :since
+JOIN (SELECT *, explode(sequence(0, 31)) AS salt FROM domains) d
+  ON d.domain_id = r.domain_id AND d.salt = pmod(hash(r.email_id, r.person_id), 32)
+WHERE lower(f.subject) LIKE :t AND f.sent_utc >= :since AND (f.year >= INT(left(:since, 4)) OR f.year IS NULL)
 GROUP BY d.domain, r.recipient_type
 """
 RECIPIENT_DOMAINS_PARAMS = {"t": "%invoice%", "since": "2023-01-01T00:00:00Z"}

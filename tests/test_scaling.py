@@ -148,6 +148,7 @@ def test_python_runs_at_most_once_and_nothing_is_cross_joined(spark, sample_dir,
 def test_a_filter_on_the_year_skips_other_years_files(spark, sample_dir, tmp_path, plan_of):
     emails = write_warehouse(Archive(spark, sample_dir).warehouse, str(tmp_path)).emails
     assert re.search(r"PartitionFilters: .*year#\d+ = 2023", plan_of(emails.where("year = 2023")))
+    assert re.search(r"PartitionFilters: .*year#\d+ >= 2023", plan_of(reports.run_sql(spark, str(tmp_path))))
 
 
 def test_scratch_tables_use_the_checkpoint_folder_and_leave_the_rest_of_it_alone(spark, tmp_path, monkeypatch):
