@@ -72,19 +72,29 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add or replace `decoded`, the text of `ids` in either form. Null and unknown ids stand for nothing."""
     codec = _codec(encoded, tokenizer_file, Decoder)
 
-    def from_packed(ids: pa.Array) -> pa.Array:
-        data, offsets = buffers(ids)
-        return codec().decode(data.view("<i4"), offsets // ID_BYTES)
-
     def from_lists(ids: pa.Array) -> pa.Array:
         offsets = np.cumsum([0, *ids.value_lengths().fill_null(0).to_numpy()])
         return codec().decode(ids.flatten().fill_null(-1).to_numpy(), offsets)
 
     if encoded.schema["ids"].dataType == T.BinaryType():
-        return encoded.withColumn("decoded", map_bytes(F.coalesce("ids", F.lit(b"")), from_packed, "string"))
+        decoded = map_bytes(F.coalesce("ids", F.lit(b"")), lambda ids: codec().decode_packed(ids), "string")
+        return encoded.withColumn("decoded", decoded)
     return encoded.withColumn("decoded", F.arrow_udf(from_lists, "string")("ids"))
 
 
+def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """`encode` to packed ids and `decode` again, in one Python worker per task instead of two."""
+    codecs = _codec(docs, tokenizer_file, lambda settings: (Encoder(settings), Decoder(settings)))
+
+    def work(texts: pa.Array) -> pa.Array:
+        encoder, decoder = codecs()
+        ids = encoder.encode(texts)
+        return pa.StructArray.from_arrays([ids, decoder.decode_packed(ids)], ["ids", "decoded"])
+
+    both = docs.withColumn("ids", map_bytes(text_or_empty(), work, "ids binary, decoded string"))
+    return both.withColumns({"ids": F.col("ids.ids"), "decoded": F.col("ids.decoded")})
+
+
 class Encoder:
     """The task side of `encode`."""
 
@@ -173,6 +183,11 @@ class Decoder:
         spelled |= {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
         self._spellings = pa.array([spelled.get(token, b"") for token in range(max(spelled) + 1)], pa.binary())
 
+    def decode_packed(self, ids: pa.Array) -> pa.Array:
+        """The text of each binary of ids."""
+        data, offsets = buffers(ids)
+        return self.decode(data.view("<i4"), offsets // ID_BYTES)
+
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The text of each run of ids."""
         unknown = np.flatnonzero((ids < 0) | (ids >= len(self._spellings)))

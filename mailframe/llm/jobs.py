@@ -52,8 +52,7 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
 
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and give its number of tokens and the hashes of both forms."""
-    vocabulary = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
-    return bpe.decode(bpe.encode(_documents(spark, folder), vocabulary, packed=True), vocabulary).select(
+    return bpe.round_trip(_documents(spark, folder), tokenizer_file(WORD_TOKENIZER, tokenizer_dir)).select(
         "doc_id",
         (F.length("ids") / bpe.ID_BYTES).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

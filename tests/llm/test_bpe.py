@@ -42,6 +42,8 @@ def test_odd_rows_match_the_library_and_keep_their_columns(odd_docs, odd_rows, v
     result = bpe.decode(bpe.encode(odd_docs, vocabulary), vocabulary)
     assert result.columns == odd_docs.columns
     assert_rows(result.select("doc_id", "ids", "decoded"), expected)
+    for both in (bpe.round_trip(odd_docs, vocabulary), bpe.decode(bpe.encode(odd_docs, vocabulary, True), vocabulary)):
+        assert_rows(both.select("doc_id", "ids", "decoded"), [row | {"ids": packed(row["ids"])} for row in expected])
 
 
 def test_every_latin_character_and_random_mixtures_match_the_library(vocabulary):
