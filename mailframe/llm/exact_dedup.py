@@ -21,13 +21,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailframe.llm.bit_codes import golomb_decode, golomb_encode
-from mailframe.llm.tasks import open_location, text_or_empty
+from mailframe.llm.mailboxes import among, fetch, post
+from mailframe.llm.tasks import text_or_empty
 from mailframe.operators.joins import lookup
 from mailframe.operators.sizing import shuffle_partitions
 from mailframe.sources.scratch import materialize, scratch_location
@@ -93,18 +92,16 @@ def mark_suspects(docs: DataFrame, false_suspect_rate: float = FALSE_SUSPECT_RAT
     rows = docs.select(F.struct("*").alias("row"), evened_text().alias("evened"))
     sender, fingerprint = F.spark_partition_id(), F.pmod(F.xxhash64("evened"), F.lit(span * owners))
 
-    sent, answered = scratch_location(spark, "fingerprints"), scratch_location(spark, "bitmaps")
+    sent = scratch_location(spark, "fingerprints")
     messages = rows.select(sender, fingerprint).mapInArrow(functools.partial(_send, span=span), _MESSAGE)
     messages.write.parquet(sent, partitionBy="sender")
-    answers = spark.read.schema(_MESSAGE).parquet(sent).groupBy("owner").applyInArrow(_answer, _MESSAGE)
-    answers.repartition("sender").write.parquet(answered, partitionBy="sender")
+    answered = post(spark.read.schema(_MESSAGE).parquet(sent).groupBy("owner").applyInArrow(_answer, _MESSAGE))
 
     @F.arrow_udf("boolean")
     def is_suspect(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         cleared_for = functools.lru_cache(1)(functools.partial(_cleared, sent, answered, span))
         for senders, fingerprints in batches:
-            cleared, values = cleared_for(senders[0].as_py()), fingerprints.to_numpy()
-            yield pa.array(np.searchsorted(cleared, values) == np.searchsorted(cleared, values, "right"))
+            yield pa.array(~among(cleared_for(senders[0].as_py()), fingerprints.to_numpy()))
 
     return rows.withColumn("suspect", is_suspect(sender, fingerprint))
 
@@ -140,19 +137,13 @@ def _answer(messages: pa.Table) -> pa.Table:
 
 def _cleared(sent: str, answered: str, span: int, sender: int) -> np.ndarray:
     """The sorted fingerprints of a sender that their owners saw only once."""
-    bitmaps, cleared = _mailbox(answered, sender), [np.empty(0, np.int64)]
-    for owner, code in sorted(_mailbox(sent, sender).items()):
+    bitmaps, cleared = _by_owner(answered, sender), [np.empty(0, np.int64)]
+    for owner, code in sorted(_by_owner(sent, sender).items()):
         values = golomb_decode(code)
         repeated = np.unpackbits(np.frombuffer(bitmaps[owner], np.uint8), count=len(values))
         cleared.append(values[repeated == 0] + owner * span)
     return np.concatenate(cleared)
 
 
-def _mailbox(location: str, sender: int) -> dict[int, bytes]:
-    system, folder = open_location(f"{location}/sender={sender}")
-    by_owner = {}
-    for entry in system.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
-        if entry.extension == "parquet":
-            with pq.ParquetFile(entry.path, filesystem=system) as file:
-                by_owner |= {row["owner"]: row["data"] for row in file.read(use_threads=False).to_pylist()}
-    return by_owner
+def _by_owner(location: str, sender: int) -> dict[int, bytes]:
+    return {row["owner"]: row["data"] for table in fetch(location, sender) for row in table.to_pylist()}

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailframe.llm.logistic import fit_logistic, logit
+from mailframe.llm.mailboxes import apply_verdicts
 from mailframe.llm.tasks import map_bytes, split_words, text_or_empty
 from mailframe.llm.text_statistics import FEATURES, MAX_TRAINING_ROWS, features, text_counts, training_sample
 from mailframe.operators.joins import lookup
@@ -81,9 +82,9 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows that `classify` keeps, with all their columns. Rows that share an id, or lack one, are judged apart."""
     identity = F.struct("doc_id", F.xxhash64(text_or_empty(), _site_name(host), _site_name(path)).alias("content"))
-    rejected = _posteriors(docs, identity, classifier, host, path).where(F.col("score") < threshold)
-    rows = docs.select(F.struct("*").alias("row"), identity.alias("identity"))
-    return rows.join(materialize(rejected.select("identity")), "identity", "anti").select("row.*")
+    verdicts = _posteriors(docs, identity, classifier, host, path).withColumn("kept", F.col("score") >= threshold)
+    kept, unsettled = apply_verdicts(docs.select(F.struct("*").alias("row"), identity.alias("identity")), verdicts)
+    return kept.unionByName(unsettled.join(verdicts.where("NOT kept"), "identity", "anti")).select("row.*")
 
 
 def pool_by_site(evidence: DataFrame, labelled_log_odds: float) -> DataFrame:
@@ -133,6 +134,7 @@ def _posteriors(
 
     evidence = docs.select(
         identity.alias("identity"),
+        F.spark_partition_id().alias("sender"),
         _site_name(host).alias("host"),
         _site_name(path).alias("path"),
         map_bytes(text_or_empty(), log_odds, "double").alias("log_odds"),

@@ -21,10 +21,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailframe.graph.components import connected_components, smallest_reached
+from mailframe.llm.mailboxes import apply_verdicts
 from mailframe.llm.tasks import map_bytes, text_or_empty
 from mailframe.operators.joins import HotKeys, lookup
 from mailframe.sources.scratch import materialize, materialize_measured
@@ -81,15 +82,16 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group, with all its columns: that with the smallest `doc_id`, null coming last."""
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64(text_or_empty()).alias("text"))
-    printed = materialize(fingerprints(docs.select(identity.alias("identity"), "text"), shingle_words).drop("text"))
-    keepers = _smallest_linked(printed, "identity", max_distance).select("identity")
-    return (
-        docs.select(F.struct("*").alias("row"), identity.alias("identity"))
-        .join(keepers.distinct(), "identity", "semi")
-        .withColumn("copy", F.row_number().over(Window.partitionBy("identity").orderBy("identity")))
-        .where("copy = 1")
-        .select("row.*")
-    )
+    placed = docs.select(identity.alias("identity"), "text", F.spark_partition_id().alias("sender"))
+    printed = materialize(fingerprints(placed, shingle_words).drop("text"))
+    keepers = _smallest_linked(printed, "identity", max_distance)
+    # Repeated rows cannot be told apart where they lie. They get no verdict, and meet in a shuffle instead.
+    single = printed.groupBy("fingerprint", "identity").agg(F.min("sender").alias("sender"), F.count("*").alias("n"))
+    verdicts = lookup(materialize(single.where("n = 1")), keepers.withColumnRenamed("identity", "keeper"), "fingerprint")
+    rows = docs.select(F.struct("*").alias("row"), identity.alias("identity"))
+    kept, unsettled = apply_verdicts(rows, verdicts.withColumn("kept", F.expr("identity = keeper")))
+    others = unsettled.dropDuplicates(["identity"]).join(keepers.select("identity").distinct(), "identity", "semi")
+    return kept.unionByName(others).select("row.*")
 
 
 def spanning_links(
