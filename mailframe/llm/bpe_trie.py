@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import functools
 import math
+import weakref
 from collections.abc import Iterable, Iterator
 
 _REMEMBERED = 1 << 17
@@ -36,8 +37,11 @@ class TrieEncoder:
         self._length = {token: len(spelling) for token, spelling in spellings.items()}
         self._token = {spelling: (token, len(spelling)) for token, spelling in spellings.items()}
         self._beginnings = {spelling[: end + 1] for spelling in self._token for end in range(len(spelling))}
-        self._known_steps = functools.lru_cache(_REMEMBERED)(self._step)
-        self._known_pairs = functools.lru_cache(_REMEMBERED)(self._stay_apart)
+        # Caches of bound methods would form a cycle, and keep a finished job's encoder in a reused worker.
+        self._known_steps, self._known_pairs = (
+            functools.lru_cache(_REMEMBERED)(functools.partial(method, weakref.proxy(self)))
+            for method in (TrieEncoder._step, TrieEncoder._stay_apart)
+        )
 
     def encode(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
         """Each distinct word with its tokens. A prefix that several words share is worked out once."""

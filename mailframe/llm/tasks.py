@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import re
 import uuid
 from collections.abc import Callable, Iterator
@@ -43,6 +44,7 @@ def map_bytes(
         for batch in batches:
             for part in slices(batch, slice_bytes):
                 yield work(batch[part])
+        pa.default_memory_pool().release_unused()
 
     # The mark keeps the optimizer from copying the call into every filter and column that uses its result.
     return F.arrow_udf(apply, returns).asNondeterministic()(values.cast("binary"))
@@ -55,6 +57,7 @@ def once_per_worker[Built](spark: SparkSession, data: bytes, build: Callable[[by
     def built():
         held = shared.value
         if "built" not in held:
+            gc.collect()
             held["built"] = build(held["data"])
         return held["built"]
 
