@@ -46,9 +46,7 @@ _SPECIAL = b"\xff"
 # The last byte but one of every non-ASCII white-space character.
 _WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
 
-_SLICE_BYTES = 8 << 20
-_REMEMBERED_WORDS = 500_000
-_REMEMBERED_WORD_BYTES = 32
+_REMEMBERED_BYTES = 16 << 20
 
 
 def encode(docs: DataFrame, tokenizer_file: str, packed: bool = False) -> DataFrame:
@@ -65,7 +63,7 @@ def encode(docs: DataFrame, tokenizer_file: str, packed: bool = False) -> DataFr
         data, offsets = buffers(ids)
         return pa.ListArray.from_arrays(offsets // ID_BYTES, data.view("<i4"))
 
-    return docs.withColumn("ids", map_bytes(text_or_empty(), work, "binary" if packed else "array<int>", _SLICE_BYTES))
+    return docs.withColumn("ids", map_bytes(text_or_empty(), work, "binary" if packed else "array<int>"))
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -116,8 +114,9 @@ class Encoder:
         self._lower = {"type": "Lowercase"} in _steps(settings["normalizer"], "normalizers")
         without_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
         self._library = tokenizers.Tokenizer.from_str(json.dumps(settings | without_model))
-        self._remembered = {_SPECIAL + name.encode(): _packed([token]) for name, token in self._special.items()}
-        self._remembered[b""] = b""
+        # Arrow arrays take a fifth of the memory that a dictionary of the same words would.
+        self._known_words = pa.array([b"", *(_SPECIAL + name.encode() for name in self._special)])
+        self._known_ids = pa.array([b"", *(_packed([token]) for token in self._special.values())])
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
@@ -132,18 +131,21 @@ class Encoder:
         return _joined(ids_of_runs, runs.indices, np.searchsorted(cuts, offsets))
 
     def _encode_words(self, distinct: pa.Array) -> pa.Array:
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._remembered.get, words))
-        new = {
-            word[:-1].decode("latin-1") + chr(word[-1] + self._end_shift): index
-            for index, word in enumerate(words)
-            if encoded[index] is None
-        }
-        for symbols, ids in self._trie.encode(new):
-            encoded[index := new[symbols]] = _packed(ids)
-            if len(self._remembered) < _REMEMBERED_WORDS and len(symbols) <= _REMEMBERED_WORD_BYTES:
-                self._remembered[words[index]] = encoded[index]
-        return pa.array(encoded, pa.binary())
+        """Encode the words that earlier slices haven't, and remember them while there is room."""
+        asked = pc.index_in(self._known_words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._known_words) + np.arange(len(new))
+
+        words = new.to_numpy(zero_copy_only=False)
+        encoded = dict.fromkeys(word[:-1].decode("latin-1") + chr(word[-1] + self._end_shift) for word in words)
+        for symbols, tokens in self._trie.encode(encoded):
+            encoded[symbols] = _packed(tokens)
+        ids = pa.concat_arrays([self._known_ids, pa.array(encoded.values(), pa.binary())])
+        if ids.nbytes <= _REMEMBERED_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
+        return ids.take(places)
 
     def _words(self, runs: pa.Array) -> pa.ListArray:
         """The normalised words and the special tokens of each run; an empty word stands for nothing.
