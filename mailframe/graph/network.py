@@ -45,9 +45,9 @@ class Graph:
         """(node, degree) for every node with an outgoing edge."""
         return self.edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree"))
 
-    def send(self, state: DataFrame) -> DataFrame:
+    def send(self, state: DataFrame, fits: bool | None = None) -> DataFrame:
         """The edges that leave the nodes of `state`, each with its source's values. Hubs are split over tasks."""
-        return self._by_source.join(state.withColumnRenamed("node", "src"))
+        return self._by_source.join(state.withColumnRenamed("node", "src"), fits)
 
     def with_both_ends(self, state: DataFrame) -> DataFrame:
         """Edges with their source's values, and their target's under names that start with dst_."""

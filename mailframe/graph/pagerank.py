@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailframe.graph.network import Graph
+from mailframe.operators.sizing import fits_broadcast
 from mailframe.sources.scratch import discard, materialize_measured
 
 _STEPS_PER_CHECKPOINT = 8
@@ -32,9 +33,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
     latest = f"x{_STEPS_PER_CHECKPOINT}"
 
     saved = state = graph.edges.where("src = dst").selectExpr("src AS node", "1D AS x0")
+    # Measuring each step would run the steps before it again. None is larger than a row of all values per node.
+    fits = fits_broadcast(state.selectExpr("*", *(f"x0 AS x{step + 1}" for step in steps)))
     for checkpoint in itertools.count():
         for step in steps:
-            state = _step(graph, state, step)
+            state = _step(graph, state, step, fits)
         state, found = materialize_measured(
             state,
             total=F.sum(latest),
@@ -61,11 +64,11 @@ def _flows(weighted: Graph, damping: float) -> Graph:
     return Graph(shares.union(totals.selectExpr("node AS src", "node AS dst", "0D")))
 
 
-def _step(graph: Graph, state: DataFrame, step: int) -> DataFrame:
+def _step(graph: Graph, state: DataFrame, step: int, fits: bool) -> DataFrame:
     """Add the next value as a column. Earlier ones ride along the loops, so the state is read only once."""
     earlier = (F.expr(f"max(IF(src = dst, x{index}, NULL)) AS x{index}") for index in range(step + 1))
     inflow = F.expr(f"1 + sum(share * x{step}) AS x{step + 1}")
-    return graph.send(state).groupBy(F.col("dst").alias("node")).agg(*earlier, inflow)
+    return graph.send(state, fits).groupBy(F.col("dst").alias("node")).agg(*earlier, inflow)
 
 
 def _extrapolated(products: list[float]) -> str:

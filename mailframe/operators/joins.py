@@ -92,9 +92,9 @@ class RepeatedLookup:
         self._facts, self._key, self._hot = facts, key, HotKeys(facts, key)
         self._shuffled_joins = 0
 
-    def join(self, dimension: DataFrame) -> DataFrame:
-        """The facts whose key is in `dimension`, with its columns."""
-        if fits_broadcast(dimension):
+    def join(self, dimension: DataFrame, fits: bool | None = None) -> DataFrame:
+        """The facts whose key is in `dimension`, with its columns. `fits` is its `fits_broadcast`, if known."""
+        if fits_broadcast(dimension) if fits is None else fits:
             return self._facts.join(F.broadcast(dimension), self._key)
         self._shuffled_joins += 1
         facts = self._placed if self._shuffled_joins > 1 else self._hot.deal(self._facts)
