@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from mailframe.operators.numbering import assign_ids
 from mailframe.operators.warehouse import batch_changes, parse_batch, raw_checksum
 from mailframe.schema import Warehouse
-from mailframe.sources.archive import warehouse_in, warehouse_writes
+from mailframe.sources.archive import NUMBERED, warehouse_in, warehouse_writes
 from mailframe.sources.csv_exports import read_messages
 from mailframe.sources.scratch import scratch_scope
 from mailframe.sources.snapshots import Snapshot
@@ -95,10 +95,14 @@ def load_in_chunks(
 
 def stage_batch(raw: DataFrame, snapshot: Snapshot, replace: bool = False) -> tuple[Snapshot, LoadReport]:
     """Write, but don't commit, the state that follows `snapshot` once `raw` is loaded."""
-    stored = None if replace or "emails" not in snapshot.tables else warehouse_in(snapshot)
+    stored = largest_ids = None
+    if not replace and "emails" in snapshot.tables:
+        snapshot = snapshot.tracking(NUMBERED)
+        stored = warehouse_in(snapshot)
+        largest_ids = {name: snapshot.largest(name, column) for name, column in NUMBERED.items()}
     with scratch_scope(snapshot.spark):
         batch = parse_batch(raw)
-        staged = snapshot.stage(warehouse_writes(batch_changes(batch, stored), onto=stored and snapshot))
+        staged = snapshot.stage(warehouse_writes(batch_changes(batch, stored, largest_ids), onto=stored and snapshot))
     report = LoadReport(batch.rows_read, batch.rows_parsed, staged.rows_written("emails"))
     staged = staged.without_notes() if replace else staged
     return staged.with_notes(last_load=dataclasses.asdict(report), last_checksum=batch.checksum), report

@@ -15,11 +15,13 @@ from mailframe.session import concurrently
 ID_COLUMNS = {"message_id": "email_id", "email": "person_id", "domain": "domain_id"}
 
 
-def number_keys(rows: DataFrame, key: str, order: str, stored: DataFrame | None = None) -> DataFrame:
+def number_keys(
+    rows: DataFrame, key: str, order: str, stored: DataFrame | None = None, largest_id: int | None = None
+) -> DataFrame:
     """One row per non-null `key` in `rows`, with its id, its smallest `order`, and whether it `is_new`.
 
-    Keys in the `stored` table keep their ids. The others are numbered on from its largest id, without
-    gaps, in the order in which they first appear.
+    Keys in the `stored` table keep their ids. The others are numbered on from its `largest_id`, without
+    gaps, in the order in which they first appear. The table is scanned for that id unless it is given.
     """
     id_column = ID_COLUMNS[key]
     # A filter on the key itself would be pushed down, and compute a parsed key twice.
@@ -27,7 +29,8 @@ def number_keys(rows: DataFrame, key: str, order: str, stored: DataFrame | None
     if stored is None:
         return assign_ids(seen, id_column, [order]).withColumn("is_new", F.lit(True))
 
-    largest_id = stored.agg(F.max(id_column)).first()[0] or 0
+    if largest_id is None:
+        largest_id = stored.agg(F.max(id_column)).first()[0] or 0
     if not reads_little(stored):
         # When the batch is small, this lets Spark filter the stored table in place instead of shuffling it.
         stored = stored.join(seen, key, "left_semi")

@@ -6,6 +6,7 @@ and bodies take part in a single join on a unique key, so no group of copies eve
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -61,14 +62,20 @@ def parse_batch(raw: DataFrame) -> Batch:
     return Batch(messages, materialize(participants(messages)), read["rows"], parsing["rows"], read["checksum"])
 
 
-def number_batch(batch: Batch, stored: Warehouse | None = None) -> Ids:
-    """Find or assign the id of everything that a batch names."""
+def number_batch(
+    batch: Batch, stored: Warehouse | None = None, largest_ids: Mapping[str, int | None] | None = None
+) -> Ids:
+    """Find or assign the id of everything that a batch names. `largest_ids`, by table, saves scanning for them."""
+
+    def number(rows: DataFrame, key: str, order: str, table: str) -> DataFrame:
+        return number_keys(rows, key, order, stored and getattr(stored, table), (largest_ids or {}).get(table))
+
     return Ids(
         *concurrently(
             batch.messages.sparkSession,
-            lambda: number_keys(batch.messages, "message_id", "ord", stored and stored.emails),
-            lambda: number_keys(batch.mentions, "email", "seq", stored and stored.persons),
-            lambda: number_keys(batch.mentions, "domain", "seq", stored and stored.domains),
+            lambda: number(batch.messages, "message_id", "ord", "emails"),
+            lambda: number(batch.mentions, "email", "seq", "persons"),
+            lambda: number(batch.mentions, "domain", "seq", "domains"),
         )
     )
 
@@ -99,16 +106,24 @@ def build_recipients(batch: Batch, ids: Ids) -> DataFrame:
     return resolved.select(SCHEMAS["email_recipients"].names)
 
 
-def batch_changes(batch: Batch, stored: Warehouse | None = None) -> Warehouse:
+def recipients_of(stored: DataFrame, email_ids: DataFrame) -> DataFrame:
+    """The keys of some emails' stored recipients. Row groups outside the range of their ids are not read."""
+    first, last = email_ids.agg(F.min("email_id"), F.max("email_id")).first()
+    in_range = stored.select(RECIPIENT_KEY).where(F.col("email_id").between(first, last))
+    return in_range if first is None else lookup(in_range, email_ids, "email_id", "semi")
+
+
+def batch_changes(
+    batch: Batch, stored: Warehouse | None = None, largest_ids: Mapping[str, int | None] | None = None
+) -> Warehouse:
     """What a batch does to a warehouse: each table's new rows, and among the persons those `renamed`."""
     ids, offered = concurrently(
-        batch.messages.sparkSession, lambda: number_batch(batch, stored), lambda: best_names(batch.mentions)
+        batch.messages.sparkSession, lambda: number_batch(batch, stored, largest_ids), lambda: best_names(batch.mentions)
     )
     recipients, named = build_recipients(batch, ids), None
     if stored is not None:
         known = ids.emails.where("NOT is_new").select("email_id")
-        nearby = lookup(stored.email_recipients.select(RECIPIENT_KEY), known, "email_id", "semi")
-        recipients = recipients.join(nearby, RECIPIENT_KEY, "left_anti")
+        recipients = recipients.join(recipients_of(stored.email_recipients, known), RECIPIENT_KEY, "left_anti")
         named = lookup(stored.persons, ids.persons.select("email"), "email", "semi")
     persons = merge_persons(named, ids.persons, offered).where("outcome != 'unchanged'")
     return Warehouse(

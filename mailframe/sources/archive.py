@@ -14,6 +14,9 @@ from mailframe.sources.snapshots import Snapshot, Write
 # A merge appends a second row for a person whose name it changes, numbered in this column.
 _REVISION = "_revision"
 
+# The tables whose ids a load hands out.
+NUMBERED = {"persons": "person_id", "domains": "domain_id", "emails": "email_id"}
+
 
 def _table(name: str) -> functools.cached_property[DataFrame]:
     return functools.cached_property(lambda archive: archive.read(name))
@@ -61,9 +64,9 @@ class Archive:
         if source.version and Folder(source.spark, folder).location == Folder(source.spark, source.folder).location:
             return source
         tables = {
-            name: (source.locations(name), source.read(name).schema)
+            name: (source.locations(name), source.read(name).schema, source.tables[name].get("largest", {}))
             if name in source.tables
-            else ([self._plain_location(name)], SCHEMAS[name])
+            else ([self._plain_location(name)], SCHEMAS[name], {})
             for name in Warehouse._fields
         }
         return Snapshot.latest(source.spark, folder).without_notes().adopt(tables).commit()
@@ -87,8 +90,8 @@ def warehouse_writes(tables: Warehouse, onto: Snapshot | None = None) -> dict[st
         revision = F.when(F.col("renamed"), len(onto.locations("persons")))
         persons = tables.persons.select(*persons.columns, revision.alias(_REVISION))
     return {
-        "persons": Write(persons, append),
-        "domains": Write(conform(tables.domains, "domains"), append),
+        "persons": Write(persons, append, tracked=("person_id",)),
+        "domains": Write(conform(tables.domains, "domains"), append, tracked=("domain_id",)),
         "emails": emails_write(tables.emails, append),
         "email_recipients": Write(conform(tables.email_recipients, "email_recipients"), append),
     }
@@ -96,7 +99,8 @@ def warehouse_writes(tables: Warehouse, onto: Snapshot | None = None) -> dict[st
 
 def emails_write(emails: DataFrame, append: bool = False) -> Write:
     """Emails partitioned by year and sorted by time within each file, so filters on either skip data."""
-    return Write(conform(emails, "emails").sortWithinPartitions("year", "sent_utc"), append, partition_by=("year",))
+    in_order = conform(emails, "emails").sortWithinPartitions("year", "sent_utc")
+    return Write(in_order, append, partition_by=("year",), tracked=("email_id",))
 
 
 def write_warehouse(tables: Warehouse, folder: str) -> Warehouse:

@@ -30,13 +30,17 @@ from mailframe.sources.filesystem import Folder
 
 @dataclass(frozen=True)
 class Write:
-    """Rows for one table, and how to store them. They replace the table unless `append` is set."""
+    """Rows for one table, and how to store them. They replace the table unless `append` is set.
+
+    The manifest records the largest value of each `tracked` column, so that nobody has to scan for it.
+    """
 
     rows: DataFrame
     append: bool = False
     partition_by: tuple[str, ...] = ()
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    tracked: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -84,6 +88,22 @@ class Snapshot:
         """How many rows a table's most recent write held."""
         return self.tables[name]["rows_written"]
 
+    def largest(self, name: str, column: str) -> int | None:
+        """The largest value of a tracked column, or None if it has no values."""
+        return self.tables[name]["largest"][column]
+
+    def tracking(self, columns: Mapping[str, str]) -> Snapshot:
+        """This state with the given column of each table tracked. Only those not on record yet are scanned."""
+
+        def measured(name: str) -> Mapping[str, Any]:
+            entry, column = self.tables[name], columns[name]
+            if column in (known := entry.get("largest", {})):
+                return entry
+            return {**entry, "largest": {**known, column: self.read(name).agg(F.max(column)).first()[0]}}
+
+        entries = concurrently(self.spark, *(functools.partial(measured, name) for name in columns))
+        return dataclasses.replace(self, tables={**self.tables, **dict(zip(columns, entries))})
+
     def with_notes(self, **notes: Any) -> Snapshot:
         """This state with further notes."""
         return dataclasses.replace(self, notes={**self.notes, **notes})
@@ -103,15 +123,16 @@ class Snapshot:
         """Add further tables to a staged state."""
         return dataclasses.replace(self, version=self.version - 1).stage(writes)
 
-    def adopt(self, parquet: Mapping[str, tuple[list[str], StructType]]) -> Snapshot:
-        """Stage tables that already exist as Parquet, by (locations, schema), without copying them."""
+    def adopt(self, parquet: Mapping[str, tuple[list[str], StructType, Mapping[str, int | None]]]) -> Snapshot:
+        """Stage existing Parquet tables without copying them, by (locations, schema, known largest values)."""
         adopted = {
             name: {
                 "schema": schema.jsonValue(),
                 "adopted": [Folder(self.spark, location).location for location in locations],
                 "loads": [],
+                "largest": dict(largest),
             }
-            for name, (locations, schema) in parquet.items()
+            for name, (locations, schema, largest) in parquet.items()
         }
         return dataclasses.replace(self, version=self.version + 1, tables={**self.tables, **adopted})
 
@@ -136,10 +157,14 @@ class Snapshot:
 
     def _write(self, name: str, write: Write | DataFrame, load: str) -> dict[str, Any]:
         write = write if isinstance(write, Write) else Write(write)
+        kept = self.tables.get(name, {}) if write.append else {}
+        # Appending can carry a largest value forward only if that of the kept rows is on record.
+        earlier = kept.get("largest", {}) if kept else dict.fromkeys(write.tracked)
+        tracked = [column for column in write.tracked if column in earlier]
+        largest = (F.greatest(F.max(column), F.lit(earlier[column])).alias(column) for column in tracked)
         written = Observation()
-        writer = write.rows.observe(written, F.count("*").alias("rows")).write.options(**write.options)
+        writer = write.rows.observe(written, F.count("*").alias("rows"), *largest).write.options(**write.options)
         writer.save(f"{self.folder}/{name}/{load}", write.format, partitionBy=list(write.partition_by))
-        kept = self.tables.get(name, {}) if write.append else {}
         return {
             "schema": write.rows.schema.jsonValue(),
             "format": write.format,
@@ -147,6 +172,7 @@ class Snapshot:
             "adopted": kept.get("adopted", []),
             "loads": [*kept.get("loads", []), load],
             "rows_written": written.get["rows"],
+            "largest": {column: written.get[column] for column in tracked},
         }
 
 

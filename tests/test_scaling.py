@@ -12,10 +12,11 @@ from mailframe.operators.best_names import best_names
 from mailframe.operators.joins import RepeatedLookup, lookup
 from mailframe.operators.numbering import assign_ids, running_total
 from mailframe.operators.sizing import fits_broadcast, reads_little
+from mailframe.operators.warehouse import recipients_of
 from mailframe.plans import audits, contacts, parsing, reports, searches
 from mailframe.sources import scratch
 from mailframe.sources.archive import Archive, write_warehouse
-from mailframe.sources.snapshots import Snapshot
+from mailframe.sources.snapshots import Snapshot, Write
 from tests import one_by_one
 from tests.support import settings, tuples_of
 
@@ -175,3 +176,26 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     with pytest.raises(FileExistsError):
         slow.commit()
     assert Snapshot.latest(spark, str(tmp_path)).read("t").count() == 2
+
+
+def test_the_largest_id_follows_appends_and_replacements_without_a_scan(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Snapshot, "read")
+    writes = [((0, 0), False, None), ((2**40, 2**40 + 2), True, 2**40 + 1), ((0, 5), True, 2**40 + 1), ((0, 3), False, 2)]
+    for ids, append, largest in writes:
+        Snapshot.latest(spark, str(tmp_path)).publish({"rows": Write(spark.range(*ids), append, tracked=("id",))})
+        assert Snapshot.latest(spark, str(tmp_path)).tracking({"rows": "id"}).largest("rows", "id") == largest
+
+
+def test_the_largest_id_is_measured_again_after_an_untracked_append(spark, tmp_path):
+    snapshot = Snapshot.latest(spark, str(tmp_path))
+    for end, tracked in [(3, ("id",)), (90, ()), (5, ("id",))]:
+        snapshot = snapshot.publish({"rows": Write(spark.range(end), append=True, tracked=tracked)})
+    assert snapshot.tracking({"rows": "id"}).largest("rows", "id") == 89
+
+
+def test_stored_recipients_are_read_only_around_the_known_emails(spark, sample_dir, plan_of):
+    stored, known = Archive(spark, sample_dir).email_recipients, spark.range(20, 60, 3).toDF("email_id")
+    found = recipients_of(stored, known)
+    assert "GreaterThanOrEqual(email_id,20), LessThanOrEqual(email_id,59)" in plan_of(found)
+    assert tuples_of(found) == tuples_of(stored.join(known, "email_id").select(found.columns)) != []
+    assert "Scan parquet" not in plan_of(recipients_of(stored, known.where("email_id < 0")))
