@@ -78,7 +78,9 @@ def _regroup(members: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _move(graph: Graph, state: DataFrame, total_weight: float, seed: int) -> DataFrame:
-    neighbours = graph.send(state.drop("strength")).where("src != dst")
+    # A node that may not move is offered only its own community, so the links to it are never shuffled.
+    may_move = f"pmod(xxhash64(dst, {seed}), 100) < {_MOVING_PERCENT}"
+    neighbours = graph.send(state.drop("strength")).where(f"src != dst AND {may_move}")
     options = (
         neighbours.selectExpr("dst AS node", "community", "weight")
         .union(state.selectExpr("node", "community", "0"))
@@ -88,11 +90,8 @@ def _move(graph: Graph, state: DataFrame, total_weight: float, seed: int) -> Dat
     sizes = state.groupBy("community").agg(F.sum("strength").alias("total"))
     options = lookup(lookup(options, sizes, "community"), state.withColumnRenamed("community", "own"), "node")
     gain = f"pull - strength / {float(total_weight)!r}D * (total - IF(community = own, strength, 0))"
-    return (
-        options.where(f"community = own OR pmod(xxhash64(node, {seed}), 100) < {_MOVING_PERCENT}")
-        .groupBy("node", "strength")
-        .agg(F.expr(f"max_by(community, struct({gain}, community = own, community)) AS community"))
-    )
+    best = F.expr(f"max_by(community, struct({gain}, community = own, community)) AS community")
+    return options.groupBy("node", "strength").agg(best)
 
 
 def _collapse(graph: Graph, state: DataFrame) -> Graph:

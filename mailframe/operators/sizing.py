@@ -1,13 +1,22 @@
-"""Decisions that depend on how much data a frame reads or holds. Only `fits_broadcast` runs a job."""
+"""Decisions that depend on how much data a frame reads or holds. Only `fits_broadcast` may run a job."""
 
 from __future__ import annotations
 
+import math
+
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _SMALL_SHARE_BYTES = 8 << 20
 _FIELD_BYTES = 8
+_ONE_FIELD = T.IntegralType | T.FloatType | T.DoubleType | T.BooleanType | T.DateType | T.TimestampType
+# Steps that give no more rows than they are given, but for the one row of a total.
+_ADDS_NO_ROWS = {"Aggregate", "Deduplicate", "Filter", "Project", "SubqueryAlias", "Union", "Window"}
+# With more files, a job is quicker than reading their footers one by one.
+_MOST_FOOTERS = 16
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -24,13 +33,17 @@ def reads_little(rows: DataFrame) -> bool:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the decoded rows themselves are within `spark.sql.autoBroadcastJoinThreshold`.
 
-    Compression and explodes make file sizes no guide, so a frame that reads little is measured. The
-    measuring stops as soon as the number of rows alone rules it out.
+    Compression and explodes make file sizes no guide. Columns of fixed width are bounded by the row counts that
+    their files state, which spares iterative jobs a pass for every join. Any other frame that reads little is
+    measured, and the measuring stops as soon as the number of rows alone rules it out.
     """
     if not reads_little(rows):
         return False
     limit = _settings(rows.sparkSession).autoBroadcastJoinThreshold()
     fixed = _FIELD_BYTES * (1 + len(rows.columns))
+    if all(isinstance(field.dataType, _ONE_FIELD) for field in rows.schema):
+        if fixed * _most_rows(rows.sparkSession, rows._jdf.queryExecution().analyzed()) <= limit:
+            return True
     width = sum((_variable_bytes(rows[field.name], field.dataType) for field in rows.schema), F.lit(fixed))
     widths = rows.select(width.alias("width")).coalesce(1).limit(min(limit // fixed + 1, 2**31 - 1))
     return (widths.agg(F.sum("width")).collect()[0][0] or 0) <= limit
@@ -59,6 +72,30 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key) if too_few_splits else rows
 
 
+def _most_rows(spark: SparkSession, plan: JavaObject) -> float:
+    """A bound on the rows of a plan; infinite if it joins, explodes or reads anything but Parquet."""
+    step = plan.nodeName()
+    if step == "LogicalRelation" and plan.relation().toString() == "parquet":
+        files = plan.relation().inputFiles()
+        return _stored_rows(spark, list(files)) if len(files) <= _MOST_FOOTERS else math.inf
+    if step not in _ADDS_NO_ROWS:
+        return math.inf
+    inputs = plan.children()
+    return max(1, sum(_most_rows(spark, inputs.apply(index)) for index in range(inputs.size())))
+
+
+def _stored_rows(spark: SparkSession, files: list[str]) -> float:
+    names = ("org.apache.parquet.hadoop.ParquetFileReader", "org.apache.hadoop.fs.Path", "java.net.URI")
+    reader, path, uri = (getattr(spark._jvm, name) for name in names)
+    hadoop = spark._jsc.hadoopConfiguration()
+    row_groups = (reader.readFooter(hadoop, path(uri(file))).getBlocks() for file in files)
+    try:
+        return sum(groups.get(index).getRowCount() for groups in row_groups for index in range(groups.size()))
+    except Py4JJavaError:
+        # Whether a file without a footer is skipped or an error is for the scan to say.
+        return math.inf
+
+
 def _variable_bytes(value: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.ArrayType | T.MapType | T.StructType):
         # No element prints as less than a character, or takes more than a field.

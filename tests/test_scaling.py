@@ -67,6 +67,26 @@ def test_small_files_that_hold_much_are_not_broadcast(spark, facts, plan_of):
         assert "SortMergeJoin LeftOuter" in plan_of(lookup(facts, large, "key", "left"))
 
 
+def test_stored_rows_of_fixed_width_are_sized_without_a_job(spark, dimension, tmp_path):
+    dimension.write.parquet(str(tmp_path / "with space"))
+    both = spark.read.parquet(str(tmp_path / "with space")).union(dimension)
+    scheduler = spark._jsc.sc().dagScheduler()
+    jobs_before = scheduler.numTotalJobs()
+    assert fits_broadcast(both.where("key > 5").groupBy("key").agg(F.sum("value")))
+    assert scheduler.numTotalJobs() == jobs_before
+    (tmp_path / "with space" / "marker").touch()
+    assert fits_broadcast(spark.read.schema(dimension.schema).parquet(str(tmp_path / "with space")))
+
+
+def test_row_counts_never_vouch_for_more_than_is_stored(spark):
+    zeros = scratch.materialize(spark.range(1_000_000).selectExpr("0L AS key"))
+    few = scratch.materialize(zeros.limit(2000))
+    exploded = few.selectExpr("explode(sequence(key, 999)) AS key")
+    for large in (zeros, exploded, few.join(few, "key")):
+        assert reads_little(large) and not fits_broadcast(large)
+    assert fits_broadcast(zeros.distinct())
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_few_facts_filter_a_large_dimension_in_place(spark, dimension, plan_of, how):
     few = spark.range(-2, 3).selectExpr("nullif(id, 0) AS key")
