@@ -75,6 +75,13 @@ def fingerprint_messages(parsed: DataFrame) -> DataFrame:
     return hashed.withColumns({"id_from_body": no_id, "message_id": identity})
 
 
+def identify_messages(parsed: DataFrame) -> DataFrame:
+    """Fill a missing `message_id` as `fingerprint_messages` does, decoding the bodies of only those messages."""
+    no_id = F.col("message_id") == ""
+    body = headers.body_text(F.when(no_id, F.col("message")), F.when(no_id, F.col("header_block")))
+    return parsed.withColumn("message_id", F.when(no_id, F.sha2(body, 256)).otherwise(F.col("message_id")))
+
+
 def parse_fully(raw: DataFrame) -> DataFrame:
     """Headers, date, body and identity of every usable row."""
     return fingerprint_messages(normalize_dates(parse_messages(raw)))

@@ -94,7 +94,7 @@ def build_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap-free email_id that each raw message id would get, in order of first arrival."""
     raw = spread(Archive(spark, data_dir).raw_messages, "ord")
-    numbered = dimensions.number_keys(messages.fingerprint_messages(messages.parse_messages(raw)), "message_id", "ord")
+    numbered = dimensions.number_keys(messages.identify_messages(messages.parse_messages(raw)), "message_id", "ord")
     return numbered.selectExpr("email_id", "message_id", "ord AS first_ord")
 
 

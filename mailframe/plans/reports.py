@@ -90,8 +90,9 @@ def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct emails per UTC day straight from raw messages, for a first look without loading them."""
-    parsed = messages.parse_fully(spread(Archive(spark, data_dir).raw_messages, "ord"))
-    return volume.daily_volume(quality.first_copies(parsed, "sent_utc"))
+    parsed = messages.parse_messages(spread(Archive(spark, data_dir).raw_messages, "ord"))
+    identified = messages.identify_messages(messages.normalize_dates(parsed))
+    return volume.daily_volume(quality.first_copies(identified, "sent_utc"))
 
 
 def daily_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
