@@ -6,8 +6,8 @@
 3. The partitions are scanned again, and each reads its own answers from the shared checkpoint folder. Rows
    that were cleared are unique. The others are suspects, and are shuffled and compared byte by byte.
 
-Messages and answers are written tables, so any task can be run again. Should a row turn up in another
-partition on the second scan, it is merely not cleared: the result never rests on the partitioning or on a hash.
+Messages and answers are written tables, so any task can be run again. A row that turns up in another partition
+on the second scan gets the same answer there: the result never rests on the partitioning or on a hash.
 
 Texts are equal if they are identical once each run of ASCII white space is one space; null is empty. Of
 equal texts the smallest `doc_id` stays. A null id comes last, and of rows that tie exactly one stays.
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailframe.llm.bit_codes import golomb_decode, golomb_encode
-from mailframe.llm.mailboxes import among, fetch, post
+from mailframe.llm.mailboxes import Answers, fetch, post, with_answer
 from mailframe.llm.tasks import text_or_empty
 from mailframe.operators.joins import lookup
 from mailframe.operators.sizing import shuffle_partitions
@@ -96,14 +96,8 @@ def mark_suspects(docs: DataFrame, false_suspect_rate: float = FALSE_SUSPECT_RAT
     messages = rows.select(sender, fingerprint).mapInArrow(functools.partial(_send, span=span), _MESSAGE)
     messages.write.parquet(sent, partitionBy="sender")
     answered = post(spark.read.schema(_MESSAGE).parquet(sent).groupBy("owner").applyInArrow(_answer, _MESSAGE))
-
-    @F.arrow_udf("boolean")
-    def is_suspect(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        cleared_for = functools.lru_cache(1)(functools.partial(_cleared, sent, answered, span))
-        for senders, fingerprints in batches:
-            yield pa.array(~among(cleared_for(senders[0].as_py()), fingerprints.to_numpy()))
-
-    return rows.withColumn("suspect", is_suspect(sender, fingerprint))
+    read = functools.partial(_repeated_and_single, sent, answered, span)
+    return with_answer(rows, "suspect", fingerprint, answered, read).fillna(True, "suspect")
 
 
 def evened_text() -> Column:
@@ -135,14 +129,15 @@ def _answer(messages: pa.Table) -> pa.Table:
     return messages.select(["sender", "owner"]).append_column("data", bitmaps)
 
 
-def _cleared(sent: str, answered: str, span: int, sender: int) -> np.ndarray:
-    """The sorted fingerprints of a sender that their owners saw only once."""
-    bitmaps, cleared = _by_owner(answered, sender), [np.empty(0, np.int64)]
+def _repeated_and_single(sent: str, answered: str, span: int, sender: int) -> Answers:
+    """The sorted fingerprints of a sender that their owners saw more than once, and those they saw only once."""
+    bitmaps, repeated, single = _by_owner(answered, sender), [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for owner, code in sorted(_by_owner(sent, sender).items()):
-        values = golomb_decode(code)
-        repeated = np.unpackbits(np.frombuffer(bitmaps[owner], np.uint8), count=len(values))
-        cleared.append(values[repeated == 0] + owner * span)
-    return np.concatenate(cleared)
+        values = golomb_decode(code) + owner * span
+        flags = np.unpackbits(np.frombuffer(bitmaps[owner], np.uint8), count=len(values)).view(bool)
+        repeated.append(values[flags])
+        single.append(values[~flags])
+    return np.concatenate(repeated), np.concatenate(single)
 
 
 def _by_owner(location: str, sender: int) -> dict[int, bytes]:

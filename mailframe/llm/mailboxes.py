@@ -1,24 +1,31 @@
 """Taking answers to the partitions that hold the texts, instead of shuffling the texts to the answers.
 
 A first scan notes each row's partition as its `sender`. Answers are written to the shared checkpoint folder,
-one subfolder per sender, and a task of the second scan reads only its own.
+one subfolder per sender, and a task of a later scan reads only its own.
+
+Spark cuts files by the number of cores, so after the loss of an executor a row may turn up in another partition,
+even between two stages of one query. Its answer is then sought among the other senders'. That is slower, but
+every scan gives a row the same answer, so filters that take opposite answers neither lose nor repeat it.
 """
 
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailframe.llm.tasks import open_location
 from mailframe.sources.scratch import scratch_location
 
+# A sender's sorted keys that were answered with yes, and those answered with no.
+Answers = tuple[np.ndarray, np.ndarray]
+
 
 def post(answers: DataFrame) -> str:
     """Store rows by their `sender`, and return the location."""
@@ -36,33 +43,58 @@ def fetch(location: str, sender: int) -> Iterator[pa.Table]:
                 yield file.read(use_threads=False)
 
 
-def among(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Which values occur in a sorted array."""
-    return np.searchsorted(ascending, values) < np.searchsorted(ascending, values, "right")
+def with_answer(rows: DataFrame, name: str, key: Column, location: str, read: Callable[[int], Answers]) -> DataFrame:
+    """Add the posted answer to a bigint `key`, given how to `read` a sender's; null if it is both or is missing."""
+
+    @F.arrow_udf("boolean")
+    def answer(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        answers_of = functools.lru_cache(1)(read)
+        for senders, keys in batches:
+            yield _first_answers(keys.to_numpy(), map(answers_of, _nearest_first(location, senders[0].as_py())))
+
+    # As an argument of the call, the partition's id would be its task's, which differs under a union or a coalesce.
+    placed = rows.withColumn(name, F.spark_partition_id())
+    return placed.withColumn(name, answer.asNondeterministic()(name, key))
 
 
 def apply_verdicts(rows: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The `rows` that `verdicts` (sender, identity, kept) keep, by their `identity`; and those left unsettled.
 
-    Nothing of `rows` is shuffled. A row is unsettled if its partition has no single verdict on it, as when the
-    two scans are split differently, and the caller must decide on it by a join.
+    Nothing of `rows` is shuffled. A row is unsettled if its verdict is null or its verdicts conflict, and the
+    caller must decide on it by a join. So is one without any, but only after a search of all senders.
     """
     location = post(verdicts.select("sender", F.xxhash64("identity").alias("key"), "kept"))
 
-    def keys_of(sender: int) -> list[np.ndarray]:
-        own = pa.concat_tables(
+    def read(sender: int) -> Answers:
+        keys, kept = pa.concat_tables(
             [pa.schema({"key": pa.int64(), "kept": pa.bool_()}).empty_table(), *fetch(location, sender)],
             promote_options="default",
-        )
-        keys, kept = (column.to_numpy() for column in own.columns)
-        return [np.sort(keys[kept]), np.sort(keys[~kept])]
+        ).columns
+        keys = keys.to_numpy()
+        return np.sort(keys[kept.fill_null(True).to_numpy()]), np.sort(keys[~kept.fill_null(False).to_numpy()])
 
-    @F.arrow_udf("boolean")
-    def is_kept(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        keys_for = functools.lru_cache(1)(keys_of)
-        for senders, keys in batches:
-            kept, dropped = (among(known, keys.to_numpy()) for known in keys_for(senders[0].as_py()))
-            yield pa.array(kept, mask=kept == dropped)
-
-    judged = rows.withColumn("kept", is_kept(F.spark_partition_id(), F.xxhash64("identity")))
+    judged = with_answer(rows, "kept", F.xxhash64("identity"), location, read)
     return judged.where("kept").drop("kept"), judged.where("kept IS NULL").drop("kept")
+
+
+def _nearest_first(location: str, own: int) -> Iterator[int]:
+    """The senders, beginning with `own`. The others are listed only if they are asked for."""
+    yield own
+    system, folder = open_location(location)
+    names = (entry.base_name for entry in system.get_file_info(fs.FileSelector(folder)))
+    others = {int(name.removeprefix("sender=")) for name in names if name.startswith("sender=")} - {own}
+    yield from sorted(others, key=lambda sender: abs(sender - own))
+
+
+def _first_answers(keys: np.ndarray, senders: Iterator[Answers]) -> pa.Array:
+    found, sought = np.zeros((2, len(keys)), bool), np.arange(len(keys))
+    for answers in senders:
+        found[:, sought] = [_among(known, keys[sought]) for known in answers]
+        if not len(sought := np.flatnonzero(~found.any(axis=0))):
+            break
+    yes, no = found
+    return pa.array(yes, mask=yes == no)
+
+
+def _among(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return np.searchsorted(ascending, values) < np.searchsorted(ascending, values, "right")

@@ -85,11 +85,17 @@ def drop_near_duplicates(
     placed = docs.select(identity.alias("identity"), "text", F.spark_partition_id().alias("sender"))
     printed = materialize(fingerprints(placed, shingle_words).drop("text"))
     keepers = _smallest_linked(printed, "identity", max_distance)
-    # Repeated rows cannot be told apart where they lie. They get no verdict, and meet in a shuffle instead.
-    single = printed.groupBy("fingerprint", "identity").agg(F.min("sender").alias("sender"), F.count("*").alias("n"))
-    verdicts = lookup(materialize(single.where("n = 1")), keepers.withColumnRenamed("identity", "keeper"), "fingerprint")
-    rows = docs.select(F.struct("*").alias("row"), identity.alias("identity"))
-    kept, unsettled = apply_verdicts(rows, verdicts.withColumn("kept", F.expr("identity = keeper")))
+    counted, found = materialize_measured(
+        printed.groupBy("fingerprint", "identity").agg(F.min("sender").alias("sender"), F.count("*").alias("n")),
+        repeated=F.count_if(F.col("n") > 1),
+    )
+    single = lookup(counted.where("n = 1"), keepers.withColumnRenamed("identity", "keeper"), "fingerprint")
+    verdicts = single.selectExpr("sender", "identity", "identity = keeper AS kept")
+    if found["repeated"]:
+        # Repeated rows cannot be told apart where they lie. They get a null verdict, and meet in a shuffle instead.
+        repeated = printed.distinct().join(counted.where("n > 1"), "identity", "semi")
+        verdicts = verdicts.union(repeated.selectExpr("sender", "identity", "NULL"))
+    kept, unsettled = apply_verdicts(docs.select(F.struct("*").alias("row"), identity.alias("identity")), verdicts)
     others = unsettled.dropDuplicates(["identity"]).join(keepers.select("identity").distinct(), "identity", "semi")
     return kept.unionByName(others).select("row.*")
 

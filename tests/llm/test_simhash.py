@@ -84,11 +84,12 @@ def test_shingles_run_on_across_windows(monkeypatch):
         assert simhash._fingerprint(text.encode(), 3) % 2**64 == fingerprint_of(text)
 
 
-def test_texts_stay_in_place_unless_the_second_scan_is_split_differently(spark):
+def test_texts_stay_in_place_even_if_the_second_scan_is_split_differently(spark):
     docs = materialize(spark.range(0, 600, 1, 6).selectExpr("id AS doc_id", "hex(id % 400) AS text"))
     rows = docs.selectExpr("doc_id AS identity", "spark_partition_id() AS sender", "doc_id < 400 AS kept")
     kept, unsettled = apply_verdicts(rows.select("identity"), rows)
     assert (kept.count(), unsettled.count()) == (400, 0)
     survivors = simhash.drop_near_duplicates(docs)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        assert unsettled.count() and tuples_of(survivors.select("doc_id")) == [(doc_id,) for doc_id in range(400)]
+        assert (kept.count(), unsettled.count()) == (400, 0)
+        assert tuples_of(survivors.select("doc_id")) == [(doc_id,) for doc_id in range(400)]
