@@ -67,10 +67,19 @@ def _apply(decode: Callable[[str], Any], result: pa.DataType, text: Column) -> C
     return F.arrow_udf(decode_batch, from_arrow_type(result))(text)
 
 
+class _BodyPart(email.message.Message):
+    """Only message/rfc822 encloses a message. The parser would also take bounces, receipts and fragments apart."""
+
+    def get_content_type(self) -> str:
+        declared = email.message.Message.get_content_type(self)
+        is_opaque = declared.startswith("message/") and declared != "message/rfc822"
+        return "application/octet-stream" if is_opaque else declared
+
+
 def _mime_body(text: str) -> str:
     # Hostile mail raises anything from a codec error to RecursionError, and must not stop a load.
     try:
-        part = _body_part(email.message_from_string(text))
+        part = _body_part(email.message_from_string(text, _BodyPart))
         return "" if part is None else _part_text(part)
     except Exception:
         return ""

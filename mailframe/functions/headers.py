@@ -18,7 +18,8 @@ _FOLDED_VALUE = rf"[ \t]*+((?>{_REST}{_BREAK}(?=[ \t]))*+{_REST})"
 # Such a line is no envelope at the end of the headers, but the first line of the body.
 _CLOSING_FROM_LINE = rf"(From (?<=[\r\n]From ){_REST}{_BREAK}?+){_BREAK}?\z"
 _NESTED_BODY = r"content-type:\s*(?:multipart|message)/"
-_STRUCTURED_BODY = rf"(?:{_NESTED_BODY}|content-transfer-encoding:\s*(?:{'|'.join(decoding.TRANSFER_ENCODINGS)}))"
+_CONTAINER = r"content-type:\s*(?:multipart/|message/rfc822)"
+_STRUCTURED_BODY = rf"(?:{_CONTAINER}|content-transfer-encoding:\s*(?:{'|'.join(decoding.TRANSFER_ENCODINGS)}))"
 _MESSAGE_ID = "<[^<>]++>"
 
 

@@ -103,6 +103,36 @@ def test_bodies(check):
     check(parsed("body"), cases, "message")
 
 
+@pytest.mark.parametrize(
+    "kind",
+    [
+        "message/delivery-status",
+        "Message/Disposition-Notification",
+        'message/partial; id="x"; number=1',
+        "message/external-body; access-type=URL",
+        "message/feedback-report",
+        "message/global",
+        "message/rfc822-headers",
+        "text/rfc822-headers",
+        "application/json",
+    ],
+)
+def test_every_single_part_type_gives_its_whole_body(check, kind):
+    head, report = f"Content-Type: {kind}\n", "Reporting-MTA: dns; é.example\n\nAction: failed\r\n Status: 5.1.1\n\nrest\n"
+    cases = {
+        f"{head}\n{report}": report,
+        f"{head}\n\n{report}": f"\n{report}",
+        head: "",
+        f"{head}Content-Transfer-Encoding: base64\n\nQTogYgoKYw==": "A: b\n\nc",
+        f"{head}Content-Transfer-Encoding: quoted-printable\n\nA: =C3=A9\n\nb=\nc": "A: é\n\nbc",
+        multipart(f"{head}\n{report}"): report,
+        multipart("Content-Type: text/html\n\n<p>hi</p>", f"{head}\n{report}"): "<p>hi</p>",
+        multipart(f"{head}\n{report}", "\nplain"): "plain",
+        f"Content-Type: message/rfc822\n\n{head}\n{report}": report,
+    }
+    check(parsed("body"), cases, "message")
+
+
 def test_random_messages_split_like_the_standard_library(check):
     pieces = ["Subject:", "subject: ", "To:", "X-y:", "a", " ", "\t", "\n", "\n", "\r\n", "é", "b c:", "\r", "From ", ":"]
     texts = {f"Cc: x\n{text}" for text in random_texts(pieces, longest=12)}
