@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailframe.operators.joins import lookup
@@ -18,9 +18,7 @@ def expired_rows(tables: Warehouse, cutoff: datetime.datetime, hold_word: str) -
     An email expires if it is dated before `cutoff` and has `hold_word` in neither subject nor body, in any
     case. A person or domain goes if expired mail names it and no other mail does.
     """
-    word = F.lower(F.lit(hold_word))
-    on_hold = F.lower("subject").contains(word) | F.lower("body").contains(word)
-    old = tables.emails.where((F.col("sent_utc") < cutoff) & ~on_hold)
+    old = tables.emails.where(_has_expired(cutoff, hold_word))
     expired = materialize(old.selectExpr("email_id", "true AS expired"))
 
     def names(rows: DataFrame, person: str, domain: str, recipient_rows: int) -> DataFrame:
@@ -47,8 +45,8 @@ def expired_rows(tables: Warehouse, cutoff: datetime.datetime, hold_word: str) -
     )
 
 
-def purged(tables: Warehouse, removed: DataFrame) -> Warehouse:
-    """The tables without their `expired_rows`."""
+def purged(tables: Warehouse, removed: DataFrame, cutoff: datetime.datetime, hold_word: str) -> Warehouse:
+    """The tables without their `expired_rows`. An email expires by its own values, so no body is shuffled."""
 
     def without(rows: DataFrame, table_name: str, key: str) -> DataFrame:
         gone = removed.where(F.col("table_name") == table_name).select(F.col("removed_id").alias(key))
@@ -57,6 +55,11 @@ def purged(tables: Warehouse, removed: DataFrame) -> Warehouse:
     return Warehouse(
         without(tables.persons, "persons", "person_id"),
         without(tables.domains, "domains", "domain_id"),
-        without(tables.emails, "emails", "email_id"),
+        tables.emails.where(~_has_expired(cutoff, hold_word).eqNullSafe(True)),
         without(tables.email_recipients, "emails", "email_id"),
     )
+
+
+def _has_expired(cutoff: datetime.datetime, hold_word: str) -> Column:
+    word = F.lower(F.lit(hold_word))
+    return (F.col("sent_utc") < cutoff) & ~(F.lower("subject").contains(word) | F.lower("body").contains(word))

@@ -171,7 +171,8 @@ def purge_expired_mail(
     tables, moment = Archive(spark, data_dir).warehouse, datetime.datetime.fromisoformat(cutoff)
     moment = moment if moment.tzinfo else moment.replace(tzinfo=datetime.UTC)
     removed = materialize(retention.expired_rows(tables, moment, hold_word))
-    write_warehouse(retention.purged(tables, removed), output_dir or scratch_location(spark, "warehouse"))
+    remaining = retention.purged(tables, removed, moment, hold_word)
+    write_warehouse(remaining, output_dir or scratch_location(spark, "warehouse"))
     return removed
 
 

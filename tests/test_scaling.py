@@ -1,5 +1,6 @@
 """What keeps jobs working on large, skewed data: balanced joins, distributed numbering and lean plans."""
 
+import datetime
 import itertools
 import random
 import re
@@ -8,6 +9,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from mailframe.operators import retention
 from mailframe.operators.best_names import best_names
 from mailframe.operators.joins import RepeatedLookup, lookup
 from mailframe.operators.numbering import assign_ids, running_total
@@ -172,6 +174,12 @@ def test_a_filter_on_the_year_skips_other_years_files(spark, sample_dir, tmp_pat
     assert re.search(r"PartitionFilters: .*year#\d+ >= 2023", plan_of(reports.run_sql(spark, str(tmp_path))))
 
 
+def test_a_purge_shuffles_no_email(spark, sample_dir, as_if_large, plan_of):
+    tables, rule = Archive(spark, sample_dir).warehouse, (datetime.datetime(2022, 7, 1, tzinfo=datetime.UTC), "contract")
+    removed = scratch.materialize(retention.expired_rows(tables, *rule))
+    assert "Exchange" not in plan_of(retention.purged(tables, removed, *rule).emails)
+
+
 def test_scratch_tables_use_the_checkpoint_folder_and_leave_the_rest_of_it_alone(spark, tmp_path, monkeypatch):
     (tmp_path / "someone else's").touch()
     monkeypatch.setattr(scratch, "_shared_root", lambda _: str(tmp_path))
