@@ -2,6 +2,10 @@
 
 Every connected component has pivots of its own, and one with no more nodes than pivots is exact. All pivots
 are searched together, so the number of passes follows the network's diameter and the work is linear in its links.
+
+A few outliers can be the ends of most long paths, and an even sample would miss them. So a first search, from each
+component's best connected node, bounds how much any node can add to the sum of all scores. Nodes with like bounds
+form a stratum, which gets as many pivots as that sum needs, up to all its nodes.
 """
 
 from __future__ import annotations
@@ -21,9 +25,13 @@ from mailframe.operators.sizing import spread
 from mailframe.sources.scratch import discard, materialize, materialize_measured, together
 
 MAX_ERROR = 0.05
+MAX_SUM_ERROR = 0.15
 
 # A row's `amounts` are one node's values for a band of this many pivots, with 0 where one doesn't apply.
 _BAND = 32
+# A band's number is its stratum's level times this, plus its place within the stratum.
+_BANDS_PER_LEVEL = 1 << 48
+_STRATUM = ["component_id", "level"]
 
 
 def pivots_for(max_error: float) -> int:
@@ -34,55 +42,95 @@ def pivots_for(max_error: float) -> int:
     return math.floor((1.96 * 0.5 / max_error) ** 2)
 
 
-def betweenness(links: DataFrame, max_error: float = MAX_ERROR) -> DataFrame:
+def pivots_for_sum(max_sum_error: float) -> float:
+    """The pivots that keep the sum of all scores within a share of it, at three standard deviations.
+
+    A stratum needs this many for each time that its bounds add up to M, the number of pairs that are connected but
+    not linked. Each such pair adds at least 1 to the sum S, so the variance is at most M (S - M) 4 (error / 3) ** 2,
+    and M (S - M) is never above a quarter of S squared.
+    """
+    return (3 * 0.5 / max_sum_error) ** 2
+
+
+def betweenness(links: DataFrame, max_error: float = MAX_ERROR, max_sum_error: float = MAX_SUM_ERROR) -> DataFrame:
     """(node, betweenness) for undirected `links`: the share of others' shortest paths through each node."""
     graph = Graph(spread(links.select("src", "dst"), "dst"))
-    pivots = F.least("component_size", F.lit(pivots_for(max_error)))
-    nodes, found = materialize_measured(_lined_up(graph).withColumn("pivots", pivots), count=F.count("*"))
-    # A component's positions are consecutive, so this takes its pivots at even steps and numbers them from 0.
-    chosen = (
-        nodes.withColumn("mark", F.expr("position % component_size * pivots"))
-        .where("component_size > 2 AND mark % component_size < pivots")
-        .selectExpr("node", "mark DIV component_size AS pivot")
-    )
-    only_itself = f"transform(sequence(0, {_BAND - 1}), slot -> DOUBLE(slot = pivot % {_BAND}))"
-    layers = _count_paths(graph, chosen.selectExpr("node", f"pivot DIV {_BAND} AS band", f"{only_itself} AS amounts"))
-    if len(layers) < 3:
+    nodes, found = materialize_measured(_described(graph), count=F.count("*"), unlinked=F.sum("strangers"))
+    if not found["unlinked"]:
         return nodes.selectExpr("node", "0D AS betweenness")
 
-    shares = together(list(_dependencies(graph, layers[1:]))).groupBy("node").agg(F.sum("dependency").alias("share"))
+    per_bound = pivots_for_sum(max_sum_error) / found["unlinked"]
+    nodes = _in_strata(_with_bounds(graph, nodes), pivots_for(max_error), per_bound)
+    # A stratum's positions are consecutive, so this takes its pivots at even steps and numbers them from 0.
+    chosen = (
+        nodes.withColumn("mark", F.expr("CAST(position % size AS DECIMAL(19)) * pivots"))
+        .where("mark % size < pivots")
+        .selectExpr("node", "level", "mark DIV size AS pivot")
+    )
+    band = f"level * {_BANDS_PER_LEVEL} + pivot DIV {_BAND} AS band"
+    only_itself = f"transform(sequence(0, {_BAND - 1}), slot -> DOUBLE(slot = pivot % {_BAND})) AS amounts"
+    layers = _count_paths(graph, chosen.selectExpr("node", band, only_itself), _BAND)
+
+    level = F.expr(f"band DIV {_BANDS_PER_LEVEL} AS level")
+    shares = together(list(_dependencies(graph, layers))).groupBy("node", level).agg(F.sum("dependency").alias("share"))
+    weights = nodes.selectExpr("component_id", "level", "try_divide(size, pivots) AS weight").distinct()
+    weighted = lookup(nodes.select("node", "component_id").join(shares, "node", "left"), weights, _STRATUM, "left")
     pairs = float((found["count"] - 1) * (found["count"] - 2))
-    estimate = F.round(F.expr("coalesce(share, 0) * component_size / pivots") / pairs, 15)
-    return nodes.join(shares, "node", "left").select("node", F.least(estimate, F.lit(1.0)).alias("betweenness"))
-
+    estimate = F.round(F.expr("coalesce(sum(share * weight), 0)") / pairs, 15)
+    return weighted.groupBy("node").agg(F.least(estimate, F.lit(1.0)).alias("betweenness"))
 
-def _lined_up(graph: Graph) -> DataFrame:
-    """Nodes with their `component_size`, and a `position` that groups them by component and largest neighbour.
 
-    Evenly spaced pivots then cover each hub's surroundings in proportion, which halves the error.
-    """
-    described = (
+def _described(graph: Graph) -> DataFrame:
+    """Nodes with their component, degree and largest neighbour, and the `strangers` that they reach only indirectly."""
+    return (
         graph.send(graph.degrees())
         .groupBy(F.col("dst").alias("node"))
         .agg(F.expr("max(struct(degree, src)) AS hub"), F.count("*").alias("degree"))
         .join(connected_components(graph.edges), "node")
+        .withColumn("strangers", F.expr("DOUBLE(component_size - 1 - degree)"))
     )
-    order = ["component_id", "hub", "degree", F.xxhash64("node"), "node"]
-    return assign_ids(described, "position", order, start=0).select("node", "component_size", "position")
 
 
-def _count_paths(graph: Graph, start: DataFrame) -> list[DataFrame]:
-    """For each distance from the pivots, the number of shortest paths to the nodes that lie there."""
-    layers = [start]
+def _with_bounds(graph: Graph, nodes: DataFrame) -> DataFrame:
+    """Add a `bound` on the total number of go-betweens on a node's ways to all its strangers.
+
+    By way of the root, two nodes at depths a and b have a + b - 1 of them, which is (a + 1) + (b - 2).
+    """
+    roots = nodes.groupBy("component_id").agg(F.expr("max(struct(degree, node)).node AS node"))
+    layers = _count_paths(graph, roots.selectExpr("node", "0L AS band", "array(1D) AS amounts"), 1)
+    placed = materialize(nodes.join(together(layers).select("node", "depth"), "node", "left").fillna(0, "depth"))
+    discard(*layers)
+    far_out = placed.groupBy("component_id").agg(F.expr("sum(greatest(depth - 2, 0D)) AS far_out"))
+    return lookup(placed, far_out, "component_id").withColumn("bound", F.expr("strangers * (depth + 1) + far_out"))
+
+
+def _in_strata(nodes: DataFrame, per_component: int, per_bound: float) -> DataFrame:
+    """Nodes with their stratum's `level`, `size` and `pivots`, and a `position` that groups them by largest neighbour.
+
+    Evenly spaced pivots then cover each hub's surroundings in proportion, which halves the error.
+    """
+    sampled = F.col("component_size") > per_component
+    nodes = nodes.withColumn("level", F.when(sampled, F.floor(F.log2(F.col("bound") + 1))).otherwise(0))
+    size, bound = F.count("*"), F.max("bound")
+    share = F.least(F.greatest(per_component / F.max("component_size"), per_bound * bound), F.signum(bound))
+    strata = materialize(nodes.groupBy(_STRATUM).agg(size.alias("size"), F.ceil(size * share).alias("pivots")))
+    order = [*_STRATUM, "hub", "degree", F.xxhash64("node"), "node"]
+    lined_up = assign_ids(lookup(nodes, strata, _STRATUM), "position", order, start=0)
+    return lined_up.select("node", *_STRATUM, "size", "pivots", "position")
+
+
+def _count_paths(graph: Graph, start: DataFrame, width: int) -> list[DataFrame]:
+    """For each `depth` from 1, the number of shortest paths from the pivots to the nodes that lie there."""
+    layers = [start.withColumn("depth", F.lit(0))]
     while True:
         # On undirected links, whatever was reached before lies in one of the last two layers.
         blocked = functools.reduce(DataFrame.union, layers[-2:]).selectExpr(
             "node", "band", "transform(amounts, paths -> IF(paths > 0, DOUBLE('-Infinity'), 0))"
         )
-        reached = _added_up(_passed_on(graph, layers[-1]).union(blocked)).where("array_max(amounts) > 0")
-        layer, found = materialize_measured(reached, rows=F.count("*"))
+        reached = _added_up(_passed_on(graph, layers[-1]).union(blocked), width).where("array_max(amounts) > 0")
+        layer, found = materialize_measured(reached.withColumn("depth", F.lit(len(layers))), rows=F.count("*"))
         if not found["rows"]:
-            return layers
+            return layers[1:]
         layers.append(layer)
 
 
@@ -94,7 +142,7 @@ def _dependencies(graph: Graph, layers: list[DataFrame]) -> Iterator[DataFrame]:
     *inner, outermost = layers
     per_path = outermost.withColumn("amounts", F.expr("transform(amounts, paths -> IF(paths > 0, 1 / paths, 0))"))
     for layer in reversed(inner):
-        handed = _added_up(_passed_on(graph, per_path)).withColumnRenamed("amounts", "handed")
+        handed = _added_up(_passed_on(graph, per_path), _BAND).withColumnRenamed("amounts", "handed")
         paired = layer.join(handed, ["node", "band"], "left").withColumn(
             "handed", F.coalesce("handed", F.array_repeat(F.lit(0.0), _BAND))
         )
@@ -114,7 +162,7 @@ def _passed_on(graph: Graph, values: DataFrame) -> DataFrame:
     return graph.send(values).selectExpr("dst AS node", "band", "amounts")
 
 
-def _added_up(values: DataFrame) -> DataFrame:
+def _added_up(values: DataFrame, width: int) -> DataFrame:
     """Element-wise sums, with 0 for blocked pivots. As separate sums they combine before the shuffle."""
-    sums = ", ".join(f"greatest(sum(amounts[{slot}]), 0D)" for slot in range(_BAND))
+    sums = ", ".join(f"greatest(sum(amounts[{slot}]), 0D)" for slot in range(width))
     return values.groupBy("node", "band").agg(F.expr(f"array({sums}) AS amounts"))

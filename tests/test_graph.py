@@ -184,6 +184,24 @@ def test_brokers_of_a_tree_far_larger_than_its_pivots(spark):
     assert sum(scores.values()) == pytest.approx(sum(exact.values()), rel=0.15)
 
 
+def test_one_outsider_of_a_large_clique_is_not_missed(spark):
+    clique = spark.range(800 * 800).selectExpr("id DIV 800 AS src", "id % 800 AS dst").where("src != dst")
+    links = clique.union(spark.sql("VALUES (5L, 800L), (800L, 5L)"))
+    assert tuples_of(brokers.betweenness(links).where("betweenness > 0")) == [(5, pytest.approx(2 / 800, rel=0.01))]
+
+
+def test_brokers_of_a_dense_core_with_short_tails(spark):
+    chance = random.Random(9)
+    pairs = [(one, other) for one in range(130) for other in range(one) if chance.random() < 0.98]
+    for start, length in [(200, 1), (210, 2), (220, 4)]:
+        pairs += zip([chance.randrange(130), *range(start, start + length)], range(start, start + length))
+    exact = exact_betweenness(pairs)
+    # With this tolerance for single scores, an even sample would take only 24 of the nodes.
+    scores = dict(tuples_of(brokers.betweenness(network.both_ways(edge_frame(spark, pairs)), max_error=0.2)))
+    assert scores == pytest.approx(exact, abs=0.01)
+    assert sum(scores.values()) == pytest.approx(sum(exact.values()), rel=0.05)
+
+
 def test_a_long_chain_is_walked_to_its_end_writing_one_row_a_hop(spark):
     hops = reach.hops_from(spark.range(25, numPartitions=1).selectExpr("id AS src", "id + 1 AS dst"), 0)
     assert tuples_of(hops) == [(node, node, node - 1 if node else None) for node in range(26)]
