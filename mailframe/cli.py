@@ -29,7 +29,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The commands load, merge, compact and sql, and `run` with one subcommand for each job of `mailframe.plans`."""
+    """The commands load, merge, add-keys, compact and sql, and `run` with a subcommand for each job of `plans`."""
     parser = argparse.ArgumentParser(prog="mailframe", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -37,6 +37,10 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--chunk-rows", type=int, help="commit after this many rows, and resume an interrupted load")
     _add_loading_command(commands, "merge", "add the mail in CSV exports to a warehouse", _merge)
 
+    add_keys = commands.add_parser("add-keys", help="add key tables, so that small merges need not scan a warehouse")
+    add_keys.add_argument("warehouse", help="the warehouse folder")
+    add_keys.set_defaults(command=_add_keys)
+
     compact = commands.add_parser("compact", help="merge a folder's small files, and list unused subfolders")
     compact.add_argument("folder", help="a warehouse, or the output folder of a stream")
     compact.set_defaults(command=_compact)
@@ -114,6 +118,10 @@ def _merge(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(json.dumps(dataclasses.asdict(loading.merge_batch(_exports(spark, arguments), arguments.warehouse))))
 
 
+def _add_keys(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    loading.add_key_tables(spark, arguments.warehouse)
+
+
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(*archive.compact(spark, arguments.folder), sep="\n")
 

@@ -1,25 +1,30 @@
 """Loading mail into a warehouse folder: all at once, batch by batch, or in resumable chunks.
 
-Whichever way the same rows come in, the tables end up the same, ids and names included.
+Whichever way the same rows come in, the tables end up the same, ids and names included. Chunked loads and streams
+keep key tables beside the warehouse (`sources.warehouse_keys`), and so never read the warehouse itself.
 """
 
 from __future__ import annotations
 
 import dataclasses
+import functools
+import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailframe.operators.joins import lookup
 from mailframe.operators.numbering import assign_ids
-from mailframe.operators.warehouse import batch_changes, parse_batch, raw_checksum
+from mailframe.operators.warehouse import Stored, batch_changes, parse_batch, raw_checksum
 from mailframe.schema import Warehouse
-from mailframe.sources.archive import NUMBERED, warehouse_in, warehouse_writes
+from mailframe.sources.archive import NUMBERED, cleared, warehouse_in, warehouse_writes
 from mailframe.sources.csv_exports import read_messages
-from mailframe.sources.scratch import scratch_scope
+from mailframe.sources.scratch import materialize, one_partition, scratch_scope
 from mailframe.sources.snapshots import Snapshot
+from mailframe.sources.warehouse_keys import KEY_TABLES, has_keys, with_keys, with_latest_keys
 
 DEFAULT_CHUNK_ROWS = 50_000
 
@@ -59,11 +64,19 @@ def merge_batch(raw: DataFrame, folder: str, audit: Audit | None = None) -> Load
     """Fold `raw` (ord, message) into the warehouse in `folder`, or start one there.
 
     Stored ids stay, names may improve, and known messages only gain recipients, so merging a batch again
-    adds no rows. Only new rows and changed names are written.
+    adds no rows. Only new rows and changed names are written. The stored keys are scanned, unless the warehouse
+    has key tables; see `add_key_tables`.
     """
     return _commit(*stage_batch(raw, Snapshot.latest(raw.sparkSession, folder)), audit)
 
 
+def add_key_tables(spark: SparkSession, folder: str) -> None:
+    """Give the warehouse in `folder` key tables, which later merges use and keep up. It pays for small batches."""
+    snapshot = Snapshot.latest(spark, folder)
+    if not has_keys(snapshot):
+        with_keys(snapshot.stage({}), warehouse_in(snapshot)).tracking(NUMBERED).commit()
+
+
 def load_in_chunks(
     raw: DataFrame, folder: str, chunk_rows: int = DEFAULT_CHUNK_ROWS, audit: Audit | None = None
 ) -> LoadReport:
@@ -71,7 +84,8 @@ def load_in_chunks(
 
     Each commit records its chunk and a checksum of all rows so far. Called again with the same export and folder,
     the load carries on after that chunk, with any chunk size; if any committed row has changed, it starts a new
-    warehouse. Every chunk is a full Spark job, so on a cluster make them large.
+    warehouse. The rows still to be loaded are first stored by chunk, so the export is read no more often for
+    having more chunks. Every chunk is a full Spark job, though, so on a cluster make them large.
     """
     if chunk_rows < 1:
         raise ValueError("chunk_rows must be at least 1")
@@ -82,32 +96,55 @@ def load_in_chunks(
         done = None
     total = LoadReport(**done["counts_so_far"]) if done else LoadReport()
     remaining = raw.where(F.col("ord") > done["ords"][1]) if done else raw
-    for ords in _chunk_bounds(remaining, chunk_rows):
-        chunk = raw.where(F.col("ord").between(*ords))
-        staged, report = stage_batch(chunk, snapshot, replace=done is None)
-        total += report
-        checksum = staged.notes["last_checksum"] ^ (done["checksum"] if done else 0)
-        done = {"ords": ords, "checksum": checksum, "counts_so_far": dataclasses.asdict(total)}
-        snapshot = staged.with_notes(last_chunk=done)
-        _commit(snapshot, total, audit)
+    with scratch_scope(raw.sparkSession):
+        for ords, chunk in _chunks(remaining, chunk_rows):
+            staged, report = stage_batch(chunk, snapshot, replace=done is None, keyed=True)
+            total += report
+            checksum = staged.notes["last_checksum"] ^ (done["checksum"] if done else 0)
+            done = {"ords": ords, "checksum": checksum, "counts_so_far": dataclasses.asdict(total)}
+            snapshot = staged.with_notes(last_chunk=done)
+            _commit(snapshot, total, audit)
     return total if done else build_warehouse(raw, folder)
 
 
-def stage_batch(raw: DataFrame, snapshot: Snapshot, replace: bool = False) -> tuple[Snapshot, LoadReport]:
-    """Write, but don't commit, the state that follows `snapshot` once `raw` is loaded."""
-    stored = largest_ids = None
+def stage_batch(
+    raw: DataFrame, snapshot: Snapshot, replace: bool = False, keyed: bool = False
+) -> tuple[Snapshot, LoadReport]:
+    """Write, but don't commit, the state that follows `snapshot` once `raw` is loaded.
+
+    Key tables are kept up if the warehouse has them, and made if `keyed` is set.
+    """
+    snapshot, stored = cleared(snapshot) if replace else snapshot, None
     if not replace and "emails" in snapshot.tables:
         snapshot = snapshot.tracking(NUMBERED)
-        stored = warehouse_in(snapshot)
-        largest_ids = {name: snapshot.largest(name, column) for name, column in NUMBERED.items()}
+        if keyed and not has_keys(snapshot):
+            snapshot = with_keys(snapshot, warehouse_in(snapshot))
+        stored = _stored(snapshot)
     with scratch_scope(snapshot.spark):
         batch = parse_batch(raw)
-        staged = snapshot.stage(warehouse_writes(batch_changes(batch, stored, largest_ids), onto=stored and snapshot))
+        staged = snapshot.stage(warehouse_writes(batch_changes(batch, stored), onto=stored and snapshot))
+    if keyed or has_keys(snapshot):
+        staged = with_latest_keys(staged)
     report = LoadReport(batch.rows_read, batch.rows_parsed, staged.rows_written("emails"))
-    staged = staged.without_notes() if replace else staged
     return staged.with_notes(last_load=dataclasses.asdict(report), last_checksum=batch.checksum), report
 
 
+def _stored(snapshot: Snapshot) -> Stored:
+    largest_ids = {name: snapshot.largest(name, column) or 0 for name, column in NUMBERED.items()}
+    if has_keys(snapshot):
+        return Stored(
+            largest_ids,
+            near=lambda table, keys: KEY_TABLES[table].near(snapshot, keys),
+            persons=functools.partial(KEY_TABLES["persons"].current, snapshot),
+        )
+    tables = warehouse_in(snapshot)
+    return Stored(
+        largest_ids,
+        near=lambda table, keys: getattr(tables, table),
+        persons=lambda addresses: lookup(tables.persons, addresses, "email", "semi"),
+    )
+
+
 def _commit(staged: Snapshot, report: LoadReport, audit: Audit | None = None) -> LoadReport:
     if audit:
         audit(warehouse_in(staged), report)
@@ -116,6 +153,28 @@ def _commit(staged: Snapshot, report: LoadReport, audit: Audit | None = None) ->
     return report
 
 
+def _chunks(raw: DataFrame, chunk_rows: int) -> Iterator[tuple[tuple[int, int], DataFrame]]:
+    """Store `raw` partitioned by chunk, and give each chunk's first and last `ord` with its rows."""
+    if not (bounds := _chunk_bounds(raw, chunk_rows)):
+        return
+    numbered = raw.select("ord", "message", _chunk_number([first for first, _ in bounds]).alias("chunk"))
+    # Rebalancing gives a small chunk one file, however the export was ordered, and a large one many tasks.
+    staged = materialize(numbered.hint("rebalance", "chunk"), partition_by="chunk")
+    for number, ords in enumerate(bounds):
+        yield ords, one_partition(staged, "chunk", number)
+
+
+def _chunk_number(first_ords: list[int]) -> Column:
+    """The last chunk that starts at or before `ord`, by binary search."""
+    firsts = F.from_json(F.lit(json.dumps(first_ords)), "array<bigint>")
+    strides = F.lit([1 << bit for bit in reversed(range(len(first_ords).bit_length()))])
+
+    def advance(found: Column, stride: Column) -> Column:
+        return F.when(F.get(firsts, found + stride) <= F.col("ord"), found + stride).otherwise(found)
+
+    return F.aggregate(strides, F.lit(0), advance)
+
+
 def _chunk_bounds(raw: DataFrame, chunk_rows: int) -> list[tuple[int, int]]:
     """The first and last `ord` of each chunk, in order: one pair for each commit to come."""
     with scratch_scope(raw.sparkSession):

@@ -6,7 +6,7 @@ and bodies take part in a single join on a unique key, so no group of copies eve
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -45,6 +45,19 @@ class Ids:
     domains: DataFrame
 
 
+@dataclass(frozen=True)
+class Stored:
+    """What a batch asks of the warehouse that it is added to.
+
+    `near(table, keys)` has a table's key and id columns for at least the given keys, and `persons(addresses)`
+    the current rows of just those distinct addresses.
+    """
+
+    largest_ids: Mapping[str, int]
+    near: Callable[[str, DataFrame], DataFrame]
+    persons: Callable[[DataFrame], DataFrame]
+
+
 def raw_checksum() -> Column:
     """An aggregate over (ord, message). The checksums of separate rows combine by exclusive or."""
     return F.coalesce(F.bit_xor(F.xxhash64("ord", "message")), F.lit(0)).alias("checksum")
@@ -62,13 +75,13 @@ def parse_batch(raw: DataFrame) -> Batch:
     return Batch(messages, materialize(participants(messages)), read["rows"], parsing["rows"], read["checksum"])
 
 
-def number_batch(
-    batch: Batch, stored: Warehouse | None = None, largest_ids: Mapping[str, int | None] | None = None
-) -> Ids:
-    """Find or assign the id of everything that a batch names. `largest_ids`, by table, saves scanning for them."""
+def number_batch(batch: Batch, stored: Stored | None = None) -> Ids:
+    """Find or assign the id of everything that a batch names."""
 
     def number(rows: DataFrame, key: str, order: str, table: str) -> DataFrame:
-        return number_keys(rows, key, order, stored and getattr(stored, table), (largest_ids or {}).get(table))
+        if stored is None:
+            return number_keys(rows, key, order)
+        return number_keys(rows, key, order, stored.near(table, rows), stored.largest_ids[table])
 
     return Ids(
         *concurrently(
@@ -113,18 +126,19 @@ def recipients_of(stored: DataFrame, email_ids: DataFrame) -> DataFrame:
     return in_range if first is None else lookup(in_range, email_ids, "email_id", "semi")
 
 
-def batch_changes(
-    batch: Batch, stored: Warehouse | None = None, largest_ids: Mapping[str, int | None] | None = None
-) -> Warehouse:
+def batch_changes(batch: Batch, stored: Stored | None = None) -> Warehouse:
     """What a batch does to a warehouse: each table's new rows, and among the persons those `renamed`."""
-    ids, offered = concurrently(
-        batch.messages.sparkSession, lambda: number_batch(batch, stored, largest_ids), lambda: best_names(batch.mentions)
-    )
+    spark = batch.messages.sparkSession
+    ids, offered = concurrently(spark, lambda: number_batch(batch, stored), lambda: best_names(batch.mentions))
     recipients, named = build_recipients(batch, ids), None
     if stored is not None:
         known = ids.emails.where("NOT is_new").select("email_id")
-        recipients = recipients.join(recipients_of(stored.email_recipients, known), RECIPIENT_KEY, "left_anti")
-        named = lookup(stored.persons, ids.persons.select("email"), "email", "semi")
+        present, named = concurrently(
+            spark,
+            lambda: recipients_of(stored.near("email_recipients", known), known),
+            lambda: stored.persons(ids.persons.where("NOT is_new").select("email")),
+        )
+        recipients = recipients.join(present, RECIPIENT_KEY, "left_anti")
     persons = merge_persons(named, ids.persons, offered).where("outcome != 'unchanged'")
     return Warehouse(
         persons=persons.selectExpr(*SCHEMAS["persons"].names, "outcome = 'renamed' AS renamed"),

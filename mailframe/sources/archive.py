@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from mailframe.schema import SCHEMAS, Warehouse, conform
 from mailframe.sources.filesystem import Folder
+from mailframe.sources.keyed_tables import is_keyed
 from mailframe.sources.snapshots import Snapshot, Write
+from mailframe.sources.warehouse_keys import has_keys, with_keys, without_keys
 
 # A merge appends a second row for a person whose name it changes, numbered in this column.
 _REVISION = "_revision"
@@ -69,7 +71,7 @@ class Archive:
             else ([self._plain_location(name)], SCHEMAS[name], {})
             for name in Warehouse._fields
         }
-        return Snapshot.latest(source.spark, folder).without_notes().adopt(tables).commit()
+        return cleared(Snapshot.latest(source.spark, folder)).adopt(tables).commit()
 
     def _plain_location(self, name: str) -> str:
         return f"{self._snapshot.folder}/{name}.parquet"
@@ -80,6 +82,11 @@ def warehouse_in(snapshot: Snapshot) -> Warehouse:
     return Warehouse(*(_current(snapshot, name) for name in Warehouse._fields))
 
 
+def cleared(snapshot: Snapshot) -> Snapshot:
+    """A snapshot without the progress notes and key tables of its warehouse, which is about to be replaced."""
+    return without_keys(snapshot).without_notes()
+
+
 def warehouse_writes(tables: Warehouse, onto: Snapshot | None = None) -> dict[str, Write]:
     """Check the tables against the fixed schema and lay them out for storage.
 
@@ -106,20 +113,24 @@ def emails_write(emails: DataFrame, append: bool = False) -> Write:
 def write_warehouse(tables: Warehouse, folder: str) -> Warehouse:
     """Replace the warehouse in `folder`, creating the folder if need be, and return it as stored."""
     earlier = Snapshot.latest(tables.emails.sparkSession, folder)
-    return warehouse_in(earlier.without_notes().publish(warehouse_writes(tables)))
+    return warehouse_in(cleared(earlier).publish(warehouse_writes(tables)))
 
 
 def compact(spark: SparkSession, folder: str) -> list[str]:
     """Rewrite the tables that merges or a stream have appended to, and return the subfolders no longer used.
 
     A stopped stream or chunked load carries on afterwards as if nothing had happened. Branches of this folder
-    go on reading the old subfolders until they are compacted themselves.
+    go on reading the old subfolders until they are compacted themselves. Keyed results of streams merge their
+    own loads, and are left alone.
     """
     snapshot = Snapshot.latest(spark, folder)
     scattered = (name for name in snapshot.tables if len(snapshot.locations(name)) > 1 or not snapshot.loads(name))
-    appended = {name: _current(snapshot, name) for name in scattered}
+    appended = {name: _current(snapshot, name) for name in scattered if not is_keyed(snapshot, name)}
     writes = {name: emails_write(rows) if name == "emails" else rows for name, rows in appended.items()}
-    return (snapshot.publish(writes) if writes else snapshot).unused_folders()
+    if not writes:
+        return snapshot.unused_folders()
+    staged = snapshot.stage(writes)
+    return (with_keys(staged, warehouse_in(staged)) if has_keys(snapshot) else staged).commit().unused_folders()
 
 
 def _current(snapshot: Snapshot, name: str) -> DataFrame:

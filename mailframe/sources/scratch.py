@@ -50,6 +50,11 @@ def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFr
     return table, observation.get
 
 
+def one_partition(table: DataFrame, column: str, value: int) -> DataFrame:
+    """The rows of one partition of a table from `materialize`, without its column. Plans see only their size."""
+    return table.sparkSession.read.schema(table.drop(column).schema).parquet(f"{_stored[table][1]}/{column}={value}")
+
+
 def together(tables: list[DataFrame]) -> DataFrame:
     """The rows of like tables from `materialize` in one scan, where a union would add a branch for each."""
     return tables[0].sparkSession.read.schema(tables[0].schema).parquet(*(_stored[table][1] for table in tables))

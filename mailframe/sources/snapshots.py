@@ -16,7 +16,7 @@ import dataclasses
 import functools
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -32,7 +32,8 @@ from mailframe.sources.filesystem import Folder
 class Write:
     """Rows for one table, and how to store them. They replace the table unless `append` is set.
 
-    The manifest records the largest value of each `tracked` column, so that nobody has to scan for it.
+    Appended rows may take the place of some earlier loads, which `replaces` names. The manifest records the largest
+    value of each `tracked` column, so that nobody has to scan for it.
     """
 
     rows: DataFrame
@@ -41,6 +42,7 @@ class Write:
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     tracked: tuple[str, ...] = ()
+    replaces: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -64,22 +66,30 @@ class Snapshot:
         manifest = json.loads(commits.read_text(_manifest_name(version))) if version else {}
         return cls(spark, folder, version, **manifest)
 
-    def read(self, name: str) -> DataFrame:
-        """One table, with the schema that it was written with."""
-        if name not in self.tables:
-            raise KeyError(f"No table {name} has been published in {self.folder}")
-        entry, base = self.tables[name], f"{self.folder}/{name}"
-        schema = StructType.fromJson(entry["schema"])
-        parts = [self.spark.read.schema(schema).parquet(place).select(schema.names) for place in entry["adopted"]]
-        if entry["loads"]:
+    def read(self, name: str, subfolders: Sequence[str] | None = None) -> DataFrame:
+        """One table, with the schema that it was written with; or only some of its loads or their partitions."""
+        schema, entry, base = self.schema(name), self.tables[name], f"{self.folder}/{name}"
+        adopted, own = (entry["adopted"], entry["loads"]) if subfolders is None else ([], subfolders)
+        parts = [self.spark.read.schema(schema).parquet(place).select(schema.names) for place in adopted]
+        if own or not parts:
             reader = self.spark.read.format(entry["format"]).schema(schema).options(basePath=base, **entry["options"])
-            parts.append(reader.load([f"{base}/{load}" for load in entry["loads"]]).select(schema.names))
+            parts.append(reader.load([f"{base}/{subfolder}" for subfolder in own]).select(schema.names))
         return functools.reduce(DataFrame.union, parts)
 
+    def schema(self, name: str) -> StructType:
+        """The columns of one table."""
+        if name not in self.tables:
+            raise KeyError(f"No table {name} has been published in {self.folder}")
+        return StructType.fromJson(self.tables[name]["schema"])
+
     def loads(self, name: str) -> list[str]:
         """The subfolders that make up a table."""
         return list(self.tables[name]["loads"]) if name in self.tables else []
 
+    def summaries(self, name: str) -> dict[str, dict[str, int | None]]:
+        """For each load of a table, oldest first: its number of 'rows', and the largest value of each tracked column."""
+        return {load: self.tables[name]["summaries"][load] for load in self.loads(name)}
+
     def locations(self, name: str) -> list[str]:
         """Everywhere that a table's rows lie."""
         return [*self.tables[name]["adopted"], *(f"{self.folder}/{name}/{load}" for load in self.loads(name))]
@@ -112,6 +122,11 @@ class Snapshot:
         """This state without notes, for when the tables that they describe are being replaced."""
         return dataclasses.replace(self, notes={})
 
+    def emptied(self, *names: str) -> Snapshot:
+        """This state without any rows in those of the tables that it has."""
+        bare = {name: {**self.tables[name], "adopted": [], "loads": []} for name in names if name in self.tables}
+        return dataclasses.replace(self, tables={**self.tables, **bare})
+
     def stage(self, writes: Mapping[str, Write | DataFrame]) -> Snapshot:
         """Write the next state. It can be read through the result, but by nobody else until `commit`."""
         load = f"load=v{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
@@ -158,21 +173,26 @@ class Snapshot:
     def _write(self, name: str, write: Write | DataFrame, load: str) -> dict[str, Any]:
         write = write if isinstance(write, Write) else Write(write)
         kept = self.tables.get(name, {}) if write.append else {}
-        # Appending can carry a largest value forward only if that of the kept rows is on record.
-        earlier = kept.get("largest", {}) if kept else dict.fromkeys(write.tracked)
-        tracked = [column for column in write.tracked if column in earlier]
-        largest = (F.greatest(F.max(column), F.lit(earlier[column])).alias(column) for column in tracked)
-        written = Observation()
+        written, largest = Observation(), (F.max(column).alias(column) for column in write.tracked)
         writer = write.rows.observe(written, F.count("*").alias("rows"), *largest).write.options(**write.options)
         writer.save(f"{self.folder}/{name}/{load}", write.format, partitionBy=list(write.partition_by))
+        summary, loads = written.get, [old for old in kept.get("loads", []) if old not in write.replaces]
+        summaries = {old: known for old, known in kept.get("summaries", {}).items() if old not in write.replaces}
+        # Appending can carry a largest value forward only if that of the kept rows is on record.
+        before = kept.get("largest", {}) if kept else dict.fromkeys(write.tracked)
         return {
             "schema": write.rows.schema.jsonValue(),
             "format": write.format,
             "options": dict(write.options),
             "adopted": kept.get("adopted", []),
-            "loads": [*kept.get("loads", []), load],
-            "rows_written": written.get["rows"],
-            "largest": {column: written.get[column] for column in tracked},
+            "loads": [*loads, load],
+            "summaries": {**summaries, load: summary},
+            "rows_written": summary["rows"],
+            "largest": {
+                column: max({summary[column], before[column]} - {None}, default=None)
+                for column in write.tracked
+                if column in before
+            },
         }
 
 

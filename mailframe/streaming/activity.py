@@ -1,7 +1,8 @@
 """Streams that relate emails to earlier ones: replies to their originals, and mail to its sender's bursts.
 
 With no bound on lateness, Spark's stream join and session window would hold all history in the state store
-and give a busy key to one task. These jobs keep a narrow history in tables instead.
+and give a busy key to one task. These jobs keep a narrow history in keyed tables instead, and a batch reads
+only the part around its own keys.
 """
 
 from __future__ import annotations
@@ -14,13 +15,17 @@ from mailframe.analytics.conversations import delay_seconds, parents, replies
 from mailframe.analytics.volume import dated
 from mailframe.functions import utc
 from mailframe.operators.joins import lookup
-from mailframe.sources.scratch import materialize
+from mailframe.sources.keyed_tables import KeyedTable
+from mailframe.sources.scratch import materialize, materialize_measured
 from mailframe.sources.snapshots import Snapshot, Write
-from mailframe.streaming.delivery import KeyedTable, start_publishing
+from mailframe.streaming.delivery import start_publishing
 
 MATCHES = "reply_matches"
 SESSIONS = KeyedTable("sessions", ("person_id", "session_start"))
 
+_ORIGINALS = KeyedTable("originals", ("message_id", "email_id"))
+_WAITING = KeyedTable("waiting", ("parent_message_id", "email_id"))
+
 
 def start_reply_matches(
     emails: DataFrame, folder: str, within_seconds: int = utc.DAY, interval: str | None = None
@@ -29,23 +34,33 @@ def start_reply_matches(
 
     def match(batch: DataFrame, snapshot: Snapshot) -> Snapshot:
         arrived, asking = dated(batch).select("email_id", "message_id", "sent_utc"), replies(dated(batch), "sent_utc")
+        arrived, of_arrived = materialize_measured(arrived, rows=F.count("*"))
         originals, waiting = arrived, asking.withColumn("is_new", F.lit(True))
         if MATCHES in snapshot.tables:
-            # The batch's ids filter the history where it lies. Replies to an original that came before are done.
             ids = materialize(arrived.select("message_id").union(asking.select("parent_message_id")).distinct())
-            earlier = materialize(lookup(snapshot.read("originals"), ids, "message_id", "semi"))
-            unseen = ids.join(earlier, "message_id", "anti").toDF("parent_message_id")
-            awaiting = lookup(snapshot.read("waiting"), unseen, "parent_message_id", "semi")
+            earlier = materialize(_ORIGINALS.current(snapshot, among=ids))
+            # Replies to an original that came before are done.
+            unseen = materialize(arrived.join(earlier, "message_id", "anti").select("message_id").distinct())
+            awaiting = _WAITING.current(snapshot, among=unseen.toDF("parent_message_id"))
             originals = originals.unionByName(earlier)
             waiting = waiting.unionByName(awaiting.withColumn("is_new", F.lit(False)))
-        paired = materialize(lookup(waiting, materialize(parents(originals, "sent_utc")), "parent_message_id", "left"))
+        # A new reply starts to wait if it has no parent yet, and an earlier one stops once it has.
+        answered = F.isnotnull("parent_email_id")
+        moves = F.col("is_new") != answered
+        paired, of_paired = materialize_measured(
+            lookup(waiting, materialize(parents(originals, "sent_utc")), "parent_message_id", "left"),
+            moves=F.count_if(moves),
+        )
         prompt = paired.where("email_id != parent_email_id").where(delay_seconds().between(0, within_seconds))
-        additions = {
-            MATCHES: prompt.select("email_id", "parent_email_id", delay_seconds().alias("delay_seconds")),
-            "originals": arrived,
-            "waiting": paired.where("is_new AND parent_email_id IS NULL").select(asking.columns),
-        }
-        return snapshot.stage({name: Write(rows, append=True) for name, rows in additions.items()})
+        matches = prompt.select("email_id", "parent_email_id", delay_seconds().alias("delay_seconds"))
+        moved = paired.where(moves).select(*asking.columns, answered.alias("_removed"))
+        return snapshot.stage(
+            {
+                MATCHES: Write(matches, append=True),
+                _ORIGINALS.name: _ORIGINALS.write(arrived, of_arrived["rows"], snapshot),
+                _WAITING.name: _WAITING.write(moved, of_paired["moves"], snapshot),
+            }
+        )
 
     return start_publishing(emails, folder, match, interval)
 

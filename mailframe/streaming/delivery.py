@@ -4,13 +4,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from mailframe.operators.joins import lookup
 from mailframe.sources.scratch import materialize, scratch_scope
 from mailframe.sources.snapshots import Snapshot, Write
 
@@ -60,11 +58,12 @@ def in_order(step: Step, position: str) -> Step:
 
     def ordered_step(batch: DataFrame, snapshot: Snapshot) -> Snapshot:
         mark, at = snapshot.notes.get(note), F.col(position)
-        first, last = batch.agg(F.min(at), F.greatest(F.max(at), F.lit(mark))).first()
+        behind = F.when(at <= F.lit(mark), at)
+        *overlap, last = batch.agg(F.min(behind), F.max(behind), F.greatest(F.max(at), F.lit(mark))).first()
         fresh = batch if mark is None else batch.where(at > mark)
         positions, writes = fresh.select(at), {}
-        if None not in (first, mark) and first <= mark:
-            known = snapshot.read(seen).where(at >= first)
+        if None not in overlap:
+            known = snapshot.read(seen).where(at.between(*overlap))
             late = materialize(batch.where(at <= mark).join(known, position, "anti").distinct())
             positions, writes = positions.union(late.select(at)), {OUT_OF_ORDER: Write(late, append=True)}
         staged = step(fresh, snapshot).stage_more(writes | {seen: Write(positions, append=True)})
@@ -73,44 +72,3 @@ def in_order(step: Step, position: str) -> Step:
         return staged.with_notes(**{note: last, OUT_OF_ORDER: snapshot.notes.get(OUT_OF_ORDER, 0) + set_aside})
 
     return ordered_step
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A result table that takes upserts.
-
-    A batch appends only the rows that it changed, and a reader takes the latest row of each key. Once
-    `compact_after` batches have piled up, the next one folds them together.
-    """
-
-    name: str
-    key: tuple[str, ...]
-    compact_after: int = 20
-
-    def upsert(self, changes: DataFrame, snapshot: Snapshot) -> Snapshot:
-        """A `Step` that stores `changes`. Rows with a true `_removed` column delete their key."""
-        removed = F.col("_removed") if "_removed" in changes.columns else F.lit(False)
-        stamped = changes.withColumns({"_removed": removed, "_version": F.lit(snapshot.version + 1)})
-        if len(snapshot.loads(self.name)) < self.compact_after:
-            return snapshot.stage({self.name: Write(stamped, append=True)})
-        return snapshot.stage({self.name: self._latest(snapshot.read(self.name).unionByName(stamped))})
-
-    def current(self, snapshot: Snapshot, among: DataFrame | None = None, where: str = "true") -> DataFrame:
-        """The table's rows as of `snapshot`.
-
-        `among`, with one row per value of some key columns, and a condition `where` on both, narrow the stored
-        versions before any is shuffled. If the condition holds for a version it must hold for all later ones.
-        """
-        versions = snapshot.read(self.name)
-        if among is not None:
-            shared = [column for column in self.key if column in among.columns]
-            versions = lookup(versions, among, shared).where(where).select(versions.columns)
-        return self._latest(versions).drop("_removed", "_version")
-
-    def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        """The table's rows as last committed."""
-        return self.current(Snapshot.latest(spark, folder))
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
-        return versions.withColumn("_age", age).where("_age = 1 AND NOT _removed").drop("_age")

@@ -1,4 +1,4 @@
-"""Streams that take raw mail in: landing CSV exports, deduplicating, and loading the warehouse."""
+"""Streams that take mail in: landing CSV exports, deduplicating, loading the warehouse, and indexing."""
 
 from __future__ import annotations
 
@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from mailframe.analytics.quality import first_copies
+from mailframe.analytics.word_index import stage_emails
 from mailframe.loading import stage_batch
 from mailframe.operators.messages import drop_unparseable, fingerprint_messages, parse_messages
+from mailframe.session import overriding
 from mailframe.sources.csv_exports import read_messages
+from mailframe.sources.keyed_tables import KeyedTable
 from mailframe.sources.snapshots import Snapshot, Write
-from mailframe.streaming.delivery import KeyedTable, in_order, start_publishing
+from mailframe.streaming.delivery import in_order, start_publishing
 
 FIRST_COPIES = KeyedTable("first_copies", ("message_id",))
 
@@ -21,6 +24,15 @@ _LANDING = "landing"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _LANDING_SCHEMA = "file_name string, record_no long, message string"
 
+# State that is never forgotten would outgrow the executors' heaps, where the default store keeps it.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
 logger = logging.getLogger(__name__)
 
 
@@ -58,23 +70,33 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def start_first_copies(raw: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Keep FIRST_COPIES current: per message id, the copy with the smallest ord, whenever it arrives."""
+    """Keep FIRST_COPIES current: per message id, the copy with the smallest ord, whenever it arrives.
+
+    The state, one row per message id, is kept in Spark's embedded RocksDB, and a batch touches only its own ids.
+    """
     firsts = first_copies(fingerprint_messages(parse_messages(raw)), "body_sha256", "subject")
-    return start_publishing(firsts, folder, FIRST_COPIES.upsert, interval, "update")
+    with overriding(raw.sparkSession, _STATE_ON_DISK):
+        return start_publishing(firsts, folder, FIRST_COPIES.upsert, interval, "update")
 
 
 def start_load(raw: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Merge each micro-batch of `raw` (ord, message) into the warehouse in `folder`.
 
     `ord` must ascend from batch to batch, because offering old names late could displace newer ones. See
-    `in_order` for rows that don't; `loading.merge_batch` can still take them in.
+    `in_order` for rows that don't; `loading.merge_batch` can still take them in. A batch finds its messages and
+    people in the warehouse's key tables, which the first one makes if there are none.
     """
 
     def merge(fresh: DataFrame, snapshot: Snapshot) -> Snapshot:
         if fresh.isEmpty() and "emails" in snapshot.tables:
             return snapshot.stage({})
-        staged, report = stage_batch(fresh, snapshot)
+        staged, report = stage_batch(fresh, snapshot, keyed=True)
         logger.info("Merging a micro-batch into %s: %s", folder, report)
         return staged
 
     return start_publishing(raw, folder, in_order(merge, "ord"), interval)
+
+
+def start_indexing(emails: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+    """Keep the word index in `folder` current as `emails` (email_id, subject, body) arrive, in any order."""
+    return start_publishing(emails, folder, stage_emails, interval)

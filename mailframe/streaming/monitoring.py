@@ -10,9 +10,10 @@ from mailframe.analytics.senders import TOP_SENDERS, busiest, counts_by_name
 from mailframe.analytics.volume import daily_counts
 from mailframe.analytics.watchlist import term_alerts
 from mailframe.session import overriding
+from mailframe.sources.keyed_tables import FEW_RANGES, KeyedTable, within_any
 from mailframe.sources.scratch import materialize
 from mailframe.sources.snapshots import Snapshot
-from mailframe.streaming.delivery import KeyedTable, start_publishing, writer
+from mailframe.streaming.delivery import start_publishing, writer
 
 DAILY_VOLUME = KeyedTable("daily_volume", ("day",))
 SENDER_TOTALS = KeyedTable("sender_totals", ("sender",))
@@ -20,13 +21,18 @@ RANKING = "top_senders"
 
 # A calendar is small at any data size, and every state store costs files in every batch.
 _CALENDAR_STATE_STORES = 4
+_CALENDAR_DAYS = 36_500
 _ALERT_SCHEMA = "term_id long, email_id long, sent_utc timestamp, in_subject boolean, in_body boolean"
 
 
 def start_daily_volume(emails: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep DAILY_VOLUME current; late mail corrects its old day. The state is one count per date."""
+
+    def store(days: DataFrame, snapshot: Snapshot) -> Snapshot:
+        return snapshot.stage({DAILY_VOLUME.name: DAILY_VOLUME.write(days, _CALENDAR_DAYS, snapshot)})
+
     with overriding(emails.sparkSession, {"spark.sql.shuffle.partitions": _CALENDAR_STATE_STORES}):
-        return start_publishing(daily_counts(emails), folder, DAILY_VOLUME.upsert, interval, "update")
+        return start_publishing(daily_counts(emails), folder, store, interval, "update")
 
 
 def start_top_senders(
@@ -38,7 +44,7 @@ def start_top_senders(
     """
 
     def rank(batch: DataFrame, snapshot: Snapshot) -> Snapshot:
-        changed = contenders = materialize(counts_by_name(batch, persons))
+        changed = contenders = materialize(counts_by_name(batch, _around_senders(persons, batch)))
         if RANKING in snapshot.tables:
             earlier = SENDER_TOTALS.current(snapshot, among=changed.select("sender"))
             changed = materialize(changed.unionByName(earlier).groupBy("sender").agg(F.sum("n").alias("n")))
@@ -60,3 +66,11 @@ def start_keyword_alerts(
 def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts raised so far. The file sink's own log hides files of batches that didn't commit."""
     return spark.read.schema(_ALERT_SCHEMA).parquet(f"{folder}/alerts")
+
+
+def _around_senders(persons: DataFrame, batch: DataFrame) -> DataFrame:
+    """`persons`, or for a batch with few senders only theirs, which a table in the order of its ids can skip to."""
+    senders = batch.select("from_person_id").dropna().distinct().take(FEW_RANGES + 1)
+    if len(senders) > FEW_RANGES:
+        return persons
+    return persons.where(within_any("person_id", ((sender, sender) for (sender,) in senders)))

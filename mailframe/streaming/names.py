@@ -15,8 +15,9 @@ from mailframe.functions.names import standing, storable_name
 from mailframe.operators.best_names import kept_name
 from mailframe.operators.mentions import canonical_addresses, derive_names
 from mailframe.operators.numbering import assign_ids
+from mailframe.sources.keyed_tables import KeyedTable
 from mailframe.sources.snapshots import Snapshot
-from mailframe.streaming.delivery import KeyedTable, in_order, start_publishing
+from mailframe.streaming.delivery import in_order, start_publishing
 
 BEST_NAMES = KeyedTable("best_names", ("email",))
 

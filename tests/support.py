@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime
+import json
 import math
+import tempfile
+from collections.abc import Callable
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -34,6 +37,28 @@ def settings(spark, changes: dict[str, str]):
             spark.conf.set(key, value)
 
 
+def rows_read_by(spark, action: Callable[[], object]) -> int:
+    """How many rows the tasks of an action read from files, by an event log that is kept for just that long."""
+    context, java = spark._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        log = java.org.apache.spark.scheduler.EventLoggingListener(
+            "events", java.scala.Option.empty(), java.java.net.URI(f"file:{folder}"), plain, context.hadoopConfiguration()
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            action()
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        with open(Path(folder, "events")) as events:
+            tasks = [json.loads(line) for line in events if line.startswith('{"Event":"SparkListenerTaskEnd"')]
+    return sum(task["Task Metrics"]["Input Metrics"]["Records Read"] for task in tasks if "Task Metrics" in task)
+
+
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Store the given rows as plain Parquet tables; all other tables are left empty."""
     for name, schema in SCHEMAS.items():

@@ -17,6 +17,7 @@ from mailframe.plans import loads, reports, searches
 from mailframe.schema import SchemaMismatch, Warehouse
 from mailframe.sources.archive import Archive, write_warehouse
 from mailframe.sources.snapshots import Snapshot
+from mailframe.sources.warehouse_keys import has_keys
 from tests import one_by_one
 from tests.awkward_archive import stored_email
 from tests.support import assert_rows, read_table, rows_of, settings, tuples_of, write_tables
@@ -56,7 +57,8 @@ def test_a_small_mailbox_through_the_command_line(spark, tmp_path, capsys):
     cli.main(["compact", folder])
     latest, unused = Snapshot.latest(spark, folder), capsys.readouterr().out.splitlines()
     used = [f"{folder}/{name}/{load}" for name in latest.tables for load in latest.loads(name)]
-    assert len(used) == 4 and sorted(used + unused) == sorted(map(str, tmp_path.glob("new/warehouse/*/load=*")))
+    assert len(latest.tables) == len(used) == 2 * len(Warehouse._fields) and has_keys(latest)
+    assert sorted(used + unused) == sorted(map(str, tmp_path.glob("new/warehouse/*/load=*")))
 
     stored = Archive(spark, folder)
     assert tuples_of(stored.persons) == [
@@ -132,6 +134,12 @@ def test_merges_into_branches_of_a_published_warehouse_write_only_what_changed(s
     one_by_one.Tables().load(rows).assert_stored_as(Archive(spark, folders[2]).warehouse)
 
 
+def test_two_different_bounces_without_ids_stay_two_emails(spark, tmp_path):
+    bounce = "Content-Type: message/delivery-status\n\nFinal-Recipient: rfc822; {}@a.example\nStatus: 5.1.1\n"
+    raw = spark.createDataFrame(pa.table({"ord": [1, 2, 3], "message": [bounce.format(name) for name in "aba"]}))
+    assert loading.build_warehouse(raw, str(tmp_path)) == LoadReport(3, 3, 2)
+
+
 def test_a_job_that_writes_needs_an_output_folder_on_the_command_line(capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", "export_search_hits", "warehouse"])

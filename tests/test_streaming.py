@@ -8,9 +8,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from mailframe.sources.archive import Archive
+from mailframe.sources.keyed_tables import KeyedTable
 from mailframe.sources.snapshots import Snapshot
 from mailframe.streaming import activity, ingest, monitoring, names
-from mailframe.streaming.delivery import OUT_OF_ORDER, KeyedTable
+from mailframe.streaming.delivery import OUT_OF_ORDER
 from mailframe.streaming.replay import replay, waves
 from tests import one_by_one
 from tests.support import assert_rows, read_table, tuples_of
