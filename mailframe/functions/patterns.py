@@ -18,6 +18,11 @@ def email_matches(pattern: str) -> Column:
     return F.expr(f"({_condition('lower(subject)', pattern)}) OR ({_condition('lower(body)', pattern)})")
 
 
+def text_matches(column: str, pattern: str) -> Column:
+    """Whether the pattern matches the whole of a text column."""
+    return F.expr(_condition(f"lower({column})", pattern))
+
+
 def matching_patterns(lowered_column: str, patterns: Sequence[str]) -> Column:
     """The array of those `patterns` that match a column which is already lower-cased."""
     tests = (f"IF({_condition(lowered_column, pattern)}, {_literal(pattern)}, NULL)" for pattern in patterns)

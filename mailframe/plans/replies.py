@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailframe.analytics import conversations
+from mailframe.analytics import conversations, reply_text
 from mailframe.graph import threads
+from mailframe.operators.sizing import spread
 from mailframe.sources.archive import Archive
+from mailframe.sources.scratch import scratch_location
 
 
 def reply_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +50,11 @@ def reference_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def thread_reading_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The emails that must be read, with each fully quoted one pointing to the reply that carries its text."""
     return threads.reading_list(Archive(spark, data_dir).emails)
+
+
+def split_reply_text(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store each email's own text, quoted text and signature as `reply_texts` in a branch of the warehouse."""
+    archive = Archive(spark, data_dir)
+    parts = reply_text.split_bodies(spread(archive.emails.select("email_id", "body"), "email_id")).drop("body")
+    branch = archive.branch(output_dir or scratch_location(spark, "warehouse"))
+    return branch.publish({"reply_texts": parts}).read("reply_texts")

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailframe.analytics import search, watchlist
+from mailframe.analytics import reply_text, search, watchlist, word_index
 from mailframe.analytics.search import DEFAULT_PATTERN
 from mailframe.sources.archive import Archive
 from mailframe.sources.scratch import scratch_location
+from mailframe.sources.snapshots import Snapshot
 
 
 def keyword_search(spark: SparkSession, data_dir: str, pattern: str = DEFAULT_PATTERN, k: int = 50) -> DataFrame:
@@ -22,6 +23,26 @@ def ranked_search(
     return search.ranked_search(Archive(spark, data_dir).emails, words.split(), k)
 
 
+def build_search_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Add the emails to a new or stored word index, and list every word in it with how often it occurs."""
+    emails, folder = Archive(spark, data_dir).emails, output_dir or scratch_location(spark, "index")
+    return word_index.word_statistics(word_index.add_to_index(emails, folder))
+
+
+def phrase_search(spark: SparkSession, data_dir: str, phrase: str = "the contract") -> DataFrame:
+    """All emails that hold a word or phrase, and how often, from a word index; other folders are indexed first."""
+    index = Snapshot.latest(spark, data_dir)
+    if word_index.POSTINGS.name not in index.tables:
+        index = word_index.add_to_index(Archive(spark, data_dir).emails, scratch_location(spark, "index"))
+    counts = (f"BIGINT(size({field})) AS n_{field}" for field in word_index.FIELDS)
+    return word_index.find_phrase(index, phrase).selectExpr("email_id", *counts)
+
+
+def keyword_authors(spark: SparkSession, data_dir: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """Who wrote of a topic in their own words, and who only quoted it or had it in their signature."""
+    return reply_text.keyword_authors(Archive(spark, data_dir).emails, pattern)
+
+
 def keyword_exposure(spark: SparkSession, data_dir: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Who sent or received mail that matches a pattern, and when each first did."""
     archive = Archive(spark, data_dir)
