@@ -1,7 +1,7 @@
 """Preparing text corpora for language-model training: filtering, deduplication, redaction, scoring and packing.
 
-Operators take DataFrames with a bigint `doc_id` and a string `text`; `jobs` applies them to a folder of
-tables. All of them read a null text as empty, keep repeated rows apart, and accept a table without rows.
+Operators take DataFrames with a bigint `doc_id` and a string `text`, or the turns of conversations; `jobs` applies them
+to a folder of tables. All of them read a null text as empty, keep repeated rows apart, and accept an empty table.
 """
 
 import sys

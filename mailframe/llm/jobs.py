@@ -1,4 +1,5 @@
-"""Ready-made corpus jobs. Each takes a session and a folder with `documents`, `labels` or `pages` as Parquet.
+"""Ready-made corpus jobs. Most take a session and a folder with `documents`, `labels` or `pages` as Parquet; the two
+reports on conversations take their turns.
 
 Jobs that tokenise look for their vocabulary in `tokenizer_dir`, or else in the folder that TOKENIZER_DIR names.
 Jobs that store archives or a model do so in `output_dir`, or else in scratch space that ends with the application.
@@ -13,24 +14,29 @@ from pyspark.sql import functions as F
 
 from mailframe.llm import (
     bpe,
+    conversation_repair,
     exact_dedup,
     language_model,
     packing,
     page_archives,
     pii,
+    prefix_trie,
     quality_classifier,
     quality_rules,
     simhash,
     token_counts,
+    toxicity,
 )
 from mailframe.llm.pii_labelers import BASE_KINDS
+from mailframe.llm.turns import EMPTY_SHA256, joined_sha256
 from mailframe.operators.sizing import spread
-from mailframe.sources.scratch import scratch_location
+from mailframe.sources.scratch import materialize, scratch_location
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality int, toxic int",
     "pages": "page_id long, url string, html string",
+    "conversations": "conv_id long, turn long, role string, text string",
 }
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
@@ -134,7 +140,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Score every document with a trigram model of six sevenths of them; the others are `held_out`."""
     docs = _documents(spark, folder)
-    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7).eqNullSafe(2)
+    held_out = _in_fold(2, of=7)
     model = language_model.train_model(docs.where(~held_out), output_dir or scratch_location(spark, "model"))
     return language_model.score_texts(docs, model).select(
         "doc_id",
@@ -147,5 +153,41 @@ def language_model_scores(spark: SparkSession, folder: str, output_dir: str | No
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document its probability of being toxic, learned from the labels of those that are not `held_out`."""
+    docs, held_out = read_table(spark, folder, "documents").select("doc_id", "text"), _in_fold(0, of=5)
+    model = toxicity.fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
+    return toxicity.score_toxicity(spread(docs, "doc_id"), model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def prefix_report(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """The nodes of the conversations' prefix trie, each with the hash of the comma-joined ids that end there."""
+    trie, node = prefix_trie.build_prefix_trie(turns, conv_ids), ["conv_id", "depth"]
+    ends = F.col("ends")
+    hashes = joined_sha256(trie.endings, node, ends[0], F.array_join(ends.cast("array<string>"), ","), ",")
+    return trie.nodes.join(hashes.toDF(*node, "ends_sha256"), node, "left").fillna(EMPTY_SHA256, "ends_sha256")
+
+
+def repair_report(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """Each conversation's faults and cheapest edits, with the hash of its repaired `role:text` lines.
+
+    Those of `conv_ids` that have no turns get zeros, an empty audit and the hash of nothing.
+    """
+    report = audits = materialize(conversation_repair.audit_conversations(turns))
+    repaired = conversation_repair.apply_audits(turns, audits)
+    hashes = joined_sha256(repaired, ["conv_id"], F.col("turn"), F.concat_ws(":", "role", "text"), "\n")
+    if conv_ids is not None:
+        turnless = conv_ids.select("conv_id").dropna().distinct().join(audits, "conv_id", "anti")
+        report = audits.union(turnless.selectExpr("conv_id", *("0L" for _ in conversation_repair.COUNTS), "''"))
+    hashed = report.join(hashes.toDF("conv_id", "repaired_sha256"), "conv_id", "left")
+    return hashed.fillna(EMPTY_SHA256, "repaired_sha256")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "documents"), "doc_id")

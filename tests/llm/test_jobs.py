@@ -44,6 +44,7 @@ def test_a_job_equals_its_sql(spark, request, job, tables):
         jobs.document_lengths,
         jobs.quality_scores,
         jobs.language_model_scores,
+        jobs.toxicity_scores,
         corpus_pipeline.run,
     ],
 )
