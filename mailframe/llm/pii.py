@@ -3,7 +3,9 @@
 Detectors propose candidate spans, and regex, gazetteer and context labelers (`pii_labelers`) vote for or
 against each, or abstain. Spark counts the patterns of votes over the whole corpus. From those counts,
 whose number the labelers bound, expectation-maximisation estimates how reliable each labeler is, and its
-posteriors train a logistic span classifier that is applied as a column expression.
+posteriors train a logistic span classifier that is applied as a column expression. The classifier also sees
+hashed features of a candidate's shape, words and context. It learns them with the votes hidden, and decides by them
+where all labelers abstain, so what the lists know of some names carries over to others in the same surroundings.
 
 Valid matches of the four base patterns are always reported, and anchor the estimate. Everything about a
 document is computed inside its own row, so no text is shuffled. Offsets count code points, ends exclusive.
@@ -21,13 +23,20 @@ from pyspark.sql import functions as F
 
 from mailframe.functions.text import let
 from mailframe.llm.logistic import fit_logistic, logit, sigmoid
-from mailframe.llm.pii_labelers import DETECTORS, KINDS, LABELERS, TRAITS, Detector, Signal, is_valid
+from mailframe.llm.pii_labelers import DETECTORS, KINDS, LABELERS, TRAITS, Detector, Signal, hashed_features, is_valid
 from mailframe.llm.tasks import text_or_empty
+from mailframe.sources.scratch import discard, materialize
 
 VOTERS = ("valid", *(labeler.name for labeler in LABELERS))
 
+MAX_TRAINING_SPANS = 50_000
+
 _CONTEXT_CHARACTERS = 48
 
+# Each hashed feature has slots of its own. A slot's weight is stored as a byte, in steps of a sixteenth around 128.
+_SLOTS, _WEIGHT_STEP, _ZERO_WEIGHT = 1 << 14, 1 / 16, 128
+_SLOT_PENALTY, _SWEEPS = 2.0, 25
+
 # What is believed before seeing a corpus, and how many candidates that belief is worth.
 _PRIOR_RELIABILITY = np.array([0.97, *[0.9] * len(LABELERS)])
 _PRIOR_SHARE = 0.25
@@ -38,18 +47,25 @@ _SHARE_RANGE = (0.15, 0.35)
 
 
 class SpanModel(NamedTuple):
-    """Each voter's estimated reliability, and the classifier: a bias per kind and a weight per vote and trait."""
+    """Each voter's estimated reliability, and the classifier: a bias per kind and a weight per vote, trait and slot."""
 
     reliabilities: dict[str, float]
     biases: list[float]
     weights: list[float]
+    slot_weights: bytes
+
 
+def fit_span_model(docs: DataFrame, max_training_spans: int = MAX_TRAINING_SPANS) -> SpanModel:
+    """Learn from all candidates in `text`. With few or none, the model stays near its prior.
 
-def fit_span_model(docs: DataFrame) -> SpanModel:
-    """Learn from all candidates in `text`. With few or none, the model stays near its prior."""
-    patterns = sorted(
-        docs.select(F.inline(_candidates(text_or_empty()))).groupBy("kind", "base", "signals").count().collect()
-    )
+    Only the weights of the hashed features come from a sample, of at most `max_training_spans` distinct candidates.
+    """
+    found = docs.select(F.explode(_candidates(text_or_empty())).alias("found"))
+    described = found.select("found.kind", "found.base", "found.signals", _slots(F.col("found")).alias("slots"))
+    distinct = materialize(described.groupBy(described.columns).count())
+    patterns = sorted(distinct.groupBy("kind", "base", "signals").agg(F.sum("count").alias("count")).collect())
+    sample = distinct.orderBy(F.xxhash64(*described.columns)).take(max_training_spans)
+    discard(distinct)
     kinds = np.array([row.kind for row in patterns], int)
     signals = np.array([row.signals for row in patterns], float).reshape(-1, len(VOTERS) + len(TRAITS))
     counts = np.array([row["count"] for row in patterns], float)
@@ -58,9 +74,14 @@ def fit_span_model(docs: DataFrame) -> SpanModel:
     reliabilities, shares, posteriors = estimate_reliabilities(signals[:, : len(VOTERS)], kinds, certain, counts)
     # Starting from the vote's own weights, the classifier also has a verdict on patterns that the corpus lacks.
     prior = np.concatenate([logit(shares), logit(reliabilities), np.zeros(len(TRAITS))])
-    fitted = fit_logistic(np.hstack([np.eye(len(KINDS))[kinds], signals]), posteriors, prior, _PRIOR_CANDIDATES, counts)
-    biases, weights = np.split(fitted, [len(KINDS)])
-    return SpanModel(dict(zip(VOTERS, reliabilities.tolist())), biases.tolist(), weights.tolist())
+    rows = np.hstack([np.eye(len(KINDS))[kinds], signals])
+    biases, weights = np.split(fit_logistic(rows, posteriors, prior, _PRIOR_CANDIDATES, counts), [len(KINDS)])
+
+    places = {(row.kind, row.base, *row.signals): place for place, row in enumerate(patterns)}
+    drawn = [places[row.kind, row.base, *row.signals] for row in sample]
+    without_votes = biases[kinds] + signals[:, len(VOTERS) :] @ weights[len(VOTERS) :]
+    slot_weights = _fit_slots(np.array([row.slots for row in sample], int), without_votes[drawn], posteriors[drawn])
+    return SpanModel(dict(zip(VOTERS, reliabilities.tolist())), biases.tolist(), weights.tolist(), slot_weights)
 
 
 def estimate_reliabilities(
@@ -69,15 +90,17 @@ def estimate_reliabilities(
     """Run expectation-maximisation on patterns of votes (1, 0 or -1) that were seen `counts` times.
 
     Returns how often each voter is right when it votes, the share of each kind's candidates that are personal,
-    and each pattern's probability of being so. Voters are taken to err independently.
+    and each pattern's probability of being so. Voters are taken to err independently. A lone vote on an
+    uncertain candidate can be neither confirmed nor refuted, and says nothing of its voter.
     """
     reliabilities, shares = _PRIOR_RELIABILITY, np.full(len(KINDS), _PRIOR_SHARE)
+    checked = counts * (certain | (np.abs(votes).sum(axis=1) > 1))
     while True:
         posteriors = np.where(certain, 1.0, sigmoid(logit(shares)[kinds] + votes @ logit(reliabilities)))
-        right = (counts * posteriors) @ (votes > 0) + (counts * (1 - posteriors)) @ (votes < 0)
+        right = (checked * posteriors) @ (votes > 0) + (checked * (1 - posteriors)) @ (votes < 0)
         personal, proposed = (np.bincount(kinds, weights, len(KINDS)) for weights in (counts * posteriors, counts))
         earlier = np.concatenate([reliabilities, shares])
-        reliabilities = _smoothed(right, counts @ np.abs(votes), _PRIOR_RELIABILITY).clip(*_RELIABILITY_RANGE)
+        reliabilities = _smoothed(right, checked @ np.abs(votes), _PRIOR_RELIABILITY).clip(*_RELIABILITY_RANGE)
         shares = _smoothed(personal, proposed, _PRIOR_SHARE).clip(*_SHARE_RANGE)
         if np.allclose(np.concatenate([reliabilities, shares]), earlier, rtol=0, atol=1e-7):
             return reliabilities, shares, posteriors
@@ -86,8 +109,8 @@ def estimate_reliabilities(
 def find_spans(docs: DataFrame, model: SpanModel) -> DataFrame:
     """Add or replace `spans`, an array of (kind, start, end, base) by start and then kind. Other columns pass through.
 
-    A null or empty text has none. Base spans of different kinds may overlap; a span that the classifier adds
-    is left out if it lies within another.
+    A null or empty text has none, and a very long one is searched whole. Base spans of different kinds may overlap;
+    a span that the classifier adds is left out if it lies within another.
     """
     return docs.withColumn("spans", _spans(text_or_empty(), model))
 
@@ -122,6 +145,18 @@ def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
     return docs.withColumn("text", let(_spans(text_or_empty(), model), redacted))
 
 
+def _fit_slots(slots: np.ndarray, log_odds: np.ndarray, targets: np.ndarray) -> bytes:
+    """Logistic weights that move `log_odds` toward `targets`, by bounded Newton steps on one feature at a time."""
+    weights = np.zeros((len(slots.T), _SLOTS))
+    for feature, own in list(zip(slots.T % _SLOTS, weights)) * _SWEEPS:
+        predicted = sigmoid(log_odds)
+        slope = np.bincount(feature, targets - predicted, _SLOTS) - _SLOT_PENALTY * own
+        step = (slope / (np.bincount(feature, predicted * (1 - predicted), _SLOTS) + _SLOT_PENALTY)).clip(-1, 1)
+        own += step
+        log_odds = log_odds + step[feature]
+    return (np.rint(weights / _WEIGHT_STEP) + _ZERO_WEIGHT).clip(0, 255).astype(np.uint8).tobytes()
+
+
 def _smoothed(hits: np.ndarray, trials: np.ndarray, prior: np.ndarray | float) -> np.ndarray:
     return (hits + _PRIOR_CANDIDATES * prior) / (trials + _PRIOR_CANDIDATES)
 
@@ -130,7 +165,13 @@ def _spans(text: Column, model: SpanModel) -> Column:
     def is_personal(candidate: Column) -> Column:
         terms = F.zip_with(candidate.signals, F.lit(model.weights), lambda signal, weight: signal * weight)
         log_odds = F.aggregate(terms, F.lit(model.biases)[candidate.kind], lambda total, term: total + term)
-        return candidate.base | (log_odds > 0)
+        unvoted = F.forall(F.slice(candidate.signals, 1, len(VOTERS)), lambda vote: vote == 0)
+        learned = F.aggregate(_slots(candidate), F.lit(0.0), lambda total, slot: total + slot_weight(slot))
+        return candidate.base | (log_odds + F.when(unvoted, learned).otherwise(0) > 0)
+
+    def slot_weight(slot: Column) -> Column:
+        stored = F.conv(F.hex(F.substring(F.lit(model.slot_weights), slot + 1, F.lit(1))), 16, 10)
+        return F.coalesce(stored.try_cast("int") - _ZERO_WEIGHT, F.lit(0)) * _WEIGHT_STEP
 
     def widest_first(found: Column) -> Column:
         return _record(start=found.start, order=-found.end, added=~found.base, kind=found.kind, end=found.end)
@@ -152,7 +193,7 @@ def _spans(text: Column, model: SpanModel) -> Column:
 
 
 def _candidates(text: Column) -> Column:
-    """An array of (kind, start, end, base, signals), with kinds as their places in `KINDS`."""
+    """An array of (kind, start, end, base, signals, seen), with kinds as their places in `KINDS`."""
 
     def matches(detector: Detector) -> Column:
         def with_gaps(values: Column) -> Column:
@@ -189,7 +230,8 @@ def _voted(matches: Column) -> Column:
                 start=end - F.length(value),
                 end=end,
                 base=matches.base & (seen.valid > 0),
-                signals=F.array(seen.valid, *(_signal(signal, kind, seen) for signal in LABELERS + TRAITS)),
+                signals=let(F.array(seen.valid, *(_signal(one, kind, seen) for one in LABELERS + TRAITS)), _hushed),
+                seen=seen,
             ),
         )
 
@@ -204,6 +246,18 @@ def _signal(signal: Signal, kind: Column, parts: Column) -> Column:
     return vote
 
 
+def _hushed(signals: Column) -> Column:
+    """The signals without those of timid labelers, if any labeler votes against."""
+    timid = [VOTERS.index(labeler.name) for labeler in LABELERS if labeler.timid]
+    without = F.transform(signals, lambda signal, index: F.when(index.isin(timid), 0).otherwise(signal))
+    return F.when(F.array_min(signals) < 0, without).otherwise(signals)
+
+
+def _slots(candidate: Column) -> Column:
+    features = hashed_features(*(candidate.seen[part] for part in ("value", "before", "after")))
+    return F.array(*(F.pmod(F.hash(candidate.kind, one), _SLOTS) + place * _SLOTS for place, one in enumerate(features)))
+
+
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Running totals of non-negative numbers. Doubling the reach takes n log n steps; appending would take n²."""
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "ssn", "iban", "address", "name")
+KINDS = (*BASE_KINDS, "ssn", "iban", "address", "name", "secret")
 
 
 class Detector(NamedTuple):
@@ -25,12 +25,16 @@ class Detector(NamedTuple):
 
 
 class Signal(NamedTuple):
-    """Gives `vote` where the pattern for a candidate's kind is found in its `value`, or `before` or `after` it."""
+    """Gives `vote` where the pattern for a candidate's kind is found in its `value`, or `before` or `after` it.
+
+    A `timid` one goes by so common a sign that it abstains if any labeler votes against.
+    """
 
     name: str
     vote: int
     part: str
     patterns: dict[tuple[str, ...], str]
+    timid: bool = False
 
 
 def _any_of(words: str) -> str:
@@ -57,20 +61,44 @@ _SURNAMES = _any_of(
     Walker Wang Weber Williams Wilson"""
 )
 _STREET_TYPES = _any_of("Avenue Ave Boulevard Blvd Court Drive Lane Place Road Rd Square Street St Terrace Way")
+_GERMAN_STREETS = _any_of("allee damm gasse platz str strasse straße ufer weg")
+_FRENCH_STREETS = _any_of("allée avenue bd boulevard chemin cours impasse place quai route rue")
+_SPANISH_STREETS = _any_of("av avda avenida calle camino carrera carretera paseo plaza ronda vía")
+_KEY_PREFIXES = _any_of("AIza AKIA ASIA eyJ gh[opsu]_ github_pat_ glpat- hf_ npm_ [rs]k[_-] xox[abprs]- -----BEGIN")
+_SECRET_WORDS = _any_of("api.?key contraseña kennwort passe passphrase passwd password passwort pwd secret token")
 _MAIL_ENDINGS = _any_of("com de edu es fr gov info io net org uk")
 _BANK_COUNTRIES = _any_of("AT BE CH DE DK ES FI FR GB IE IT LU NL NO PL PT SE")
 _INSTITUTION_WORDS = _any_of(
-    """Airport Avenue Bank City College Commons Company Corp County Foundation Group Hospital Hotel Inc Institute
-    License Ltd Museum Park Public Road School Square States Street University"""
+    """Airlines Airport Avenue Bank Bridge Center Church City Club College Commons Company Corp Council County Foundation
+    Group Hospital Hotel Inc Institute Island Kingdom Library License Ltd Motors Museum News Ocean Office Park Press
+    Public Republic River Road School Services Square States Street Systems Times Tower University Valley"""
+)
+_PLACE_OPENERS = _any_of("Cape Central East Fort Great Lake Las Los Mount New North Port Saint San Santa South United West")
+_CALENDAR = _any_of(r"\p{L}+day January February March July September October November December")
+_COMMON_ENDINGS = _any_of("ence ical ics ional ism ity ment ness ning ogy sion tion ture ware")
+_DETERMINERS = "a an das dem den der des die ein eine el its la las le les los our the their this un una une your"
+_PLACE_PREPOSITIONS = "across at en im in inside into nach near outside throughout visit visited visiting à"
+_ROLES = "applicant attn author by cc client contact customer employee from guest owner patient sender tenant to witness"
+_VERBS = _any_of(
+    r"""\p{Ll}{3,}ed a\x20dit came dijo gave had has is led left lives made met ran said sagte says sent spoke told took
+    was went who will won works writes wrote"""
 )
 _TITLES = "Dear Dr Frau Hello Herr Hi Madame Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra"
-_SENTENCE_OPENERS = "And Ask But By Call Contact Das Der Die El For From In La Le Les Los Of On The This To With"
+_SENTENCE_OPENERS = """After And As Ask At Before But By Call Contact Das Der Die El For From If In La Le Les Los Meet Of
+    On Patient Tell Thanks The Then This To Today When While With Yesterday"""
 
 _DIGIT = "[0-9]"
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _NOT_IN_NUMBER = r"(?<![\p{L}0-9])(?<![0-9][.,-])"
 _NUMBER_ENDS = r"(?![\p{L}0-9]|[.,-][0-9])"
 _AT, _DOT = (rf"(?:\x20?[(\[]{word}[)\]]\x20?|\x20{word}\x20)" for word in ("at", "dot"))
+_WORD = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}++"
+_PARTICLE = r"(?:(?:van\x20de[nr]|van|da|dos|bin)\x20|[ae]l-)"
+_ROMANCE_NAME = rf"(?:[\x20-](?:{_any_of('de del des du la las le los')}[\x20-]|[dl]['’]){{0,2}}{_WORD}){{1,4}}"
+_HOUSE = rf"[0-9]{{1,4}}[a-z]?{_NUMBER_ENDS}"
+_TOWN = rf"(?:,?\x20[0-9]{{5}}\x20{_WORD})?"
+_KEY = r"[\w+/-]"
+_KEY_LABEL = r"[A-Z\x20]{1,20}PRIVATE\x20KEY-----"
 
 DETECTORS = (
     Detector("email", "@", rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", base=True),
@@ -96,18 +124,48 @@ DETECTORS = (
     ),
     Detector("ssn", _DIGIT, rf"{_NOT_IN_NUMBER}[0-9]{{3}}([\x20-])[0-9]{{2}}\1[0-9]{{4}}{_NUMBER_ENDS}"),
     Detector("iban", _DIGIT, r"(?<!\w)[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?!\w)"),
-    Detector("address", _DIGIT, rf"{_NOT_IN_NUMBER}[0-9]{{1,5}}(?:\x20\p{{Lu}}\p{{Ll}}++){{2,3}}"),
+    Detector("address", _DIGIT, rf"{_NOT_IN_NUMBER}[0-9]{{1,5}}[A-Z]?(?:\x20(?:{_WORD}|[0-9]{{1,3}}[a-z]{{2}})){{2,3}}"),
+    Detector(
+        "address",
+        _DIGIT,
+        rf"(?=\p{{Lu}})(?<![\p{{L}}-])(?:{_WORD}(?<=er)\x20(?=(?iu:{_GERMAN_STREETS}))|(?:{_WORD}-){{1,3}})?"
+        rf"{_WORD}(?=\.?\x20[0-9])(?<=(?iu:{_GERMAN_STREETS}))\.?\x20{_HOUSE}{_TOWN}",
+    ),
+    Detector(
+        "address",
+        _DIGIT,
+        rf"{_NOT_IN_NUMBER}[0-9]{{1,4}}(?:\x20?(?:bis|ter))?,?\x20(?iu:{_FRENCH_STREETS}){_ROMANCE_NAME}{_TOWN}",
+    ),
+    Detector(
+        "address",
+        _DIGIT,
+        rf"(?<!\p{{L}})(?iu:{_SPANISH_STREETS})\.?{_ROMANCE_NAME},?\x20(?:n[º°o]\.?\x20?)?{_HOUSE}{_TOWN}",
+    ),
     Detector(
         "name",
         None,
-        rf"\p{{Lu}}(?<![\p{{L}}0-9].)\p{{Ll}}++(?=\x20\p{{Lu}})(?<!{_any_of(f'{_TITLES} {_SENTENCE_OPENERS}')})"
-        r"(?:\x20\p{Lu}\.)?(?:[\x20-]\p{Lu}\p{Ll}++){1,2}(?![\p{L}0-9])",
+        rf"\p{{Lu}}(?<![\p{{L}}0-9].)\p{{Ll}}++(?:-\p{{L}}\p{{Ll}}++)?(?=\x20{_PARTICLE}?\p{{Lu}})"
+        rf"(?<!{_any_of(f'{_TITLES} {_SENTENCE_OPENERS}')})"
+        rf"(?:\x20\p{{Lu}}\.)?(?:[\x20-]{_PARTICLE}?{_WORD}){{1,2}}(?![\p{{L}}0-9])",
     ),
+    Detector("name", "[DMS][mrs]|Herr|Frau", rf"(?=\p{{Lu}})(?<=\b(?:Dr|Frau|Herr|Mme|Mrs?|Ms|Sra?)\.?\x20){_WORD}"),
+    # A long run of letters and digits, whatever is assigned to a password, and a private key.
+    Detector(
+        "secret",
+        _DIGIT,
+        rf"(?<!{_KEY})(?={_KEY}{{16}})(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z]){_KEY}++(?:\.{_KEY}{{8,}}+){{0,2}}=*+",
+    ),
+    Detector(
+        "secret",
+        "[:=]",
+        rf"""(?<=[:=]\x20?["']?)(?<=(?iu:{_SECRET_WORDS})["']?\x20?[:=]\x20?["']?)[^\s"',;]{{6,}}+""",
+    ),
+    Detector("secret", _DIGIT, rf"-----BEGIN{_KEY_LABEL}[^-]*+(?:-(?!----)[^-]*+)*+-----END{_KEY_LABEL}"),
 )
 
 _NUMBERS = ("ip", "card", "phone", "ssn")
 
-# Together with `is_valid`, these are the labelers: two on the shape, three on gazetteers, three on the context.
+# Together with `is_valid`, these are the labelers: two on the shape, three on gazetteers, five on the context.
 LABELERS = (
     Signal(
         "usual_layout",
@@ -119,7 +177,7 @@ LABELERS = (
             ("card",): r"^[0-9]{4}(?:[\x20.-][0-9]{4}){3}$",
             ("phone",): r"^\([0-9]{3}\)\x20?[0-9]{3}-|^[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}$|^0[0-9][\x20.][0-9]{2}\D",
             ("ssn",): "-",
-            ("name",): r"\x20\p{Lu}\.\x20",
+            ("name",): rf"\x20(?:\p{{Lu}}\.\x20|O['’]|Ma?c\p{{Lu}}|{_PARTICLE})",
         },
     ),
     Signal(
@@ -131,20 +189,37 @@ LABELERS = (
             ("card",): r"^([0-9])(?:\D?\1)++$",
             ("phone",): r"^(?:19|20)[0-9]{2}\D(?:19|20)[0-9]{2}\D|^[0-9]++\.[0-9]++$",
             ("name",): r"(?<!\p{L})(\p{L}++)\x20\1(?!\p{L})",
+            ("secret",): r"^[<$*{\[]|^\p{L}\p{Ll}++\W?$|^[A-Z_]++$|^(.)\1++$|^[\w.]++[(\[]",
         },
     ),
-    Signal("known_start", 1, "value", {("name",): rf"^{_GIVEN_NAMES}\x20", ("iban",): f"^{_BANK_COUNTRIES}"}),
+    Signal(
+        "known_start",
+        1,
+        "value",
+        {("name",): rf"^{_GIVEN_NAMES}[\x20-]", ("iban",): f"^{_BANK_COUNTRIES}", ("secret",): f"^{_KEY_PREFIXES}"},
+    ),
     Signal(
         "known_end",
         1,
         "value",
         {
             ("name",): rf"[\x20-]{_SURNAMES}$",
-            ("address",): rf"\x20{_STREET_TYPES}(?:\x20|$)",
+            ("address",): (
+                rf"\x20{_STREET_TYPES}(?:\x20|$)"
+                rf"|(?iu:{_GERMAN_STREETS}\.?\x20[0-9]|\x20{_FRENCH_STREETS}\x20|^{_SPANISH_STREETS}\W)"
+            ),
             ("email",): rf"\W{_MAIL_ENDINGS}$",
         },
     ),
-    Signal("impersonal", -1, "value", {("name",): rf"\b{_INSTITUTION_WORDS}\b", ("card",): "^[^2-6]"}),
+    Signal(
+        "impersonal",
+        -1,
+        "value",
+        {
+            ("name",): rf"\b(?:{_INSTITUTION_WORDS}|{_CALENDAR})\b|^{_PLACE_OPENERS}\x20|\p{{L}}{{4}}{_COMMON_ENDINGS}\b",
+            ("card",): "^[^2-6]",
+        },
+    ),
     Signal(
         "cue_before",
         1,
@@ -158,13 +233,32 @@ LABELERS = (
             ("iban",): _cue("account compte cuenta iban konto transfer"),
             ("address",): _cue("address deliver home lives? resides? ship"),
             ("name",): rf"(?iu)(?<!\p{{L}}){_any_of(f'{_TITLES} name regards signed sincerely')}(?:\x20is)?\W{{1,3}}\z",
+            ("secret",): rf"(?iu)(?:{_SECRET_WORDS}|auth|basic|bearer|credentials?|key)(?:\x20is|\x20was)?\W{{1,6}}\z",
         },
     ),
+    Signal(
+        "inside_sentence",
+        1,
+        "before",
+        {("name",): rf"[\p{{Ll}},;]\x20\z|(?i:\b{_any_of(_ROLES)})[:,]\x20\z"},
+        timid=True,
+    ),
+    Signal(
+        "verb_after",
+        1,
+        "after",
+        {("name",): rf"^(?:,?\x20{_VERBS}|['’]s|,\x20[0-9]{{2}})(?![\p{{L}}0-9])"},
+        timid=True,
+    ),
     Signal(
         "counter_cue",
         -1,
         "before",
-        {_NUMBERS: rf"[$€£#]\x20?\z|{_cue('build invoice isbn order part ref serial sku ticket tracking version')}"},
+        {
+            _NUMBERS: rf"[$€£#]\x20?\z|{_cue('build invoice isbn order part ref serial sku ticket tracking version')}",
+            ("name",): rf"(?iu)(?<!\p{{L}}){_any_of(f'{_DETERMINERS} {_PLACE_PREPOSITIONS}')}\x20\z",
+            ("secret",): rf"(?i)\b{_any_of('checksum commit digest hash md5 revision sha-?[0-9]* uuid')}\W{{1,6}}\z",
+        },
     ),
     Signal(
         "unit_after",
@@ -185,6 +279,21 @@ TRAITS = (
 )
 
 
+def hashed_features(value: Column, before: Column, after: Column) -> list[Column]:
+    """What else the classifier sees: a candidate's shape, first and last word and ending, and the words around it."""
+    shape = value
+    for run, mark in [(r"\p{Lu}+", "X"), (r"\p{Ll}+", "x"), ("[0-9]+", "9")]:
+        shape = F.regexp_replace(shape, run, mark)
+    return [
+        shape,
+        F.substring_index(value, " ", 1),
+        F.substring_index(value, " ", -1),
+        F.right(value, F.lit(3)),
+        F.lower(F.regexp_extract(before, r"\p{L}*+\P{L}{0,3}\z", 0)),
+        F.lower(F.regexp_extract(after, r"^\P{L}{0,3}\p{L}*+", 0)),
+    ]
+
+
 def is_valid(kind: Column, value: Column) -> Column:
     """Whether a candidate passes its kind's checksum or ranges, or null where there is nothing to check."""
     digits = F.regexp_replace(value, "[^0-9]+", "")
