@@ -1,16 +1,19 @@
 """Exact deduplication that moves about two bytes for a unique document, and the text only of likely copies.
 
-1. Each partition sorts short fingerprints of its texts, and sends every owner of a range of fingerprints its
-   part, Golomb-coded. A fingerprint is sent at most twice however often the partition holds it.
-2. Each owner answers every message with a bitmap of the fingerprints that it received more than once.
+1. Each partition sorts short fingerprints of its texts, and sends them, Golomb-coded, toward the owners of their
+   ranges. A fingerprint is sent at most twice however often the partition holds it. To keep messages large, owners form
+   a square: a partition writes to one relay for each row, and a relay merges what it gets for each owner in that row.
+2. Each owner answers every message with a bitmap of the fingerprints that it received more than once, and the relays
+   turn those into bitmaps for the partitions' messages.
 3. The partitions are scanned again, and each reads its own answers from the shared checkpoint folder. Rows
    that were cleared are unique. The others are suspects, and are shuffled and compared byte by byte.
 
 Messages and answers are written tables, so any task can be run again. A row that turns up in another partition
 on the second scan gets the same answer there: the result never rests on the partitioning or on a hash.
 
-Texts are equal if they are identical once each run of ASCII white space is one space; null is empty. Of
-equal texts the smallest `doc_id` stays. A null id comes last, and of rows that tie exactly one stays.
+Texts are equal if they are identical once each run of ASCII white space is one space; null is empty, and a very long
+text is compared whole. Of equal texts the smallest `doc_id` stays. A null id comes last, and of rows that tie exactly
+one stays.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from mailframe.llm.mailboxes import Answers, fetch, post, with_answer
 from mailframe.llm.tasks import text_or_empty
 from mailframe.operators.joins import lookup
 from mailframe.operators.sizing import shuffle_partitions
-from mailframe.sources.scratch import materialize, scratch_location
+from mailframe.sources.scratch import discard, materialize
 
 FALSE_SUSPECT_RATE = 0.001
 
@@ -37,7 +40,8 @@ FALSE_SUSPECT_RATE = 0.001
 _OWNER_FINGERPRINTS = 4_000_000
 _MIN_OWNER_FINGERPRINTS = 10_000
 
-_MESSAGE = "sender int, owner int, data binary"
+_MESSAGE = "sender int, receiver int, code binary"
+_ANSWER = f"{_MESSAGE}, repeated binary"
 # Any run of white space but a single space, which needs no replacing.
 _UNEVEN_SPACE = r"[\x09-\x0D\x20](?:[\x09-\x0D\x20]++|(?<!\x20))"
 
@@ -52,7 +56,7 @@ def duplicate_groups(docs: DataFrame, false_suspect_rate: float = FALSE_SUSPECT_
         mark_suspects(docs.select("doc_id", "text"), false_suspect_rate).select(
             "row.doc_id",
             F.monotonically_increasing_id().alias("place"),
-            F.sha2("evened", 256).alias("text_sha256"),
+            _digest("evened").alias("text_sha256"),
             F.when(F.col("suspect"), F.col("evened")).alias("evened"),
             "suspect",
         )
@@ -64,7 +68,12 @@ def duplicate_groups(docs: DataFrame, false_suspect_rate: float = FALSE_SUSPECT_
     groups = suspects.groupBy("text_sha256", "evened").agg(
         F.min(F.struct(F.isnull("doc_id"), "doc_id", "place")).alias("keeper"), F.count("*").alias("group_size")
     )
-    verified = lookup(suspects, groups, ["text_sha256", "evened"])
+    # The grouping has compared the bytes. Unless it found two texts with one hash, the hash can stand for the text.
+    by_hash = materialize(groups.drop("evened"))
+    if by_hash.groupBy("text_sha256").count().where("count > 1").isEmpty():
+        verified = lookup(suspects.drop("evened"), by_hash, "text_sha256")
+    else:
+        verified = lookup(suspects, groups, ["text_sha256", "evened"])
     return unique.union(
         verified.selectExpr("doc_id", "keeper.doc_id", "group_size", "place = keeper.place", "text_sha256")
     )
@@ -88,16 +97,37 @@ def mark_suspects(docs: DataFrame, false_suspect_rate: float = FALSE_SUSPECT_RAT
         math.ceil(n_rows / _OWNER_FINGERPRINTS),
         min(shuffle_partitions(spark), math.ceil(n_rows / _MIN_OWNER_FINGERPRINTS)),
     )
-    span = min(math.ceil(n_rows / false_suspect_rate / owners), (1 << 56) // owners)
+    side = math.isqrt(owners - 1) + 1
+    span = min(math.ceil(n_rows / false_suspect_rate / side**2), (1 << 56) // side**2)
     rows = docs.select(F.struct("*").alias("row"), evened_text().alias("evened"))
-    sender, fingerprint = F.spark_partition_id(), F.pmod(F.xxhash64("evened"), F.lit(span * owners))
+    fingerprint = F.pmod(F.xxhash64("evened"), F.lit(span * side**2))
 
-    sent = scratch_location(spark, "fingerprints")
-    messages = rows.select(sender, fingerprint).mapInArrow(functools.partial(_send, span=span), _MESSAGE)
-    messages.write.parquet(sent, partitionBy="sender")
-    answered = post(spark.read.schema(_MESSAGE).parquet(sent).groupBy("owner").applyInArrow(_answer, _MESSAGE))
-    read = functools.partial(_repeated_and_single, sent, answered, span)
-    return with_answer(rows, "suspect", fingerprint, answered, read).fillna(True, "suspect")
+    placed = rows.select(F.spark_partition_id(), fingerprint)
+    sent = materialize(placed.mapInArrow(functools.partial(_send, span=span * side), _MESSAGE))
+    answered = post(exchange(sent, side, span))
+    discard(sent)
+    read = functools.partial(_own_answers, answered)
+    return with_answer(rows, "suspect", fingerprint, answered, read, "boolean").fillna(True, "suspect")
+
+
+def exchange(sent: DataFrame, side: int, span: int) -> DataFrame:
+    """Answer the partitions' messages to a square of `side` by `side` owners, each of a range of `span` fingerprints."""
+
+    def forward(relay: tuple, messages: pa.Table) -> pa.Table:
+        return _messages(relay[0].as_py(), np.concatenate(_decoded(messages)), span)
+
+    def answer(messages: pa.Table) -> pa.Table:
+        received = np.sort(np.concatenate(_decoded(messages)))
+        return _with_bitmaps(messages, received[1:][received[1:] == received[:-1]])
+
+    def hand_back(messages: pa.Table, answers: pa.Table) -> pa.Table:
+        fingerprints, repeated = _flagged(answers)
+        return _with_bitmaps(messages, np.sort(fingerprints[repeated]))
+
+    relays = sent.withColumns({"relay": F.col("sender") % side, "row": F.col("receiver")}).groupBy("relay", "row")
+    answers = relays.applyInArrow(forward, _MESSAGE).groupBy("receiver").applyInArrow(answer, _ANSWER)
+    returning = answers.withColumns({"relay": F.col("sender"), "row": F.expr(f"INT(receiver DIV {side})")})
+    return relays.cogroup(returning.groupBy("relay", "row")).applyInArrow(hand_back, _ANSWER)
 
 
 def evened_text() -> Column:
@@ -105,40 +135,48 @@ def evened_text() -> Column:
     return F.regexp_replace(text_or_empty(), _UNEVEN_SPACE, " ")
 
 
+def _digest(column: str) -> Column:
+    return F.sha2(column, 256)
+
+
 def _send(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
-    if not (held := list(batches)):
-        return
-    senders, fingerprints = pa.Table.from_batches(held).columns
-    distinct, counts = np.unique(fingerprints.to_numpy(), return_counts=True)
-    owner_of, values = np.divmod(np.repeat(distinct, np.minimum(counts, 2)), span)
-    owners, starts = np.unique(owner_of, return_index=True)
-    yield pa.record_batch(
+    if held := list(batches):
+        senders, fingerprints = pa.Table.from_batches(held).columns
+        yield from _messages(senders[0].as_py(), fingerprints.to_numpy(), span).to_batches()
+
+
+def _messages(sender: int, fingerprints: np.ndarray, span: int) -> pa.Table:
+    """A message for each range that has fingerprints: the first in eight bytes, and then the coded gaps."""
+    distinct, counts = np.unique(fingerprints, return_counts=True)
+    values = np.repeat(distinct, np.minimum(counts, 2))
+    receivers, starts = np.unique(values // span, return_index=True)
+    return pa.table(
         {
-            "sender": pa.repeat(senders[0], len(owners)),
-            "owner": owners.astype(np.int32),
-            "data": [golomb_encode(part) for part in np.split(values, starts[1:])],
+            "sender": np.full(len(receivers), sender, np.int32),
+            "receiver": receivers.astype(np.int32),
+            "code": [int(part[0]).to_bytes(8) + golomb_encode(part - part[0]) for part in np.split(values, starts[1:])],
         }
     )
 
 
-def _answer(messages: pa.Table) -> pa.Table:
-    received = [golomb_decode(code) for code in messages["data"].to_pylist()]
-    _, which, counts = np.unique(np.concatenate(received), return_inverse=True, return_counts=True)
-    repeated = np.split((counts > 1)[which], np.cumsum([len(values) for values in received])[:-1])
-    bitmaps = pa.array([np.packbits(flags).tobytes() for flags in repeated])
-    return messages.select(["sender", "owner"]).append_column("data", bitmaps)
+def _decoded(messages: pa.Table) -> list[np.ndarray]:
+    return [int.from_bytes(code[:8]) + golomb_decode(code[8:]) for code in messages["code"].to_pylist()]
+
+
+def _with_bitmaps(messages: pa.Table, ascending: np.ndarray) -> pa.Table:
+    """Mark the fingerprints of each message that are among `ascending` as `repeated`."""
+    flags = (np.searchsorted(ascending, sent) < np.searchsorted(ascending, sent, "right") for sent in _decoded(messages))
+    bitmaps = pa.array([np.packbits(repeated).tobytes() for repeated in flags])
+    return messages.select(["sender", "receiver", "code"]).append_column("repeated", bitmaps)
 
 
-def _repeated_and_single(sent: str, answered: str, span: int, sender: int) -> Answers:
-    """The sorted fingerprints of a sender that their owners saw more than once, and those they saw only once."""
-    bitmaps, repeated, single = _by_owner(answered, sender), [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    for owner, code in sorted(_by_owner(sent, sender).items()):
-        values = golomb_decode(code) + owner * span
-        flags = np.unpackbits(np.frombuffer(bitmaps[owner], np.uint8), count=len(values)).view(bool)
-        repeated.append(values[flags])
-        single.append(values[~flags])
-    return np.concatenate(repeated), np.concatenate(single)
+def _flagged(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The fingerprints of answered messages, and whether each is repeated."""
+    sent, bitmaps = _decoded(answers), answers["repeated"].to_pylist()
+    flags = [np.unpackbits(np.frombuffer(bitmap, np.uint8), count=len(part)) for part, bitmap in zip(sent, bitmaps)]
+    return np.concatenate(sent), np.concatenate(flags).view(bool)
 
 
-def _by_owner(location: str, sender: int) -> dict[int, bytes]:
-    return {row["owner"]: row["data"] for table in fetch(location, sender) for row in table.to_pylist()}
+def _own_answers(answered: str, sender: int) -> Answers | None:
+    tables = list(filter(len, fetch(answered, sender)))
+    return tuple(map(pa.array, _flagged(pa.concat_tables(tables)))) if tables else None

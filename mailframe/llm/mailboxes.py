@@ -1,11 +1,12 @@
 """Taking answers to the partitions that hold the texts, instead of shuffling the texts to the answers.
 
 A first scan notes each row's partition as its `sender`. Answers are written to the shared checkpoint folder,
-one subfolder per sender, and a task of a later scan reads only its own.
+sorted by sender and with a subfolder for each group of them, and a task of a later scan reads only its own row groups.
 
 Spark cuts files by the number of cores, so after the loss of an executor a row may turn up in another partition,
-even between two stages of one query. Its answer is then sought among the other senders'. That is slower, but
-every scan gives a row the same answer, so filters that take opposite answers neither lose nor repeat it.
+even between two stages of one query. Its answer is then sought among the other senders', and the task goes on
+from the one that had it. That is slower, but every scan gives a row the same answer, so filters that take opposite
+answers neither lose nor repeat it.
 """
 
 from __future__ import annotations
@@ -15,42 +16,79 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from mailframe.llm.tasks import open_location
 from mailframe.sources.scratch import scratch_location
 
-# A sender's sorted keys that were answered with yes, and those answered with no.
-Answers = tuple[np.ndarray, np.ndarray]
+# A sender's keys, and its answer to each.
+Answers = tuple[pa.Array, pa.Array]
+
+_SENDERS_PER_GROUP = 64
+_ROW_GROUP_BYTES = 1 << 20
 
 
 def post(answers: DataFrame) -> str:
     """Store rows by their `sender`, and return the location."""
     location = scratch_location(answers.sparkSession, "mailboxes")
-    answers.repartition("sender").write.parquet(location, partitionBy="sender")
+    grouped = answers.withColumn("group", F.expr(f"sender DIV {_SENDERS_PER_GROUP}")).hint("rebalance", "group")
+    writer = grouped.sortWithinPartitions("group", "sender").write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.parquet(location, partitionBy="group")
     return location
 
 
 def fetch(location: str, sender: int) -> Iterator[pa.Table]:
     """Inside a task: what is stored for one sender."""
-    system, folder = open_location(f"{location}/sender={sender}")
+    system, folder = open_location(f"{location}/group={sender // _SENDERS_PER_GROUP}")
     for entry in system.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
         if entry.extension == "parquet":
             with pq.ParquetFile(entry.path, filesystem=system) as file:
-                yield file.read(use_threads=False)
+                yield from _rows_of(sender, file)
+
+
+def with_posted(rows: DataFrame, name: str, key: Column, answers: DataFrame) -> DataFrame:
+    """Add the `answer` for each row's `key` from `answers` (sender, key, answer). Nothing of `rows` is shuffled.
+
+    Every row should have one, if only null: a key without any gets null after a search of all senders.
+    """
+    location = post(answers.select("sender", "key", "answer"))
+
+    def read(sender: int) -> Answers | None:
+        if not (tables := list(fetch(location, sender))):
+            return None
+        return tuple(pa.concat_tables(tables)[column].combine_chunks() for column in ("key", "answer"))
+
+    return with_answer(rows, name, key, location, read, dict(answers.dtypes)["answer"])
 
 
-def with_answer(rows: DataFrame, name: str, key: Column, location: str, read: Callable[[int], Answers]) -> DataFrame:
-    """Add the posted answer to a bigint `key`, given how to `read` a sender's; null if it is both or is missing."""
+def with_answer(
+    rows: DataFrame, name: str, key: Column, location: str, read: Callable[[int], Answers | None], kind: str
+) -> DataFrame:
+    """Add the answer to `key` that was posted at `location`, given how to `read` a sender's, if it has any."""
+    arrow_kind = to_arrow_type(DataType.fromDDL(kind))
 
-    @F.arrow_udf("boolean")
+    @F.arrow_udf(kind)
     def answer(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        answers_of = functools.lru_cache(1)(read)
+        answers_of, last_found = functools.lru_cache(1)(read), {}
         for senders, keys in batches:
-            yield _first_answers(keys.to_numpy(), map(answers_of, _nearest_first(location, senders[0].as_py())))
+            own, sought, places, found = senders[0].as_py(), np.arange(len(keys)), [], []
+            for sender in _nearest_first(location, last_found.get(own, own)):
+                if answers := answers_of(sender):
+                    hits = pc.index_in(keys.take(sought), answers[0])
+                    known = hits.is_valid().to_numpy(zero_copy_only=False)
+                    found.append(answers[1].take(hits.drop_null()).cast(arrow_kind))
+                    places.append(sought[known])
+                    if not len(sought := sought[~known]):
+                        last_found[own] = sender
+                        break
+            in_order = np.argsort(np.concatenate([*places, sought]))
+            yield pa.concat_arrays([*found, pa.nulls(len(sought), arrow_kind)]).take(in_order)
 
     # As an argument of the call, the partition's id would be its task's, which differs under a union or a coalesce.
     placed = rows.withColumn(name, F.spark_partition_id())
@@ -58,43 +96,29 @@ def with_answer(rows: DataFrame, name: str, key: Column, location: str, read: Ca
 
 
 def apply_verdicts(rows: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The `rows` that `verdicts` (sender, identity, kept) keep, by their `identity`; and those left unsettled.
+    """The `rows` that `verdicts` (sender, identity, kept) keep, by their struct `identity`; and those left unsettled.
 
-    Nothing of `rows` is shuffled. A row is unsettled if its verdict is null or its verdicts conflict, and the
-    caller must decide on it by a join. So is one without any, but only after a search of all senders.
+    Nothing of `rows` is shuffled. A row is unsettled if its verdict is null, and the caller must decide on it by a join.
     """
-    location = post(verdicts.select("sender", F.xxhash64("identity").alias("key"), "kept"))
+    key = F.to_json("identity")
+    judged = with_posted(rows, "kept", key, verdicts.select("sender", key.alias("key"), F.col("kept").alias("answer")))
+    return judged.where("kept").drop("kept"), judged.where("kept IS NULL").drop("kept")
 
-    def read(sender: int) -> Answers:
-        keys, kept = pa.concat_tables(
-            [pa.schema({"key": pa.int64(), "kept": pa.bool_()}).empty_table(), *fetch(location, sender)],
-            promote_options="default",
-        ).columns
-        keys = keys.to_numpy()
-        return np.sort(keys[kept.fill_null(True).to_numpy()]), np.sort(keys[~kept.fill_null(False).to_numpy()])
 
-    judged = with_answer(rows, "kept", F.xxhash64("identity"), location, read)
-    return judged.where("kept").drop("kept"), judged.where("kept IS NULL").drop("kept")
+def _rows_of(sender: int, file: pq.ParquetFile) -> Iterator[pa.Table]:
+    column = file.schema.names.index("sender")
+    for group in range(file.num_row_groups):
+        senders = file.metadata.row_group(group).column(column).statistics
+        if senders.min <= sender <= senders.max:
+            rows = file.read_row_group(group, use_threads=False)
+            yield rows.filter(pc.equal(rows["sender"], sender))
 
 
-def _nearest_first(location: str, own: int) -> Iterator[int]:
-    """The senders, beginning with `own`. The others are listed only if they are asked for."""
-    yield own
+def _nearest_first(location: str, first: int) -> Iterator[int]:
+    """All possible senders, beginning with `first`. The others are listed only if they are asked for."""
+    yield first
     system, folder = open_location(location)
     names = (entry.base_name for entry in system.get_file_info(fs.FileSelector(folder)))
-    others = {int(name.removeprefix("sender=")) for name in names if name.startswith("sender=")} - {own}
-    yield from sorted(others, key=lambda sender: abs(sender - own))
-
-
-def _first_answers(keys: np.ndarray, senders: Iterator[Answers]) -> pa.Array:
-    found, sought = np.zeros((2, len(keys)), bool), np.arange(len(keys))
-    for answers in senders:
-        found[:, sought] = [_among(known, keys[sought]) for known in answers]
-        if not len(sought := np.flatnonzero(~found.any(axis=0))):
-            break
-    yes, no = found
-    return pa.array(yes, mask=yes == no)
-
-
-def _among(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
-    return np.searchsorted(ascending, values) < np.searchsorted(ascending, values, "right")
+    starts = [int(name.removeprefix("group=")) * _SENDERS_PER_GROUP for name in names if name.startswith("group=")]
+    others = {start + place for start in starts for place in range(_SENDERS_PER_GROUP)} - {first}
+    yield from sorted(others, key=lambda sender: abs(sender - first))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import duckdb
 import pyarrow as pa
@@ -61,6 +62,13 @@ def by_id(frame: DataFrame) -> dict[int, dict]:
     return {row["doc_id"]: row for row in rows_of(frame)}
 
 
+def shuffled_columns(frame: DataFrame, capsys) -> list[set[str]]:
+    """The names of the columns that go into each shuffle of a frame's plan."""
+    frame.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def write_corpus(spark, folder, **tables: list[dict]) -> str:
     """Store the given rows as the corpus tables; the others are left empty."""
     for name, schema in jobs.SCHEMAS.items():

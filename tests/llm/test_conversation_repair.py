@@ -2,7 +2,6 @@
 
 import itertools
 import random
-import re
 
 import pytest
 
@@ -11,6 +10,7 @@ from mailframe.llm.conversation_repair import apply_audits, audit_conversations
 from mailframe.llm.turn_alignment import cheapest_audit
 from mailframe.llm.turns import EMPTY_SHA256
 from tests.llm.chats import cheapest_edits, conversations, repair, turns_frame
+from tests.llm.corpus import shuffled_columns
 from tests.support import assert_rows, settings, tuples_of
 
 
@@ -34,12 +34,6 @@ def by_search(shape):
     return cheapest_edits(list(zip(shape.lower(), faults)))
 
 
-def shuffled_columns(frame, capsys):
-    frame.explain("formatted")
-    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
-    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
-
-
 @pytest.mark.parametrize(
     ("shape", "best"),
     [

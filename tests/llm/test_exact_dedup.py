@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mailframe.llm import exact_dedup
 from mailframe.sources.scratch import materialize
-from tests.llm.corpus import frame_of
+from tests.llm.corpus import frame_of, shuffled_columns
 from tests.support import assert_rows, settings, tuples_of
 
 
@@ -63,3 +63,23 @@ def test_no_copy_is_cleared_if_the_second_scan_is_split_differently(spark, a_thi
     marked = exact_dedup.mark_suspects(a_third_alike)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
         assert marked.where("suspect AND evened = 'hot'").count() == 20_000
+
+
+def test_texts_with_one_hash_are_still_told_apart(odd_docs, odd_rows, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "_digest", lambda column: F.substring(column, 1, 1))
+    assert_rows(exact_dedup.duplicate_groups(odd_docs).drop("text_sha256"), grouped_by_text(odd_rows))
+
+
+def test_the_texts_of_suspects_are_shuffled_once(a_third_alike, as_if_large, monkeypatch, capsys):
+    steps = []
+    monkeypatch.setattr(exact_dedup, "materialize", lambda rows: steps.append(rows) or materialize(rows))
+    steps.append(exact_dedup.duplicate_groups(a_third_alike))
+    assert sum(bool({"text", "evened"} & moved) for step in steps for moved in shuffled_columns(step, capsys)) == 1
+
+
+def test_a_partition_sends_as_many_messages_as_the_root_of_the_owners(a_third_alike, monkeypatch):
+    stored = []
+    monkeypatch.setattr(exact_dedup, "_OWNER_FINGERPRINTS", 60_000 // 100)
+    monkeypatch.setattr(exact_dedup, "discard", stored.append)
+    assert 20_000 <= exact_dedup.mark_suspects(a_third_alike).where("suspect").count() < 20_080
+    assert {count for _, count in tuples_of(stored[0].groupBy("sender").count())} == {10}

@@ -5,8 +5,10 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from mailframe.llm import exact_dedup, quality_classifier, simhash
+from mailframe.llm.mailboxes import with_posted
 from mailframe.session import overriding
 from mailframe.sources.scratch import materialize
 from tests.llm.corpus import frame_of, prose
@@ -60,3 +62,9 @@ def test_the_result_may_be_merged_or_appended(docs):
     kept = exact_dedup.drop_exact_duplicates(docs)
     assert ids_of(kept.coalesce(1)) == [*range(TEXTS)]
     assert ids_of(docs.union(kept)) == sorted([*ids_of(docs), *range(TEXTS)])
+
+
+def test_values_reach_their_rows_from_any_sender_of_any_group(spark):
+    answers = spark.range(3000).selectExpr("INT(id DIV 20) AS sender", "id AS key", "nullif(-id, -7) AS answer")
+    found = with_posted(spark.range(0, 3010, 1, 4), "value", F.col("id"), answers)
+    assert dict(found.collect()) == {key: -key if key < 3000 and key != 7 else None for key in range(3010)}
