@@ -2,7 +2,8 @@
 
 The model is interpolated absolute discounting over an add-one unigram distribution. It is a folder of files
 that tasks map one at a time: the vocabulary, sharded by word, and Elias-Fano tries (`ngram_trie`), sharded by
-the first two words of an n-gram, which scatters even the commonest word over all of them.
+the first two words of an n-gram, which scatters even the commonest word over all of them. The few pairs of words
+that would still crowd a shard are split by the word after them. Both kinds of shard grow in number with the corpus.
 
 Nothing is broadcast; the questions travel to the shards instead. Texts are handled in blocks of a few
 megabytes, and a block sends each shard one compressed message with its distinct words or n-grams, however
@@ -19,7 +20,7 @@ import itertools
 import json
 import math
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -30,9 +31,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailframe.llm.bit_codes import pack_columns, unpack_columns
-from mailframe.llm.ngram_trie import PROBABILITIES, Trie, build_trie
+from mailframe.llm.ngram_trie import PROBABILITIES, Trie, build_trie, quantised
 from mailframe.llm.tasks import map_table, row_keys, slices, split_words, text_or_empty, write_table
-from mailframe.operators.sizing import shuffle_partitions
 from mailframe.session import overriding
 from mailframe.sources.filesystem import Folder
 from mailframe.sources.scratch import discard, materialize, materialize_measured
@@ -42,12 +42,17 @@ DISCOUNT = 0.9
 BLOCK_BYTES = 8 << 20
 SHARD_TOKENS = 1_500_000
 
+# A word shard takes the words of this many bytes of text for each token that a trie shard takes.
+_WORD_SHARD_BYTES = 20
+# A pair of words is split if it is surely over this part of a shard, and of the corpus; so at most 20,000 are.
+_SPLIT_SHARD_SHARE, _SPLIT_CORPUS_SHARE = 1 / 8, 1 / 20_000
+
 # In a block, word 0 is the empty one, which ends a text and is the context of the next text's first word.
 _END = 0
 _UNKNOWN = 0
 
-_MESSAGE = "block long, shard int, data binary"
-_MESSAGE_SCHEMA = pa.schema({"block": pa.int64(), "shard": pa.int32(), "data": pa.binary()})
+_MESSAGE = "block int, shard int, data binary"
+_MESSAGE_SCHEMA = pa.schema({"block": pa.int32(), "shard": pa.int32(), "data": pa.binary()})
 _WORD_LIST = pa.list_(pa.struct({"shard": pa.int32(), "words": pa.binary(), "counts": pa.binary()}))
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
@@ -61,7 +66,10 @@ _STEP_SETTINGS = {
 
 
 class LanguageModel(NamedTuple):
-    """Where a model lies, how it is sharded, and how many tokens and distinct tokens it learned from."""
+    """Where a model lies, how it is sharded, and how many tokens and distinct tokens it learned from.
+
+    Each of the `split_pairs` is two word ids and their count. Their followers are filed as one more word shard's.
+    """
 
     location: str
     order: int
@@ -70,12 +78,22 @@ class LanguageModel(NamedTuple):
     trie_shards: int
     n_tokens: int = 0
     n_words: int = 0
+    split_pairs: Sequence[Sequence[int]] = ()
 
     def file(self, kind: str, shard: int) -> str:
         """The location of one shard of the 'words', their 'followers', or the 'trie'."""
         return f"{self.location}/{kind}-{shard:05d}.arrow"
 
 
+class _Blocks(NamedTuple):
+    """A row for each of `count` blocks, numbered from 0, and the stored table behind them."""
+
+    rows: DataFrame
+    stored: DataFrame
+    count: int
+    n_tokens: int
+
+
 def train_model(
     docs: DataFrame,
     location: str,
@@ -96,17 +114,20 @@ def train_model(
     if folder.names():
         raise FileExistsError(location)
     folder.create()
-    word_shards = shuffle_partitions(spark)
-    blocks, n_tokens = _tokenise(docs, word_shards, block_bytes)
-    model = LanguageModel(folder.location, order, discount, word_shards, _tasks(spark, n_tokens, shard_tokens))
+    n_bytes = _total(docs.select(F.octet_length("text").alias("n")))
+    word_shards = _tasks(spark, n_bytes, _WORD_SHARD_BYTES * shard_tokens)
+    blocks = _tokenise(docs, word_shards, block_bytes)
+    model = LanguageModel(folder.location, order, discount, word_shards, _tasks(spark, blocks.n_tokens, shard_tokens))
     with overriding(spark, _STEP_SETTINGS):
         sizes = _at_shards(_word_lists(blocks), model.word_shards, _write_words, model, "n long")
-        model = model._replace(n_tokens=n_tokens, n_words=_total(sizes))
+        model = model._replace(n_tokens=blocks.n_tokens, n_words=_total(sizes))
 
         numbered = _number_words(blocks, model, with_followers=False)
+        if order > 2 and model.trie_shards > 1:
+            model = model._replace(split_pairs=_crowding_pairs(numbered, model))
         grams = numbered.mapInArrow(functools.partial(_send_grams, model=model, counted=True), _MESSAGE)
         followers = _at_shards(grams, model.trie_shards, _write_trie, model)
-        _total(_at_shards(followers, model.word_shards, _write_followers, model, "n long"))
+        _total(_at_shards(followers, model.word_shards + 1, _write_followers, model, "n long"))
         discard(numbered)
     folder.add_text("model.json", json.dumps(model._asdict()))
     return model
@@ -122,26 +143,28 @@ def score_texts(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_
     """(doc_id, n_tokens, n_known, base_score, score) for every row; other columns are ignored.
 
     `score` is the model's log10 probability of the whole text, and `base_score` that of the unigram distribution
-    alone. A null or empty text is just the end token. Repeated rows and null ids each get their row.
+    alone. A null or empty text is just the end token, and a very long one is a block of its own. Repeated rows and
+    null ids each get their row.
     """
     spark = docs.sparkSession
-    blocks, n_tokens = _tokenise(docs, model.word_shards, block_bytes)
+    blocks = _tokenise(docs, model.word_shards, block_bytes)
     with overriding(spark, _STEP_SETTINGS):
         numbered = _number_words(blocks, model, with_followers=True)
         # A corpus much larger than the model gets several tasks for each trie.
-        readers = math.ceil(_tasks(spark, n_tokens, 4 * SHARD_TOKENS) / model.trie_shards)
+        readers = math.ceil(_tasks(spark, blocks.n_tokens, 4 * SHARD_TOKENS) / model.trie_shards)
         answers = materialize(
             numbered.mapInArrow(functools.partial(_send_grams, model=model, counted=False), _MESSAGE)
             .repartitionById(readers * model.trie_shards, F.col("shard") * readers + F.pmod(F.hash("block"), readers))
             .mapInArrow(functools.partial(_look_up_grams, model=model), _MESSAGE)
         )
-        scores = materialize(_with_answers(numbered, answers, functools.partial(_score_block, model), _SCORES))
+        score = functools.partial(_score_block, model)
+        scores = materialize(_with_answers(numbered, blocks.count, answers, score, _SCORES))
         discard(numbered, answers)
     return scores
 
 
-def _tokenise(docs: DataFrame, word_shards: int, block_bytes: int) -> tuple[DataFrame, int]:
-    """A stored row per block, with its tokens as numbers into its own list of words; and the number of tokens."""
+def _tokenise(docs: DataFrame, word_shards: int, block_bytes: int) -> _Blocks:
+    """Store a row per block, with its tokens as numbers into its own list of words."""
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -162,21 +185,43 @@ def _tokenise(docs: DataFrame, word_shards: int, block_bytes: int) -> tuple[Data
     stored, found = materialize_measured(
         texts.mapInArrow(blocks, schema).withColumn("block", F.monotonically_increasing_id()), n=F.sum("n_tokens")
     )
-    return stored, found["n"] or 0
+    # Such an id is a partition's number and, in the low 33 bits, the place within it.
+    sizes = dict(stored.groupBy(F.shiftright("block", 33)).count().collect())
+    starts = list(itertools.accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0) + 1)), initial=0))
+    number = F.from_json(F.lit(json.dumps(starts)), "array<int>")[F.shiftright("block", 33)] + F.col("block") % (1 << 33)
+    return _Blocks(stored.withColumn("block", number.cast("int")), stored, starts[-1], found["n"] or 0)
 
 
-def _number_words(blocks: DataFrame, model: LanguageModel, with_followers: bool) -> DataFrame:
+def _number_words(blocks: _Blocks, model: LanguageModel, with_followers: bool) -> DataFrame:
     """Swap each stored block's words for their `entries` in the vocabulary: id, count and followers."""
     look_up = functools.partial(_look_up_words, with_followers=with_followers)
     answers = _at_shards(_word_lists(blocks).drop("counts"), model.word_shards, look_up, model)
-    schema = "block long, doc_ids array<long>, tokens binary, entries binary"
-    numbered = materialize(_with_answers(blocks.drop("lists"), answers, _add_entries, schema))
-    discard(blocks)
+    schema = "block int, doc_ids array<long>, tokens binary, entries binary"
+    numbered = materialize(_with_answers(blocks.rows.drop("lists"), blocks.count, answers, _add_entries, schema))
+    discard(blocks.stored)
     return numbered
 
 
-def _word_lists(blocks: DataFrame) -> DataFrame:
-    return blocks.select("block", F.inline("lists"))
+def _crowding_pairs(numbered: DataFrame, model: LanguageModel) -> list[tuple[int, int, int]]:
+    """The pairs of words to split, with their exact counts. Blocks first name their own commonest, then count those."""
+    share = max(_SPLIT_SHARD_SHARE / model.trie_shards, _SPLIT_CORPUS_SHARE)
+
+    def totals(wanted: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> list[tuple[int, int, int]]:
+        def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, stream, (ids, *_) in _unpacked(batches):
+                keys, counts = np.unique(stream[:-1] * len(ids) + stream[1:], return_counts=True)
+                pairs = ids[np.stack(np.divmod(keys, len(ids)))]
+                yield pa.record_batch(list(np.vstack([pairs, counts])[:, wanted(pairs, counts)]), ["one", "two", "n"])
+
+        summed = numbered.mapInArrow(report, "one long, two long, n long").groupBy("one", "two").agg(F.sum("n").alias("n"))
+        return sorted(map(tuple, summed.where(F.col("n") > share * model.n_tokens).collect()))
+
+    common = totals(lambda _, counts: counts > share * counts.sum())
+    return common and totals(lambda pairs, _: _places_among(common, pairs) >= 0)
+
+
+def _word_lists(blocks: _Blocks) -> DataFrame:
+    return blocks.rows.select("block", F.inline("lists"))
 
 
 def _at_shards(
@@ -194,13 +239,14 @@ def _at_shards(
     return called.repartitionById(shards, "shard").mapInArrow(run, schema)
 
 
-def _with_answers(blocks: DataFrame, answers: DataFrame, work: Callable, schema: str) -> DataFrame:
+def _with_answers(blocks: DataFrame, count: int, answers: DataFrame, work: Callable, schema: str) -> DataFrame:
     """Run `work(block, columns)` on each block with the columns of its answers, joined in the order of the shards."""
 
     def run(block: pa.Table, received: pa.Table) -> pa.Table:
         return work(block, np.hstack([unpack_columns(data) for data in received.sort_by("shard")["data"].to_pylist()]))
 
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, schema)
+    own, received = (rows.repartitionById(max(1, count), "block").groupBy("block") for rows in (blocks, answers))
+    return own.cogroup(received).applyInArrow(run, schema)
 
 
 def _tasks(spark: SparkSession, n_tokens: int, per_task: int) -> int:
@@ -262,27 +308,55 @@ def _add_entries(block: pa.Table, answers: np.ndarray) -> pa.Table:
     return block.select(["block", "doc_ids", "tokens"]).append_column("entries", [[pack_columns(*entries)]])
 
 
-def _send_grams(batches: Iterator[pa.RecordBatch], model: LanguageModel, counted: bool) -> Iterator[pa.RecordBatch]:
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each numbered block's number, its tokens after one end token, and its entries."""
     for batch in batches:
         for block, tokens, entries in zip(batch["block"], batch["tokens"], batch["entries"]):
-            ids, word_counts, _ = unpack_columns(entries.as_py())
-            stream = np.append(_END, unpack_columns(tokens.as_py()))
-            grams, starts, which = _distinct_grams(stream, ids, model.order)
-            columns = [*grams, np.bincount(which), word_counts[stream[starts]]] if counted else grams
-            yield _messages(block.as_py(), _trie_of(grams, model), columns)
+            yield block.as_py(), np.append(_END, unpack_columns(tokens.as_py())), unpack_columns(entries.as_py())
+
+
+def _send_grams(batches: Iterator[pa.RecordBatch], model: LanguageModel, counted: bool) -> Iterator[pa.RecordBatch]:
+    for block, stream, (ids, word_counts, _) in _unpacked(batches):
+        grams, starts, which = _distinct_grams(stream, ids, model.order)
+        columns = [*grams, np.bincount(which), word_counts[stream[starts]]] if counted else grams
+        yield _messages(block, _trie_of(grams, _places_among(model.split_pairs, grams), model), columns)
 
 
 def _write_trie(batches: Iterator[pa.RecordBatch], shard: int, model: LanguageModel) -> Iterator[pa.RecordBatch]:
-    parts = (unpack_columns(data) for batch in batches for data in batch["data"].to_pylist())
-    received = np.hstack([np.empty((model.order + 2, 0), np.int64), *parts])
-    trie, (words, followers) = build_trie(received[:-2], received[-2], received[-1], model.discount)
+    parts, waiting = [np.empty((model.order + 2, 0), np.int64)], 0
+    for data in (data for batch in batches for data in batch["data"].to_pylist()):
+        parts.append(unpack_columns(data))
+        # Every block sends the commonest n-grams, so their counts are added up before they can pile up.
+        if (waiting := waiting + parts[-1].shape[1]) > max(SHARD_TOKENS, parts[0].shape[1]):
+            parts, waiting = [_added_up(np.hstack(parts))], 0
+    received = np.hstack(parts)
+    parts.clear()
+    grams, split = received[:-2], _places_among(model.split_pairs, received)
+    pair_counts = np.array([*(count for *_, count in model.split_pairs), 0])[split]
+    trie, (words, followers) = build_trie(grams, received[-2], received[-1], pair_counts, model.discount)
     write_table(trie, model.file("trie", shard))
     ranks, homes = np.divmod(words - 1, model.word_shards)
     yield _messages(shard, homes, [ranks, followers])
+    if len(crowded := np.flatnonzero(split >= 0)):
+        _, distinct = np.unique(row_keys(grams[:3, crowded]), return_index=True)
+        pairs, followers = np.unique(split[crowded[distinct]], return_counts=True)
+        yield _messages(shard, np.full(len(pairs), model.word_shards), [pairs, followers])
+
+
+def _added_up(received: np.ndarray) -> np.ndarray:
+    """Columns of (n-gram, count, count of its first word), with each n-gram once."""
+    order = np.argsort(keys := row_keys(received[:-2]))
+    firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    distinct = received[:, order[firsts]]
+    distinct[-2] = np.add.reduceat(received[-2, order], firsts)
+    return distinct
 
 
 def _write_followers(batches: Iterator[pa.RecordBatch], shard: int, model: LanguageModel) -> Iterator[pa.RecordBatch]:
-    totals = np.zeros(len(map_table(model.file("words", shard))), np.int64)
+    size = len(model.split_pairs if shard == model.word_shards else map_table(model.file("words", shard)))
+    # No trie reports the second word of a split pair as a follower of the first.
+    ranks, homes = np.divmod(np.array([first - 1 for first, *_ in model.split_pairs], np.int64), model.word_shards)
+    totals = np.bincount(ranks[homes == shard], minlength=size)
     for batch in batches:
         for ranks, followers in map(unpack_columns, batch["data"].to_pylist()):
             totals[ranks] += followers
@@ -300,8 +374,12 @@ def _look_up_grams(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> I
 def _score_block(model: LanguageModel, block: pa.Table, answers: np.ndarray) -> pa.Table:
     ids, counts, followers = unpack_columns(block["entries"][0].as_py())
     stream = np.append(_END, unpack_columns(block["tokens"][0].as_py()))
-    grams, _, which = _distinct_grams(stream, ids, model.order)
-    codes = _in_asked_order(answers.astype(np.uint16), _trie_of(grams, model))[:, which]
+    grams, places, which = _distinct_grams(stream, ids, model.order)
+    split = _places_among(model.split_pairs, grams)
+    codes = _in_asked_order(answers.astype(np.uint16), _trie_of(grams, split, model))
+    if len(crowded := np.flatnonzero(split >= 0)):
+        codes[:2, crowded] = _pair_codes(model, split[crowded], counts[stream[places[crowded]]])
+    codes = codes[:, which]
 
     previous, tokens = stream[:-1], stream[1:]
     unigram = ((counts + 1) / (model.n_tokens + model.n_words + 1))[tokens]
@@ -346,10 +424,29 @@ def _distinct_grams(stream: np.ndarray, ids: np.ndarray, order: int) -> tuple[np
     return np.stack([known[column[starts]] for column in columns]), starts, which
 
 
-def _trie_of(grams: np.ndarray, model: LanguageModel) -> np.ndarray:
-    golden_ratio = np.uint64(0x9E3779B97F4A7C15)
-    first, second = grams[:2].view(np.uint64)
-    return (((first * golden_ratio + second) * golden_ratio >> 32) * model.trie_shards) >> 32
+def _pair_codes(model: LanguageModel, split: np.ndarray, first_word_counts: np.ndarray) -> np.ndarray:
+    """The share and backoff of split pairs, of which no one trie knows enough."""
+    counts = np.array(model.split_pairs)[split, 2]
+    followers = map_table(model.file("followers", model.word_shards))["followers"].to_numpy()[split]
+    return quantised(np.stack([(counts - model.discount) / first_word_counts, model.discount * followers / counts]))
+
+
+def _places_among(pairs: Sequence[Sequence[int]], grams: np.ndarray) -> np.ndarray:
+    """Which of the sorted `pairs` each n-gram starts with, or -1."""
+    places = np.full(grams.shape[1], -1)
+    if pairs:
+        known = np.array(pairs).T[:2]
+        maybe = np.flatnonzero(np.isin(grams[0], known[0]) & np.isin(grams[1], known[1]))
+        listed, asked = np.split(row_keys(np.hstack([known, grams[:2, maybe]])), [len(pairs)])
+        places[maybe] = np.where(np.isin(asked, listed), np.searchsorted(listed, asked), -1)
+    return places
+
+
+def _trie_of(grams: np.ndarray, split: np.ndarray, model: LanguageModel) -> np.ndarray:
+    mixed = np.zeros(grams.shape[1], np.uint64)
+    for words in (*grams[:2], *(grams[2:3] * (split >= 0))):
+        mixed = ((mixed ^ mixed >> 32) + words.view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+    return ((mixed >> 32) * model.trie_shards) >> 32
 
 
 def _by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 from mailframe.llm.bit_codes import EliasFano, pack_bits, read_bits
-from mailframe.llm.tasks import row_keys
+from mailframe.llm.tasks import row_keys, sums_between
 
 # Code 0 means absent. The others cover 14 powers of ten, finest near 1, where most of the probability is.
 _DECADES = 14
@@ -27,12 +27,13 @@ _LEVEL = pa.schema(dict.fromkeys(["words", "pointers", "shares", "backoffs"], pa
 
 
 def build_trie(
-    grams: np.ndarray, counts: np.ndarray, first_word_counts: np.ndarray, discount: float
+    grams: np.ndarray, counts: np.ndarray, first_word_counts: np.ndarray, pair_counts: np.ndarray, discount: float
 ) -> tuple[pa.Table, np.ndarray]:
     """The levels for n-grams, one in each column of `grams` and perhaps repeated, and (first word, followers).
 
     A shard has all n-grams that start with the same two words, but not all that start with the same one. So
-    it is told how often that word occurs, and reports how many different words it saw after it.
+    it is told how often that word occurs, and reports how many different words it saw after it. The exception
+    is a pair of words that is split over shards: it has its total in `pair_counts`, else 0, and is not reported.
     """
     order = np.argsort(row_keys(grams))
     counts, levels = counts[order], []
@@ -49,12 +50,14 @@ def build_trie(
             first_words, totals = words, first_word_counts[order[nodes]]
         else:
             context_totals, totals = totals, np.add.reduceat(counts, nodes)
-            level["shares"] = _quantised((totals - discount) / np.repeat(context_totals, siblings))
-            levels[-1]["pointers"] = EliasFano.encode(pointers)
             if depth == 1:
-                followers = np.stack([first_words, siblings])
+                given = pair_counts[order[nodes]]
+                totals = np.maximum(totals, given)
+                followers = np.stack([first_words, sums_between(given == 0, pointers)])
             else:
-                levels[-1]["backoffs"] = _quantised(discount * siblings / context_totals)
+                levels[-1]["backoffs"] = _packed(discount * siblings / context_totals)
+            level["shares"] = _packed((totals - discount) / np.repeat(context_totals, siblings))
+            levels[-1]["pointers"] = EliasFano.encode(pointers)
         levels.append(level)
     return pa.Table.from_pylist(levels, _LEVEL), followers
 
@@ -95,6 +98,10 @@ class Trie:
         return np.repeat(ranges, np.diff(starts, append=len(nodes)), axis=1)
 
 
-def _quantised(probabilities: np.ndarray) -> np.ndarray:
-    """The places of the nearest `PROBABILITIES`, packed."""
-    return pack_bits(1 + np.rint(_STEPS * np.sqrt(np.clip(-np.log10(probabilities) / _DECADES, 0, 1))), _CODE_BITS)
+def quantised(probabilities: np.ndarray) -> np.ndarray:
+    """The places of the nearest `PROBABILITIES`."""
+    return 1 + np.rint(_STEPS * np.sqrt(np.clip(-np.log10(probabilities) / _DECADES, 0, 1))).astype(np.uint16)
+
+
+def _packed(probabilities: np.ndarray) -> np.ndarray:
+    return pack_bits(quantised(probabilities), _CODE_BITS)

@@ -70,6 +70,22 @@ def test_odd_rows_over_many_blocks_and_shards(odd_docs, odd_rows, tmp_path, as_i
     assert_scores(language_model.score_texts(odd_docs, model, 20_000), [expected.score(*row) for row in odd_rows])
 
 
+def test_a_pair_before_a_third_of_all_tokens_crowds_no_shard_and_changes_no_score(spark, tmp_path, monkeypatch):
+    chance = random.Random(2)
+    rows = [(n, " ".join(f"of the w{chance.randrange(40_000)}" for _ in range(100))) for n in range(700)]
+    docs, expected = frame_of(spark, rows), DictionaryModel(text for _, text in rows[:600])
+    whole = language_model.train_model(docs.where("doc_id < 600"), str(tmp_path / "whole"))
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 500)
+    split = language_model.train_model(docs.where("doc_id < 600"), str(tmp_path / "split"), 3, 0.9, 50_000, 9000)
+    monkeypatch.undo()
+
+    sizes = sorted(file.stat().st_size for file in tmp_path.glob("split/trie-*"))
+    assert len(sizes) == 21 and sizes[-1] < 1.5 * sizes[10] and split.word_shards > whole.word_shards
+    scores = language_model.score_texts(docs, language_model.load_model(spark, split.location))
+    assert tuples_of(scores) == tuples_of(language_model.score_texts(docs, whole))
+    assert_scores(scores, [expected.score(*row) for row in rows])
+
+
 def test_a_stored_model_prefers_the_word_order_that_it_learned(spark, tmp_path, as_if_large):
     chance = random.Random(1)
 
