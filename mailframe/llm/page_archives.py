@@ -7,9 +7,11 @@ import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailframe.llm.mailboxes import with_posted
 from mailframe.llm.tasks import text_or_empty
 from mailframe.llm.warc_source import read_warc, write_warc
 from mailframe.operators.joins import lookup
+from mailframe.sources.filesystem import Folder
 from mailframe.sources.scratch import materialize, scratch_scope
 
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -22,18 +24,25 @@ def archive_pages(
 
     The payload is the html in UTF-8, and empty for null. Of equal payloads of at least `min_revisit_bytes`, the
     smallest `page_id` is a response and the others are revisits of it. A page without an id is always a
-    response, one without a URL gets `about:blank`, and a repeated row repeats its record.
+    response, one without a URL gets `about:blank`, and a repeated row repeats its record. A very long page is one
+    record. Only hashes are shuffled, and each page is written where it lies. The folder must be new or empty.
     """
+    if Folder(pages.sparkSession, location).names():
+        raise FileExistsError(location)
     payloads = pages.select("page_id", "url", text_or_empty("html").cast("binary").alias("payload"))
     # Payloads are matched by SHA-256, since two with one SHA-1 can be made on purpose.
     hashed = payloads.withColumn("content", F.unhex(F.sha2("payload", 256)))
     moment = (captured or datetime.datetime.now(datetime.UTC)).astimezone(datetime.UTC)
-    is_revisit = F.isnotnull("original_id")
+    is_revisit, first_id = F.isnotnull("original_id"), F.col("first_id")
+    key = F.concat("content", F.coalesce(F.col("page_id").cast("string"), F.lit("")).cast("binary"))
     with scratch_scope(pages.sparkSession):
-        eligible = materialize(hashed.where(F.length("payload") >= min_revisit_bytes).select("page_id", "content"))
-        originals = eligible.groupBy("content").agg(F.min("page_id").alias("original_id"))
-        revisits = materialize(lookup(eligible, originals, "content").where("page_id > original_id").distinct())
-        records = hashed.join(revisits, ["page_id", "content"], "left").select(
+        eligible = (F.length("payload") >= min_revisit_bytes).alias("eligible")
+        noted = materialize(hashed.select("page_id", "content", eligible, F.spark_partition_id().alias("sender")))
+        originals = noted.where("eligible").groupBy("content").agg(F.min("page_id").alias("first_id"))
+        verdicts = lookup(noted, originals, "content", "left").withColumns(
+            {"key": key, "answer": F.when(F.col("page_id") > first_id, first_id)}
+        )
+        records = with_posted(hashed, "original_id", key, verdicts).select(
             F.when(is_revisit, "revisit").otherwise("response").alias("record_type"),
             _record_id("page_id").alias("record_id"),
             F.lit(f"{moment:%Y-%m-%dT%H:%M:%SZ}").alias("date"),

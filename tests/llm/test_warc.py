@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from mailframe.llm import page_archives
 from mailframe.llm.warc_records import format_record, gzip_member, read_records
 from mailframe.llm.warc_source import WarcReader, WarcWriter, read_warc, write_warc
+from tests.llm.corpus import shuffled_columns
 from tests.support import assert_rows, settings, tuples_of
 
 SCHEMA = StructType().add("record_type", "string").add("record_id", "string").add("date", "string")
@@ -143,3 +144,17 @@ def test_archives_of_other_writers_are_read_and_cut_ones_refused(store):
     assert heads == [404, None, None]
     with pytest.raises(ValueError, match="cut short"):
         payloads(content[:-100])
+
+
+def test_pages_are_archived_where_they_lie_and_never_into_a_used_folder(spark, tmp_path, as_if_large, monkeypatch, capsys):
+    def write_unshuffled(records, location):
+        assert shuffled_columns(records, capsys) == []
+        write_warc(records, location)
+
+    monkeypatch.setattr(page_archives, "write_warc", write_unshuffled)
+    pages = spark.range(900).selectExpr("id AS page_id", "'u' AS url", "IF(id % 3 = 0, 'hot', hex(id)) AS html")
+    page_archives.archive_pages(pages, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        page_archives.archive_pages(pages, str(tmp_path))
+    found = page_archives.page_inventory(spark, str(tmp_path)).select("page_id", "refers_to")
+    assert tuples_of(found) == [(page_id, None if page_id % 3 or not page_id else 0) for page_id in range(900)]
