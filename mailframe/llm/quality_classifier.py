@@ -6,16 +6,21 @@ each path's toward its host's, as in a beta-binomial model: the fewer its docume
 estimated from the corpus too, by comparing the spread between sites with that within them, so where sites
 don't differ they carry no weight. The path's posterior is then the prior for the document's own evidence.
 
+Words are hashed into 2 ** 18 slots. A slot weighs as much as it is surely commoner in good or in bad documents, and
+so nothing for most words; a few telling ones are not drowned by hundreds that differ by chance.
+
 Every level leaves out what the level below it adds, so nothing counts as evidence for itself.
 """
 
 from __future__ import annotations
 
+import string
 import zlib
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +31,13 @@ from mailframe.llm.text_statistics import FEATURES, MAX_TRAINING_ROWS, features,
 from mailframe.operators.joins import lookup
 from mailframe.sources.scratch import materialize, materialize_measured
 
-_WORD_BUCKETS = 256
+MAX_TRAINING_BYTES = 64 << 20
+
+_WORD_SLOTS = 1 << 18
+# This many standard errors of a word's log ratio are put down to chance.
+_CHANCE_ERRORS = 2.5
+# The worth of the words is learned on folds of the sample, each weighed by the words of the others.
+_FOLDS = 5
 _PENALTY = 0.3
 # A prior is worth between this many documents.
 _MIN_STRENGTH, _MAX_STRENGTH = 1.0, 1e9
@@ -35,27 +46,39 @@ _PRIOR_MARGIN = 0.01
 
 
 class Classifier(NamedTuple):
-    """Weights for a document's log odds, and the log odds that the labels gave any document."""
+    """A weight for each word slot; those for a document's log odds; and the log odds that the labels gave any."""
 
+    word_weights: np.ndarray
     weights: np.ndarray
     bias: float
     labelled_log_odds: float
 
 
-def fit_classifier(docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> Classifier:
+def fit_classifier(
+    docs: DataFrame,
+    labels: DataFrame,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+    max_training_bytes: int = MAX_TRAINING_BYTES,
+) -> Classifier:
     """Learn from at most `max_training_rows` documents that have `labels` (doc_id, quality).
 
-    Without any, every document has even odds, and so is kept.
+    A document takes four bytes for each distinct word, and all together at most `max_training_bytes`. Without any,
+    every document has even odds, and so is kept.
     """
-    rows, quality = training_sample(docs, labels, _describe, max_training_rows)
-    if not len(rows):
-        return Classifier(np.zeros(rows.shape[1]), 0.0, 0.0)
-    center, scale = rows.mean(axis=0), np.ones(rows.shape[1])
-    scale[: len(FEATURES)] = np.maximum(rows[:, : len(FEATURES)].std(axis=0), 0.1)
+    described, quality = training_sample(docs, labels, _describe, max_training_rows, max_training_bytes)
+    rows, folds = np.empty((len(described), len(FEATURES) + 1)), np.random.default_rng(0).permutation(len(described))
+    if not described:
+        return Classifier(np.zeros(_WORD_SLOTS, np.float32), np.zeros(rows.shape[1]), 0.0, 0.0)
+    counts = _word_counts(described, quality)
+    for fold in filter(len, np.array_split(folds, _FOLDS)):
+        own = [described[place] for place in fold]
+        rows[fold] = _inputs(own, _word_weights(counts - _word_counts(own, quality[fold])))
+
+    center, scale = rows.mean(axis=0), np.maximum(rows.std(axis=0), 0.1)
     prior = np.append(np.zeros(rows.shape[1]), logit((quality.sum() + 1) / (len(quality) + 2)))
     fitted = fit_logistic(np.column_stack([(rows - center) / scale, np.ones(len(rows))]), quality, prior, _PENALTY)
     weights = fitted[:-1] / scale
-    return Classifier(weights, float(fitted[-1] - weights @ center), float(prior[-1]))
+    return Classifier(_word_weights(counts), weights, float(fitted[-1] - weights @ center), float(prior[-1]))
 
 
 def url_site(url: str) -> tuple[Column, Column]:
@@ -70,7 +93,8 @@ def classify(
     """(doc_id, kept, score, document_score, host_prior, path_prior) for every row; other columns are ignored.
 
     `score` is the posterior probability of good quality, and a row is kept from `threshold` up. A null text
-    is empty, a null host or path is the site named '', and repeated rows each count.
+    is empty, and a very long one is read whole, in one task. A null host or path is the site named '', repeated rows
+    each count, and an empty table gives no rows.
     """
     scored = _posteriors(docs, F.col("doc_id"), classifier, host, path)
     kept = (F.col("score") >= threshold).alias("kept")
@@ -83,8 +107,8 @@ def drop_low_quality(
     """The rows that `classify` keeps, with all their columns. Rows that share an id, or lack one, are judged apart."""
     identity = F.struct("doc_id", F.xxhash64(text_or_empty(), _site_name(host), _site_name(path)).alias("content"))
     verdicts = _posteriors(docs, identity, classifier, host, path).withColumn("kept", F.col("score") >= threshold)
-    kept, unsettled = apply_verdicts(docs.select(F.struct("*").alias("row"), identity.alias("identity")), verdicts)
-    return kept.unionByName(unsettled.join(verdicts.where("NOT kept"), "identity", "anti")).select("row.*")
+    kept, _ = apply_verdicts(docs.select(F.struct("*").alias("row"), identity.alias("identity")), verdicts)
+    return kept.select("row.*")
 
 
 def pool_by_site(evidence: DataFrame, labelled_log_odds: float) -> DataFrame:
@@ -130,7 +154,7 @@ def _posteriors(
     docs: DataFrame, identity: Column, classifier: Classifier, host: Column | str, path: Column | str
 ) -> DataFrame:
     def log_odds(texts: pa.Array) -> pa.Array:
-        return pa.array(_describe(texts) @ classifier.weights + classifier.bias)
+        return pa.array(_inputs(_describe(texts), classifier.word_weights) @ classifier.weights + classifier.bias)
 
     evidence = docs.select(
         identity.alias("identity"),
@@ -162,13 +186,41 @@ def _priors(of_paths: dict, of_hosts: dict) -> tuple[float, float, float]:
     )
 
 
-def _describe(texts: pa.Array) -> np.ndarray:
-    """The text statistics and the shares of hashed words. Square roots keep extremes from dominating."""
+def _describe(texts: pa.Array) -> list[np.ndarray]:
+    """For each text its statistics, of which square roots keep extremes from dominating, and then its word slots."""
     words = split_words(texts)
-    buckets = np.fromiter(map(zlib.crc32, words.distinct.to_numpy(zero_copy_only=False)), np.int64) % _WORD_BUCKETS
-    tallies = np.bincount(words.owners() * _WORD_BUCKETS + buckets[words.codes], minlength=len(texts) * _WORD_BUCKETS)
-    shares = tallies.reshape(len(texts), -1) / np.maximum(np.diff(words.offsets), 1)[:, None]
-    return np.sqrt(np.hstack([features(text_counts(texts, words)), shares]), dtype=np.float32)
+    bare = pc.ascii_trim(pc.ascii_lower(words.distinct.view(pa.string())), string.punctuation).view(pa.binary())
+    slots = np.fromiter(map(zlib.crc32, bare.to_numpy(zero_copy_only=False)), np.int64) % _WORD_SLOTS
+    pairs = np.sort(words.owners() * _WORD_SLOTS + slots[words.codes])
+    owners, present = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], _WORD_SLOTS)
+    per_text = np.split(present.astype(np.float32), np.searchsorted(owners, np.arange(1, len(texts))))
+    return list(map(np.concatenate, zip(np.sqrt(features(text_counts(texts, words))), per_text)))
+
+
+def _slots(described: np.ndarray) -> np.ndarray:
+    return described[len(FEATURES) :].astype(np.intp)
+
+
+def _word_counts(described: list[np.ndarray], quality: np.ndarray) -> np.ndarray:
+    """How many bad and how many good documents have each word slot."""
+    counts = np.zeros((_WORD_SLOTS, 2))
+    for row, good in zip(described, quality):
+        counts[_slots(row)] += (1 - good, good)
+    return counts
+
+
+def _word_weights(counts: np.ndarray) -> np.ndarray:
+    """Each slot's log ratio of good to bad, moved toward 0 by as much as chance can explain."""
+    totals = counts.sum(axis=0) + 1
+    ratios = np.diff(np.log(counts / totals + 1 / totals.sum())).ravel()
+    chance = _CHANCE_ERRORS * np.sqrt((1 / (counts + 1)).sum(axis=1))
+    return (ratios - np.clip(ratios, -chance, chance)).astype(np.float32)
+
+
+def _inputs(described: list[np.ndarray], word_weights: np.ndarray) -> np.ndarray:
+    """The statistics, and the words' total weight. Words go together, so their evidence grows ever more slowly."""
+    totals = [word_weights[_slots(row)].sum() for row in described]
+    return np.column_stack([[row[: len(FEATURES)] for row in described], np.arcsinh(totals)])
 
 
 def _site_name(site: Column | str) -> Column:

@@ -48,7 +48,7 @@ def fit_rules(
     if unknown := directions.keys() - set(FEATURES):
         raise ValueError(f"No such features: {sorted(unknown)}")
     rows, quality = training_sample(docs, labels, _describe, max_training_rows)
-    return fit_forest(rows, quality, [directions.get(name, 0) for name in FEATURES])
+    return fit_forest(np.reshape(rows, (-1, len(FEATURES))), quality, [directions.get(name, 0) for name in FEATURES])
 
 
 def apply_rules(
@@ -62,7 +62,7 @@ def apply_rules(
 
     The counts are n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words. A text fails the base rules
     with under `min_words` words, as a null or empty one does, or with over `max_repeat_percent` of them in
-    repeated windows. It is kept if it passes and scores `threshold` or more.
+    repeated windows. It is kept if it passes and scores `threshold` or more. A very long text is counted whole.
     """
 
     def work(texts: pa.Array) -> pa.Array:

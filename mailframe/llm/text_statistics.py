@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import math
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from mailframe.llm import samples
 from mailframe.llm.tasks import Words, buffers, map_bytes, row_keys, sums_between, text_or_empty
+from mailframe.sources.scratch import scratch_scope
 
 MAX_TRAINING_ROWS = 20_000
 
@@ -62,34 +64,18 @@ def features(counts: dict[str, np.ndarray]) -> np.ndarray:
 
 
 def training_sample(
-    docs: DataFrame, labels: DataFrame, describe: Callable[[pa.Array], np.ndarray], max_rows: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The rows that `describe` makes of at most `max_rows` labelled documents, and their `quality` from 0 to 1.
-
-    Documents are drawn by a hash of their id, so the sample is the same on any cluster. Labels that are null
-    or have no document are ignored, several for one id are averaged, and an id counts once.
-    """
-    drawn = (
-        labels.groupBy("doc_id")
-        .agg(F.avg(F.col("quality").cast("double")).alias("quality"))
-        .dropna()
-        .join(docs.select("doc_id"), "doc_id", "semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
-    )
-    rows = map_bytes(text_or_empty(), lambda texts: pa.array(map(bytes, describe(texts)), pa.binary()), "binary")
-    sample = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(drawn), "doc_id")
-        .withColumn("row", rows)
-        .groupBy("doc_id", "quality")
-        .agg(F.min("row").alias("row"))
-        .toArrow()
-        .sort_by("doc_id")
-    )
-    blank = describe(pa.array([b""]))
-    described = np.frombuffer(b"".join(sample["row"].to_pylist()), blank.dtype).reshape(-1, blank.shape[1])
-    return described, sample["quality"].to_numpy()
+    docs: DataFrame,
+    labels: DataFrame,
+    describe: Callable[[pa.Array], Iterable[np.ndarray]],
+    max_rows: int,
+    max_bytes: float = math.inf,
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """The arrays of float32 that `describe` makes of labelled documents, and their `quality` from 0 to 1; see `samples`."""
+    row = map_bytes(text_or_empty(), lambda texts: pa.array(map(bytes, describe(texts)), pa.binary()), "binary")
+    with scratch_scope(docs.sparkSession):
+        drawn = samples.draw(samples.usable_labels(docs, labels, "quality"), max_rows)
+        sample = samples.fetch_within(samples.with_rows(drawn, docs, row), max_bytes)
+    return [np.frombuffer(row.as_buffer(), np.float32) for row in sample["row"]], sample["label"].to_numpy()
 
 
 def _character_counts(texts: pa.Array) -> dict[str, np.ndarray]:

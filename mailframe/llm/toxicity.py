@@ -15,9 +15,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailframe.llm import samples
 from mailframe.llm.kernel_svm import LANDMARKS, fit_machine, sentence_margins
 from mailframe.llm.logistic import fit_logistic, sigmoid
 from mailframe.llm.subsequence_kernel import fit_alphabet, read_sentences
@@ -103,31 +104,18 @@ def _training_sample(
     docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int
 ) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """The texts, whether each is toxic, and how many labelled ones it stands for."""
-    verdicts = labels.groupBy("doc_id").agg((F.avg(F.col("toxic").cast("double")) >= 0.5).alias("toxic")).dropna()
-    draw, share = (F.xxhash64("doc_id"), "doc_id"), F.lit(list(_SHARES))[F.col("toxic").cast("int")]
+    toxic = F.col("label") >= 0.5
+    kinds = list(zip((~toxic, toxic), _SHARES))
     with scratch_scope(docs.sparkSession):
         labelled, found = materialize_measured(
-            verdicts.join(docs.select("doc_id"), "doc_id", "semi"), rows=F.count("*"), toxic=F.count_if("toxic")
+            samples.usable_labels(docs, labels, "toxic"), clean=F.count_if(~toxic), toxic=F.count_if(toxic)
         )
-        clean, toxic = (
-            labelled.where(F.col("toxic") == bool(kind)).orderBy(*draw).limit(int(max_rows * part))
-            for kind, part in enumerate(_SHARES)
-        )
-        texts = docs.select("doc_id", text_or_empty().cast("binary").alias("text"))
-        # Sizes come first, so that only the texts that fit are moved.
-        fitting = (
-            texts.join(F.broadcast(clean.union(toxic)), "doc_id")
-            .groupBy("doc_id", "toxic")
-            .agg(F.max(F.length("text")).alias("size"))
-            .where(F.col("size") <= share * max_bytes)
-            .withColumn("so_far", F.sum("size").over(Window.partitionBy("toxic").orderBy(*draw)))
-            .where(F.col("so_far") <= share * max_bytes)
-        )
-        chosen = texts.join(F.broadcast(fitting), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
-        sample = chosen.toArrow().sort_by("doc_id")
-    kinds = sample["toxic"].to_numpy().astype(int)
-    weights = np.array([found["rows"] - found["toxic"], found["toxic"]])[kinds] / np.bincount(kinds)[kinds]
-    return sample["text"].to_pylist(), kinds.astype(bool), weights
+        drawn = DataFrame.union(*(samples.draw(labelled.where(kind), int(max_rows * share)) for kind, share in kinds))
+        stored = samples.with_rows(drawn, docs, text_or_empty().cast("binary"))
+        parts = [samples.fetch_within(stored.where(kind), max_bytes * share) for kind, share in kinds]
+    sizes = list(map(len, parts))
+    weights = np.repeat([found["clean"], found["toxic"]], sizes) / np.repeat(sizes, sizes)
+    return [text for part in parts for text in part["row"].to_pylist()], np.repeat([False, True], sizes), weights
 
 
 def _evidence(texts: Sequence[bytes], model: ToxicityModel) -> tuple[np.ndarray, np.ndarray]:

@@ -1,8 +1,10 @@
 """Text statistics equal counting by hand, and both quality filters hold up on documents they have not seen."""
 
+import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from mailframe.llm import jobs, quality_classifier, quality_rules
 from mailframe.llm.boosted_trees import fit_forest
 from mailframe.sources.scratch import materialize
-from tests.llm.corpus import by_id, frame_of, prose, with_clashes
+from tests.llm.corpus import by_id, frame_of, prose, with_clashes, write_corpus
 from tests.support import assert_rows, read_table, rows_of, tuples_of
 
 
@@ -91,6 +93,76 @@ def test_constraints_hold_against_data_that_contradicts_them():
     assert steps(bound, 2).min() < -0.01 and steps(bound, 2).max() > 0.01
 
 
+def test_the_flat_forest_equals_walking_each_tree():
+    chance = np.random.default_rng(2)
+    rows = chance.integers(0, 9, (1500, 4)).astype(np.float32)
+    forest = fit_forest(rows, (rows[:, 0] * rows[:, 1] > 4 * rows[:, 2] + chance.normal(size=1500)) * 1.0, [1, 0, -1, 0])
+
+    def walk(node, row):
+        if forest.left[node] == node:
+            return forest.value[node]
+        return walk((forest.left if row[forest.feature[node]] <= forest.threshold[node] else forest.right)[node], row)
+
+    expected = [1 / (1 + math.exp(-sum(walk(root, row) for root in forest.roots))) for row in rows[:300]]
+    assert forest.probabilities(rows[:300]) == pytest.approx(expected) and np.ptp(expected) > 0.9
+
+
+@pytest.mark.parametrize("planted", [8, 1])
+def test_a_few_telling_words_are_found_among_twenty_thousand(spark, planted):
+    chance, vocabulary = random.Random(9), [f"w{number:05d}" for number in range(20_008)]
+
+    def text(spam):
+        words = chance.choices(vocabulary[8:], k=400 - planted * spam) + chance.sample(vocabulary[:8], planted * spam)
+        return " ".join(chance.sample(words, 400))
+
+    docs = frame_of(spark, [(doc_id, text(doc_id % 5 == 0)) for doc_id in range(3000)])
+    labels = docs.where("doc_id < 2000").selectExpr("doc_id", "INT(doc_id % 5 != 0) AS quality")
+    found = by_id(quality_classifier.classify(docs, quality_classifier.fit_classifier(docs, labels), F.lit(0), F.lit(0)))
+    outcomes = Counter((doc_id % 5 != 0, found[doc_id]["kept"]) for doc_id in range(2000, 3000))
+    assert outcomes[False, False] >= 0.95 * 200 and outcomes[True, True] >= 0.99 * 800
+
+
+def prior_strength(families):
+    """The variance within groups of scores over that between the groups of one family, by analysis of variance."""
+    groups = [group for family in families for group in family]
+    size = sum(map(len, groups))
+    within = sum((score - fmean(group)) ** 2 for group in groups for score in group) / (size - len(groups))
+    between = sum(len(group) * (fmean(group) - fmean(sum(family, []))) ** 2 for family in families for group in family)
+    effective = size - sum(sum(len(group) ** 2 for group in family) / sum(map(len, family)) for family in families)
+    return max(1, within * effective / (between - (len(groups) - len(families)) * within))
+
+
+def test_the_job_equals_the_hierarchy_in_plain_python_on_sites_that_differ(spark, tmp_path):
+    chance, documents, labels = random.Random(4), [], []
+    for host in range(12):
+        usual = chance.uniform(0.1, 0.9)
+        for path in [None, "a", "b"][: 1 + host % 3]:
+            rate = usual + chance.uniform(-0.3, 0.3)
+            for good in (chance.random() < rate for _ in range(chance.choice([1, 8, 90]))):
+                labels.append({"doc_id": len(documents), "quality": int(good)})
+                text = prose(chance, max(1, round(chance.gauss(60 + 30 * good, 15))))
+                documents.append({"doc_id": len(documents), "text": text, "source": str(host), "lang": path})
+    found = by_id(jobs.quality_scores(spark, write_corpus(spark, tmp_path, documents=documents, labels=labels)))
+
+    sites = defaultdict(lambda: defaultdict(list))
+    for doc in documents:
+        sites[doc["source"]][doc["lang"]].append(found[doc["doc_id"]]["document_score"])
+    families = [list(paths.values()) for paths in sites.values()]
+    for_host, for_path = prior_strength([[sum(family, []) for family in families]]), prior_strength(families)
+    mean = (sum(row["document_score"] for row in found.values()) + 1) / (len(found) + 2)
+    labelled = (sum(label["quality"] for label in labels) + 1) / (len(labels) + 2)
+    for doc in documents:
+        row, paths = found[doc["doc_id"]], sites[doc["source"]]
+        own, here = row["document_score"], paths[doc["lang"]]
+        elsewhere = [score for path, scores in paths.items() if path != doc["lang"] for score in scores]
+        host_prior = (for_host * mean + sum(elsewhere)) / (for_host + len(elsewhere))
+        path_prior = (for_path * host_prior + sum(here) - own) / (for_path + len(here) - 1)
+        odds = path_prior / (1 - path_prior) * own / (1 - own) * (1 - labelled) / labelled
+        expected = {"host_prior": host_prior, "path_prior": path_prior, "score": odds / (1 + odds), "kept": odds >= 1}
+        assert row == pytest.approx(row | expected)
+    assert sum(row["kept"] != (row["document_score"] >= 0.5) for row in found.values()) > 10
+
+
 def test_the_classifier_is_right_on_held_out_documents(docs, classifier, held_out):
     found = by_id(quality_classifier.classify(docs, classifier, "source", "lang"))
     kept = {good: np.mean([found[doc_id]["kept"] for doc_id in held_out if held_out[doc_id] == good]) for good in (0, 1)}
