@@ -52,7 +52,8 @@ _REMEMBERED_BYTES = 16 << 20
 def encode(docs: DataFrame, tokenizer_file: str, packed: bool = False) -> DataFrame:
     """Add or replace `ids`, the tokens of `text`; a null or empty text has none. Other columns pass through.
 
-    The ids are an array, or with `packed` a binary of little-endian unsigned 32-bit integers.
+    The ids are an array, or with `packed` a binary of little-endian unsigned 32-bit integers. A very long text is
+    encoded whole, in one task, and never truncated.
     """
     codec = _codec(docs, tokenizer_file, Encoder)
 

@@ -112,14 +112,14 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Lay all documents out in training sequences."""
-    return sequence_layout(_documents(spark, folder), tokenizer_dir)
+    """Give each piece of each document its place in the training sequences, and a checksum of its tokens."""
+    pieces = token_pieces(_documents(spark, folder), tokenizer_dir)
+    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
-def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with a checksum in place of its tokens."""
-    pieces = packing.cut_pieces(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), END_ID)
-    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The `packing.cut_pieces` of documents, with the jobs' vocabulary."""
+    return packing.cut_pieces(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), END_ID)
 
 
 def document_lengths(

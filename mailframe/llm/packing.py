@@ -12,13 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailframe.llm import bpe
+from mailframe.llm.mailboxes import with_posted
 from mailframe.llm.packing_plan import Pattern, plan_sequences
 from mailframe.operators.numbering import assign_ids
+from mailframe.session import overriding
 from mailframe.sources.scratch import discard, materialize
 
 CAPACITY = 4096
 
 _RUN_COLUMNS = ("length", "first_sequence", "first_offset", "copies", "first_rank", "end_rank")
+# Packed ids are half zeros, which the default codec makes little of.
+_TOKEN_STORAGE = {"spark.sql.parquet.compression.codec": "zstd", "parquet.compression.codec.zstd.level": 1}
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
@@ -71,17 +75,35 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     )
 
 
+def pack_sequences(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """The `assemble_sequences` of the result of `cut_pieces`, laid out as by `place_pieces`.
+
+    The layout is worked out without the tokens and then taken to them, so they are shuffled only into their sequences.
+    """
+    keyed = pieces.select("doc_id", "piece", "length", "ids", F.monotonically_increasing_id().alias("key"))
+    with overriding(pieces.sparkSession, _TOKEN_STORAGE):
+        stored = materialize(keyed)
+    layout = place_pieces(stored.drop("ids").withColumn("sender", F.spark_partition_id()), capacity)
+    placed = with_posted(stored, "place", F.col("key"), layout.withColumn("answer", F.struct("sequence_id", "offset")))
+    return assemble_sequences(placed.select("doc_id", "piece", "ids", "place.*"))
+
+
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """(sequence_id, ids, doc_ids, offsets): the packed tokens of each sequence, and where its pieces begin."""
-    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    """(sequence_id, n_tokens, ids, doc_ids, pieces, offsets): each sequence's packed tokens, and what begins where."""
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
+    # A sequence's pieces come from all over the corpus, so there is nothing to combine before the shuffle.
     return (
-        placed.groupBy("sequence_id")
-        .agg(pieces.alias("pieces"))
-        .select(
+        placed.repartition("sequence_id")
+        .groupBy("sequence_id")
+        .agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "ids"))).alias("parts"))
+        .withColumn("ids", ids)
+        .selectExpr(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda joined, ids: F.concat(joined, ids)).alias("ids"),
-            F.col("pieces.doc_id").alias("doc_ids"),
-            F.col("pieces.offset").alias("offsets"),
+            f"length(ids) DIV {bpe.ID_BYTES} AS n_tokens",
+            "ids",
+            "parts.doc_id AS doc_ids",
+            "parts.piece AS pieces",
+            "parts.offset AS offsets",
         )
     )
 

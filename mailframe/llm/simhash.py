@@ -55,7 +55,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 
     Words end at ASCII white space and have A-Z lower-cased. A bit is set if it is set in the XXH64 of more
     than half of the shingles, repeats included. A text with too few words is one shingle, and one with
-    none, or null, has fingerprint zero.
+    none, or null, has fingerprint zero. A very long text counts whole, and is read a megabyte at a time.
     """
 
     def work(texts: pa.Array) -> pa.Array:

@@ -1,14 +1,35 @@
 """Jobs equal their SQL and accept empty tables, and the pipeline's stages each take effect."""
 
 import random
+import re
+from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from mailframe.llm import jobs
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, sql_rows, write_corpus
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_of, tuples_of
+
+
+def unpacked(sequences):
+    """How often each (doc_id, piece, tokens) stands in the sequences."""
+    return Counter(
+        (doc_id, piece, tuple(ids.tolist()))
+        for row in rows_of(sequences)
+        for doc_id, piece, ids in zip(
+            row["doc_ids"], row["pieces"], np.split(np.frombuffer(row["ids"], "<u4"), row["offsets"][1:])
+        )
+    )
+
+
+def tokenised(rows):
+    library = Tokenizer.from_file(jobs.tokenizer_file(jobs.WORD_TOKENIZER))
+    whole = [(doc_id, (*library.encode(text or "", add_special_tokens=False).ids, jobs.END_ID)) for doc_id, text in rows]
+    return Counter((doc_id, at // 4096, ids[at : at + 4096]) for doc_id, ids in whole for at in range(0, len(ids), 4096))
 
 
 @pytest.fixture(scope="module")
@@ -73,4 +94,19 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     final = by_id(stored[3])
     assert (final[203]["text"], final[203]["n_chars"]) == (texts[6][:200] + " [EMAIL]", 208)
     assert all(final[doc_id]["text"] == texts[doc_id] for doc_id in range(100))
-    assert by_id(packed).keys() == final.keys()
+    assert unpacked(packed) == tokenised((doc_id, row["text"]) for doc_id, row in final.items())
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_and_clashing_columns(spark, odd_docs, odd_rows, odd_dir, name, stage):
+    docs = odd_docs.selectExpr("*", "STRING(NULL) AS lang", "STRING(NULL) AS source", "0L AS n_chars")
+    result = stage(spark, docs, odd_dir)
+    if name == "best_fit_packing":
+        assert unpacked(result) == tokenised(odd_rows)
+        return
+    expected = sorted(odd_rows, key=lambda row: (row[0] is None, row[0]))
+    alike = {"exact_dedup": lambda text: re.sub(rb"\s+", b" ", text), "simhash_near_dedup": lambda text: (*text.split(),)}
+    if name in alike:
+        expected = {alike[name]((text or "").encode()): (doc_id, text) for doc_id, text in reversed(expected)}.values()
+    assert result.dtypes == docs.dtypes
+    assert Counter(tuples_of(result.select("doc_id", "text"))) == Counter(expected)

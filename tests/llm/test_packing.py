@@ -72,6 +72,18 @@ def test_odd_rows_can_be_read_back_from_their_sequences(odd_docs, odd_rows, as_i
         assert sequences[row["sequence_id"]].startswith(row["ids"], 4 * row["offset"]) and row["rank"] == "extra"
 
 
+def test_packed_sequences_match_the_checksums_of_the_layout(odd_docs, as_if_large):
+    pieces, found = jobs.token_pieces(odd_docs), []
+    for row in rows_of(packing.pack_sequences(pieces)):
+        ends = [*row["offsets"][1:], row["n_tokens"]]
+        assert row["offsets"][0] == 0 and len(row["ids"]) == 4 * row["n_tokens"] <= 4 * packing.CAPACITY
+        for doc_id, piece, offset, end in zip(row["doc_ids"], row["pieces"], row["offsets"], ends):
+            crc = zlib.crc32(row["ids"][4 * offset : 4 * end])
+            found.append(row | {"doc_id": doc_id, "piece": piece, "offset": offset, "crc": crc})
+    layout = packing.place_pieces(pieces).selectExpr("doc_id", "piece", "sequence_id", "offset", "crc32(ids) AS crc")
+    assert_rows(layout, found)
+
+
 def test_a_piece_that_cannot_fit_is_an_error(spark):
     with pytest.raises(ValueError, match="2 pieces"):
         packing.place_pieces(spark.sql("SELECT 1 AS doc_id, 0 AS piece, explode(array(5, 11, NULL)) AS length"), 10)
