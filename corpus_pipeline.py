@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate twice, redact, pack.
 
 Each stage takes all that the one before it kept. Its result is stored as Parquet and read again, so a lost
-executor costs only tasks of the current stage.
+executor costs only tasks of the current stage. Every stage reads texts whole, however long, takes a null text as empty,
+and gives no rows for an empty table. All but the last pass further columns through, whatever their names.
 """
 
 from __future__ import annotations
@@ -9,37 +10,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailframe.llm import exact_dedup, jobs, pii, quality_classifier, simhash
+from mailframe.llm import exact_dedup, jobs, packing, pii, quality_classifier, simhash
 from mailframe.operators.sizing import spread
 from mailframe.sources.scratch import discard, materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the folder's labels, rejects."""
+    """Drop the documents that a classifier, trained on the folder's labels, rejects.
+
+    Every row is judged by its own text, source and language, a null one of those being empty. So rows that share an id
+    or have none may differ, and repeated rows stay or go together. Without labels, nothing is rejected.
+    """
     docs = spread(docs, "doc_id")
     classifier = quality_classifier.fit_classifier(docs, jobs.read_table(spark, sf_dir, "labels"))
     return quality_classifier.drop_low_quality(docs, classifier, jobs.HOST, jobs.PATH)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of the documents that have the same text."""
+    """Keep the first of the documents that have the same text, white space aside.
+
+    First means the smallest id, with null last. Null and empty texts are one text, and of repeated rows one stays.
+    """
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents whose fingerprints are linked."""
+    """Keep the first of each group of documents whose fingerprints are linked.
+
+    First means the smallest id, with null last and ties going by a hash of the text. Texts without words, null ones
+    included, are one group, and of repeated rows one stays.
+    """
     return simhash.drop_near_duplicates(spread(docs, "doc_id"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind, and bring `n_chars` up to date."""
+    """Replace personal data by the name of its kind, and bring `n_chars` up to date.
+
+    Every row stays, repeated or without an id. A null or empty text stays so, with a null or zero `n_chars`.
+    """
     docs = spread(docs, "doc_id")
     return pii.redact(docs, pii.fit_span_model(docs)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents out in training sequences."""
-    return jobs.sequence_layout(spread(docs, "doc_id"))
+    """Give the training sequences (sequence_id, n_tokens, ids, doc_ids, pieces, offsets) that hold all documents.
+
+    `ids` are the tokens as little-endian 32-bit integers. Every row is packed, repeated or without an id; a null or
+    empty text is its end token alone, and a very long one is cut into pieces. Further columns are left behind.
+    """
+    return packing.pack_sequences(jobs.token_pieces(spread(docs, "doc_id")))
 
 
 STAGES = [
