@@ -29,10 +29,10 @@ def golomb_encode(ascending: np.ndarray) -> bytes:
 def golomb_decode(code: bytes) -> np.ndarray:
     """The values given to `golomb_encode`."""
     size, width = struct.unpack_from(_HEADER, code)
-    body = np.frombuffer(code + bytes(8), np.uint8, offset=_HEADER_BYTES)
+    body = np.frombuffer(code, np.uint8, offset=_HEADER_BYTES)
     stops = np.flatnonzero(np.unpackbits(body[(size * width + 7) // 8 :], bitorder="little"))
     indexes = np.arange(size)
-    return ((stops - indexes) << width) + np.cumsum(read_bits(body, indexes, width))
+    return ((stops - indexes) << width) + np.cumsum(read_bits(_as_words(body), indexes, width))
 
 
 def pack_columns(*columns: np.ndarray) -> bytes:
@@ -67,17 +67,19 @@ def pack_bits(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def read_bits(packed: np.ndarray, indexes: np.ndarray, width: int) -> np.ndarray:
-    """Some fields of up to 57 bits from the result of `pack_bits`."""
-    from_each_byte = np.ndarray(packed.nbytes - 7, "<i8", packed, strides=(1,))
+    """Some fields from the result of `pack_bits`."""
     starts = indexes * width
-    return (from_each_byte[starts >> 3] >> (starts & 7)) & ((1 << width) - 1)
+    words, skipped = starts >> 6, (starts & 63).view(np.uint64)
+    fields = packed.take(words) >> skipped | packed.take(words + 1, mode="clip") << 1 << (63 - skipped)
+    return fields.view(np.int64) & ((1 << width) - 1)
 
 
 class EliasFano:
     """A non-decreasing sequence in about 2 + log2(mean gap) bits per value, searched without decoding it.
 
     The low bits of the values lie side by side. The high bits number a bucket, and a bitmap lists the
-    buckets in order, each as a zero followed by a one for each of its values.
+    buckets in order, each as a zero followed by a one for each of its values. Places in the bitmap are found through a
+    count for each word; a reader that has asked for a good part of them lists them all, which is cheaper from then on.
     """
 
     def __init__(self, code: np.ndarray) -> None:
@@ -87,6 +89,7 @@ class EliasFano:
         ones = np.bitwise_count(self._high)
         self._ones_before = np.cumsum(ones, dtype=np.int64) - ones
         self._zeros_before = 64 * np.arange(len(ones)) - self._ones_before
+        self._asked, self._places = [0, 0], [None, None]
 
     @staticmethod
     def encode(ascending: np.ndarray) -> np.ndarray:
@@ -122,6 +125,12 @@ class EliasFano:
 
     def _select(self, ranks: np.ndarray, ones: bool) -> np.ndarray:
         """Where the bitmap has its ones, or zeros, of these ranks."""
+        self._asked[ones] += len(ranks)
+        if self._places[ones] is None and self._asked[ones] > len(self._high):
+            bits = np.unpackbits(self._high.view(np.uint8), bitorder="little")
+            self._places[ones] = np.flatnonzero(bits == ones).astype(np.min_scalar_type(len(bits)))
+        if self._places[ones] is not None:
+            return self._places[ones].take(ranks).astype(np.int64)
         before = self._ones_before if ones else self._zeros_before
         at = np.searchsorted(before, ranks, "right") - 1
         word = self._high[at] if ones else ~self._high[at]

@@ -139,10 +139,10 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Score every document with a trigram model of six sevenths of them; the others are `held_out`."""
-    docs = _documents(spark, folder)
-    held_out = _in_fold(2, of=7)
-    model = language_model.train_model(docs.where(~held_out), output_dir or scratch_location(spark, "model"))
-    return language_model.score_texts(docs, model).select(
+    docs, held_out = _documents(spark, folder), _in_fold(2, of=7)
+    location = output_dir or scratch_location(spark, "model")
+    model, scores = language_model.train_and_score(docs.where(~held_out), docs.where(held_out), location)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

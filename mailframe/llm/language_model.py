@@ -44,7 +44,7 @@ SHARD_TOKENS = 1_500_000
 
 # A word shard takes the words of this many bytes of text for each token that a trie shard takes.
 _WORD_SHARD_BYTES = 20
-# A pair of words is split if it is surely over this part of a shard, and of the corpus; so at most 20,000 are.
+# A pair of words is split if it is over this part of a shard, and of the corpus; so at most 20,000 are.
 _SPLIT_SHARD_SHARE, _SPLIT_CORPUS_SHARE = 1 / 8, 1 / 20_000
 
 # In a block, word 0 is the empty one, which ends a text and is the context of the next text's first word.
@@ -86,13 +86,17 @@ class LanguageModel(NamedTuple):
 
 
 class _Blocks(NamedTuple):
-    """A row for each of `count` blocks, numbered from 0, and the stored table behind them."""
+    """A row for each of `count` blocks, numbered from 0, and the stored tables behind them."""
 
     rows: DataFrame
-    stored: DataFrame
+    stored: list[DataFrame]
     count: int
     n_tokens: int
 
+    def followed_by(self, more: _Blocks) -> _Blocks:
+        rows = self.rows.union(more.rows.withColumn("block", F.col("block") + self.count))
+        return _Blocks(rows, self.stored + more.stored, self.count + more.count, self.n_tokens + more.n_tokens)
+
 
 def train_model(
     docs: DataFrame,
@@ -107,6 +111,38 @@ def train_model(
     A null text is empty, repeated rows count each time, and no rows give a model under which everything has
     probability 1. `block_bytes` and `shard_tokens` size the tasks, and change no score.
     """
+    model, blocks = _train(docs, location, order, discount, block_bytes, shard_tokens)
+    discard(*blocks.stored)
+    return model
+
+
+def load_model(spark: SparkSession, location: str) -> LanguageModel:
+    """The model that `train_model` stored."""
+    folder = Folder(spark, location)
+    return LanguageModel(**json.loads(folder.read_text("model.json")))._replace(location=folder.location)
+
+
+def score_texts(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """(doc_id, n_tokens, n_known, base_score, score) for every row; other columns are ignored.
+
+    `score` is the model's log10 probability of the whole text, and `base_score` that of the unigram distribution
+    alone. A null or empty text is just the end token, and a very long one is a block of its own. Repeated rows and
+    null ids each get their row.
+    """
+    return _score(_tokenise(docs, model.word_shards, block_bytes), model)
+
+
+def train_and_score(
+    training: DataFrame, others: DataFrame, location: str, order: int = ORDER, discount: float = DISCOUNT
+) -> tuple[LanguageModel, DataFrame]:
+    """The `train_model` of `training`, and the `score_texts` of those and the `others`, tokenising each text once."""
+    model, blocks = _train(training, location, order, discount, BLOCK_BYTES, SHARD_TOKENS)
+    return model, _score(blocks.followed_by(_tokenise(others, model.word_shards, BLOCK_BYTES)), model)
+
+
+def _train(
+    docs: DataFrame, location: str, order: int, discount: float, block_bytes: int, shard_tokens: int
+) -> tuple[LanguageModel, _Blocks]:
     if order < 2 or not 0 < discount < 1:
         raise ValueError("The order must be at least 2, and the discount between 0 and 1")
     spark = docs.sparkSession
@@ -130,26 +166,14 @@ def train_model(
         _total(_at_shards(followers, model.word_shards + 1, _write_followers, model, "n long"))
         discard(numbered)
     folder.add_text("model.json", json.dumps(model._asdict()))
-    return model
-
-
-def load_model(spark: SparkSession, location: str) -> LanguageModel:
-    """The model that `train_model` stored."""
-    folder = Folder(spark, location)
-    return LanguageModel(**json.loads(folder.read_text("model.json")))._replace(location=folder.location)
+    return model, blocks
 
 
-def score_texts(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """(doc_id, n_tokens, n_known, base_score, score) for every row; other columns are ignored.
-
-    `score` is the model's log10 probability of the whole text, and `base_score` that of the unigram distribution
-    alone. A null or empty text is just the end token, and a very long one is a block of its own. Repeated rows and
-    null ids each get their row.
-    """
-    spark = docs.sparkSession
-    blocks = _tokenise(docs, model.word_shards, block_bytes)
+def _score(blocks: _Blocks, model: LanguageModel) -> DataFrame:
+    spark = blocks.rows.sparkSession
     with overriding(spark, _STEP_SETTINGS):
         numbered = _number_words(blocks, model, with_followers=True)
+        discard(*blocks.stored)
         # A corpus much larger than the model gets several tasks for each trie.
         readers = math.ceil(_tasks(spark, blocks.n_tokens, 4 * SHARD_TOKENS) / model.trie_shards)
         answers = materialize(
@@ -189,7 +213,7 @@ def _tokenise(docs: DataFrame, word_shards: int, block_bytes: int) -> _Blocks:
     sizes = dict(stored.groupBy(F.shiftright("block", 33)).count().collect())
     starts = list(itertools.accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0) + 1)), initial=0))
     number = F.from_json(F.lit(json.dumps(starts)), "array<int>")[F.shiftright("block", 33)] + F.col("block") % (1 << 33)
-    return _Blocks(stored.withColumn("block", number.cast("int")), stored, starts[-1], found["n"] or 0)
+    return _Blocks(stored.withColumn("block", number.cast("int")), [stored], starts[-1], found["n"] or 0)
 
 
 def _number_words(blocks: _Blocks, model: LanguageModel, with_followers: bool) -> DataFrame:
@@ -197,27 +221,22 @@ def _number_words(blocks: _Blocks, model: LanguageModel, with_followers: bool) -
     look_up = functools.partial(_look_up_words, with_followers=with_followers)
     answers = _at_shards(_word_lists(blocks).drop("counts"), model.word_shards, look_up, model)
     schema = "block int, doc_ids array<long>, tokens binary, entries binary"
-    numbered = materialize(_with_answers(blocks.rows.drop("lists"), blocks.count, answers, _add_entries, schema))
-    discard(blocks.stored)
-    return numbered
+    return materialize(_with_answers(blocks.rows.drop("lists"), blocks.count, answers, _add_entries, schema))
 
 
 def _crowding_pairs(numbered: DataFrame, model: LanguageModel) -> list[tuple[int, int, int]]:
-    """The pairs of words to split, with their exact counts. Blocks first name their own commonest, then count those."""
-    share = max(_SPLIT_SHARD_SHARE / model.trie_shards, _SPLIT_CORPUS_SHARE)
-
-    def totals(wanted: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> list[tuple[int, int, int]]:
-        def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, stream, (ids, *_) in _unpacked(batches):
-                keys, counts = np.unique(stream[:-1] * len(ids) + stream[1:], return_counts=True)
-                pairs = ids[np.stack(np.divmod(keys, len(ids)))]
-                yield pa.record_batch(list(np.vstack([pairs, counts])[:, wanted(pairs, counts)]), ["one", "two", "n"])
+    """The pairs of words to split, with their counts. Only pairs of words that are as common need counting."""
+    least = max(_SPLIT_SHARD_SHARE / model.trie_shards, _SPLIT_CORPUS_SHARE) * model.n_tokens
 
-        summed = numbered.mapInArrow(report, "one long, two long, n long").groupBy("one", "two").agg(F.sum("n").alias("n"))
-        return sorted(map(tuple, summed.where(F.col("n") > share * model.n_tokens).collect()))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, stream, (ids, word_counts, _) in _unpacked(batches):
+            common = (word_counts > least).take(stream)
+            places = np.flatnonzero(common[:-1] & common[1:])
+            keys, counts = np.unique(stream[places] * len(ids) + stream[places + 1], return_counts=True)
+            yield pa.record_batch({"one": ids[keys // len(ids)], "two": ids[keys % len(ids)], "n": counts})
 
-    common = totals(lambda _, counts: counts > share * counts.sum())
-    return common and totals(lambda pairs, _: _places_among(common, pairs) >= 0)
+    pairs = numbered.mapInArrow(count, "one long, two long, n long").groupBy("one", "two").agg(F.sum("n").alias("n"))
+    return sorted(map(tuple, pairs.where(F.col("n") > least).collect()))
 
 
 def _word_lists(blocks: _Blocks) -> DataFrame:
@@ -367,8 +386,11 @@ def _write_followers(batches: Iterator[pa.RecordBatch], shard: int, model: Langu
 def _look_up_grams(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
     trie = functools.lru_cache(1)(lambda shard: Trie(map_table(model.file("trie", shard))))
     for batch in batches:
-        asked = zip(batch["shard"].to_pylist(), map(unpack_columns, batch["data"].to_pylist()))
-        yield _answers(batch, [pack_columns(*trie(shard).codes(grams)) for shard, grams in asked])
+        for shard, part in _by_shard(batch["shard"].to_numpy()):
+            messages = batch.take(part)
+            asked = list(map(unpack_columns, messages["data"].to_pylist()))
+            codes = np.hsplit(trie(shard).codes(np.hstack(asked)), np.cumsum([grams.shape[1] for grams in asked[:-1]]))
+            yield _answers(messages, [pack_columns(*answer) for answer in codes])
 
 
 def _score_block(model: LanguageModel, block: pa.Table, answers: np.ndarray) -> pa.Table:
@@ -379,7 +401,7 @@ def _score_block(model: LanguageModel, block: pa.Table, answers: np.ndarray) ->
     codes = _in_asked_order(answers.astype(np.uint16), _trie_of(grams, split, model))
     if len(crowded := np.flatnonzero(split >= 0)):
         codes[:2, crowded] = _pair_codes(model, split[crowded], counts[stream[places[crowded]]])
-    codes = codes[:, which]
+    codes = codes.take(which, axis=1)
 
     previous, tokens = stream[:-1], stream[1:]
     unigram = ((counts + 1) / (model.n_tokens + model.n_words + 1))[tokens]
@@ -418,10 +440,11 @@ def _distinct_grams(stream: np.ndarray, ids: np.ndarray, order: int) -> tuple[np
     for step in range(1, order):
         columns.append(words[step : step + size] * inside)
         inside &= goes_on[step : step + size]
-    distinct, which = np.unique(row_keys(columns), return_inverse=True)
-    starts = np.empty(len(distinct), np.int64)
-    starts[which] = np.arange(size)
-    return np.stack([known[column[starts]] for column in columns]), starts, which
+    ranked = np.argsort(keys := row_keys(columns))
+    is_new = np.diff(keys.take(ranked), prepend=-1) > 0
+    starts, which = ranked[is_new], np.empty(size, np.int64)
+    which[ranked] = np.cumsum(is_new) - 1
+    return np.stack([known.take(column.take(starts)) for column in columns]), starts, which
 
 
 def _pair_codes(model: LanguageModel, split: np.ndarray, first_word_counts: np.ndarray) -> np.ndarray:
@@ -473,7 +496,7 @@ def _listed_words(batch: pa.RecordBatch) -> pa.ListArray:
 
 def _messages(sender: int, shards: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
     messages = [
-        {"block": sender, "shard": shard, "data": pack_columns(*(column[part] for column in columns))}
+        {"block": sender, "shard": shard, "data": pack_columns(*(column.take(part) for column in columns))}
         for shard, part in _by_shard(shards)
     ]
     return pa.RecordBatch.from_pylist(messages, _MESSAGE_SCHEMA)

@@ -23,6 +23,7 @@ _CODE_BITS = 10
 _STEPS = (1 << _CODE_BITS) - 2
 PROBABILITIES = np.append(0.0, 10 ** (-_DECADES * np.linspace(0, 1, _STEPS + 1) ** 2))
 
+_WALKERS = 1 << 14
 _LEVEL = pa.schema(dict.fromkeys(["words", "pointers", "shares", "backoffs"], pa.large_list(pa.uint64())))
 
 
@@ -74,12 +75,20 @@ class Trie:
 
     def codes(self, grams: np.ndarray) -> np.ndarray:
         """Down each n-gram's path from its second word: share, backoff, share and so on, as rows of codes."""
+        # In sorted order, neighbours share the start of their paths, and the levels are read from front to back.
+        order, found = np.argsort(row_keys(grams)), np.empty((grams.shape[1], 2 * len(grams) - 3), np.uint16)
+        for part in np.array_split(order, len(order) // _WALKERS + 1):
+            found[part] = self._walk(grams.take(part, axis=1)).T
+        return found.T
+
+    def _walk(self, grams: np.ndarray) -> np.ndarray:
         found = np.zeros((2 * len(grams) - 3, grams.shape[1]), np.uint16)
         walking = np.arange(grams.shape[1])
         base, first, end = np.zeros_like(walking), np.zeros_like(walking), np.full_like(walking, 1 << 62)
         for depth, column in enumerate(grams):
             # The sequence has one value more in front, so node i is its place i + 1.
-            places, equal = self._words[depth].successors(base + column[walking])
+            targets, repeats = _runs(base + column[walking])
+            places, equal = (np.repeat(answer, repeats) for answer in self._words[depth].successors(targets))
             hits = np.flatnonzero(equal & (places > first) & (places <= end))
             walking, nodes = walking[hits], places[hits] - 1
             if depth in self._shares:
@@ -92,10 +101,9 @@ class Trie:
 
     def _children(self, depth: int, nodes: np.ndarray) -> np.ndarray:
         """The value before each node's children, and their range. Neighbours that are equal are looked up once."""
-        starts = np.flatnonzero(np.diff(nodes, prepend=-1))
-        first, end = (self._pointers[depth].values_at(nodes[starts] + step) for step in (0, 1))
-        ranges = np.stack([self._words[depth + 1].values_at(first), first, end])
-        return np.repeat(ranges, np.diff(starts, append=len(nodes)), axis=1)
+        nodes, repeats = _runs(nodes)
+        first, end = (self._pointers[depth].values_at(nodes + step) for step in (0, 1))
+        return np.repeat(np.stack([self._words[depth + 1].values_at(first), first, end]), repeats, axis=1)
 
 
 def quantised(probabilities: np.ndarray) -> np.ndarray:
@@ -103,5 +111,11 @@ def quantised(probabilities: np.ndarray) -> np.ndarray:
     return 1 + np.rint(_STEPS * np.sqrt(np.clip(-np.log10(probabilities) / _DECADES, 0, 1))).astype(np.uint16)
 
 
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The value and the length of each run of equal non-negative values."""
+    starts = np.flatnonzero(np.diff(values, prepend=-1))
+    return values[starts], np.diff(starts, append=len(values))
+
+
 def _packed(probabilities: np.ndarray) -> np.ndarray:
     return pack_bits(quantised(probabilities), _CODE_BITS)

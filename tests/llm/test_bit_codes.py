@@ -40,3 +40,12 @@ def test_sorted_values_take_two_bits_more_than_their_mean_gap():
 def test_row_keys_keep_the_order_of_rows_too_wide_for_one_integer():
     columns = np.random.default_rng(1).integers(0, 4, (5, 2000)) << 38
     assert np.array_equal(np.argsort(row_keys(columns), kind="stable"), np.lexsort(columns[::-1]))
+
+
+def test_a_few_questions_get_the_same_answers_as_many():
+    ascending = np.sort(np.random.default_rng(2).integers(0, 10**7, 50_000))
+    sequence = EliasFano(EliasFano.encode(ascending))
+    for step in (499, 1):
+        assert np.array_equal(sequence.values_at(np.arange(0, 50_000, step)), ascending[::step])
+        targets = ascending[::step] + 1
+        assert np.array_equal(sequence.successors(targets)[0], np.searchsorted(ascending, targets))
