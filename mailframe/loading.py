@@ -8,23 +8,22 @@ from __future__ import annotations
 
 import dataclasses
 import functools
-import json
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailframe.operators.chunks import Chunk, ChunkedExport, raw_checksum
 from mailframe.operators.joins import lookup
-from mailframe.operators.numbering import assign_ids
-from mailframe.operators.warehouse import Stored, batch_changes, parse_batch, raw_checksum
+from mailframe.operators.warehouse import Batch, Stored, batch_changes, parse_batch
 from mailframe.schema import Warehouse
 from mailframe.sources.archive import NUMBERED, cleared, warehouse_in, warehouse_writes
 from mailframe.sources.csv_exports import read_messages
-from mailframe.sources.scratch import materialize, one_partition, scratch_scope
+from mailframe.sources.scratch import scratch_scope
 from mailframe.sources.snapshots import Snapshot
-from mailframe.sources.warehouse_keys import KEY_TABLES, has_keys, with_keys, with_latest_keys
+from mailframe.sources.warehouse_keys import KEY_TABLES, has_keys, latest_keys, with_keys, with_latest_keys
 
 DEFAULT_CHUNK_ROWS = 50_000
 
@@ -84,26 +83,29 @@ def load_in_chunks(
 
     Each commit records its chunk and a checksum of all rows so far. Called again with the same export and folder,
     the load carries on after that chunk, with any chunk size; if any committed row has changed, it starts a new
-    warehouse. The rows still to be loaded are first stored by chunk, so the export is read no more often for
-    having more chunks. Every chunk is a full Spark job, though, so on a cluster make them large.
+    warehouse. The rows still to be loaded are first parsed and stored by chunk, and neither they nor the stored keys
+    are read more often for there being more chunks. Each takes some Spark jobs, though, so on a cluster make them large.
     """
     if chunk_rows < 1:
         raise ValueError("chunk_rows must be at least 1")
     snapshot = Snapshot.latest(raw.sparkSession, folder)
     done = snapshot.notes.get("last_chunk")
-    if done and done["checksum"] != raw.where(F.col("ord") <= done["ords"][1]).agg(raw_checksum()).first()[0]:
+    if done and done["checksum"] != raw_checksum(raw.where(F.col("ord") <= done["ords"][1])):
         logger.warning("%s was loaded from another export, and is being replaced", folder)
         done = None
     total = LoadReport(**done["counts_so_far"]) if done else LoadReport()
     remaining = raw.where(F.col("ord") > done["ords"][1]) if done else raw
+    snapshot = snapshot.tracking(NUMBERED) if done else cleared(snapshot)
     with scratch_scope(raw.sparkSession):
-        for ords, chunk in _chunks(remaining, chunk_rows):
-            staged, report = stage_batch(chunk, snapshot, replace=done is None, keyed=True)
+        export = ChunkedExport(remaining, chunk_rows, done and _stored(snapshot))
+        for chunk in export:
+            staged, report = _stage(chunk.batch, snapshot, done and _known_to(chunk, snapshot), start_keys=not done)
             total += report
-            checksum = staged.notes["last_checksum"] ^ (done["checksum"] if done else 0)
-            done = {"ords": ords, "checksum": checksum, "counts_so_far": dataclasses.asdict(total)}
+            checksum = chunk.checksum ^ (done["checksum"] if done else 0)
+            done = {"ords": chunk.ords, "checksum": checksum, "counts_so_far": dataclasses.asdict(total)}
             snapshot = staged.with_notes(last_chunk=done)
             _commit(snapshot, total, audit)
+            export.hand_on(chunk, latest_keys(snapshot))
     return total if done else build_warehouse(raw, folder)
 
 
@@ -121,16 +123,29 @@ def stage_batch(
             snapshot = with_keys(snapshot, warehouse_in(snapshot))
         stored = _stored(snapshot)
     with scratch_scope(snapshot.spark):
-        batch = parse_batch(raw)
+        return _stage(parse_batch(raw), snapshot, stored, start_keys=keyed and not stored)
+
+
+def _stage(batch: Batch, snapshot: Snapshot, stored: Stored | None, start_keys: bool) -> tuple[Snapshot, LoadReport]:
+    with scratch_scope(snapshot.spark):
         staged = snapshot.stage(warehouse_writes(batch_changes(batch, stored), onto=stored and snapshot))
-    if keyed or has_keys(snapshot):
+    if start_keys or has_keys(snapshot):
         staged = with_latest_keys(staged)
     report = LoadReport(batch.rows_read, batch.rows_parsed, staged.rows_written("emails"))
-    return staged.with_notes(last_load=dataclasses.asdict(report), last_checksum=batch.checksum), report
+    return staged.with_notes(last_load=dataclasses.asdict(report)), report
+
+
+def _largest_ids(snapshot: Snapshot) -> dict[str, int]:
+    return {name: snapshot.largest(name, column) or 0 for name, column in NUMBERED.items()}
+
+
+def _known_to(chunk: Chunk, snapshot: Snapshot) -> Stored:
+    known = chunk.known
+    return Stored(_largest_ids(snapshot), near=lambda table, _: getattr(known, table), persons=lambda _: known.persons)
 
 
 def _stored(snapshot: Snapshot) -> Stored:
-    largest_ids = {name: snapshot.largest(name, column) or 0 for name, column in NUMBERED.items()}
+    largest_ids = _largest_ids(snapshot)
     if has_keys(snapshot):
         return Stored(
             largest_ids,
@@ -151,33 +166,3 @@ def _commit(staged: Snapshot, report: LoadReport, audit: Audit | None = None) ->
     staged.commit()
     logger.info("Committed version %d of %s: %s", staged.version, staged.folder, report)
     return report
-
-
-def _chunks(raw: DataFrame, chunk_rows: int) -> Iterator[tuple[tuple[int, int], DataFrame]]:
-    """Store `raw` partitioned by chunk, and give each chunk's first and last `ord` with its rows."""
-    if not (bounds := _chunk_bounds(raw, chunk_rows)):
-        return
-    numbered = raw.select("ord", "message", _chunk_number([first for first, _ in bounds]).alias("chunk"))
-    # Rebalancing gives a small chunk one file, however the export was ordered, and a large one many tasks.
-    staged = materialize(numbered.hint("rebalance", "chunk"), partition_by="chunk")
-    for number, ords in enumerate(bounds):
-        yield ords, one_partition(staged, "chunk", number)
-
-
-def _chunk_number(first_ords: list[int]) -> Column:
-    """The last chunk that starts at or before `ord`, by binary search."""
-    firsts = F.from_json(F.lit(json.dumps(first_ords)), "array<bigint>")
-    strides = F.lit([1 << bit for bit in reversed(range(len(first_ords).bit_length()))])
-
-    def advance(found: Column, stride: Column) -> Column:
-        return F.when(F.get(firsts, found + stride) <= F.col("ord"), found + stride).otherwise(found)
-
-    return F.aggregate(strides, F.lit(0), advance)
-
-
-def _chunk_bounds(raw: DataFrame, chunk_rows: int) -> list[tuple[int, int]]:
-    """The first and last `ord` of each chunk, in order: one pair for each commit to come."""
-    with scratch_scope(raw.sparkSession):
-        numbered = assign_ids(raw.select("ord"), "position", ["ord"], start=0)
-        chunks = numbered.groupBy(F.expr(f"position DIV {chunk_rows}")).agg(F.min("ord"), F.max("ord"))
-        return sorted((first, last) for _, first, last in chunks.collect())

@@ -6,7 +6,7 @@ drops whatever the caller doesn't select, the Python steps included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailframe.functions import dates, headers, utc
@@ -31,9 +31,14 @@ HEADER_COLUMNS = {
 CALENDAR_COLUMNS = ("year", "month", "day", "hour")
 
 
+def is_usable() -> Column:
+    """Whether a row's `message` has any text; null if there is none."""
+    return F.col("message") != ""
+
+
 def drop_unparseable(raw: DataFrame) -> DataFrame:
     """Keep the rows whose `message` has any text. However broken, that text can be loaded."""
-    return raw.where(F.col("message") != "")
+    return raw.where(is_usable())
 
 
 def unparseable(raw: DataFrame) -> DataFrame:

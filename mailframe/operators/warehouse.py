@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from mailframe.operators.best_names import best_names
@@ -33,7 +33,6 @@ class Batch:
     mentions: DataFrame
     rows_read: int
     rows_parsed: int
-    checksum: int
 
 
 @dataclass(frozen=True)
@@ -58,21 +57,18 @@ class Stored:
     persons: Callable[[DataFrame], DataFrame]
 
 
-def raw_checksum() -> Column:
-    """An aggregate over (ord, message). The checksums of separate rows combine by exclusive or."""
-    return F.coalesce(F.bit_xor(F.xxhash64("ord", "message")), F.lit(0)).alias("checksum")
+def parsed_messages(raw: DataFrame) -> DataFrame:
+    """What a load needs of each usable row of `raw` (ord, message)."""
+    headers = (f"{role}_header" for role in ROLES)
+    return parse_fully(raw).select("ord", "message_id", *_CONTENT_COLUMNS, "x_from", *headers)
 
 
 def parse_batch(raw: DataFrame) -> Batch:
     """Parse `raw` (ord, message), where `ord` is the unique arrival position."""
     reading = Observation()
-    rows = spread(raw.select("ord", "message"), "ord").observe(reading, F.count("*").alias("rows"), raw_checksum())
-    parsed = parse_fully(rows).select(
-        "ord", "message_id", *_CONTENT_COLUMNS, "x_from", *(f"{role}_header" for role in ROLES)
-    )
-    messages, parsing = materialize_measured(parsed, rows=F.count("*"))
-    read = reading.get
-    return Batch(messages, materialize(participants(messages)), read["rows"], parsing["rows"], read["checksum"])
+    rows = spread(raw.select("ord", "message"), "ord").observe(reading, F.count("*").alias("rows"))
+    messages, parsing = materialize_measured(parsed_messages(rows), rows=F.count("*"))
+    return Batch(messages, materialize(participants(messages)), reading.get["rows"], parsing["rows"])
 
 
 def number_batch(batch: Batch, stored: Stored | None = None) -> Ids:

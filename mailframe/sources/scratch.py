@@ -32,6 +32,11 @@ def scratch_location(spark: SparkSession, purpose: str) -> str:
     return _run_folder(spark).new_location(purpose)
 
 
+def scoped_location(spark: SparkSession, purpose: str) -> str:
+    """An unused shared location that lasts only as long as the enclosing `scratch_scope`, if there is one."""
+    return (_scope.get() or _run_folder(spark)).new_location(purpose)
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once and return them as a stored table."""
     spark = rows.sparkSession
@@ -52,7 +57,9 @@ def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFr
 
 def one_partition(table: DataFrame, column: str, value: int) -> DataFrame:
     """The rows of one partition of a table from `materialize`, without its column. Plans see only their size."""
-    return table.sparkSession.read.schema(table.drop(column).schema).parquet(f"{_stored[table][1]}/{column}={value}")
+    spark, location, name = table.sparkSession, _stored[table][1], f"{column}={value}"
+    folders = [f"{location}/{name}"] if Folder(spark, location).holds(name) else []
+    return spark.read.schema(table.drop(column).schema).parquet(*folders)
 
 
 def together(tables: list[DataFrame]) -> DataFrame:

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.sql import DataFrame
+
 from mailframe.schema import RECIPIENT_KEY, Warehouse
 from mailframe.session import concurrently
 from mailframe.sources.keyed_tables import KeyedTable
@@ -22,10 +24,19 @@ KEY_TABLES = {
     "email_recipients": KeyedTable("recipient_keys", tuple(RECIPIENT_KEY), insert_only=True),
 }
 
-_VALUES = {"persons": ("display_name",)}
 _NOTE = "keys_describe"
 
 
+def key_columns(name: str, rows: DataFrame) -> DataFrame:
+    """The columns of a warehouse table that its key table holds: the key and, for a person, the name."""
+    return rows.select(*KEY_TABLES[name].key, *(["display_name"] if name == "persons" else []))
+
+
+def latest_keys(staged: Snapshot) -> Warehouse:
+    """The `key_columns` of the four loads that were written last."""
+    return Warehouse(*(key_columns(name, staged.read(name, staged.loads(name)[-1:])) for name in Warehouse._fields))
+
+
 def has_keys(snapshot: Snapshot) -> bool:
     """Whether the snapshot has key tables for its warehouse as it stands."""
     return _NOTE in snapshot.notes and snapshot.notes[_NOTE] == _last_writes(snapshot)
@@ -33,13 +44,13 @@ def has_keys(snapshot: Snapshot) -> bool:
 
 def with_keys(snapshot: Snapshot, tables: Warehouse) -> Snapshot:
     """Add key tables for all of the snapshot's warehouse `tables` to it, in place of any that it has."""
-    return _add(without_keys(snapshot), tables, concurrently(snapshot.spark, *(rows.count for rows in tables)))
+    counts = concurrently(snapshot.spark, *(rows.count for rows in tables))
+    return _add(without_keys(snapshot), tables, counts)
 
 
 def with_latest_keys(staged: Snapshot) -> Snapshot:
-    """Add the keys of the four loads that were just staged. The key tables must hold all that came before."""
-    latest = Warehouse(*(staged.read(name, staged.loads(name)[-1:]) for name in Warehouse._fields))
-    return _add(staged, latest, map(staged.rows_written, Warehouse._fields))
+    """Add the `latest_keys` to key tables that hold all those before them."""
+    return _add(staged, latest_keys(staged), map(staged.rows_written, Warehouse._fields))
 
 
 def without_keys(snapshot: Snapshot) -> Snapshot:
@@ -52,7 +63,7 @@ def _add(snapshot: Snapshot, tables: Warehouse, counts: Iterable[int]) -> Snapsh
     for name, rows, count in zip(Warehouse._fields, tables, counts):
         keys = KEY_TABLES[name]
         if count or not snapshot.loads(keys.name):
-            writes[keys.name] = keys.write(rows.select(*keys.key, *_VALUES.get(name, ())), count, snapshot)
+            writes[keys.name] = keys.write(key_columns(name, rows), count, snapshot)
     return snapshot.stage_more(writes).with_notes(**{_NOTE: _last_writes(snapshot)})
 
 

@@ -19,7 +19,7 @@ from mailframe.sources.snapshots import Snapshot, Write
 from mailframe.sources.warehouse_keys import KEY_TABLES, has_keys
 from mailframe.streaming import activity, ingest, monitoring, names
 from tests import one_by_one
-from tests.support import read_table, rows_read_by, tuples_of
+from tests.support import read_table, rows_of, rows_read_by, tuples_of
 
 HISTORY = 150_000
 
@@ -119,16 +119,25 @@ def test_a_one_row_batch_reads_under_a_hundredth_of_the_stored_keys(spark, tmp_p
     assert [table.count() for table in stored.warehouse] == [last, last, last, HISTORY + 3]
 
 
-def test_twice_the_chunks_do_not_read_a_scattered_export_more_often(spark, tmp_path):
-    message = "IF(id % 20 = 0, concat('Message-ID: <', id, '@x>\\nFrom: p', id % 7, '@a.example\\n\\nhi'), NULL)"
-    raw = materialize(spark.range(24_000).selectExpr("xxhash64(id) AS ord", f"{message} AS message"))
+def test_twice_the_chunks_read_hardly_more_of_a_scattered_export_or_of_its_keys(spark, tmp_path):
+    # One message and one sender are in every chunk. Other keys are in one or two, however the rows are cut.
+    form = "Message-ID: <%d@x>\\nFrom: Jo%s <p%d@a.example>\\nTo: q@d%d.example\\n\\nhi"
+    values = "IF(id % 20 = 0, 0, id % 9000), repeat('o', id % 11), IF(id % 3 = 0, 0, id % 6000), id % 7000"
+    raw = materialize(spark.range(12_000).repartition(8).selectExpr("id AS ord", f"printf('{form}', {values}) message"))
     fewer, more = (
         rows_read_by(spark, functools.partial(loading.load_in_chunks, raw, str(tmp_path / str(size)), size))
-        for size in (8000, 4000)
+        for size in (3000, 1500)
     )
+    print("ROWS", fewer, more)
     assert more < 1.1 * fewer
-    for one, other in zip(*(Archive(spark, str(tmp_path / size)).warehouse for size in ("8000", "4000"))):
-        assert tuples_of(one) == tuples_of(other)
+    one_by_one.Tables().load(rows_of(raw.orderBy("ord"))).assert_stored_as(Archive(spark, f"{tmp_path}/1500").warehouse)
+
+
+def test_keys_are_handed_across_chunks_that_have_no_message(spark, tmp_path):
+    messages = [None, "Message-ID: <1@x>\nTo: p@a.example\n\n", "", "Message-ID: <1@x>\nTo: Pat <p@a.example>\n\n"]
+    raw = raw_rows(spark, *messages)
+    assert loading.load_in_chunks(raw, str(tmp_path), 1) == loading.LoadReport(4, 2, 1)
+    one_by_one.Tables().load(rows_of(raw.orderBy("ord"))).assert_stored_as(Archive(spark, str(tmp_path)).warehouse)
 
 
 def test_chunks_through_many_buckets_and_merges_equal_one_load(spark, awkward_dir, tmp_path, small_buckets):
