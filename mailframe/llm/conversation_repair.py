@@ -31,8 +31,8 @@ _REMEMBERED_SHAPES = 20_000
 def audit_conversations(turns: DataFrame) -> DataFrame:
     """conv_id, the COUNTS and the `audit` for each conversation in `turns` (conv_id, turn, role, text).
 
-    A turn's first fault counts: it is `blank` if its text is null, empty or ASCII white space; a `duplicate` if its role
-    and text came before, as with a repeated row; and `truncated` unless its whole text, however long, ends in . ! or ?.
+    A turn's first fault counts: it is `blank` if its text is null, empty or ASCII white space; a `duplicate` if its
+    role and text came before, as with a repeated row; and `truncated` unless its text, however long, ends in . ! or ?.
     `gaps` are the numbers missing between the first and last turn, null if too many for a bigint, and `illegal` the
     neighbours whose roles may not follow each other. The audit has the initials of the cheapest edits, which delete all
     blank and duplicate turns; of equally cheap ones it is the first in ASCII order. Other columns are ignored, and no

@@ -111,7 +111,7 @@ def mark_suspects(docs: DataFrame, false_suspect_rate: float = FALSE_SUSPECT_RAT
 
 
 def exchange(sent: DataFrame, side: int, span: int) -> DataFrame:
-    """Answer the partitions' messages to a square of `side` by `side` owners, each of a range of `span` fingerprints."""
+    """Answer the partitions' messages to a square of `side` by `side` owners, each of `span` fingerprints."""
 
     def forward(relay: tuple, messages: pa.Table) -> pa.Table:
         return _messages(relay[0].as_py(), np.concatenate(_decoded(messages)), span)
@@ -165,7 +165,7 @@ def _decoded(messages: pa.Table) -> list[np.ndarray]:
 
 def _with_bitmaps(messages: pa.Table, ascending: np.ndarray) -> pa.Table:
     """Mark the fingerprints of each message that are among `ascending` as `repeated`."""
-    flags = (np.searchsorted(ascending, sent) < np.searchsorted(ascending, sent, "right") for sent in _decoded(messages))
+    flags = (ascending.searchsorted(sent) < ascending.searchsorted(sent, "right") for sent in _decoded(messages))
     bitmaps = pa.array([np.packbits(repeated).tobytes() for repeated in flags])
     return messages.select(["sender", "receiver", "code"]).append_column("repeated", bitmaps)
 

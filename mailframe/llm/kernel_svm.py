@@ -31,7 +31,7 @@ _LONGEST_LANDMARK = 24
 
 
 def fit_machine(sentences: Sentences, toxic: np.ndarray, n_landmarks: int = LANDMARKS) -> tuple[np.ndarray, float]:
-    """The table and bias for `sentence_margins`, given which texts are `toxic`. Without a contrast all margins are -1."""
+    """The table and bias for `sentence_margins`, given the `toxic` texts. Without a contrast all margins are -1."""
     table, bias, suspect = np.zeros(N_SUBSEQUENCES, np.float32), -1.0, toxic[sentences.owners]
     if suspect.all() or not suspect.any():
         return table, bias
@@ -91,7 +91,7 @@ def _fit_on_landmarks(landmarks: Landmarks, *examples: np.ndarray) -> tuple[np.n
 
 
 def _first_evidence(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
-    """For each place, how surely the unbroken subsequence there is far more common in toxic texts than in clean ones."""
+    """For each place, how surely the unbroken subsequence there is far commoner in toxic texts than in clean ones."""
     symbols, starts, owners = sentences
     firsts = np.flatnonzero(np.diff(owners, prepend=-1))
     codes = kernel.unbroken_subsequences(symbols)

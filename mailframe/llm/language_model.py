@@ -212,7 +212,8 @@ def _tokenise(docs: DataFrame, word_shards: int, block_bytes: int) -> _Blocks:
     # Such an id is a partition's number and, in the low 33 bits, the place within it.
     sizes = dict(stored.groupBy(F.shiftright("block", 33)).count().collect())
     starts = list(itertools.accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0) + 1)), initial=0))
-    number = F.from_json(F.lit(json.dumps(starts)), "array<int>")[F.shiftright("block", 33)] + F.col("block") % (1 << 33)
+    start = F.from_json(F.lit(json.dumps(starts)), "array<int>")[F.shiftright("block", 33)]
+    number = start + F.col("block") % (1 << 33)
     return _Blocks(stored.withColumn("block", number.cast("int")), [stored], starts[-1], found["n"] or 0)
 
 

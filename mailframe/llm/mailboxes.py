@@ -96,11 +96,11 @@ def with_answer(
 
 
 def apply_verdicts(rows: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The `rows` that `verdicts` (sender, identity, kept) keep, by their struct `identity`; and those left unsettled.
+    """The `rows` that `verdicts` (sender, identity, kept) keep, by their `identity`; and those left unsettled.
 
-    Nothing of `rows` is shuffled. A row is unsettled if its verdict is null, and the caller must decide on it by a join.
+    Nothing of `rows` is shuffled. A row is unsettled if its verdict is null, and the caller must decide by a join.
     """
-    key = F.to_json("identity")
+    key = F.to_json(F.array("identity"))
     judged = with_posted(rows, "kept", key, verdicts.select("sender", key.alias("key"), F.col("kept").alias("answer")))
     return judged.where("kept").drop("kept"), judged.where("kept IS NULL").drop("kept")
 

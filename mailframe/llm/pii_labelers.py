@@ -69,23 +69,26 @@ _SECRET_WORDS = _any_of("api.?key contraseña kennwort passe passphrase passwd p
 _MAIL_ENDINGS = _any_of("com de edu es fr gov info io net org uk")
 _BANK_COUNTRIES = _any_of("AT BE CH DE DK ES FI FR GB IE IT LU NL NO PL PT SE")
 _INSTITUTION_WORDS = _any_of(
-    """Airlines Airport Avenue Bank Bridge Center Church City Club College Commons Company Corp Council County Foundation
-    Group Hospital Hotel Inc Institute Island Kingdom Library License Ltd Motors Museum News Ocean Office Park Press
-    Public Republic River Road School Services Square States Street Systems Times Tower University Valley"""
+    """Airlines Airport Avenue Bank Bridge Center Church City Club College Commons Company Corp Council County
+    Foundation Group Hospital Hotel Inc Institute Island Kingdom Library License Ltd Motors Museum News Ocean Office
+    Park Press Public Republic River Road School Services Square States Street Systems Times Tower University Valley"""
+)
+_PLACE_OPENERS = _any_of(
+    "Cape Central East Fort Great Lake Las Los Mount New North Port Saint San Santa South United West"
 )
-_PLACE_OPENERS = _any_of("Cape Central East Fort Great Lake Las Los Mount New North Port Saint San Santa South United West")
 _CALENDAR = _any_of(r"\p{L}+day January February March July September October November December")
 _COMMON_ENDINGS = _any_of("ence ical ics ional ism ity ment ness ning ogy sion tion ture ware")
 _DETERMINERS = "a an das dem den der des die ein eine el its la las le les los our the their this un una une your"
 _PLACE_PREPOSITIONS = "across at en im in inside into nach near outside throughout visit visited visiting à"
-_ROLES = "applicant attn author by cc client contact customer employee from guest owner patient sender tenant to witness"
+_ROLES = """applicant attn author by cc client contact customer employee from guest owner patient sender tenant to
+    witness"""
 _VERBS = _any_of(
     r"""\p{Ll}{3,}ed a\x20dit came dijo gave had has is led left lives made met ran said sagte says sent spoke told took
     was went who will won works writes wrote"""
 )
 _TITLES = "Dear Dr Frau Hello Herr Hi Madame Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra"
-_SENTENCE_OPENERS = """After And As Ask At Before But By Call Contact Das Der Die El For From If In La Le Les Los Meet Of
-    On Patient Tell Thanks The Then This To Today When While With Yesterday"""
+_SENTENCE_OPENERS = """After And As Ask At Before But By Call Contact Das Der Die El For From If In La Le Les Los Meet
+    Of On Patient Tell Thanks The Then This To Today When While With Yesterday"""
 
 _DIGIT = "[0-9]"
 _MAILBOX = "[A-Za-z0-9._%+-]"
@@ -124,7 +127,9 @@ DETECTORS = (
     ),
     Detector("ssn", _DIGIT, rf"{_NOT_IN_NUMBER}[0-9]{{3}}([\x20-])[0-9]{{2}}\1[0-9]{{4}}{_NUMBER_ENDS}"),
     Detector("iban", _DIGIT, r"(?<!\w)[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?!\w)"),
-    Detector("address", _DIGIT, rf"{_NOT_IN_NUMBER}[0-9]{{1,5}}[A-Z]?(?:\x20(?:{_WORD}|[0-9]{{1,3}}[a-z]{{2}})){{2,3}}"),
+    Detector(
+        "address", _DIGIT, rf"{_NOT_IN_NUMBER}[0-9]{{1,5}}[A-Z]?(?:\x20(?:{_WORD}|[0-9]{{1,3}}[a-z]{{2}})){{2,3}}"
+    ),
     Detector(
         "address",
         _DIGIT,
@@ -153,7 +158,8 @@ DETECTORS = (
     Detector(
         "secret",
         _DIGIT,
-        rf"(?<!{_KEY})(?={_KEY}{{16}})(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z]){_KEY}++(?:\.{_KEY}{{8,}}+){{0,2}}=*+",
+        rf"(?<!{_KEY})(?={_KEY}{{16}})(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])"
+        rf"{_KEY}++(?:\.{_KEY}{{8,}}+){{0,2}}=*+",
     ),
     Detector(
         "secret",
@@ -216,7 +222,9 @@ LABELERS = (
         -1,
         "value",
         {
-            ("name",): rf"\b(?:{_INSTITUTION_WORDS}|{_CALENDAR})\b|^{_PLACE_OPENERS}\x20|\p{{L}}{{4}}{_COMMON_ENDINGS}\b",
+            ("name",): (
+                rf"\b(?:{_INSTITUTION_WORDS}|{_CALENDAR})\b|^{_PLACE_OPENERS}\x20|\p{{L}}{{4}}{_COMMON_ENDINGS}\b"
+            ),
             ("card",): "^[^2-6]",
         },
     ),

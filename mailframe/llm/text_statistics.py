@@ -70,7 +70,7 @@ def training_sample(
     max_rows: int,
     max_bytes: float = math.inf,
 ) -> tuple[list[np.ndarray], np.ndarray]:
-    """The arrays of float32 that `describe` makes of labelled documents, and their `quality` from 0 to 1; see `samples`."""
+    """The float32 arrays that `describe` makes of labelled documents, and their `quality`; see `samples`."""
     row = map_bytes(text_or_empty(), lambda texts: pa.array(map(bytes, describe(texts)), pa.binary()), "binary")
     with scratch_scope(docs.sparkSession):
         drawn = samples.draw(samples.usable_labels(docs, labels, "quality"), max_rows)

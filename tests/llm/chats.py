@@ -19,7 +19,9 @@ SCHEMA = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string
 def turns_frame(spark, rows: list[tuple]):
     """A stored table of turns, with extra columns named like the operators' own."""
     table = pa.Table.from_pylist([dict(zip(SCHEMA.names, row)) for row in rows], SCHEMA)
-    names = "digest opening last step path place tokens depth name parent ends audit cost edit edits letter repeats fault"
+    names = """
+        digest opening last step path place tokens depth name parent ends audit cost edit edits letter repeats fault
+    """
     extra = (f"'extra' AS `{name}`" for name in [*names.split(), "odd.name"])
     return materialize(spark.createDataFrame(table).repartition(3)).selectExpr("*", *extra)
 

@@ -18,7 +18,8 @@ from tests.support import assert_rows, settings, tuples_of
 def rows():
     chance = random.Random(13)
     roles = ["user", "assistant"] * 4 + ["system", "system", "admin", "User", "tool", "", None]
-    texts = ["Why?", "So.\r\n", "No! ", "é.", "A.", "B.", "C.", "D.", "E.", "cut of", "dot.\xa0", "\xa0", " \t\v", "", None]
+    texts = ["Why?", "So.\r\n", "No! ", "é.", "A.", "B.", "C.", "D.", "E."]
+    texts += ["cut of", "dot.\xa0", "\xa0", " \t\v", "", None]
     rows = [
         (conv_id << 34, chance.choice([turn * 2] * 5 + [-3, 4, None]), chance.choice(roles), chance.choice(texts))
         for conv_id in range(-50, 1500)

@@ -1,5 +1,6 @@
 """Jobs equal their SQL and accept empty tables, and the pipeline's stages each take effect."""
 
+import itertools
 import random
 import re
 from collections import Counter
@@ -28,8 +29,11 @@ def unpacked(sequences):
 
 def tokenised(rows):
     library = Tokenizer.from_file(jobs.tokenizer_file(jobs.WORD_TOKENIZER))
-    whole = [(doc_id, (*library.encode(text or "", add_special_tokens=False).ids, jobs.END_ID)) for doc_id, text in rows]
-    return Counter((doc_id, at // 4096, ids[at : at + 4096]) for doc_id, ids in whole for at in range(0, len(ids), 4096))
+    pieces = Counter()
+    for doc_id, text in rows:
+        ids = [*library.encode(text or "", add_special_tokens=False).ids, jobs.END_ID]
+        pieces.update((doc_id, *piece) for piece in enumerate(itertools.batched(ids, 4096)))
+    return pieces
 
 
 @pytest.fixture(scope="module")
@@ -105,7 +109,10 @@ def test_each_stage_takes_odd_rows_and_clashing_columns(spark, odd_docs, odd_row
         assert unpacked(result) == tokenised(odd_rows)
         return
     expected = sorted(odd_rows, key=lambda row: (row[0] is None, row[0]))
-    alike = {"exact_dedup": lambda text: re.sub(rb"\s+", b" ", text), "simhash_near_dedup": lambda text: (*text.split(),)}
+    alike = {
+        "exact_dedup": lambda text: re.sub(rb"\s+", b" ", text),
+        "simhash_near_dedup": lambda text: tuple(text.split()),
+    }
     if name in alike:
         expected = {alike[name]((text or "").encode()): (doc_id, text) for doc_id, text in reversed(expected)}.values()
     assert result.dtypes == docs.dtypes

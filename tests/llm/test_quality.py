@@ -96,7 +96,8 @@ def test_constraints_hold_against_data_that_contradicts_them():
 def test_the_flat_forest_equals_walking_each_tree():
     chance = np.random.default_rng(2)
     rows = chance.integers(0, 9, (1500, 4)).astype(np.float32)
-    forest = fit_forest(rows, (rows[:, 0] * rows[:, 1] > 4 * rows[:, 2] + chance.normal(size=1500)) * 1.0, [1, 0, -1, 0])
+    good = rows[:, 0] * rows[:, 1] > 4 * rows[:, 2] + chance.normal(size=1500)
+    forest = fit_forest(rows, good.astype(float), [1, 0, -1, 0])
 
     def walk(node, row):
         if forest.left[node] == node:
@@ -117,7 +118,8 @@ def test_a_few_telling_words_are_found_among_twenty_thousand(spark, planted):
 
     docs = frame_of(spark, [(doc_id, text(doc_id % 5 == 0)) for doc_id in range(3000)])
     labels = docs.where("doc_id < 2000").selectExpr("doc_id", "INT(doc_id % 5 != 0) AS quality")
-    found = by_id(quality_classifier.classify(docs, quality_classifier.fit_classifier(docs, labels), F.lit(0), F.lit(0)))
+    fitted = quality_classifier.fit_classifier(docs, labels)
+    found = by_id(quality_classifier.classify(docs, fitted, F.lit(0), F.lit(0)))
     outcomes = Counter((doc_id % 5 != 0, found[doc_id]["kept"]) for doc_id in range(2000, 3000))
     assert outcomes[False, False] >= 0.95 * 200 and outcomes[True, True] >= 0.99 * 800
 

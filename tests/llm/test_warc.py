@@ -146,7 +146,7 @@ def test_archives_of_other_writers_are_read_and_cut_ones_refused(store):
         payloads(content[:-100])
 
 
-def test_pages_are_archived_where_they_lie_and_never_into_a_used_folder(spark, tmp_path, as_if_large, monkeypatch, capsys):
+def test_pages_are_archived_in_place_and_never_into_a_used_folder(spark, tmp_path, as_if_large, monkeypatch, capsys):
     def write_unshuffled(records, location):
         assert shuffled_columns(records, capsys) == []
         write_warc(records, location)
