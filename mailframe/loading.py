@@ -84,7 +84,7 @@ def load_in_chunks(
     Each commit records its chunk and a checksum of all rows so far. Called again with the same export and folder,
     the load carries on after that chunk, with any chunk size; if any committed row has changed, it starts a new
     warehouse. The rows still to be loaded are first parsed and stored by chunk, and neither they nor the stored keys
-    are read more often for there being more chunks. Each takes some Spark jobs, though, so on a cluster make them large.
+    are read more often with more chunks. Each takes some Spark jobs, though, so on a cluster make them large.
     """
     if chunk_rows < 1:
         raise ValueError("chunk_rows must be at least 1")

@@ -35,7 +35,7 @@ _HANDED_ON = {
 
 
 class Chunk(NamedTuple):
-    """A chunk's first and last `ord`, its `raw_checksum` and rows, and the `key_columns` of the stored rows it names."""
+    """A chunk's first and last `ord`, checksum and rows, and the `key_columns` of the stored rows that it names."""
 
     number: int
     ords: tuple[int, int]
@@ -138,7 +138,7 @@ def _chunk_number(first_ords: list[int]) -> Column:
 
 
 def _routes(messages: DataFrame, mentions: DataFrame) -> DataFrame:
-    """For each `kind` of `key` and each `chunk` that names it: the `next_chunk` that does, and whether it `is_first`."""
+    """For each (kind, key) and each `chunk` that names it: the `next_chunk` that does, and whether it `is_first`."""
     named = messages.selectExpr("'message_id' AS kind", "message_id AS key", "chunk").union(
         mentions.selectExpr("stack(2, 'email', email, 'domain', domain)", "chunk")
     )

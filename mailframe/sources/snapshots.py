@@ -87,7 +87,7 @@ class Snapshot:
         return list(self.tables[name]["loads"]) if name in self.tables else []
 
     def summaries(self, name: str) -> dict[str, dict[str, int | None]]:
-        """For each load of a table, oldest first: its number of 'rows', and the largest value of each tracked column."""
+        """For each load of a table, oldest first: its number of 'rows', and each tracked column's largest value."""
         return {load: self.tables[name]["summaries"][load] for load in self.loads(name)}
 
     def locations(self, name: str) -> list[str]:

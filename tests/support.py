@@ -42,8 +42,9 @@ def rows_read_by(spark, action: Callable[[], object]) -> int:
     context, java = spark._jsc.sc(), spark._jvm
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with tempfile.TemporaryDirectory() as folder:
+        location = java.java.net.URI(f"file:{folder}")
         log = java.org.apache.spark.scheduler.EventLoggingListener(
-            "events", java.scala.Option.empty(), java.java.net.URI(f"file:{folder}"), plain, context.hadoopConfiguration()
+            "events", java.scala.Option.empty(), location, plain, context.hadoopConfiguration()
         )
         log.start()
         context.listenerBus().waitUntilEmpty()

@@ -32,7 +32,8 @@ def small_buckets(monkeypatch):
 
 
 def raw_rows(spark, *messages, first=1):
-    return materialize(spark.createDataFrame(pa.table({"ord": range(first, first + len(messages)), "message": messages})))
+    rows = pa.table({"ord": range(first, first + len(messages)), "message": messages})
+    return materialize(spark.createDataFrame(rows))
 
 
 def deliver(start, folder, rows) -> int:
@@ -53,12 +54,11 @@ def large_warehouse(spark) -> Warehouse:
         "recipient_type": "'to'",
     }
 
-    def table(name):
-        values = {field: given.get(field.name, "id" if field.name.endswith("_id") else "NULL") for field in SCHEMAS[name]}
-        columns = (F.expr(value).cast(field.dataType).alias(field.name) for field, value in values.items())
-        return spark.range(1, HISTORY + 1).select(*columns)
+    def column(field):
+        value = given.get(field.name, "id" if field.name.endswith("_id") else "NULL")
+        return F.expr(value).cast(field.dataType).alias(field.name)
 
-    return Warehouse(*map(table, Warehouse._fields))
+    return Warehouse(*(spark.range(1, HISTORY + 1).select(*map(column, SCHEMAS[name])) for name in Warehouse._fields))
 
 
 def test_a_few_keys_read_a_page_each_and_many_only_their_buckets(spark, tmp_path):
@@ -128,7 +128,6 @@ def test_twice_the_chunks_read_hardly_more_of_a_scattered_export_or_of_its_keys(
         rows_read_by(spark, functools.partial(loading.load_in_chunks, raw, str(tmp_path / str(size)), size))
         for size in (3000, 1500)
     )
-    print("ROWS", fewer, more)
     assert more < 1.1 * fewer
     one_by_one.Tables().load(rows_of(raw.orderBy("ord"))).assert_stored_as(Archive(spark, f"{tmp_path}/1500").warehouse)
 
@@ -200,7 +199,8 @@ def test_a_mention_improves_its_name_without_a_scan(spark, tmp_path):
     deliver(names.start_best_names, tmp_path, seen)
     mention = spark.sql(f"SELECT {HISTORY}L AS seq, '9@a.example' AS address, 'Joanna' AS raw_name")
     assert deliver(names.start_best_names, tmp_path, mention) < HISTORY / 50
-    assert tuples_of(names.BEST_NAMES.read(spark, str(tmp_path)).where("n_changes > 1")) == [("9@a.example", "Joanna", 2, 2)]
+    improved = names.BEST_NAMES.read(spark, str(tmp_path)).where("n_changes > 1")
+    assert tuples_of(improved) == [("9@a.example", "Joanna", 2, 2)]
 
 
 def test_an_email_moves_its_sender_up_without_a_scan(spark, tmp_path):

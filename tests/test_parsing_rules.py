@@ -118,7 +118,8 @@ def test_bodies(check):
     ],
 )
 def test_every_single_part_type_gives_its_whole_body(check, kind):
-    head, report = f"Content-Type: {kind}\n", "Reporting-MTA: dns; é.example\n\nAction: failed\r\n Status: 5.1.1\n\nrest\n"
+    head = f"Content-Type: {kind}\n"
+    report = "Reporting-MTA: dns; é.example\n\nAction: failed\r\n Status: 5.1.1\n\nrest\n"
     cases = {
         f"{head}\n{report}": report,
         f"{head}\n\n{report}": f"\n{report}",

@@ -59,6 +59,7 @@ def test_the_texts_are_stored_beside_the_unchanged_emails(spark, awkward_dir, tm
 
 
 def test_a_topic_is_credited_to_whoever_wrote_it(spark):
-    bodies = [(1, 9, "Deal?\n> deal"), (1, 5, "> deal\n-- \ndeal"), (2, 1, "-- \nDeals"), (3, 1, "no"), (None, 1, "deal")]
+    bodies = [(1, 9, "Deal?\n> deal"), (1, 5, "> deal\n-- \ndeal"), (2, 1, "-- \nDeals")]
+    bodies += [(3, 1, "no"), (None, 1, "deal")]
     emails = spark.createDataFrame(bodies, "from_person_id long, sent_utc long, body string")
     assert tuples_of(keyword_authors(emails, "%deal%")) == [(1, 1, 1, 0, 9), (2, 0, 0, 1, None)]

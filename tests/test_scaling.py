@@ -175,7 +175,8 @@ def test_a_filter_on_the_year_skips_other_years_files(spark, sample_dir, tmp_pat
 
 
 def test_a_purge_shuffles_no_email(spark, sample_dir, as_if_large, plan_of):
-    tables, rule = Archive(spark, sample_dir).warehouse, (datetime.datetime(2022, 7, 1, tzinfo=datetime.UTC), "contract")
+    tables = Archive(spark, sample_dir).warehouse
+    rule = datetime.datetime(2022, 7, 1, tzinfo=datetime.UTC), "contract"
     removed = scratch.materialize(retention.expired_rows(tables, *rule))
     assert "Exchange" not in plan_of(retention.purged(tables, removed, *rule).emails)
 
