@@ -25,7 +25,7 @@ from mailframe.functions.text import let
 from mailframe.llm.logistic import fit_logistic, logit, sigmoid
 from mailframe.llm.pii_labelers import DETECTORS, KINDS, LABELERS, TRAITS, Detector, Signal, hashed_features, is_valid
 from mailframe.llm.tasks import text_or_empty
-from mailframe.sources.scratch import discard, materialize
+from mailframe.sources.scratch import discard, materialize_measured
 
 VOTERS = ("valid", *(labeler.name for labeler in LABELERS))
 
@@ -62,9 +62,11 @@ def fit_span_model(docs: DataFrame, max_training_spans: int = MAX_TRAINING_SPANS
     """
     found = docs.select(F.explode(_candidates(text_or_empty())).alias("found"))
     described = found.select("found.kind", "found.base", "found.signals", _slots(F.col("found")).alias("slots"))
-    distinct = materialize(described.groupBy(described.columns).count())
+    distinct, size = materialize_measured(described.groupBy(described.columns).count(), rows=F.count("*"))
     patterns = sorted(distinct.groupBy("kind", "base", "signals").agg(F.sum("count").alias("count")).collect())
-    sample = distinct.orderBy(F.xxhash64(*described.columns)).take(max_training_spans)
+    # Without the filter, every partition would send as many rows as the whole sample has.
+    lot = F.pmod(F.xxhash64(*described.columns), max(1, size["rows"]))
+    sample = distinct.where(lot < max_training_spans).orderBy(lot, *described.columns).take(max_training_spans)
     discard(distinct)
     kinds = np.array([row.kind for row in patterns], int)
     signals = np.array([row.signals for row in patterns], float).reshape(-1, len(VOTERS) + len(TRAITS))
@@ -255,7 +257,8 @@ def _hushed(signals: Column) -> Column:
 
 def _slots(candidate: Column) -> Column:
     features = hashed_features(*(candidate.seen[part] for part in ("value", "before", "after")))
-    return F.array(*(F.pmod(F.hash(candidate.kind, one), _SLOTS) + place * _SLOTS for place, one in enumerate(features)))
+    hashes = (F.pmod(F.hash(candidate.kind, feature), _SLOTS) for feature in features)
+    return F.array(*(place * _SLOTS + hashed for place, hashed in enumerate(hashes)))
 
 
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
