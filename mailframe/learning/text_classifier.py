@@ -57,10 +57,16 @@ def save(model: PipelineModel, folder: str) -> str:
 def score(model: PipelineModel, emails: DataFrame, labels: DataFrame) -> DataFrame:
     """(email_id, label, held_out, score) for every email, materialized. The score is the probability of a yes."""
     texts = spread(emails, "email_id").select("email_id", _held_out().alias("held_out"), _words())
-    scores = model.transform(texts).withColumn("score", vector_to_array(F.col("probability"))[1])
+    scores = model.transform(texts).withColumn("score", _chance_of_yes())
     return materialize(scores.join(labels, "email_id", "left").select("email_id", "label", "held_out", "score"))
 
 
+def with_verdict(model: PipelineModel, emails: DataFrame, flag: str) -> DataFrame:
+    """`emails` with the model's verdict in their column `flag`. Each is scored where it lies, so no body is moved."""
+    scored = model.transform(emails.select("*", _words()))
+    return scored.withColumn(flag, _chance_of_yes() >= THRESHOLD).select(emails.columns)
+
+
 def held_out_quality(scored: DataFrame) -> DataFrame:
     """One row on the labels that training never saw: positives, negatives, area_under_roc and f1.
 
@@ -89,6 +95,10 @@ def review_queue(scored: DataFrame) -> DataFrame:
     return assign_ids(scored.where("label IS NULL"), "queue_place", [F.desc("score"), "email_id"])
 
 
+def _chance_of_yes() -> Column:
+    return vector_to_array(F.col("probability"))[1]
+
+
 def _held_out() -> Column:
     return F.col("body_sha256").rlike(f"^[{HELD_OUT_DIGITS}]")
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from mailframe.graph.network import contact_links
 from mailframe.learning import aliases, forecast, habits, text_classifier, topics
 from mailframe.learning.suggestions import Recommender
-from mailframe.operators.warehouse import set_flag
 from mailframe.sources.archive import Archive, emails_write
 from mailframe.sources.scratch import materialize, scratch_location
 from mailframe.sources.snapshots import Snapshot, publish
@@ -20,10 +19,10 @@ from mailframe.sources.snapshots import Snapshot, publish
 def classify_automatic_mail(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn which mail is machine-written. Stores the model, its `quality`, and `emails` with is_auto set."""
     archive, folder = Archive(spark, data_dir), output_dir or scratch_location(spark, "automatic")
-    scored, model_location = _learn_verdict(archive, "automatic", folder)
+    scored, model, model_location = _learn_verdict(archive, "automatic", folder)
     flags = scored.withColumn("is_auto", F.col("score") >= text_classifier.THRESHOLD)
     results = {
-        "emails": emails_write(set_flag(archive.emails, flags, "is_auto")),
+        "emails": emails_write(text_classifier.with_verdict(model, archive.emails, "is_auto")),
         "quality": text_classifier.held_out_quality(scored),
     }
     Snapshot.latest(spark, folder).publish(results, model=model_location)
@@ -33,7 +32,7 @@ def classify_automatic_mail(spark: SparkSession, data_dir: str, output_dir: str
 def rank_relevant_mail(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn which mail matters to an inquiry. Stores the `review_queue` of unlabelled mail, and the `quality`."""
     archive, folder = Archive(spark, data_dir), output_dir or scratch_location(spark, "relevant")
-    scored, model_location = _learn_verdict(archive, "relevant", folder)
+    scored, _, model_location = _learn_verdict(archive, "relevant", folder)
     results = {
         "review_queue": text_classifier.review_queue(scored),
         "quality": text_classifier.held_out_quality(scored),
@@ -89,8 +88,9 @@ def link_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     return aliases.link_aliases(archive.persons, contact_links(archive.emails, archive.email_recipients))
 
 
-def _learn_verdict(archive: Archive, verdict: str, folder: str) -> tuple[DataFrame, str]:
-    """Train and save a model; return all emails as scored by the saved copy, and where that copy is."""
+def _learn_verdict(archive: Archive, verdict: str, folder: str) -> tuple[DataFrame, PipelineModel, str]:
+    """Train and save a model; return all emails as scored by the saved copy, that copy, and where it is."""
     labels = text_classifier.majority_labels(archive.email_labels, verdict)
     location = text_classifier.save(text_classifier.train(archive.emails, labels), folder)
-    return text_classifier.score(PipelineModel.load(location), archive.emails, labels), location
+    model = PipelineModel.load(location)
+    return text_classifier.score(model, archive.emails, labels), model, location

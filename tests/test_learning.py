@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from mailframe.graph.network import both_ways
+from mailframe.learning import text_classifier
 from mailframe.learning.aliases import link_aliases
 from mailframe.plans import models
 from mailframe.sources.archive import Archive
@@ -54,6 +55,15 @@ def test_classify_automatic_mail(spark, sample_dir, tmp_path):
     assert all(len(distinct) == 1 for distinct in scores.values())
 
 
+def test_flagging_by_a_model_moves_no_body(spark, awkward_dir, as_if_large, capsys):
+    archive = Archive(spark, awkward_dir)
+    labels = text_classifier.majority_labels(archive.email_labels, "automatic")
+    model = text_classifier.train(archive.emails, labels, iterations=1)
+    flagged = text_classifier.with_verdict(model, archive.emails, "is_auto")
+    flagged.explain()
+    assert "Exchange" not in capsys.readouterr().out and flagged.dtypes == archive.emails.dtypes
+
+
 def test_rank_relevant_mail_without_seeing_held_out_labels(spark, sample_dir, tmp_path):
     result = models.rank_relevant_mail(spark, sample_dir, str(tmp_path / "out"))
     assert check_scores(result, sample_dir, "relevant") >= 0.85
