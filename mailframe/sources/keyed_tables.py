@@ -14,8 +14,10 @@ of times that a row is rewritten, grows only with the logarithm of the table's s
 
 from __future__ import annotations
 
+import functools
+import itertools
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -28,6 +30,8 @@ from mailframe.sources.snapshots import Snapshot, Write
 
 # Up to this many ranges of values are worth spelling out in a filter.
 FEW_RANGES = 128
+# More ranges are shared among up to this many scans, each with its own buckets and filter.
+_MOST_SCANS = 32
 
 _HASH_BITS = 31
 # A batch's hashes are summed up as one range for each of at least 2 ** _RANGE_BITS equal parts of all hashes.
@@ -39,7 +43,7 @@ _BOOKKEEPING = ("_removed", "_version", "_hash", "_bucket")
 class KeyedTable:
     """A table with one row per `key`, in which rows are found by the key's first column.
 
-    A key that is asked for costs one page of `page_rows` in each load or, in a batch of many keys, one bucket
+    A key that is asked for costs one page of `page_rows` in each load or, among many thousands, one bucket
     of about `bucket_rows`. Up to `compact_after` loads may pile up before they are merged. The rows of one value
     of the first column may be any share of the table; they are then written and read by many tasks. If the
     table is `insert_only`, its writer never gives a key twice, and nobody has to look for the latest row.
@@ -98,14 +102,27 @@ class KeyedTable:
         bits = {load: summary["_bucket"].bit_length() - 1 for load, summary in summaries.items() if summary["rows"]}
         hashed = _hash(F.col(self.key[0]).try_cast(snapshot.schema(self.name)[self.key[0]].dataType))
         part = F.shiftright(hashed, _HASH_BITS - max(_RANGE_BITS, *bits.values()))
-        ranges = [(low, high) for _, low, high in keys.groupBy(part).agg(F.min(hashed), F.max(hashed)).collect()]
-        buckets = {load: {(1 << n) + (low >> _HASH_BITS - n) for low, _ in ranges} for load, n in bits.items()}
-        if len(ranges) > FEW_RANGES:
-            return snapshot.read(self.name).where(f"_bucket IN ({','.join(map(str, set().union(*buckets.values())))})")
-        # Naming the few partitions spares listing all the others.
-        folders = (f"{load}/_bucket={bucket}" for load, wanted in buckets.items() for bucket in wanted)
-        present = list(filter(Folder(snapshot.spark, f"{snapshot.folder}/{self.name}").holds, folders))
-        return snapshot.read(self.name, present).where(within_any("_hash", ranges))
+        ranges = sorted((low, high) for _, low, high in keys.groupBy(part).agg(F.min(hashed), F.max(hashed)).collect())
+        buckets = {load: _buckets_of(ranges, n) for load, n in bits.items()}
+        if len(ranges) <= FEW_RANGES:
+            # Naming the few partitions spares listing all the others.
+            folders = (f"{load}/_bucket={bucket}" for load, wanted in buckets.items() for bucket in wanted)
+            present = list(filter(Folder(snapshot.spark, f"{snapshot.folder}/{self.name}").holds, folders))
+            return snapshot.read(self.name, present).where(within_any("_hash", ranges))
+
+        stored, covered = snapshot.read(self.name), sum(high - low for low, high in ranges) / 2**_HASH_BITS
+        in_buckets = {load: summaries[load]["rows"] * len(buckets[load]) / 2**n for load, n in bits.items()}
+        in_pages = (
+            min(rows, summaries[load]["rows"] * covered + len(ranges) * self.page_rows)
+            for load, rows in in_buckets.items()
+        )
+        if len(ranges) > _MOST_SCANS * FEW_RANGES or 2 * sum(in_pages) > sum(in_buckets.values()):
+            return stored.where(_in_buckets_of(ranges, bits.values()))
+        scans = (
+            stored.where(_in_buckets_of(some, bits.values()) & within_any("_hash", some))
+            for some in itertools.batched(ranges, FEW_RANGES)
+        )
+        return functools.reduce(DataFrame.union, scans)
 
     def current(self, snapshot: Snapshot, among: DataFrame | None = None, where: str = "true") -> DataFrame:
         """The table's rows as of `snapshot`.
@@ -127,11 +144,14 @@ class KeyedTable:
         return self.current(Snapshot.latest(spark, folder))
 
     def _due_for_merging(self, sizes: dict[str, int], n_rows: int) -> list[str]:
-        loads, weights = list(sizes), [max(size, self.page_rows) for size in (*sizes.values(), n_rows)]
-        for first in range(len(loads) - self.compact_after + 1):
-            if weights[first] <= sum(weights[first + 1 :]):
-                return loads[first:]
-        return []
+        weights = [max(size, self.page_rows) for size in (*sizes.values(), n_rows)]
+        return list(sizes)[first_to_merge(weights, self.compact_after + 1) :]
+
+
+def first_to_merge(sizes: Sequence[int], at_least: int) -> int:
+    """Where the longest run of `at_least` last loads starts whose first is no larger than the rest; else their end."""
+    firsts = range(len(sizes) - at_least + 1)
+    return next((first for first in firsts if sizes[first] <= sum(sizes[first + 1 :])), len(sizes))
 
 
 def is_keyed(snapshot: Snapshot, name: str) -> bool:
@@ -144,6 +164,15 @@ def within_any(column: str, ranges: Iterable[tuple[int, int]]) -> Column:
     return F.expr(" OR ".join(f"{column} >= {low} AND {column} <= {high}" for low, high in ranges) or "false")
 
 
+def _buckets_of(ranges: Sequence[tuple[int, int]], bits: int) -> set[int]:
+    return {(1 << bits) + (low >> _HASH_BITS - bits) for low, _ in ranges}
+
+
+def _in_buckets_of(ranges: Sequence[tuple[int, int]], bits_of_loads: Iterable[int]) -> Column:
+    buckets = set().union(*(_buckets_of(ranges, bits) for bits in bits_of_loads))
+    return F.expr(f"_bucket IN ({','.join(map(str, buckets))})")
+
+
 def _hash(value: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(value), 64 - _HASH_BITS).cast("int")
 

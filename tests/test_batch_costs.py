@@ -19,7 +19,7 @@ from mailframe.sources.snapshots import Snapshot, Write
 from mailframe.sources.warehouse_keys import KEY_TABLES, has_keys
 from mailframe.streaming import activity, ingest, monitoring, names
 from tests import one_by_one
-from tests.support import read_table, rows_of, rows_read_by, tuples_of
+from tests.support import raw_rows, read_table, rows_of, rows_read_by, tuples_of
 
 HISTORY = 150_000
 
@@ -31,11 +31,6 @@ def small_buckets(monkeypatch):
         monkeypatch.setitem(KEY_TABLES, name, dataclasses.replace(table, compact_after=2, bucket_rows=20, page_rows=2))
 
 
-def raw_rows(spark, *messages, first=1):
-    rows = pa.table({"ord": range(first, first + len(messages)), "message": messages})
-    return materialize(spark.createDataFrame(rows))
-
-
 def deliver(start, folder, rows) -> int:
     """Give one batch to a streaming job, and return how many rows the job read for it."""
     spark, inbox = rows.sparkSession, f"{folder}/inbox"
@@ -76,6 +71,15 @@ def test_a_few_keys_read_a_page_each_and_many_only_their_buckets(spark, tmp_path
     assert table.near(snapshot, spark.range(0)).isEmpty()
 
 
+def test_hundreds_of_keys_in_every_bucket_still_read_a_page_each(spark, tmp_path):
+    table = KeyedTable("t", ("id",), bucket_rows=50_000, page_rows=100)
+    snapshot = table.upsert(spark.range(400_000).selectExpr("id", "0 AS value"), Snapshot(spark, str(tmp_path)))
+    snapshot = table.upsert(spark.range(50).selectExpr("id", "1 AS value"), snapshot)
+    wanted = spark.range(-100, 500)
+    assert rows_read_by(spark, table.near(snapshot, wanted).collect) <= 600 * 100 + 50
+    assert tuples_of(table.current(snapshot, among=wanted)) == [(key, int(key < 50)) for key in range(500)]
+
+
 def test_one_value_with_a_third_of_the_rows_is_spread_over_files(spark, tmp_path):
     table = KeyedTable("t", ("owner", "id"), bucket_rows=2000)
     rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, NULL, id) AS owner", "id")
