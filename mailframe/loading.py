@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailframe.operators.chunks import Chunk, ChunkedExport, raw_checksum
+from mailframe.operators.chunks import Chunk, ChunkedExport, raw_checksum, stretches
 from mailframe.operators.joins import lookup
 from mailframe.operators.warehouse import Batch, Stored, batch_changes, parse_batch
 from mailframe.schema import Warehouse
@@ -26,6 +26,7 @@ from mailframe.sources.snapshots import Snapshot
 from mailframe.sources.warehouse_keys import KEY_TABLES, has_keys, latest_keys, with_keys, with_latest_keys
 
 DEFAULT_CHUNK_ROWS = 50_000
+DEFAULT_STRETCH_ROWS = 2_000_000
 
 logger = logging.getLogger(__name__)
 
@@ -77,14 +78,19 @@ def add_key_tables(spark: SparkSession, folder: str) -> None:
 
 
 def load_in_chunks(
-    raw: DataFrame, folder: str, chunk_rows: int = DEFAULT_CHUNK_ROWS, audit: Audit | None = None
+    raw: DataFrame,
+    folder: str,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    audit: Audit | None = None,
+    stretch_rows: int = DEFAULT_STRETCH_ROWS,
 ) -> LoadReport:
     """Load `raw` (ord, message) like `build_warehouse`, but commit after every `chunk_rows` rows.
 
     Each commit records its chunk and a checksum of all rows so far. Called again with the same export and folder,
     the load carries on after that chunk, with any chunk size; if any committed row has changed, it starts a new
-    warehouse. The rows still to be loaded are first parsed and stored by chunk, and neither they nor the stored keys
-    are read more often with more chunks. Each takes some Spark jobs, though, so on a cluster make them large.
+    warehouse. Rows are parsed ahead and stored by chunk, `stretch_rows` or an eighth of them at a time, whichever is
+    more. Neither they nor the stored keys are read more often with more chunks. Each takes some Spark jobs, though, so
+    on a cluster make them large.
     """
     if chunk_rows < 1:
         raise ValueError("chunk_rows must be at least 1")
@@ -96,16 +102,17 @@ def load_in_chunks(
     total = LoadReport(**done["counts_so_far"]) if done else LoadReport()
     remaining = raw.where(F.col("ord") > done["ords"][1]) if done else raw
     snapshot = snapshot.tracking(NUMBERED) if done else cleared(snapshot)
-    with scratch_scope(raw.sparkSession):
-        export = ChunkedExport(remaining, chunk_rows, done and _stored(snapshot))
-        for chunk in export:
-            staged, report = _stage(chunk.batch, snapshot, done and _known_to(chunk, snapshot), start_keys=not done)
-            total += report
-            checksum = chunk.checksum ^ (done["checksum"] if done else 0)
-            done = {"ords": chunk.ords, "checksum": checksum, "counts_so_far": dataclasses.asdict(total)}
-            snapshot = staged.with_notes(last_chunk=done)
-            _commit(snapshot, total, audit)
-            export.hand_on(chunk, latest_keys(snapshot))
+    for stretch in stretches(remaining, chunk_rows, stretch_rows):
+        with scratch_scope(raw.sparkSession):
+            export = ChunkedExport(raw, stretch, done and _stored(snapshot))
+            for chunk in export:
+                staged, report = _stage(chunk.batch, snapshot, done and _known_to(chunk, snapshot), start_keys=not done)
+                total += report
+                checksum = chunk.checksum ^ (done["checksum"] if done else 0)
+                done = {"ords": chunk.ords, "checksum": checksum, "counts_so_far": dataclasses.asdict(total)}
+                snapshot = staged.with_notes(last_chunk=done)
+                _commit(snapshot, total, audit)
+                export.hand_on(chunk, latest_keys(snapshot))
     return total if done else build_warehouse(raw, folder)
 
 

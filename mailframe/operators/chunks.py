@@ -4,13 +4,18 @@ The export is parsed once and stored by chunk. A chunk of any useful size has ke
 so looking them up there would read the whole history each time. But here it is known beforehand which chunk will be
 the next to name each message id, address and domain. So a chunk hands every row that it knew or added on to just that
 chunk, through keyed tables in scratch space, and the warehouse is asked once, for what it held at the start.
+
+A large export is taken in a few such stretches of chunks, one after the other. So commits begin early, scratch space
+holds only a part of the export, and a stop wastes only the parsing of the current stretch.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import functools
+import itertools
 import json
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -29,6 +34,9 @@ from mailframe.sources.scratch import discard, materialize, one_partition, scope
 from mailframe.sources.snapshots import Snapshot
 from mailframe.sources.warehouse_keys import KEY_TABLES, key_columns
 
+# Each stretch reads the key tables once, and the whole export unless that is stored in the order of `ord`.
+MOST_STRETCHES = 8
+
 _HANDED_ON = {
     name: dataclasses.replace(table, key=("chunk", *table.key), insert_only=True) for name, table in KEY_TABLES.items()
 }
@@ -45,18 +53,17 @@ class Chunk(NamedTuple):
 
 
 class ChunkedExport:
-    """The chunks of `raw` (ord, message), to be added to the `stored` warehouse in turn. Use it in a `scratch_scope`.
+    """One of the `stretches` of `raw` (ord, message), whose chunks are to be added to the `stored` warehouse in turn.
 
-    Call `hand_on` for each chunk before taking the next. The driver holds five numbers for each chunk.
+    Use it in a `scratch_scope`, and call `hand_on` for each chunk before taking the next.
     """
 
-    def __init__(self, raw: DataFrame, chunk_rows: int, stored: Stored | None) -> None:
-        self._spark, self._summaries = raw.sparkSession, _summaries(raw, chunk_rows)
+    def __init__(self, raw: DataFrame, stretch: tuple[Row, ...], stored: Stored | None) -> None:
+        self._spark, self._summaries = raw.sparkSession, stretch
         self._handed = Snapshot(self._spark, scoped_location(self._spark, "keys"))
-        if not self._summaries:
-            return
-        chunk = _chunk_number([summary.first_ord for summary in self._summaries])
-        parsed = parsed_messages(spread(raw.select("ord", "message"), "ord")).withColumn("chunk", chunk)
+        chunk = _chunk_number([summary.first_ord for summary in stretch])
+        own = raw.select("ord", "message").where(F.col("ord").between(stretch[0].first_ord, stretch[-1].last_ord))
+        parsed = parsed_messages(spread(own, "ord")).withColumn("chunk", chunk)
         # Rebalancing gives a small chunk one file, however the export was ordered, and a large one many tasks.
         self._messages = materialize(parsed.hint("rebalance", "chunk"), partition_by="chunk")
         self._mentions = materialize(participants(self._messages).withColumn("chunk", chunk), partition_by="chunk")
@@ -102,6 +109,12 @@ class ChunkedExport:
         return Warehouse(*concurrently(self._spark, *(functools.partial(own_rows, name) for name in Warehouse._fields)))
 
 
+def stretches(raw: DataFrame, chunk_rows: int, stretch_rows: int) -> list[tuple[Row, ...]]:
+    """The chunks of `raw`, five numbers for each, in runs of `stretch_rows` or as many as MOST_STRETCHES need."""
+    chunks = _summaries(raw, chunk_rows)
+    return list(itertools.batched(chunks, math.ceil(max(1, stretch_rows / chunk_rows, len(chunks) / MOST_STRETCHES))))
+
+
 def raw_checksum(raw: DataFrame) -> int:
     """A checksum of (ord, message). Those of separate rows combine by exclusive or."""
     return raw.agg(F.bit_xor(_raw_hash())).first()[0] or 0
