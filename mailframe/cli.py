@@ -18,6 +18,7 @@ from mailframe.plans import reports
 from mailframe.session import build_session
 from mailframe.sources import archive
 from mailframe.sources.csv_exports import read_messages
+from mailframe.sources.snapshots import Snapshot
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -43,6 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     compact = commands.add_parser("compact", help="merge a folder's small files, and list unused subfolders")
     compact.add_argument("folder", help="a warehouse, or the output folder of a stream")
+    compact.add_argument("--recent", action="store_true", help="merge only the small loads that piled up last")
     compact.set_defaults(command=_compact)
 
     sql = _add_query_command(commands, "sql", "run a query over the four tables and emails_flat", _sql)
@@ -123,7 +125,11 @@ def _add_keys(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    print(*archive.compact(spark, arguments.folder), sep="\n")
+    if arguments.recent:
+        unused = archive.merge_small_loads(Snapshot.latest(spark, arguments.folder)).unused_folders()
+    else:
+        unused = archive.compact(spark, arguments.folder)
+    print(*unused, sep="\n")
 
 
 def _exports(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:

@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
+import dataclasses
 import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailframe.operators.sizing import input_bytes
 from mailframe.schema import SCHEMAS, Warehouse, conform
 from mailframe.sources.filesystem import Folder
-from mailframe.sources.keyed_tables import is_keyed
+from mailframe.sources.keyed_tables import first_to_merge, is_keyed
 from mailframe.sources.snapshots import Snapshot, Write
-from mailframe.sources.warehouse_keys import has_keys, with_keys, without_keys
+from mailframe.sources.warehouse_keys import has_keys, with_keys, with_same_keys, without_keys
 
-# A merge appends a second row for a person whose name it changes, numbered in this column.
+# A merge appends a second row for a person whose name it changes, with the place of its load in this column.
 _REVISION = "_revision"
 
 # The tables whose ids a load hands out.
 NUMBERED = {"persons": "person_id", "domains": "domain_id", "emails": "email_id"}
 
+# Appended loads are merged once this many have piled up, until they have FULL_LOAD_ROWS.
+PILED_UP_LOADS = 16
+FULL_LOAD_ROWS = 1_000_000
+_FILE_BYTES = 128 << 20
+
 
 def _table(name: str) -> functools.cached_property[DataFrame]:
     return functools.cached_property(lambda archive: archive.read(name))
@@ -133,6 +140,44 @@ def compact(spark: SparkSession, folder: str) -> list[str]:
     return (with_keys(staged, warehouse_in(staged)) if has_keys(snapshot) else staged).commit().unused_folders()
 
 
+def merge_small_loads(snapshot: Snapshot) -> Snapshot:
+    """Merge the small loads at the end of each appended table of a committed snapshot, and commit if there were any.
+
+    Unlike `compact`, this costs what the recent batches hold and not what the tables do, so streams call it after each
+    batch. Their files and manifests then grow with the rows, not with the number of batches. A full load is never
+    rewritten, and the oldest of a merge at least doubles. Rows, progress notes and key tables stay as they are.
+    """
+    due = {name: loads for name in snapshot.tables if (loads := _small_loads(snapshot, name))}
+    if not due:
+        return snapshot
+    staged = snapshot.stage({name: _merged(snapshot, name, loads) for name, loads in due.items()})
+    return (with_same_keys(staged) if has_keys(snapshot) else staged).commit()
+
+
+def _small_loads(snapshot: Snapshot, name: str) -> list[str]:
+    loads = snapshot.loads(name)
+    if len(loads) < PILED_UP_LOADS or is_keyed(snapshot, name):
+        return []
+    sizes = [max(1, summary["rows"]) for summary in snapshot.summaries(name).values()]
+    settled = max((count for count, size in enumerate(sizes, 1) if size >= FULL_LOAD_ROWS), default=0)
+    return loads[settled + first_to_merge(sizes[settled:], PILED_UP_LOADS) :]
+
+
+def _merged(snapshot: Snapshot, name: str, loads: list[str]) -> Write:
+    """The rows of a table's last `loads`, to be written in their place."""
+    rows = snapshot.read(name, loads)
+    files = input_bytes(rows) // _FILE_BYTES + 1
+    if _REVISION in rows.columns:
+        place = F.lit(len(snapshot.locations(name)) - len(loads)).alias(_REVISION)
+        latest_name = F.max_by("display_name", _REVISION).alias("display_name")
+        renames = rows.dropna(subset=_REVISION).groupBy("person_id", "email").agg(latest_name, place)
+        rows = rows.where(F.isnull(_REVISION)).unionByName(renames)
+    rows = rows.coalesce(files)
+    write = emails_write(rows) if name == "emails" else Write(rows)
+    tracked = tuple(snapshot.tables[name]["largest"])
+    return dataclasses.replace(write, append=True, replaces=tuple(loads), tracked=tracked)
+
+
 def _current(snapshot: Snapshot, name: str) -> DataFrame:
     """A published table; for persons, with each one's latest name."""
     rows = snapshot.read(name)

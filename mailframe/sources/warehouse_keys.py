@@ -53,6 +53,11 @@ def with_latest_keys(staged: Snapshot) -> Snapshot:
     return _add(staged, latest_keys(staged), map(staged.rows_written, Warehouse._fields))
 
 
+def with_same_keys(rewritten: Snapshot) -> Snapshot:
+    """Declare that the key tables hold for a warehouse whose files have changed, but not its rows."""
+    return rewritten.with_notes(**{_NOTE: _last_writes(rewritten)})
+
+
 def without_keys(snapshot: Snapshot) -> Snapshot:
     """The snapshot with its key tables emptied, for when the warehouse is being replaced."""
     return snapshot.emptied(*(table.name for table in KEY_TABLES.values()))

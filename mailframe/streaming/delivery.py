@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from mailframe.sources.archive import merge_small_loads
 from mailframe.sources.scratch import materialize, scratch_scope
 from mailframe.sources.snapshots import Snapshot, Write
 
@@ -32,7 +33,10 @@ def writer(rows: DataFrame, folder: str, interval: str | None) -> DataStreamWrit
 def start_publishing(
     rows: DataFrame, folder: str, step: Step, interval: str | None = None, output_mode: str = "append"
 ) -> StreamingQuery:
-    """Apply `step` to each micro-batch. The batch's id is committed with its tables, so a replay does nothing."""
+    """Apply `step` to each micro-batch. The batch's id is committed with its tables, so a replay does nothing.
+
+    The small loads that batches append are merged as they pile up, so the stream can run for any length of time.
+    """
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -43,7 +47,8 @@ def start_publishing(
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope(spark):
-            step(batch, snapshot).with_notes(**{note: batch_id}).commit()
+            committed = step(batch, snapshot).with_notes(**{note: batch_id}).commit()
+        merge_small_loads(committed)
 
     return writer(rows, folder, interval).outputMode(output_mode).foreachBatch(deliver).start()
 
