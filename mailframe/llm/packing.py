@@ -21,6 +21,7 @@ from mailframe.sources.scratch import discard, materialize
 CAPACITY = 4096
 
 _RUN_COLUMNS = ("length", "first_sequence", "first_offset", "copies", "first_rank", "end_rank")
+_BLOCKS_PER_RUN = 4
 # Packed ids are half zeros, which the default codec makes little of.
 _TOKEN_STORAGE = {"spark.sql.parquet.compression.codec": "zstd", "parquet.compression.codec.zstd.level": 1}
 
@@ -63,9 +64,8 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     ranked = assign_ids(stored, "rank", ["length", "draw"], start=0)
     discard(stored)
 
-    runs = pieces.sparkSession.createDataFrame(_runs(plan_sequences(counts, capacity)))
     return (
-        ranked.join(F.broadcast(runs), "length")
+        _with_nearby_runs(ranked, _runs(plan_sequences(counts, capacity)), sum(counts.values()))
         .where("rank >= first_rank AND rank < end_rank")
         .selectExpr(
             "row.*",
@@ -108,6 +108,14 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
+def _with_nearby_runs(ranked: DataFrame, runs: pa.Table, n_pieces: int) -> DataFrame:
+    """Join each piece to the runs in its block of ranks. Blocks outnumber runs, so that is mostly just its own."""
+    width = n_pieces // (_BLOCKS_PER_RUN * max(1, len(runs))) + 1
+    blocks = F.expr(f"explode(sequence(first_rank DIV {width}, (end_rank - 1) DIV {width}))")
+    by_block = ranked.sparkSession.createDataFrame(runs).drop("length").withColumn("block", blocks)
+    return ranked.withColumn("block", F.expr(f"rank DIV {width}")).join(F.broadcast(by_block), "block")
+
+
 def _runs(patterns: list[Pattern]) -> pa.Table:
     """A row for each length of each pattern, with the ranks of the pieces that it takes, shortest pieces first."""
     slots, sequence = [], 0

@@ -84,6 +84,14 @@ def test_packed_sequences_match_the_checksums_of_the_layout(odd_docs, as_if_larg
     assert_rows(layout, found)
 
 
+def test_pieces_of_a_hot_length_meet_hardly_more_than_their_own_run(spark):
+    counts = Counter([*random.Random(4).choices(range(1, 400), k=6000), *[50] * 3000])
+    runs = packing._runs(plan_sequences(counts, 400))
+    met = packing._with_nearby_runs(spark.range(9000).toDF("rank"), runs, 9000)
+    assert runs["length"].to_pylist().count(50) > 5 and met.count() <= 1.25 * 9000
+    assert tuples_of(met.where("rank >= first_rank AND rank < end_rank").select("rank")) == [(n,) for n in range(9000)]
+
+
 def test_a_piece_that_cannot_fit_is_an_error(spark):
     with pytest.raises(ValueError, match="2 pieces"):
         packing.place_pieces(spark.sql("SELECT 1 AS doc_id, 0 AS piece, explode(array(5, 11, NULL)) AS length"), 10)
