@@ -7,14 +7,16 @@ pair with a larger difference anywhere is discarded, and only the survivors are
 The table also decides who meets whom. Pivot 0 is zero and each of the next 32 has one pair of bits set, so a
 flipped bit moves just one of those 32 columns against column 0. Close fingerprints therefore agree on all
 but r such offsets. The offsets are dealt into groups, and a fingerprint goes to one cell for each way of
-leaving r groups free; a close pair shares at least one cell. A crowded cell is split again in the same
-way along its free offsets, so no link is lost and no task gets a large group of near copies whole.
+leaving r groups free; a close pair shares at least one cell. The more fingerprints there are, the more groups
+a cell fixes, so that few share one by chance. A crowded cell is split again in the same way along its free
+offsets, so no link is lost and no task gets a large group of near copies whole.
 """
 
 from __future__ import annotations
 
 import functools
 import itertools
+import math
 import re
 from collections.abc import Iterator
 
@@ -40,8 +42,10 @@ _PIVOTS = np.array(
     [0, *(3 << 2 * pair for pair in range(_OFFSETS)), *(xxhash.xxh64_intdigest(b"", seed) for seed in range(31))],
     np.uint64,
 )
-# Cells fix this many groups of offsets: at 2 bits, 15 cells per fingerprint with keys worth 30 bits.
+# Cells fix at least this many groups of offsets: at 2 bits, 15 cells per fingerprint with keys worth 30 bits.
 _FIXED_GROUPS = 4
+# How often two random fingerprints agree on an offset, and how many strangers in its cell cost as much as a row.
+_AGREE_BY_CHANCE, _STRANGERS_PER_ROW = 3 / 8, 32
 _ALL_FREE = -1
 # A crowded cell shows about this many fingerprints in the sample that looks for it.
 _CROWD_SAMPLE = 32
@@ -101,12 +105,12 @@ def drop_near_duplicates(
 
 
 def spanning_links(
-    distinct: DataFrame, max_distance: int = MAX_DISTANCE, crowded_cell: int = CROWDED_CELL
+    distinct: DataFrame, max_distance: int = MAX_DISTANCE, crowded_cell: int = CROWDED_CELL, n_fingerprints: int = 0
 ) -> DataFrame:
     """Edges (src, dst) that connect the distinct values of `fingerprint` just as all their links would.
 
     Each task reduces the links that it finds to one edge per fingerprint. Cells of more than about
-    `crowded_cell` fingerprints are split, which changes no result.
+    `crowded_cell` fingerprints are split, and cells start finer for more `n_fingerprints`; neither changes a result.
     """
     if not 0 <= max_distance <= 6:
         raise ValueError("The distance must be between 0 and 6 bits")
@@ -116,9 +120,9 @@ def spanning_links(
         F.lit(_ALL_FREE).cast("long").alias("free"),
     )
     one_in = max(1, crowded_cell // _CROWD_SAMPLE)
-    settled, to_split = [], [_ALL_FREE]
+    settled, to_split, fixed = [], [_ALL_FREE], _fixed_groups(n_fingerprints, max_distance)
     while to_split:
-        placed = _split_cells(placed, to_split, max_distance)
+        placed, fixed = _split_cells(placed, to_split, max_distance, fixed), _FIXED_GROUPS
         sample = placed.where((F.xxhash64("fingerprint") % one_in == 0) & (F.bit_count("free") > 2 * max_distance))
         crowded, found = materialize_measured(
             sample.groupBy("cell", "free").count().where(F.col("count") * one_in > crowded_cell),
@@ -143,8 +147,9 @@ def pivot_table(values: np.ndarray) -> np.ndarray:
 
 def _smallest_linked(printed: DataFrame, column: str, max_distance: int) -> DataFrame:
     """For each distinct fingerprint, the smallest value of `column` among all rows linked to it."""
-    distinct = materialize(printed.groupBy("fingerprint").agg(F.min(column).alias(column)))
-    components = connected_components(materialize(spanning_links(distinct, max_distance)))
+    firsts = printed.groupBy("fingerprint").agg(F.min(column).alias(column))
+    distinct, found = materialize_measured(firsts, rows=F.count("*"))
+    components = connected_components(materialize(spanning_links(distinct, max_distance, n_fingerprints=found["rows"])))
     members = materialize(
         distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
             "fingerprint", column, "component_id"
@@ -156,19 +161,30 @@ def _smallest_linked(printed: DataFrame, column: str, max_distance: int) -> Data
     return alone.unionByName(lookup(linked.drop(column), smallest, "component_id")).drop("component_id")
 
 
-def _split_cells(placed: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
+def _fixed_groups(n_fingerprints: int, max_distance: int) -> int:
+    """The number of groups to fix that best balances the cells of a fingerprint against the strangers in each."""
+
+    def cost(fixed: int) -> float:
+        strangers = n_fingerprints * _AGREE_BY_CHANCE ** (_OFFSETS * fixed / (fixed + max_distance))
+        return math.comb(fixed + max_distance, fixed) * (1 + strangers / _STRANGERS_PER_ROW)
+
+    return min(range(_FIXED_GROUPS, _OFFSETS - max_distance + 1), key=cost)
+
+
+def _split_cells(placed: DataFrame, masks: list[int], max_distance: int, fixed: int) -> DataFrame:
     """Repeat each row for every narrower choice of `free` offsets, with the `cell` that the others fix."""
     choices = ", ".join(
-        f"{mask}L, array({', '.join(f'{choice}L' for choice in _narrower(mask, max_distance))})" for mask in masks
+        f"{mask}L, array({', '.join(f'{choice}L' for choice in _narrower(mask, max_distance, fixed))})"
+        for mask in masks
     )
     narrowed = placed.withColumn("free", F.explode(F.expr(f"map({choices})[free]")))
     return narrowed.withColumn("cell", F.expr("xxhash64(free, offsets & ~free)"))
 
 
-def _narrower(free: int, max_distance: int) -> list[int]:
+def _narrower(free: int, max_distance: int, fixed: int) -> list[int]:
     """Signed masks such that any `max_distance` of the offsets in `free` lie within one of them."""
     offsets = [3 << 2 * pair for pair in range(_OFFSETS) if free >> 2 * pair & 1]
-    ways = min(len(offsets), max_distance + _FIXED_GROUPS)
+    ways = min(len(offsets), max_distance + fixed)
     groups = [sum(offsets[first::ways]) for first in range(ways)]
     masks = [sum(chosen) for chosen in itertools.combinations(groups, max_distance)]
     return np.array(masks, np.uint64).view(np.int64).tolist()

@@ -63,8 +63,11 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(odd_docs, odd_rows, as
     assert_rows(kept.select("doc_id"), list({row["group"]: {"doc_id": row["component_id"]} for row in expected}.values()))
 
 
-@pytest.mark.parametrize(("max_distance", "crowded_cell"), [(0, 2048), (1, 16), (2, 2048), (2, 16), (3, 2048)])
-def test_links_connect_chains_and_dense_clouds_exactly(spark, max_distance, crowded_cell):
+@pytest.mark.parametrize(
+    ("max_distance", "crowded_cell", "planned_for"),
+    [(0, 2048, 0), (1, 16, 0), (2, 2048, 0), (2, 16, 0), (3, 2048, 0), (2, 16, 10**12), (3, 2048, 10**11)],
+)
+def test_links_connect_chains_and_dense_clouds_exactly(spark, max_distance, crowded_cell, planned_for):
     chance, values = random.Random(max_distance), {0, 2**64 - 1}
     for _ in range(150):
         value = chance.getrandbits(64)
@@ -73,11 +76,18 @@ def test_links_connect_chains_and_dense_clouds_exactly(spark, max_distance, crow
     values |= {value ^ sum(1 << bit for bit in chance.sample(range(0, 64, 4), chance.randrange(6))) for _ in range(900)}
 
     table = pa.table({"fingerprint": np.array(list(values), np.uint64).view(np.int64)})
-    links = simhash.spanning_links(materialize(spark.createDataFrame(table)), max_distance, crowded_cell)
+    links = simhash.spanning_links(materialize(spark.createDataFrame(table)), max_distance, crowded_cell, planned_for)
     found = groups_of(values, [(left % 2**64, right % 2**64) for left, right in tuples_of(links)])
     assert found == groups_of(values, all_links(values, max_distance))
 
 
+@pytest.mark.parametrize("n_fingerprints", [10**6, 10**9, 10**10, 10**11, 10**12])
+def test_few_fingerprints_share_a_cell_by_chance_at_any_size(n_fingerprints):
+    masks = simhash._narrower(-1, 2, simhash._fixed_groups(n_fingerprints, 2))
+    strangers = [n_fingerprints * (3 / 8) ** (32 - (mask % 2**64).bit_count() // 2) for mask in masks]
+    assert len(masks) <= 45 and np.mean(strangers) < 50
+
+
 def test_shingles_run_on_across_windows(monkeypatch):
     monkeypatch.setattr(simhash, "_WINDOW_BYTES", 3)
     for text in ("", "     ", "one      two", "a b       c", "a b c d        e ffffffff g h i j  "):
