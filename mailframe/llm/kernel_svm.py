@@ -6,7 +6,8 @@ their whitened kernels with the landmarks, and fits a linear machine there. The
 that this one rates highest, and so learns from its mistakes.
 
 Labels may also be on longer texts. All sentences of a clean text are clean. Those of a toxic text are labelled toxic
-where they outscore nearly all clean ones, and are otherwise left out.
+where they outscore nearly all clean ones, and are otherwise left out. A machine that teaches itself in this way would
+never learn the insults of a minority language, so every round also takes the passages that counts alone prove toxic.
 """
 
 from __future__ import annotations
@@ -26,8 +27,12 @@ _TOXIC_PASSAGES, _CLEAN_PASSAGES = 3000, 3000
 # A score marks sentences as toxic where it is this many times as common in toxic texts as in clean ones.
 _TELLING_RATIO = 6
 # What a mistake costs on a clean, a toxic and a disguised passage. A text has hundreds of clean ones.
-_COSTS = (2.0, 0.5, 0.1)
+_COSTS = (4.0, 1.0, 0.2)
 _LONGEST_LANDMARK = 24
+# Runs of these lengths are counted in hashed slots, at most _MOST_REPEATS times in one text.
+_RUN_LENGTHS, _RUN_BITS, _MOST_REPEATS = (6, 8), 23, 3
+# The log likelihood ratio beyond which a run's excess in toxic texts is not chance, though millions are tried.
+_SIGNIFICANT = 25
 
 
 def fit_machine(sentences: Sentences, toxic: np.ndarray, n_landmarks: int = LANDMARKS) -> tuple[np.ndarray, float]:
@@ -36,12 +41,13 @@ def fit_machine(sentences: Sentences, toxic: np.ndarray, n_landmarks: int = LAND
     if suspect.all() or not suspect.any():
         return table, bias
     chance, clean = np.random.default_rng(0), np.empty(0, np.int64)
+    proven = _proven_passages(sentences, toxic)
     for turn in range(_ROUNDS):
         values = kernel.kernel_sums(sentences.symbols, table) if turn else _first_evidence(sentences, toxic)
         scores, places = _best_passages(values, sentences)
-        if not len(insults := _toxic_sentences(scores, suspect)):
+        if not len(insults := np.union1d(places[_toxic_sentences(scores, suspect)], proven)):
             break
-        insults = chance.permutation(places[insults])[:_TOXIC_PASSAGES]
+        insults = chance.permutation(insults)[:_TOXIC_PASSAGES]
         ranked = places[~suspect][np.argsort(-scores[~suspect], kind="stable")]
         hardest, others = ranked[: _CLEAN_PASSAGES * 2 // 3], chance.permutation(ranked)[: _CLEAN_PASSAGES // 3]
         clean = np.unique(np.concatenate([clean, hardest, others]))
@@ -49,7 +55,10 @@ def fit_machine(sentences: Sentences, toxic: np.ndarray, n_landmarks: int = LAND
         words = _common_words(sentences.symbols, insults)[: n_landmarks // 2] + _common_words(sentences.symbols, clean)
         landmarks = Landmarks(list(dict.fromkeys(words))[:n_landmarks])
         good, bad = (sentences.symbols[starts[:, None] + np.arange(PASSAGE_SYMBOLS)] for starts in (clean, insults))
-        table, bias = _fit_on_landmarks(landmarks, good, bad, _with_insertion(bad, chance))
+        disguised = [_with_insertion(passages, chance) for passages in (bad, _with_insertion(bad, chance))]
+        own_table, own_bias = _fit_on_landmarks(landmarks, good, bad, np.vstack(disguised))
+        # Each round has other landmarks and makes other mistakes, so it is averaged with those before it.
+        table, bias = ((table + own_table) / 2, (bias + own_bias) / 2) if turn else (own_table, own_bias)
     return table, bias
 
 
@@ -109,6 +118,34 @@ def _first_evidence(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
     return evidence[codes]
 
 
+def _proven_passages(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
+    """Where passages of toxic texts start that centre on runs of symbols which are significantly commoner there."""
+    symbols, starts, owners = sentences
+    firsts = np.flatnonzero(np.diff(owners, prepend=-1))
+    labels, cuts, middles = toxic[owners[firsts]], starts[firsts[1:]], []
+    for length in _RUN_LENGTHS:
+        slots, counts = kernel.hashed_runs(symbols, length, _RUN_BITS), np.zeros((2, 1 << _RUN_BITS), np.int32)
+        for label, own in zip(labels.astype(int), np.split(slots, cuts)):
+            distinct, repeats = np.unique(own, return_counts=True)
+            counts[label, distinct] += np.minimum(repeats, _MOST_REPEATS)
+        middles.append(np.flatnonzero(_is_telling(*counts)[slots]) + length // 2)
+    middles = np.unique(np.concatenate(middles))
+    middles = middles[labels[np.searchsorted(cuts, middles, "right")]]
+    bounds = np.append(np.flatnonzero(np.diff(middles, prepend=-kernel.PASSAGE) > kernel.LENGTH), len(middles))
+    return np.maximum(middles[(bounds[:-1] + bounds[1:]) // 2] - kernel.PASSAGE // 2 - 1, 0)
+
+
+def _is_telling(in_clean: np.ndarray, in_toxic: np.ndarray) -> np.ndarray:
+    """Which counts are _TELLING_RATIO times as high in toxic texts, and pass a likelihood ratio test."""
+    totals = np.array([[in_clean.sum()], [in_toxic.sum()]]) + 1
+    tried = np.flatnonzero(in_toxic > 3 * _MOST_REPEATS)
+    found = np.stack([in_clean[tried], in_toxic[tried]])
+    excess = np.maximum(found, 0.5) / (found.sum(axis=0) * totals / totals.sum())
+    telling = np.zeros(len(in_toxic), bool)
+    telling[tried] = (excess[1] > _TELLING_RATIO * excess[0]) & ((found * np.log(excess)).sum(axis=0) > _SIGNIFICANT)
+    return telling
+
+
 def _best_passages(values: np.ndarray, sentences: Sentences) -> tuple[np.ndarray, np.ndarray]:
     """Each sentence's highest score, and the middle one of the places that reach it."""
     sums, starts = kernel.passage_sums(values), sentences.starts

@@ -30,6 +30,8 @@ _PAD, SPACE, _FIRST_LETTER = range(3)
 _STOP, _LINE_END, _IGNORED = range(_SYMBOLS, _SYMBOLS + 3)
 _REACH = LENGTH + MAX_GAPS - 1
 _WINDOW = 1 << 15
+# The usual multiplier for hashing: 2 ** 32 divided by the golden ratio.
+_GOLDEN_RATIO = np.uint32(0x9E3779B1)
 
 N_SUBSEQUENCES = _SYMBOLS**LENGTH
 PASSAGE_SYMBOLS = PASSAGE + _REACH
@@ -87,6 +89,16 @@ def unbroken_subsequences(symbols: np.ndarray) -> np.ndarray:
     return codes
 
 
+def hashed_runs(symbols: np.ndarray, length: int, bits: int) -> np.ndarray:
+    """A hash of so many `bits` for the `length` symbols from each place at which a passage can start."""
+    hashes = np.zeros(len(symbols) - PASSAGE_SYMBOLS, np.uint32)
+    for step in range(length):
+        hashes += symbols[step : step + len(hashes)]
+        hashes *= _GOLDEN_RATIO
+    hashes >>= 32 - bits
+    return hashes
+
+
 def kernel_sums(symbols: np.ndarray, table: np.ndarray) -> np.ndarray:
     """What the subsequences that start at each place are worth by a `Landmarks.table`."""
     sums = np.zeros(len(symbols) - _REACH, np.float32)

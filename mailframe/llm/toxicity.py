@@ -2,8 +2,9 @@
 i.n.s.u.l.t.s, in sults and insxults.
 
 The machine learns from a bounded sample of labelled sentences or documents. It then gives every sentence of every
-text a margin, where the text lies; nothing is shuffled. A logistic curve turns a text's highest margin, and the sum of
-those above 0, into its probability of being toxic. So one clear insult counts, however long the text around it.
+text a margin, where the text lies; nothing is shuffled. A logistic curve turns a text's highest margin, the sum of
+those above 0, and how densely suspect sentences lie, into its probability of being toxic. So one clear insult counts,
+however long the text around it, but a doubtful word counts for less among thousands of others.
 """
 
 from __future__ import annotations
@@ -33,8 +34,10 @@ COLUMNS = ("score", "margin", "n_sentences", "n_toxic_sentences")
 _SHARES = (2 / 3, 1 / 3)
 # Lower margins tell nothing more. This is also the margin of a text without a sentence.
 _LEAST_MARGIN = -2.0
+# Sentences are suspect above this margin. Their density is taken as if each text had some clean ones more.
+_SUSPECT_MARGIN, _PRIOR_SENTENCES = -0.5, 2
 # The curve's weights before any text is seen, by which the sign of the margin decides, and how firmly they are held.
-_PRIOR_CURVE, _CURVE_PENALTY = np.array([2.0, 0.0, 0.0]), 3.0
+_PRIOR_CURVE, _CURVE_PENALTY = np.array([2.0, 0.0, 0.0, 0.0]), 3.0
 
 _PIECE_BYTES, _OVERLAP_BYTES = 1 << 19, 1 << 10
 _SENTENCE_END = re.compile(rb"\n|[.!?] ")
@@ -120,7 +123,7 @@ def _training_sample(
 
 def _evidence(texts: Sequence[bytes], model: ToxicityModel) -> tuple[np.ndarray, np.ndarray]:
     """The curve's inputs for each text, and the numbers of its sentences and of the toxic ones."""
-    highest, excess = np.full(len(texts), _LEAST_MARGIN), np.zeros(len(texts))
+    highest, (excess, suspicion) = np.full(len(texts), _LEAST_MARGIN), np.zeros((2, len(texts)))
     counts = np.zeros((2, len(texts)), np.int64)
     for numbers, pieces in _in_batches(texts):
         sentences = read_sentences(pieces, model.alphabet)
@@ -128,9 +131,12 @@ def _evidence(texts: Sequence[bytes], model: ToxicityModel) -> tuple[np.ndarray,
         margins = sentence_margins(sentences, model.table, model.bias).astype(float)
         np.maximum.at(highest, owners, margins)
         np.add.at(excess, owners, np.maximum(margins, 0))
+        np.add.at(suspicion, owners, np.maximum(margins - _SUSPECT_MARGIN, 0))
         np.add.at(counts[0], owners, 1)
         np.add.at(counts[1], owners[margins > 0], 1)
-    return np.column_stack([highest, np.log1p(excess), np.ones(len(texts))]), counts
+    # The factor gives the density about the range of the other inputs, as all share one penalty.
+    density = 4 * np.sqrt(suspicion / (counts[0] + _PRIOR_SENTENCES))
+    return np.column_stack([highest, np.log1p(excess), density, np.ones(len(texts))]), counts
 
 
 def _in_batches(texts: Sequence[bytes]) -> Iterator[tuple[list[int], list[str]]]:

@@ -144,6 +144,26 @@ def test_held_out_documents_in_four_languages(spark, sample_dir):
     assert outcomes[1, 1] > 9 * max(outcomes[1, 0], outcomes[0, 1])
 
 
+@pytest.mark.parametrize("fold", [2, 3])
+def test_no_minority_language_is_lost_with_fewer_labels(spark, sample_dir, fold):
+    docs, labels = (jobs.read_table(spark, sample_dir.replace("sf0.01", "sf0.1"), name) for name in ("documents", "labels"))
+    unseen = f"crc32(BINARY(STRING(doc_id))) % 5 IN (0, {fold})"
+    model = toxicity.fit_toxicity(docs, labels.where(f"NOT {unseen}"))
+    toxic = toxicity.score_toxicity(docs.join(labels.where(f"toxic = 1 AND {unseen}"), "doc_id", "semi"), model)
+    caught = tuples_of(toxic.selectExpr("lang", "INT(score >= 0.5) AS caught").groupBy("lang").avg("caught"))
+    assert len(caught) == 4 and min(share for _, share in caught) >= 0.75
+
+
+def test_counts_prove_a_word_of_common_syllables_and_nothing_else():
+    chance, toxic = random.Random(8), np.arange(600) % 10 == 0
+    texts = [f"{prose(chance, 60)} {'stingreble' * int(label)} {prose(chance, 60)}" for label in toxic]
+    alphabet = kernel.fit_alphabet(texts)
+    sentences, core = kernel.read_sentences(texts, alphabet), bytes(alphabet[ord(letter)] for letter in "tingrebl")
+    places = kernel_svm._proven_passages(sentences, toxic)
+    assert len(places) >= toxic.sum() == sum(core in sentences.symbols[at:][:16].tobytes() for at in places)
+    assert len(places) <= 1.2 * toxic.sum() and not len(kernel_svm._proven_passages(sentences, np.roll(toxic, 1)))
+
+
 def test_held_out_labels_are_never_learned(spark, tmp_path):
     documents = [{"doc_id": doc_id, "text": "you dimwit" if doc_id % 2 else "good day"} for doc_id in range(300)]
     held_out = [doc_id for doc_id in range(300) if zlib.crc32(str(doc_id).encode()) % 5 == 0]
