@@ -19,7 +19,7 @@ from mailframe.operators.chunks import Chunk, ChunkedExport, raw_checksum, stret
 from mailframe.operators.joins import lookup
 from mailframe.operators.warehouse import Batch, Stored, batch_changes, parse_batch
 from mailframe.schema import Warehouse
-from mailframe.sources.archive import NUMBERED, cleared, warehouse_in, warehouse_writes
+from mailframe.sources.archive import NUMBERED, cleared, merge_small_loads, warehouse_in, warehouse_writes
 from mailframe.sources.csv_exports import read_messages
 from mailframe.sources.scratch import scratch_scope
 from mailframe.sources.snapshots import Snapshot
@@ -89,8 +89,8 @@ def load_in_chunks(
     Each commit records its chunk and a checksum of all rows so far. Called again with the same export and folder,
     the load carries on after that chunk, with any chunk size; if any committed row has changed, it starts a new
     warehouse. Rows are parsed ahead and stored by chunk, `stretch_rows` or an eighth of them at a time, whichever is
-    more. Neither they nor the stored keys are read more often with more chunks. Each takes some Spark jobs, though, so
-    on a cluster make them large.
+    more. Neither they nor the stored keys are read more often with more chunks, and the files of small chunks are
+    merged as they pile up. Each chunk takes some Spark jobs, though, so on a cluster make them large.
     """
     if chunk_rows < 1:
         raise ValueError("chunk_rows must be at least 1")
@@ -113,6 +113,7 @@ def load_in_chunks(
                 snapshot = staged.with_notes(last_chunk=done)
                 _commit(snapshot, total, audit)
                 export.hand_on(chunk, latest_keys(snapshot))
+                snapshot = merge_small_loads(snapshot)
     return total if done else build_warehouse(raw, folder)
 
 

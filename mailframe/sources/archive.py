@@ -143,9 +143,9 @@ def compact(spark: SparkSession, folder: str) -> list[str]:
 def merge_small_loads(snapshot: Snapshot) -> Snapshot:
     """Merge the small loads at the end of each appended table of a committed snapshot, and commit if there were any.
 
-    Unlike `compact`, this costs what the recent batches hold and not what the tables do, so streams call it after each
-    batch. Their files and manifests then grow with the rows, not with the number of batches. A full load is never
-    rewritten, and the oldest of a merge at least doubles. Rows, progress notes and key tables stay as they are.
+    Unlike `compact`, this costs what the recent batches hold and not what the tables do, so streams and chunked loads
+    call it after each commit. Their files and manifests then grow with the rows, not with the number of batches. A full
+    load is never rewritten, and the oldest of a merge at least doubles. Rows, progress notes and key tables stay.
     """
     due = {name: loads for name in snapshot.tables if (loads := _small_loads(snapshot, name))}
     if not due:
@@ -172,10 +172,10 @@ def _merged(snapshot: Snapshot, name: str, loads: list[str]) -> Write:
         latest_name = F.max_by("display_name", _REVISION).alias("display_name")
         renames = rows.dropna(subset=_REVISION).groupBy("person_id", "email").agg(latest_name, place)
         rows = rows.where(F.isnull(_REVISION)).unionByName(renames)
-    rows = rows.coalesce(files)
-    write = emails_write(rows) if name == "emails" else Write(rows)
-    tracked = tuple(snapshot.tables[name]["largest"])
-    return dataclasses.replace(write, append=True, replaces=tuple(loads), tracked=tracked)
+    rows, table = rows.coalesce(files), snapshot.tables[name]
+    tracked = tuple(table["largest"])
+    write = emails_write(rows) if name == "emails" else Write(rows.sortWithinPartitions(*tracked) if tracked else rows)
+    return dataclasses.replace(write, append=True, replaces=tuple(loads), tracked=tracked, options=table["options"])
 
 
 def _current(snapshot: Snapshot, name: str) -> DataFrame:

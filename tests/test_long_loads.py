@@ -84,3 +84,18 @@ def test_a_stop_wastes_only_the_parsing_of_its_stretch(spark, tmp_path, monkeypa
     assert loading.load_in_chunks(raw, str(tmp_path), 2, stretch_rows=4) == loading.LoadReport(8, 8, 3)
     assert parsed == [4, 4, 2]
     one_by_one.Tables().load(rows_of(raw.orderBy("ord"))).assert_stored_as(Archive(spark, str(tmp_path)).warehouse)
+
+
+def test_a_chunked_load_merges_its_small_loads_and_resumes_after_them(spark, tmp_path, monkeypatch):
+    def stop_in_last_chunk(_, so_far):
+        if so_far.rows_read == 5:
+            raise InterruptedError
+
+    monkeypatch.setattr(archive, "PILED_UP_LOADS", 3)
+    raw = raw_rows(spark, *(message(step % 4, length) for step, length in enumerate([1, 2, 3, 5, 4])))
+    with pytest.raises(InterruptedError):
+        loading.load_in_chunks(raw, str(tmp_path), 1, stop_in_last_chunk)
+    assert loading.load_in_chunks(raw, str(tmp_path), 1) == loading.LoadReport(5, 5, 4)
+    one_by_one.Tables().load(rows_of(raw.orderBy("ord"))).assert_stored_as(Archive(spark, str(tmp_path)).warehouse)
+    latest = Snapshot.latest(spark, str(tmp_path))
+    assert has_keys(latest) and all(len(latest.loads(name)) <= 3 for name in archive.NUMBERED)
