@@ -19,6 +19,7 @@ from mailframe.session import build_session
 from mailframe.sources import archive
 from mailframe.sources.csv_exports import read_messages
 from mailframe.sources.snapshots import Snapshot
+from mailframe.streaming import ingest
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -30,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The commands load, merge, add-keys, compact and sql, and `run` with a subcommand for each job of `plans`."""
+    """The commands that load, maintain and query a warehouse, and `run` with a subcommand for each job of `plans`."""
     parser = argparse.ArgumentParser(prog="mailframe", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -42,6 +43,10 @@ def build_parser() -> argparse.ArgumentParser:
     add_keys.add_argument("warehouse", help="the warehouse folder")
     add_keys.set_defaults(command=_add_keys)
 
+    catch_up = commands.add_parser("catch-up", help="load the rows that a stopped load stream has set aside as late")
+    catch_up.add_argument("warehouse", help="the warehouse folder")
+    catch_up.set_defaults(command=_catch_up)
+
     compact = commands.add_parser("compact", help="merge a folder's small files, and list unused subfolders")
     compact.add_argument("folder", help="a warehouse, or the output folder of a stream")
     compact.add_argument("--recent", action="store_true", help="merge only the small loads that piled up last")
@@ -124,6 +129,10 @@ def _add_keys(spark: SparkSession, arguments: argparse.Namespace) -> None:
     loading.add_key_tables(spark, arguments.warehouse)
 
 
+def _catch_up(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    print(json.dumps(dataclasses.asdict(ingest.catch_up(spark, arguments.warehouse))))
+
+
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if arguments.recent:
         unused = archive.merge_small_loads(Snapshot.latest(spark, arguments.folder)).unused_folders()

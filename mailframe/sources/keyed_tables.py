@@ -15,6 +15,7 @@ of times that a row is rewritten, grows only with the logarithm of the table's s
 from __future__ import annotations
 
 import functools
+import heapq
 import itertools
 import math
 from collections.abc import Iterable, Sequence
@@ -164,6 +165,15 @@ def within_any(column: str, ranges: Iterable[tuple[int, int]]) -> Column:
     return F.expr(" OR ".join(f"{column} >= {low} AND {column} <= {high}" for low, high in ranges) or "false")
 
 
+def covering_ranges(rows: DataFrame, column: str, low: int, high: int) -> list[tuple[int, int]]:
+    """At most FEW_RANGES that hold a column's whole numbers, from `low` to `high`, and leave out their widest gaps."""
+    part = F.expr(f"{column} DIV {(high - low) // 2**_RANGE_BITS + 1}")
+    spans = sorted((first, last) for _, first, last in rows.groupBy(part).agg(F.min(column), F.max(column)).collect())
+    gaps = ((before, after) for (_, before), (after, _) in itertools.pairwise(spans))
+    widest = heapq.nlargest(FEW_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
+    return list(itertools.batched([low, *itertools.chain(*sorted(widest)), high], 2))
+
+
 def _buckets_of(ranges: Sequence[tuple[int, int]], bits: int) -> set[int]:
     return {(1 << bits) + (low >> _HASH_BITS - bits) for low, _ in ranges}
 

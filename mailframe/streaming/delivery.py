@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from mailframe.sources.archive import merge_small_loads
+from mailframe.sources.keyed_tables import covering_ranges, within_any
 from mailframe.sources.scratch import materialize, scratch_scope
 from mailframe.sources.snapshots import Snapshot, Write
 
@@ -18,6 +19,9 @@ Step = Callable[[DataFrame, Snapshot], Snapshot]
 
 OUT_OF_ORDER = "out_of_order"
 
+# Looking a position up costs one page.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+
 logger = logging.getLogger(__name__)
 
 
@@ -53,11 +57,12 @@ def start_publishing(
     return writer(rows, folder, interval).outputMode(output_mode).foreachBatch(deliver).start()
 
 
-def in_order(step: Step, position: str) -> Step:
-    """Give `step` only the rows whose `position` lies past those of all earlier batches.
+def in_order(step: Step, position: str, take_late: bool = False) -> Step:
+    """Give `step` only the rows whose `position`, a whole number, lies past those of all earlier batches.
 
     Other rows are redeliveries if their position has been seen. If not, they came too late to be applied in
-    order: they go to the table OUT_OF_ORDER, once, and the note of that name counts them.
+    order: they go to the table OUT_OF_ORDER, once, and the note of that name counts them. With `take_late` they go
+    to `step` instead, with the batch in which they come. Telling the two apart reads only the positions near their own.
     """
     note, seen = f"last_streamed_{position}", f"streamed_{position}s"
 
@@ -65,15 +70,30 @@ def in_order(step: Step, position: str) -> Step:
         mark, at = snapshot.notes.get(note), F.col(position)
         behind = F.when(at <= F.lit(mark), at)
         *overlap, last = batch.agg(F.min(behind), F.max(behind), F.greatest(F.max(at), F.lit(mark))).first()
-        fresh = batch if mark is None else batch.where(at > mark)
-        positions, writes = fresh.select(at), {}
+        due = unseen = batch if mark is None else batch.where(at > mark)
+        writes = {}
         if None not in overlap:
-            known = snapshot.read(seen).where(at.between(*overlap))
-            late = materialize(batch.where(at <= mark).join(known, position, "anti").distinct())
-            positions, writes = positions.union(late.select(at)), {OUT_OF_ORDER: Write(late, append=True)}
-        staged = step(fresh, snapshot).stage_more(writes | {seen: Write(positions, append=True)})
-        if set_aside := staged.rows_written(OUT_OF_ORDER) if writes else 0:
+            old = batch.where(at <= mark)
+            known = _positions_within(snapshot, seen, position, covering_ranges(old, position, *overlap))
+            late = materialize(old.join(known, position, "anti").distinct())
+            unseen = unseen.unionByName(late)
+            if take_late:
+                due = unseen
+            else:
+                writes[OUT_OF_ORDER] = Write(late, append=True)
+        positions = unseen.select(at).sortWithinPartitions(at)
+        writes[seen] = Write(positions, append=True, options=_SMALL_PAGES, tracked=(position,))
+        staged = step(due, snapshot).stage_more(writes)
+        if set_aside := staged.rows_written(OUT_OF_ORDER) if OUT_OF_ORDER in writes else 0:
             logger.warning("%d rows came out of order, and were set aside in %s", set_aside, snapshot.folder)
         return staged.with_notes(**{note: last, OUT_OF_ORDER: snapshot.notes.get(OUT_OF_ORDER, 0) + set_aside})
 
     return ordered_step
+
+
+def _positions_within(snapshot: Snapshot, table: str, position: str, ranges: list[tuple[int, int]]) -> DataFrame:
+    """The stored positions in ascending `ranges`. Loads that are known to end before the first are not even opened."""
+    lowest = ranges[0][0]
+    summaries = snapshot.summaries(table).items()
+    loads = [load for load, summary in summaries if summary["rows"] and summary.get(position, lowest) >= lowest]
+    return snapshot.read(table, loads).where(within_any(position, ranges))

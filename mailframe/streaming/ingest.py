@@ -10,13 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mailframe.analytics.quality import first_copies
 from mailframe.analytics.word_index import stage_emails
-from mailframe.loading import stage_batch
+from mailframe.loading import LoadReport, stage_batch
 from mailframe.operators.messages import drop_unparseable, fingerprint_messages, parse_messages
 from mailframe.session import overriding
 from mailframe.sources.csv_exports import read_messages
 from mailframe.sources.keyed_tables import KeyedTable
 from mailframe.sources.snapshots import Snapshot, Write
-from mailframe.streaming.delivery import in_order, start_publishing
+from mailframe.streaming.delivery import OUT_OF_ORDER, in_order, start_publishing
 
 FIRST_COPIES = KeyedTable("first_copies", ("message_id",))
 
@@ -79,12 +79,13 @@ def start_first_copies(raw: DataFrame, folder: str, interval: str | None = None)
         return start_publishing(firsts, folder, FIRST_COPIES.upsert, interval, "update")
 
 
-def start_load(raw: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def start_load(raw: DataFrame, folder: str, interval: str | None = None, take_late: bool = False) -> StreamingQuery:
     """Merge each micro-batch of `raw` (ord, message) into the warehouse in `folder`.
 
-    `ord` must ascend from batch to batch, because offering old names late could displace newer ones. See
-    `in_order` for rows that don't; `loading.merge_batch` can still take them in. A batch finds its messages and
-    people in the warehouse's key tables, which the first one makes if there are none.
+    While `ord` ascends from batch to batch, the tables are those of one load of all rows. A row that comes too late for
+    that is set aside for `catch_up` or, with `take_late`, loaded as it comes; ids, first copies and names then follow
+    the batches, and `ord` within each. Redeliveries change nothing either way. A batch finds its messages and people
+    in the warehouse's key tables, which the first one makes if there are none.
     """
 
     def merge(fresh: DataFrame, snapshot: Snapshot) -> Snapshot:
@@ -94,7 +95,22 @@ def start_load(raw: DataFrame, folder: str, interval: str | None = None) -> Stre
         logger.info("Merging a micro-batch into %s: %s", folder, report)
         return staged
 
-    return start_publishing(raw, folder, in_order(merge, "ord"), interval)
+    return start_publishing(raw, folder, in_order(merge, "ord", take_late), interval)
+
+
+def catch_up(spark: SparkSession, folder: str) -> LoadReport:
+    """Merge the rows that the load stream of `folder` has set aside, as one further batch. Stop the stream first.
+
+    One commit loads them and empties OUT_OF_ORDER, so a failed or repeated call loses and doubles nothing. The stream
+    carries on afterwards, and takes those rows for redeliveries if they come again.
+    """
+    snapshot = Snapshot.latest(spark, folder)
+    if not snapshot.notes.get(OUT_OF_ORDER):
+        return LoadReport()
+    late = snapshot.read(OUT_OF_ORDER)
+    staged, report = stage_batch(late, snapshot, keyed=True)
+    staged.stage_more({OUT_OF_ORDER: late.limit(0)}).with_notes(**{OUT_OF_ORDER: 0}).commit()
+    return report
 
 
 def start_indexing(emails: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
