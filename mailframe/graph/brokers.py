@@ -4,21 +4,21 @@ Every connected component has pivots of its own, and one with no more nodes than
 are searched together, so the number of passes follows the network's diameter and the work is linear in its links.
 
 A few outliers can be the ends of most long paths, and an even sample would miss them. So a first search, from each
-component's best connected node, bounds how much any node can add to the sum of all scores. Nodes with like bounds
+large component's best connected node, bounds how much any node can add to the sum of all scores. Nodes with like bounds
 form a stratum, which gets as many pivots as that sum needs, up to all its nodes.
 """
 
 from __future__ import annotations
 
-import functools
+import itertools
 import math
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailframe.graph.components import connected_components
 from mailframe.graph.network import Graph
+from mailframe.graph.shortest_paths import dependencies, search
 from mailframe.operators.joins import lookup
 from mailframe.operators.numbering import assign_ids
 from mailframe.operators.sizing import spread
@@ -27,10 +27,6 @@ from mailframe.sources.scratch import discard, materialize, materialize_measured
 MAX_ERROR = 0.05
 MAX_SUM_ERROR = 0.15
 
-# A row's `amounts` are one node's values for a band of this many pivots, with 0 where one doesn't apply.
-_BAND = 32
-# A band's number is its stratum's level times this, plus its place within the stratum.
-_BANDS_PER_LEVEL = 1 << 48
 _STRATUM = ["component_id", "level"]
 
 
@@ -59,20 +55,20 @@ def betweenness(links: DataFrame, max_error: float = MAX_ERROR, max_sum_error: f
     if not found["unlinked"]:
         return nodes.selectExpr("node", "0D AS betweenness")
 
-    per_bound = pivots_for_sum(max_sum_error) / found["unlinked"]
-    nodes = _in_strata(_with_bounds(graph, nodes), pivots_for(max_error), per_bound)
+    per_component, per_bound = pivots_for(max_error), pivots_for_sum(max_sum_error) / found["unlinked"]
+    nodes = _in_strata(_with_bounds(graph, nodes, per_component), per_component, per_bound)
+    # Each level has its own run of slots for pivots, which all components share. Levels are logarithms, and so few.
+    levels, widths = zip(*sorted(nodes.groupBy("level").agg(F.max("pivots")).collect()))
+    levels, limits = F.lit(list(levels)), list(itertools.accumulate(widths, initial=0))
+    first_slot = F.element_at(F.lit(limits), F.array_position(levels, F.col("level")).cast("int"))
     # A stratum's positions are consecutive, so this takes its pivots at even steps and numbers them from 0.
     chosen = (
         nodes.withColumn("mark", F.expr("CAST(position % size AS DECIMAL(19)) * pivots"))
         .where("mark % size < pivots")
-        .selectExpr("node", "level", "mark DIV size AS pivot")
+        .select("node", (first_slot + F.expr("mark DIV size")).alias("slot"))
     )
-    band = f"level * {_BANDS_PER_LEVEL} + pivot DIV {_BAND} AS band"
-    only_itself = f"transform(sequence(0, {_BAND - 1}), slot -> DOUBLE(slot = pivot % {_BAND})) AS amounts"
-    layers = _count_paths(graph, chosen.selectExpr("node", band, only_itself), _BAND)
-
-    level = F.expr(f"band DIV {_BANDS_PER_LEVEL} AS level")
-    shares = together(list(_dependencies(graph, layers))).groupBy("node", level).agg(F.sum("dependency").alias("share"))
+    shares = dependencies(graph, nodes.select("node", "degree"), chosen, limits)
+    shares = shares.select("node", levels[F.col("group")].alias("level"), F.col("dependency").alias("share"))
     weights = nodes.selectExpr("component_id", "level", "try_divide(size, pivots) AS weight").distinct()
     weighted = lookup(nodes.select("node", "component_id").join(shares, "node", "left"), weights, _STRATUM, "left")
     pairs = float((found["count"] - 1) * (found["count"] - 2))
@@ -91,13 +87,15 @@ def _described(graph: Graph) -> DataFrame:
     )
 
 
-def _with_bounds(graph: Graph, nodes: DataFrame) -> DataFrame:
+def _with_bounds(graph: Graph, nodes: DataFrame, per_component: int) -> DataFrame:
     """Add a `bound` on the total number of go-betweens on a node's ways to all its strangers.
 
-    By way of the root, two nodes at depths a and b have a + b - 1 of them, which is (a + 1) + (b - 2).
+    By way of the root, two nodes at depths a and b have a + b - 1 of them, which is (a + 1) + (b - 2). A component
+    that is not sampled needs no depths: all that counts there is whether any of its bounds is above 0.
     """
-    roots = nodes.groupBy("component_id").agg(F.expr("max(struct(degree, node)).node AS node"))
-    layers = _count_paths(graph, roots.selectExpr("node", "0L AS band", "array(1D) AS amounts"), 1)
+    sampled = nodes.where(F.col("component_size") > per_component)
+    roots = sampled.groupBy("component_id").agg(F.expr("max(struct(degree, node)).node AS node"))
+    layers = search(graph, roots.selectExpr("node", "0L AS slot"), 1)
     placed = materialize(nodes.join(together(layers).select("node", "depth"), "node", "left").fillna(0, "depth"))
     discard(*layers)
     far_out = placed.groupBy("component_id").agg(F.expr("sum(greatest(depth - 2, 0D)) AS far_out"))
@@ -116,53 +114,4 @@ def _in_strata(nodes: DataFrame, per_component: int, per_bound: float) -> DataFr
     strata = materialize(nodes.groupBy(_STRATUM).agg(size.alias("size"), F.ceil(size * share).alias("pivots")))
     order = [*_STRATUM, "hub", "degree", F.xxhash64("node"), "node"]
     lined_up = assign_ids(lookup(nodes, strata, _STRATUM), "position", order, start=0)
-    return lined_up.select("node", *_STRATUM, "size", "pivots", "position")
-
-
-def _count_paths(graph: Graph, start: DataFrame, width: int) -> list[DataFrame]:
-    """For each `depth` from 1, the number of shortest paths from the pivots to the nodes that lie there."""
-    layers = [start.withColumn("depth", F.lit(0))]
-    while True:
-        # On undirected links, whatever was reached before lies in one of the last two layers.
-        blocked = functools.reduce(DataFrame.union, layers[-2:]).selectExpr(
-            "node", "band", "transform(amounts, paths -> IF(paths > 0, DOUBLE('-Infinity'), 0))"
-        )
-        reached = _added_up(_passed_on(graph, layers[-1]).union(blocked), width).where("array_max(amounts) > 0")
-        layer, found = materialize_measured(reached.withColumn("depth", F.lit(len(layers))), rows=F.count("*"))
-        if not found["rows"]:
-            return layers[1:]
-        layers.append(layer)
-
-
-def _dependencies(graph: Graph, layers: list[DataFrame]) -> Iterator[DataFrame]:
-    """From the outside in: how much of the pivots' paths to further nodes runs through each node.
-
-    Every node hands back one unit for itself, plus all that it was handed, divided over its shortest paths.
-    """
-    *inner, outermost = layers
-    per_path = outermost.withColumn("amounts", F.expr("transform(amounts, paths -> IF(paths > 0, 1 / paths, 0))"))
-    for layer in reversed(inner):
-        handed = _added_up(_passed_on(graph, per_path), _BAND).withColumnRenamed("amounts", "handed")
-        paired = layer.join(handed, ["node", "band"], "left").withColumn(
-            "handed", F.coalesce("handed", F.array_repeat(F.lit(0.0), _BAND))
-        )
-        per_path = materialize(
-            paired.selectExpr(
-                "node",
-                "band",
-                "zip_with(amounts, handed, (paths, got) -> IF(paths > 0, 1 / paths + got, 0)) AS amounts",
-                "reduce(zip_with(amounts, handed, (paths, got) -> paths * got), 0D, (a, b) -> a + b) AS dependency",
-            )
-        )
-        discard(layer)
-        yield per_path
-
-
-def _passed_on(graph: Graph, values: DataFrame) -> DataFrame:
-    return graph.send(values).selectExpr("dst AS node", "band", "amounts")
-
-
-def _added_up(values: DataFrame, width: int) -> DataFrame:
-    """Element-wise sums, with 0 for blocked pivots. As separate sums they combine before the shuffle."""
-    sums = ", ".join(f"greatest(sum(amounts[{slot}]), 0D)" for slot in range(width))
-    return values.groupBy("node", "band").agg(F.expr(f"array({sums}) AS amounts"))
+    return lined_up.select("node", "degree", *_STRATUM, "size", "pivots", "position")

@@ -6,6 +6,7 @@ import datetime
 import json
 import math
 import tempfile
+from collections import Counter
 from collections.abc import Callable
 from contextlib import contextmanager
 from pathlib import Path
@@ -39,7 +40,22 @@ def settings(spark, changes: dict[str, str]):
 
 
 def rows_read_by(spark, action: Callable[[], object]) -> int:
-    """How many rows the tasks of an action read from files, by an event log that is kept for just that long."""
+    """How many rows the tasks of an action read from files."""
+    return sum(task["Task Metrics"]["Input Metrics"]["Records Read"] for task in tasks_of(spark, action))
+
+
+def most_rows_out_of_a_step(spark, action: Callable[[], object]) -> int:
+    """The most rows that any one scan, join or other step in an action's plans gives, over all its tasks."""
+    rows = Counter()
+    for task in tasks_of(spark, action):
+        for metric in task["Task Info"]["Accumulables"]:
+            if metric["Name"] == "number of output rows":
+                rows[metric["ID"]] += int(metric["Update"])
+    return max(rows.values())
+
+
+def tasks_of(spark, action: Callable[[], object]) -> list[dict]:
+    """The measured tasks of an action, from an event log that is kept for just that long."""
     context, java = spark._jsc.sc(), spark._jvm
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with tempfile.TemporaryDirectory() as folder:
@@ -58,7 +74,7 @@ def rows_read_by(spark, action: Callable[[], object]) -> int:
             log.stop()
         with open(Path(folder, "events")) as events:
             tasks = [json.loads(line) for line in events if line.startswith('{"Event":"SparkListenerTaskEnd"')]
-    return sum(task["Task Metrics"]["Input Metrics"]["Records Read"] for task in tasks if "Task Metrics" in task)
+    return [task for task in tasks if "Task Metrics" in task]
 
 
 def raw_rows(spark, *messages, first=1):

@@ -7,9 +7,20 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from mailframe.graph import brokers, communities, components, cores, network, overlap, pagerank, reach, threads
+from mailframe.graph import (
+    brokers,
+    communities,
+    components,
+    cores,
+    network,
+    overlap,
+    pagerank,
+    reach,
+    shortest_paths,
+    threads,
+)
 from mailframe.plans import contacts, replies
-from tests.support import assert_rows, read_table, rows_of, settings, sql_rows, tuples_of
+from tests.support import assert_rows, most_rows_out_of_a_step, read_table, rows_of, settings, sql_rows, tuples_of
 
 DELIVERIES = """
     SELECT DISTINCT email_id, from_person_id AS src, person_id AS dst
@@ -202,6 +213,27 @@ def test_brokers_of_a_dense_core_with_short_tails(spark):
     assert sum(scores.values()) == pytest.approx(sum(exact.values()), rel=0.05)
 
 
+def test_hundreds_of_pivots_share_one_row_for_each_link_and_depth(spark):
+    chance, size = random.Random(10), 1000
+    pairs = {(0, node) for node in range(1, size)}
+    pairs |= {tuple(sorted(chance.sample(range(size), 2))) for _ in range(5 * size)}
+    links = network.both_ways(edge_frame(spark, pairs))
+    # The hub puts every node at one of three depths from any pivot.
+    assert most_rows_out_of_a_step(spark, lambda: brokers.betweenness(links).collect()) <= 3 * 2 * len(pairs)
+
+
+def test_brokers_are_exact_across_bands_blocks_and_parts_of_hubs(spark, monkeypatch):
+    for name, size in {"_MOST_WORDS": 1, "_BLOCK_NODES": 20, "_PART_LINKS": 4, "_STEPS_AT_ONCE": 7}.items():
+        monkeypatch.setattr(shortest_paths, name, size)
+    chance = random.Random(11)
+    nodes = chance.sample(range(-(2**61), 2**61), 160)
+    pairs = [(nodes[0], node) for node in nodes[1:100]] + [chance.sample(nodes[:155], 2) for _ in range(400)]
+    pairs += zip(nodes[155:], nodes[156:])
+    # These tolerances give several strata, in which every node is a pivot.
+    scores = brokers.betweenness(network.both_ways(edge_frame(spark, pairs)), max_error=0.2, max_sum_error=0.001)
+    assert dict(tuples_of(scores)) == pytest.approx(exact_betweenness(pairs), abs=1e-12)
+
+
 def test_a_long_chain_is_walked_to_its_end_writing_one_row_a_hop(spark):
     hops = reach.hops_from(spark.range(25, numPartitions=1).selectExpr("id AS src", "id + 1 AS dst"), 0)
     assert tuples_of(hops) == [(node, node, node - 1 if node else None) for node in range(26)]
