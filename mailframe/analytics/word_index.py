@@ -26,8 +26,12 @@ INDEXED = KeyedTable("indexed_emails", ("email_id",), insert_only=True)
 
 FIELDS = ("subject", "body")
 
-# Between these sizes, a bucket of postings is one core's share.
-_MIN_BUCKET_ROWS, _MAX_BUCKET_ROWS = 100_000, 10_000_000
+# A task sorts one bucket of postings: a core's share, but at least this many rows and at most about this many bytes.
+# More mail then makes more tasks, not larger ones.
+_MIN_BUCKET_ROWS = 100_000
+_SORT_BYTES = 128 << 20
+# What a short posting takes in a sort. One with a long word or many positions counts as several.
+_POSTING_BYTES = 160
 
 
 def add_to_index(emails: DataFrame, folder: str) -> Snapshot:
@@ -53,12 +57,14 @@ def stage_emails(emails: DataFrame, index: Snapshot) -> Snapshot:
             texts, ids = lookup(texts, known, "email_id", "anti"), materialize(ids.join(known, "email_id", "anti"))
             n_new -= found["ids"]
 
-    postings, found = materialize_measured(postings_of(spread(texts, "email_id")), rows=F.count("*"))
-    total = found["rows"] + sum(load["rows"] for load in index.summaries(POSTINGS.name).values())
-    share = total // index.spark.sparkContext.defaultParallelism + 1
-    layout = dataclasses.replace(POSTINGS, bucket_rows=min(max(share, _MIN_BUCKET_ROWS), _MAX_BUCKET_ROWS))
+    content = "octet_length(word) + 4L * (size(subject) + size(body))"
+    weight = F.expr(f"coalesce(sum(1 + ({content}) DIV {_POSTING_BYTES}), 0)")
+    postings, found = materialize_measured(postings_of(spread(texts, "email_id")), weight=weight)
+    total = found["weight"] + sum(load["rows"] for load in index.summaries(POSTINGS.name).values())
+    share = max(total // index.spark.sparkContext.defaultParallelism + 1, _MIN_BUCKET_ROWS)
+    layout = dataclasses.replace(POSTINGS, bucket_rows=min(share, _SORT_BYTES // _POSTING_BYTES + 1))
     return index.stage(
-        {POSTINGS.name: layout.write(postings, found["rows"], index), INDEXED.name: INDEXED.write(ids, n_new, index)}
+        {POSTINGS.name: layout.write(postings, found["weight"], index), INDEXED.name: INDEXED.write(ids, n_new, index)}
     )
 
 

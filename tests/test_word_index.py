@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from mailframe.analytics import word_index
@@ -14,7 +15,7 @@ from mailframe.sources.scratch import materialize
 from mailframe.sources.snapshots import Snapshot
 from mailframe.streaming import ingest
 from mailframe.streaming.replay import replay, waves
-from tests.support import rows_read_by, tuples_of
+from tests.support import most_rows_shuffled_to_a_task, rows_read_by, tuples_of
 
 PIECES = ["a", "A", "b", "the", "İz", "ΟΔΟΣ", "x9", "٣", "²", "_", "-", "🙂", "́", "𐐀", *" " * 8, "\r\n"]
 
@@ -88,3 +89,11 @@ def test_a_search_reads_little_of_the_index_and_no_mail(spark, tmp_path):
     found = []
     rows = rows_read_by(spark, lambda: found.extend(tuples_of(searches.phrase_search(spark, str(tmp_path), "70 71"))))
     assert found == [(70, 0, 1)] and rows < 3 * 60_000 / 10
+
+
+def test_much_mail_for_each_core_is_sorted_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    body = "CAST(sequence(id, id + 99) AS STRING) AS body"
+    mail = spark.range(10_000).selectExpr("id AS email_id", "'' AS subject", body)
+    assert most_rows_shuffled_to_a_task(spark, lambda: word_index.add_to_index(mail, str(tmp_path))) < 800_000
+    assert POSTINGS.read(spark, str(tmp_path)).count() == 1_000_000
