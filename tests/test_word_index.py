@@ -15,7 +15,7 @@ from mailframe.sources.scratch import materialize
 from mailframe.sources.snapshots import Snapshot
 from mailframe.streaming import ingest
 from mailframe.streaming.replay import replay, waves
-from tests.support import most_rows_shuffled_to_a_task, rows_read_by, tuples_of
+from tests.support import most_rows_shuffled_to_a_task, rows_read_by, tasks_of, tuples_of
 
 PIECES = ["a", "A", "b", "the", "İz", "ΟΔΟΣ", "x9", "٣", "²", "_", "-", "🙂", "́", "𐐀", *" " * 8, "\r\n"]
 
@@ -97,3 +97,18 @@ def test_much_mail_for_each_core_is_sorted_by_more_tasks(spark, tmp_path, monkey
     mail = spark.range(10_000).selectExpr("id AS email_id", "'' AS subject", body)
     assert most_rows_shuffled_to_a_task(spark, lambda: word_index.add_to_index(mail, str(tmp_path))) < 800_000
     assert POSTINGS.read(spark, str(tmp_path)).count() == 1_000_000
+
+
+def test_a_search_of_unindexed_mail_shares_out_long_lists_of_positions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(word_index, "_SORT_BYTES", 1 << 17, raising=False)
+    texts = "'Price cap' AS subject", "repeat('price cap ', 400) AS body"
+    mail = spark.range(300, numPartitions=4).selectExpr("id AS email_id", *texts)
+    mail.write.parquet(str(tmp_path / "emails.parquet"))
+    found = []
+
+    def search():
+        found.extend(tuples_of(searches.phrase_search(spark, str(tmp_path), "price cap")))
+
+    written = [task["Task Metrics"]["Output Metrics"]["Records Written"] for task in tasks_of(spark, search)]
+    # The 300 ids are one task's work; the 600 postings are not.
+    assert found == [(email, 1, 400) for email in range(300)] and max(written) <= 300
