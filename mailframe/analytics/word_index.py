@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from mailframe.functions.text import let
 from mailframe.operators.joins import lookup
-from mailframe.operators.sizing import spread
+from mailframe.operators.sizing import input_bytes, scan_split_bytes, spread
+from mailframe.session import overriding
 from mailframe.sources.keyed_tables import KeyedTable
 from mailframe.sources.scratch import materialize, materialize_measured, scratch_scope
 from mailframe.sources.snapshots import Snapshot
@@ -32,6 +33,8 @@ _MIN_BUCKET_ROWS = 100_000
 _SORT_BYTES = 128 << 20
 # What a short posting takes in a sort. One with a long word or many positions counts as several.
 _POSTING_BYTES = 160
+# A row group is read by one task, so those of the unsorted postings hold only a small part of a full bucket.
+_GROUP_ROWS = 100_000
 
 
 def add_to_index(emails: DataFrame, folder: str) -> Snapshot:
@@ -59,13 +62,20 @@ def stage_emails(emails: DataFrame, index: Snapshot) -> Snapshot:
 
     content = "octet_length(word) + 4L * (size(subject) + size(body))"
     weight = F.expr(f"coalesce(sum(1 + ({content}) DIV {_POSTING_BYTES}), 0)")
-    postings, found = materialize_measured(postings_of(spread(texts, "email_id")), weight=weight)
-    total = found["weight"] + sum(load["rows"] for load in index.summaries(POSTINGS.name).values())
+    postings = postings_of(spread(texts, "email_id"))
+    postings, found = materialize_measured(postings, group_rows=_GROUP_ROWS, weight=weight)
+    stored = {load: summary["rows"] for load, summary in index.summaries(POSTINGS.name).items()}
+    total, full_bucket = found["weight"] + sum(stored.values()), _SORT_BYTES // _POSTING_BYTES + 1
     share = max(total // index.spark.sparkContext.defaultParallelism + 1, _MIN_BUCKET_ROWS)
-    layout = dataclasses.replace(POSTINGS, bucket_rows=min(share, _SORT_BYTES // _POSTING_BYTES + 1))
-    return index.stage(
-        {POSTINGS.name: layout.write(postings, found["weight"], index), INDEXED.name: INDEXED.write(ids, n_new, index)}
-    )
+    layout = dataclasses.replace(POSTINGS, bucket_rows=min(share, full_bucket))
+    write = layout.write(postings, found["weight"], index)
+
+    # A task that deals postings to many buckets keeps all that it reads in memory, where they take many times their
+    # size on disk. So it reads no more than would fill one bucket.
+    dealt = found["weight"] + sum(map(stored.get, write.replaces))
+    split = min(scan_split_bytes(write.rows), input_bytes(write.rows) * full_bucket // max(1, dealt) + 1)
+    with overriding(postings.sparkSession, {"spark.sql.files.maxPartitionBytes": split}):
+        return index.stage({POSTINGS.name: write, INDEXED.name: INDEXED.write(ids, n_new, index)})
 
 
 def postings_of(emails: DataFrame) -> DataFrame:

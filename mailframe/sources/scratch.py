@@ -37,21 +37,25 @@ def scoped_location(spark: SparkSession, purpose: str) -> str:
     return (_scope.get() or _run_folder(spark)).new_location(purpose)
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Compute `rows` once and return them as a stored table."""
+def materialize(rows: DataFrame, partition_by: str | None = None, group_rows: int | None = None) -> DataFrame:
+    """Compute `rows` once and return them as a stored table, which scans can split after every `group_rows`."""
     spark = rows.sparkSession
     folder = _scope.get() or _run_folder(spark)
     location = folder.new_location("table")
-    rows.write.parquet(location, partitionBy=partition_by)
+    writer = rows.write.option("parquet.block.row.count.limit", group_rows) if group_rows else rows.write
+    writer.parquet(location, partitionBy=partition_by)
     table = spark.read.schema(rows.schema).parquet(location)
     _stored[table] = folder, location
     return table
 
 
-def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    rows: DataFrame, /, *, group_rows: int | None = None, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize `rows` and compute aggregates over them in the same pass."""
     observation = Observation()
-    table = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
+    observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
+    table = materialize(observed, group_rows=group_rows)
     return table, observation.get
 
 

@@ -48,6 +48,11 @@ def most_rows_shuffled_to_a_task(spark, action: Callable[[], object]) -> int:
     return max(task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"] for task in tasks_of(spark, action))
 
 
+def most_rows_shuffled_by_a_task(spark, action: Callable[[], object]) -> int:
+    written = (task["Task Metrics"]["Shuffle Write Metrics"] for task in tasks_of(spark, action))
+    return max(metrics["Shuffle Records Written"] for metrics in written)
+
+
 def most_rows_out_of_a_step(spark, action: Callable[[], object]) -> int:
     """The most rows that any one scan, join or other step in an action's plans gives, over all its tasks."""
     rows = Counter()

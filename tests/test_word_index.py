@@ -15,7 +15,7 @@ from mailframe.sources.scratch import materialize
 from mailframe.sources.snapshots import Snapshot
 from mailframe.streaming import ingest
 from mailframe.streaming.replay import replay, waves
-from tests.support import most_rows_shuffled_to_a_task, rows_read_by, tasks_of, tuples_of
+from tests.support import most_rows_shuffled_by_a_task, most_rows_shuffled_to_a_task, rows_read_by, tasks_of, tuples_of
 
 PIECES = ["a", "A", "b", "the", "İz", "ΟΔΟΣ", "x9", "٣", "²", "_", "-", "🙂", "́", "𐐀", *" " * 8, "\r\n"]
 
@@ -112,3 +112,20 @@ def test_a_search_of_unindexed_mail_shares_out_long_lists_of_positions(spark, tm
     written = [task["Task Metrics"]["Output Metrics"]["Records Written"] for task in tasks_of(spark, search)]
     # The 300 ids are one task's work; the 600 postings are not.
     assert found == [(email, 1, 400) for email in range(300)] and max(written) <= 300
+
+
+def test_postings_that_take_little_disk_are_dealt_out_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    monkeypatch.setattr(word_index, "_SORT_BYTES", 16 << 20)
+    texts = "'' AS subject", "CAST(sequence(1, 100) AS STRING) AS body"
+    mail = spark.range(5_000, numPartitions=1).selectExpr("id AS email_id", *texts)
+    mail.write.parquet(str(tmp_path / "emails.parquet"))
+    found, split = [], spark.conf.get("spark.sql.files.maxPartitionBytes")
+
+    def search():
+        found.extend(tuples_of(searches.phrase_search(spark, str(tmp_path), "70 71")))
+
+    # About a fifth of the 500,000 postings fill a bucket, and a task reads whole row groups.
+    assert most_rows_shuffled_by_a_task(spark, search) <= 200_000
+    assert found == [(email, 0, 1) for email in range(5_000)]
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split
