stream_load: work out a batch's keys once and reuse them

Symptom: every micro-batch scanned its table of addresses 14 times and repeated the same aggregates.
Evidence: in the event log, five skew probes read it, three of them redoing the recipients' distinct; persons and domains read it twice each to prune and number; the stored keys' semi join recomputed its own input.
Fix: one probe finds the hot keys for all five joins, persons and domains are numbered from the stored best names, both joins on the stored keys share one shuffle, and the known emails are stored once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1207 -> 1069 s, shuffle 1.64 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 3.84 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 272 -> 242 MB; at 6 GB of input CPU 3917 -> 2952 s, shuffle 11.79 -> 9.88 GB, spill 0.00 -> 0.00 GB, read 23.60 -> 21.67 GB, longest task 38 -> 24 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1281 -> 954 s, shuffle 1.64 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 3.85 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 272 -> 242 MB.

@@ -24,6 +24,7 @@ def best_names(mentions: DataFrame) -> DataFrame:
     """Per `email`: its `first_seq`, its `best_name` starting from no name, and the `longest` name's length.
 
     `mentions` has seq, email, raw_name and perhaps x_from, and may be read twice. Repeats change nothing.
+    The result is stored, so using it again does not read them again.
     """
     picks, found = materialize_measured(_pick_lengths(_spellings(mentions)), unsettled=F.count("after_seq"))
     settled = picks.where("after_seq IS NULL AND email IS NOT NULL").select(
@@ -43,7 +44,7 @@ def best_names(mentions: DataFrame) -> DataFrame:
         .groupBy("email", "pick")
         .agg(F.expr("min_by(name, IF(is_clean AND length = pick.length, first_seq, NULL)) AS best_name"))
     )
-    return settled.union(revisited.select("email", "pick.first_seq", "pick.longest", "best_name"))
+    return materialize(settled.union(revisited.select("email", "pick.first_seq", "pick.longest", "best_name")))
 
 
 def kept_name(stored: Column, best_name: Column, longest: Column) -> Column:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailframe.operators.best_names import best_names, kept_name
-from mailframe.operators.joins import HotKeys, lookup
+from mailframe.operators.joins import HotKeys, hot_keys_by_column, lookup
 from mailframe.operators.numbering import assign_ids
 from mailframe.operators.sizing import reads_little
 from mailframe.session import concurrently
@@ -33,6 +35,8 @@ def number_keys(
         largest_id = stored.agg(F.max(id_column)).first()[0] or 0
     if not reads_little(stored):
         # When the batch is small, this lets Spark filter the stored table in place instead of shuffling it.
+        # The join implies the filter; stating it for both uses of `seen` lets them share one scan and shuffle.
+        seen = seen.where(F.isnotnull(key))
         stored = stored.join(seen, key, "left_semi")
     known = key_index(stored, key).withColumnRenamed(id_column, "stored_id")
     matched = seen.join(known, key, "left").withColumn("is_new", F.col("stored_id").isNull())
@@ -45,11 +49,14 @@ def key_index(table: DataFrame, key: str) -> DataFrame:
     return table.groupBy(key).agg(F.min(ID_COLUMNS[key]).alias(ID_COLUMNS[key]))
 
 
-def resolve_keys(rows: DataFrame, **indexes: DataFrame) -> DataFrame:
-    """Add the id for each natural key named, such as `email=...`; it is null where the index has none."""
-    resolved = rows
+def resolve_keys(rows: DataFrame, hot: Mapping[str, HotKeys] | None = None, **indexes: DataFrame) -> DataFrame:
+    """Add the id for each natural key named, such as `email=...`; it is null where the index has none.
+
+    The `hot` keys of those columns are sought in `rows` unless they are given.
+    """
+    resolved, hot = rows, hot or hot_keys_by_column(rows, *indexes)
     for key, index in indexes.items():
-        resolved = lookup(resolved, index.select(key, ID_COLUMNS[key]), key, "left", HotKeys(rows, key))
+        resolved = lookup(resolved, index.select(key, ID_COLUMNS[key]), key, "left", hot[key])
     return resolved
 
 

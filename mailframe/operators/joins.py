@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import functools
 import weakref
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,6 +60,39 @@ class HotKeys:
         return F.when(F.xxhash64(*keys).isin(self.hashes), salts).otherwise(1)
 
 
+class _HotKeysOfColumn(HotKeys):
+    """One column's part of what `hot_keys_by_column` finds."""
+
+    def __init__(self, rows: DataFrame, column: str, find: Callable[[], dict[str, list[int]]]) -> None:
+        super().__init__(rows, column)
+        self._column, self._find = column, find
+
+    @property
+    def hashes(self) -> list[int]:
+        return self._find()[self._column]
+
+
+def hot_keys_by_column(rows: DataFrame, *columns: str) -> dict[str, HotKeys]:
+    """The `HotKeys` of each of the columns on its own. One pass finds them all, when the first are needed."""
+
+    @functools.cache
+    def find() -> dict[str, list[int]]:
+        share = min(1.0, max(_PROBE_SHARE, _PROBE_BYTES / max(1, input_bytes(rows))))
+        hashed = F.posexplode(F.array(*map(F.xxhash64, columns))).alias("place", "key")
+        probe = rows.select(*columns).sample(share, seed=1).select(hashed)
+        counts = probe.groupingSets([["place", "key"], []], "place", "key").agg(F.count("*").alias("n"))
+        # The grand total is the largest count, so it arrives as the first row.
+        largest = counts.orderBy(F.desc("n")).take(len(columns) * MAX_HOT_KEYS + 1)
+        fair_share = largest[0].n / len(columns) / shuffle_partitions(rows.sparkSession) if largest else 0
+        hot = [row for row in largest if row.n > max(1, fair_share / 4)]
+        return {
+            column: [row.key for row in hot if row.place == place][:MAX_HOT_KEYS]
+            for place, column in enumerate(columns)
+        }
+
+    return {column: _HotKeysOfColumn(rows, column, find) for column in columns}
+
+
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:

@@ -6,6 +6,7 @@ and bodies take part in a single join on a unique key, so no group of copies eve
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -13,9 +14,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from mailframe.operators.best_names import best_names
-from mailframe.operators.dimensions import merge_persons, number_keys, resolve_keys
-from mailframe.operators.joins import lookup
-from mailframe.operators.mentions import ROLES, participants
+from mailframe.operators.dimensions import ID_COLUMNS, merge_persons, number_keys, resolve_keys
+from mailframe.operators.joins import HotKeys, hot_keys_by_column, lookup
+from mailframe.operators.mentions import ROLES, extract_domains, participants
 from mailframe.operators.messages import CALENDAR_COLUMNS, parse_fully
 from mailframe.operators.sizing import spread
 from mailframe.schema import RECIPIENT_KEY, SCHEMAS, Warehouse
@@ -34,6 +35,11 @@ class Batch:
     rows_read: int
     rows_parsed: int
 
+    @functools.cached_property
+    def hot(self) -> dict[str, HotKeys]:
+        """The busiest message ids, addresses and domains, for all joins of the mentions to their ids."""
+        return hot_keys_by_column(self.mentions, *ID_COLUMNS)
+
 
 @dataclass(frozen=True)
 class Ids:
@@ -71,8 +77,12 @@ def parse_batch(raw: DataFrame) -> Batch:
     return Batch(messages, materialize(participants(messages)), reading.get["rows"], parsing["rows"])
 
 
-def number_batch(batch: Batch, stored: Stored | None = None) -> Ids:
-    """Find or assign the id of everything that a batch names."""
+def number_batch(batch: Batch, stored: Stored | None = None, addresses: DataFrame | None = None) -> Ids:
+    """Find or assign the id of everything that a batch names.
+
+    Its `addresses` (email, first_seq), if they are at hand, spare reading the mentions for persons and domains.
+    """
+    named = batch.mentions if addresses is None else extract_domains(addresses.selectExpr("email", "first_seq AS seq"))
 
     def number(rows: DataFrame, key: str, order: str, table: str) -> DataFrame:
         if stored is None:
@@ -83,8 +93,8 @@ def number_batch(batch: Batch, stored: Stored | None = None) -> Ids:
         *concurrently(
             batch.messages.sparkSession,
             lambda: number(batch.messages, "message_id", "ord", "emails"),
-            lambda: number(batch.mentions, "email", "seq", "persons"),
-            lambda: number(batch.mentions, "domain", "seq", "domains"),
+            lambda: number(named, "email", "seq", "persons"),
+            lambda: number(named, "domain", "seq", "domains"),
         )
     )
 
@@ -92,7 +102,7 @@ def number_batch(batch: Batch, stored: Stored | None = None) -> Ids:
 def build_emails(batch: Batch, ids: Ids) -> DataFrame:
     """An emails row for each new message id, taken wholly from its first copy."""
     senders = batch.mentions.where(F.col("header_role") == "from").select("ord", "email", "domain")
-    sender_ids = resolve_keys(senders, email=ids.persons, domain=ids.domains).selectExpr(
+    sender_ids = resolve_keys(senders, batch.hot, email=ids.persons, domain=ids.domains).selectExpr(
         "ord", "person_id AS from_person_id", "domain_id AS from_domain_id"
     )
     first_copies = ids.emails.where("is_new").select("ord", "email_id")
@@ -111,7 +121,7 @@ def build_recipients(batch: Batch, ids: Ids) -> DataFrame:
         .selectExpr("message_id", "email", "domain", "header_role AS recipient_type")
         .distinct()
     )
-    resolved = resolve_keys(named, message_id=ids.emails, email=ids.persons, domain=ids.domains)
+    resolved = resolve_keys(named, batch.hot, message_id=ids.emails, email=ids.persons, domain=ids.domains)
     return resolved.select(SCHEMAS["email_recipients"].names)
 
 
@@ -124,11 +134,12 @@ def recipients_of(stored: DataFrame, email_ids: DataFrame) -> DataFrame:
 
 def batch_changes(batch: Batch, stored: Stored | None = None) -> Warehouse:
     """What a batch does to a warehouse: each table's new rows, and among the persons those `renamed`."""
-    spark = batch.messages.sparkSession
-    ids, offered = concurrently(spark, lambda: number_batch(batch, stored), lambda: best_names(batch.mentions))
+    spark, offered = batch.messages.sparkSession, best_names(batch.mentions)
+    ids = number_batch(batch, stored, offered)
     recipients, named = build_recipients(batch, ids), None
     if stored is not None:
-        known = ids.emails.where("NOT is_new").select("email_id")
+        # Stored on their own, the known emails are measured by their own size, and are usually few enough to broadcast.
+        known = materialize(ids.emails.where("NOT is_new").select("email_id"))
         present, named = concurrently(
             spark,
             lambda: recipients_of(stored.near("email_recipients", known), known),

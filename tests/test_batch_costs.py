@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mailframe import cli, loading
+from mailframe.operators.joins import HotKeys, hot_keys_by_column
 from mailframe.schema import SCHEMAS, Warehouse
 from mailframe.sources.archive import Archive, compact, write_warehouse
 from mailframe.sources.keyed_tables import KeyedTable
@@ -123,6 +124,40 @@ def test_a_one_row_batch_reads_under_a_hundredth_of_the_stored_keys(spark, tmp_p
     assert [table.count() for table in stored.warehouse] == [last, last, last, HISTORY + 3]
 
 
+def circulars(spark, first: int, end: int):
+    """Messages that each name the same forty recipients and a sender."""
+    to = ", ".join(f"p{person}@d{person % 4}.example" for person in range(40))
+    message = f"concat('Message-ID: <', id, '@x>\\nFrom: s@d0.example\\nTo: {to}\\n\\nhi')"
+    return spark.range(first, end, numPartitions=1).selectExpr("id AS ord", f"{message} AS message")
+
+
+def test_a_batch_reads_its_mentions_four_times(spark, tmp_path, as_if_large):
+    deliver(ingest.start_load, tmp_path, circulars(spark, 0, 1))
+    mentions = 300 * 41
+    # One more pass over as many rows takes the new recipients into their key table.
+    assert deliver(ingest.start_load, tmp_path, circulars(spark, 1, 301)) < (4 + 1.5) * mentions
+    assert [table.count() for table in Archive(spark, str(tmp_path)).warehouse] == [41, 4, 301, 301 * 40]
+
+
+def test_one_pass_finds_the_hot_keys_of_several_columns(spark):
+    columns = {"busy": "IF(id % 5 = 0, 'a', STRING(id))", "missing": "IF(id % 2 = 0, NULL, id)", "even": "id"}
+    rows = materialize(spark.range(3000).selectExpr(*(f"{value} AS {name}" for name, value in columns.items())))
+    hot = hot_keys_by_column(rows, *columns)
+    assert rows_read_by(spark, lambda: [keys.hashes for keys in hot.values()]) == 3000
+    assert [keys.hashes for keys in hot.values()] == [HotKeys(rows, name).hashes for name in columns]
+    assert [len(keys.hashes) for keys in hot.values()] == [1, 1, 0]
+    assert hot_keys_by_column(rows.limit(0), *columns)["busy"].hashes == []
+
+
+def test_batches_of_empty_repeated_and_nameless_rows_equal_one_load(spark, tmp_path, as_if_large):
+    copy = "Message-ID: <1@x>\nFrom: local\nTo: Jo <p@a.example>, p@A.example, \"Joanna/HOU/ECT@ECT\" <p@a.example>\n\n"
+    other = "From: q@b.example\nCc: Jay <p@a.example>, local\n\nno id"
+    raw = raw_rows(spark, None, copy, "", "no header", other, copy, other, None)
+    for ords in ("ord <= 4", "ord > 4"):
+        deliver(ingest.start_load, tmp_path, raw.where(ords))
+    one_by_one.Tables().load(rows_of(raw.orderBy("ord"))).assert_stored_as(Archive(spark, str(tmp_path)).warehouse)
+
+
 def test_twice_the_chunks_read_hardly_more_of_a_scattered_export_or_of_its_keys(spark, tmp_path):
     # One message and one sender are in every chunk. Other keys are in one or two, however the rows are cut.
     form = "Message-ID: <%d@x>\\nFrom: Jo%s <p%d@a.example>\\nTo: q@d%d.example\\n\\nhi"
