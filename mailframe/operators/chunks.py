@@ -16,12 +16,13 @@ import functools
 import itertools
 import json
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from mailframe.operators.dimensions import ID_COLUMNS
 from mailframe.operators.joins import lookup
 from mailframe.operators.mentions import participants
 from mailframe.operators.messages import is_usable
@@ -37,6 +38,9 @@ from mailframe.sources.warehouse_keys import KEY_TABLES, key_columns
 # Each stretch reads the key tables once, and the whole export unless that is stored in the order of `ord`.
 MOST_STRETCHES = 8
 
+# The warehouse hands rows on as if it were a chunk before the first.
+_WAREHOUSE = -1
+
 _HANDED_ON = {
     name: dataclasses.replace(table, key=("chunk", *table.key), insert_only=True) for name, table in KEY_TABLES.items()
 }
@@ -67,9 +71,10 @@ class ChunkedExport:
         # Rebalancing gives a small chunk one file, however the export was ordered, and a large one many tasks.
         self._messages = materialize(parsed.hint("rebalance", "chunk"), partition_by="chunk")
         self._mentions = materialize(participants(self._messages).withColumn("chunk", chunk), partition_by="chunk")
-        self._routes = materialize(_routes(self._messages, self._mentions), partition_by="chunk")
+        routes = _routes(self._messages, self._mentions, first_sender=_WAREHOUSE if stored else 0)
+        self._routes = materialize(routes, partition_by="leg")
         if stored:
-            firsts = self._routes.where("is_first").withColumn("next_chunk", F.col("chunk"))
+            firsts = self._routes_from(_WAREHOUSE)
             self._send(_stored_rows(stored, firsts), firsts, sum(summary.rows_parsed for summary in self._summaries))
 
     def __iter__(self) -> Iterator[Chunk]:
@@ -84,20 +89,27 @@ class ChunkedExport:
         if chunk.known:
             unchanged = chunk.known._replace(persons=chunk.known.persons.join(written.persons, "person_id", "anti"))
             written = Warehouse(*map(DataFrame.unionByName, written, unchanged))
-        self._send(written, one_partition(self._routes, "chunk", chunk.number), chunk.batch.rows_parsed)
+        self._send(written, self._routes_from(chunk.number), chunk.batch.rows_parsed)
         discard(*chunk.known or ())
 
-    def _send(self, rows: Warehouse, routes: DataFrame, about: int) -> None:
+    def _routes_from(self, sender: int) -> dict[str, DataFrame]:
+        """By kind of key: the keys that `sender` hands on, each with the `chunk` that it goes to."""
+        return {
+            kind: one_partition(self._routes, "leg", f"{kind}_from_{sender}").withColumnRenamed("key", kind)
+            for kind in ID_COLUMNS
+        }
+
+    def _send(self, rows: Warehouse, routes: Mapping[str, DataFrame], about: int) -> None:
         def routed(table: DataFrame, key: str) -> DataFrame:
-            onward = routes.where(F.col("kind") == key).selectExpr(f"key AS {key}", "next_chunk AS chunk").dropna()
-            return table.join(onward, key)
+            return table.join(routes[key], key)
 
-        emails = routed(rows.emails, "message_id")
+        emails = materialize(routed(rows.emails, "message_id"))
         recipients = lookup(rows.email_recipients, emails.select("email_id", "chunk"), "email_id")
         sent = Warehouse(routed(rows.persons, "email"), routed(rows.domains, "domain"), emails, recipients)
         self._handed = self._handed.stage(
             {table.name: table.write(getattr(sent, name), about, self._handed) for name, table in _HANDED_ON.items()}
         )
+        discard(emails)
 
     def _handed_to(self, number: int) -> Warehouse | None:
         def own_rows(name: str) -> DataFrame:
@@ -150,22 +162,31 @@ def _chunk_number(first_ords: list[int]) -> Column:
     return F.aggregate(strides, F.lit(0), advance)
 
 
-def _routes(messages: DataFrame, mentions: DataFrame) -> DataFrame:
-    """For each (kind, key) and each `chunk` that names it: the `next_chunk` that does, and whether it `is_first`."""
+def _routes(messages: DataFrame, mentions: DataFrame, first_sender: int) -> DataFrame:
+    """Each `key` and `chunk` that names it, with its `leg`: the kind of key and the chunk that named it before.
+
+    A hand-over reads just its own legs. Keys that would come from before the `first_sender` are left out.
+    """
     named = messages.selectExpr("'message_id' AS kind", "message_id AS key", "chunk").union(
         mentions.selectExpr("stack(2, 'email', email, 'domain', domain)", "chunk")
     )
     # However busy a key is, it has one row for each chunk here.
     in_turn = Window.partitionBy("kind", "key").orderBy("chunk")
-    steps = {"next_chunk": F.lead("chunk").over(in_turn), "is_first": F.lag("chunk").over(in_turn).isNull()}
-    return named.dropna().distinct().withColumns(steps).hint("rebalance", "chunk")
+    return (
+        named.dropna()
+        .distinct()
+        .withColumn("sender", F.lag("chunk", default=_WAREHOUSE).over(in_turn))
+        .where(F.col("sender") >= first_sender)
+        .selectExpr("key", "chunk", "concat(kind, '_from_', sender) AS leg")
+        .hint("rebalance", "leg")
+    )
 
 
-def _stored_rows(stored: Stored, wanted: DataFrame) -> Warehouse:
-    """The `key_columns` of at least the stored rows for the distinct `wanted` (kind, key)."""
+def _stored_rows(stored: Stored, wanted: Mapping[str, DataFrame]) -> Warehouse:
+    """The `key_columns` of at least the stored rows for the distinct keys `wanted` of each kind."""
 
     def keys(kind: str) -> DataFrame:
-        return wanted.where(F.col("kind") == kind).select(F.col("key").alias(kind))
+        return wanted[kind].select(kind)
 
     emails = key_columns("emails", stored.near("emails", keys("message_id")))
     emails = materialize(emails.join(keys("message_id"), "message_id", "semi"))

@@ -59,7 +59,7 @@ def materialize_measured(
     return table, observation.get
 
 
-def one_partition(table: DataFrame, column: str, value: int) -> DataFrame:
+def one_partition(table: DataFrame, column: str, value: int | str) -> DataFrame:
     """The rows of one partition of a table from `materialize`, without its column. Plans see only their size."""
     spark, location, name = table.sparkSession, _stored[table][1], f"{column}={value}"
     folders = [f"{location}/{name}"] if Folder(spark, location).holds(name) else []

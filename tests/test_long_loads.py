@@ -9,11 +9,11 @@ from mailframe.operators import chunks
 from mailframe.sources import archive
 from mailframe.sources.archive import Archive
 from mailframe.sources.snapshots import Snapshot, Write
-from mailframe.sources.warehouse_keys import has_keys
+from mailframe.sources.warehouse_keys import has_keys, latest_keys
 from mailframe.streaming import ingest
 from mailframe.streaming.replay import replay
 from tests import one_by_one
-from tests.support import raw_rows, rows_of, tuples_of
+from tests.support import raw_rows, rows_of, rows_read_by, tuples_of
 
 
 def message(number: int, name_length: int) -> str:
@@ -86,6 +86,33 @@ def test_a_stop_wastes_only_the_parsing_of_its_stretch(spark, tmp_path, monkeypa
     one_by_one.Tables().load(rows_of(raw.orderBy("ord"))).assert_stored_as(Archive(spark, str(tmp_path)).warehouse)
 
 
+def test_a_hand_over_reads_only_the_routes_of_keys_that_come_again(spark, tmp_path):
+    # Each message has a sender and a domain of its own, but the last is a copy of the first.
+    text = "printf('Message-ID: <%1$d@x>\\nFrom: p@d%1$d.example\\n\\nhi', id % 999)"
+    raw = spark.range(1000, numPartitions=1).selectExpr("id AS ord", f"{text} AS message")
+    loading.build_warehouse(raw.where("ord < 500"), str(tmp_path))
+    written = latest_keys(Snapshot.latest(spark, str(tmp_path)))
+    (stretch,) = chunks.stretches(raw, 500, 1000)
+    export = chunks.ChunkedExport(raw, stretch, None)
+    in_turn = iter(export)
+    first = next(in_turn)
+    assert rows_read_by(spark, lambda: export.hand_on(first, written)) < 3 * 500 + 50
+    assert [table.count() for table in next(in_turn).known] == [1, 1, 1, 0]
+
+
+def test_a_restart_finds_the_keys_of_empty_repeated_and_nameless_rows(spark, tmp_path, as_if_large):
+    def stop_in_second_chunk(_, so_far):
+        if so_far.rows_read > 2:
+            raise InterruptedError
+
+    no_id = "From: local\nTo: q@d1.example\n\nno id"
+    raw = raw_rows(spark, message(1, 1), no_id, None, message(1, 2), "", no_id, message(1, 2))
+    with pytest.raises(InterruptedError):
+        loading.load_in_chunks(raw, str(tmp_path), 2, stop_in_second_chunk)
+    assert loading.load_in_chunks(raw, str(tmp_path), 3) == loading.LoadReport(7, 5, 2)
+    one_by_one.Tables().load(rows_of(raw.orderBy("ord"))).assert_stored_as(Archive(spark, str(tmp_path)).warehouse)
+
+
 def test_a_chunked_load_merges_its_small_loads_and_resumes_after_them(spark, tmp_path, monkeypatch):
     def stop_in_last_chunk(_, so_far):
         if so_far.rows_read == 5:
