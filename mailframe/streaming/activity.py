@@ -33,23 +33,24 @@ def start_reply_matches(
     """Append (email_id, parent_email_id, delay_seconds) to MATCHES for prompt replies, whichever arrives first."""
 
     def match(batch: DataFrame, snapshot: Snapshot) -> Snapshot:
-        arrived, asking = dated(batch).select("email_id", "message_id", "sent_utc"), replies(dated(batch), "sent_utc")
+        arrived = dated(batch).select("email_id", "message_id", "sent_utc")
         arrived, of_arrived = materialize_measured(arrived, rows=F.count("*"))
+        asking = materialize(replies(dated(batch), "sent_utc"))
         originals, waiting = arrived, asking.withColumn("is_new", F.lit(True))
         if MATCHES in snapshot.tables:
-            ids = materialize(arrived.select("message_id").union(asking.select("parent_message_id")).distinct())
-            earlier = materialize(_ORIGINALS.current(snapshot, among=ids))
-            # Replies to an original that came before are done.
-            unseen = materialize(arrived.join(earlier, "message_id", "anti").select("message_id").distinct())
-            awaiting = _WAITING.current(snapshot, among=unseen.toDF("parent_message_id"))
+            # No waiting reply has a stored original, so only the new replies need to look into the history.
+            cited = materialize(asking.selectExpr("parent_message_id AS message_id").distinct())
+            earlier = materialize(_ORIGINALS.current(snapshot, among=cited))
+            ids = arrived.selectExpr("message_id AS parent_message_id").distinct()
+            awaiting = materialize(_WAITING.current(snapshot, among=ids))
             originals = originals.unionByName(earlier)
             waiting = waiting.unionByName(awaiting.withColumn("is_new", F.lit(False)))
         # A new reply starts to wait if it has no parent yet, and an earlier one stops once it has.
-        answered = F.isnotnull("parent_email_id")
+        found = materialize(parents(originals, "sent_utc")).withColumn("has_parent", F.lit(True))
+        answered = F.isnotnull("has_parent")
         moves = F.col("is_new") != answered
         paired, of_paired = materialize_measured(
-            lookup(waiting, materialize(parents(originals, "sent_utc")), "parent_message_id", "left"),
-            moves=F.count_if(moves),
+            lookup(waiting, found, "parent_message_id", "left"), moves=F.count_if(moves)
         )
         prompt = paired.where("email_id != parent_email_id").where(delay_seconds().between(0, within_seconds))
         matches = prompt.select("email_id", "parent_email_id", delay_seconds().alias("delay_seconds"))
